@@ -1,0 +1,54 @@
+"""Helpers around a Spark session. The caller owns the session; the library only borrows it."""
+
+import io
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from articlemill.sources.scratch import scratch_folder
+from articlemill.sources.storage import Storage, join
+
+_PACKAGE = Path(__file__).parent
+_ARCHIVE = f"{_PACKAGE.name}.zip"
+
+
+def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the command line and for tests; ``spark-submit`` may choose the master."""
+    builder = SparkSession.builder.appName("articlemill").config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map=dict(conf or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors that do not have it installed."""
+    context = spark.sparkContext
+    came_as_archive = not _PACKAGE.is_dir()
+    if came_as_archive or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in _PACKAGE.rglob("*.py"):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    path = join(scratch_folder(spark), _ARCHIVE)
+    Storage(spark).write(path, content.getvalue())
+    context.addPyFile(path)

@@ -1,0 +1,39 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from articlemill.sources.storage import join
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The session's shared folder. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="articlemill-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return join(scratch_root(spark), f"articlemill-{uuid.uuid4().hex}")
+
+
+def output_folder(spark: SparkSession, output_root: str | None) -> str:
+    """Where a job writes: ``output_root`` if one is given, else a new scratch folder."""
+    return str(output_root) if output_root else scratch_folder(spark)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them where the loss of an executor does not touch them."""
+    spark = rows.sparkSession
+    root = scratch_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return rows.checkpoint()

@@ -1,0 +1,158 @@
+"""File operations through Hadoop's file system API, so any path that Spark can use works."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder found by a listing."""
+
+    name: str
+    path: str
+    size: int
+
+
+def join(root: str, *names: str) -> str:
+    """The path of ``names`` below ``root``, which may be a URI."""
+    return posixpath.join(str(root), *names)
+
+
+class Storage:
+    """The file systems that a session is configured for.
+
+    The only folders it will remove are those that the same object handed out as new.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._context = spark.sparkContext
+        self._apache = spark._jvm.org.apache
+        self._hadoop = self._apache.hadoop.fs
+        self._path = self._hadoop.Path
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._own_folders: set[str] = set()
+
+    def _resolve(self, path: str):
+        location = self._path(path)
+        return location.getFileSystem(self._conf), location
+
+    def _array(self, kind, items: Sequence):
+        array = self._context._gateway.new_array(kind, len(items))
+        for index, item in enumerate(items):
+            array[index] = item
+        return array
+
+    def _create(self, path: str):
+        system, location = self._resolve(path)
+        if self.scheme(path) == "file":
+            # Delivered files should not come with hidden checksum files.
+            system = system.getRawFileSystem()
+        return closing(system.create(location))
+
+    def scheme(self, path: str) -> str:
+        """The kind of file system that holds ``path``, such as ``file`` or ``hdfs``."""
+        return self._resolve(path)[0].getUri().getScheme()
+
+    def mount_path(self, path: str) -> str:
+        """The operating system's name for a ``file`` path."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toUri().getPath()
+
+    def exists(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.exists(location)
+
+    def entries(self, folder: str) -> list[Entry]:
+        """The visible content of ``folder`` by name; nothing if the folder is absent."""
+        system, location = self._resolve(folder)
+        if not system.exists(location):
+            return []
+        sizes = {item.getPath().getName(): item.getLen() for item in system.listStatus(location)}
+        visible = sorted(name for name in sizes if not name.startswith(("_", ".")))
+        return [Entry(name, join(folder, name), sizes[name]) for name in visible]
+
+    def fingerprint(self, path: str) -> str:
+        """A text that changes when the file or folder at ``path`` is rewritten or extended."""
+        system, location = self._resolve(path)
+        status, summary = system.getFileStatus(location), system.getContentSummary(location)
+        return (
+            f"{status.getPath().toString()} modified={status.getModificationTime()} "
+            f"files={summary.getFileCount()} bytes={summary.getLength()}"
+        )
+
+    def row_group_sizes(self, parquet_file: str) -> list[int]:
+        """The uncompressed bytes of each row group, from the footer of the file at this URI."""
+        parquet = self._apache.parquet.hadoop
+        location = self._path(self._context._jvm.java.net.URI(parquet_file))
+        source = parquet.util.HadoopInputFile.fromPath(location, self._conf)
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            groups = reader.getRowGroups()
+            return [groups.get(index).getTotalByteSize() for index in range(groups.size())]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        system, location = self._resolve(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write(self, path: str, content: str | bytes) -> None:
+        """Write a small file. Readers never see it half written."""
+        folder, name = posixpath.split(path)
+        draft = join(folder, f"_{name}-{uuid.uuid4().hex}")
+        with self._create(draft) as stream:
+            stream.write(content.encode() if isinstance(content, str) else content)
+        self.publish(draft, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file its final name, in the place of an earlier file if there is one."""
+        rename = self._hadoop.Options.Rename
+        target = self._path(path)
+        context = self._hadoop.FileContext.getFileContext(
+            target.getFileSystem(self._conf).getUri(), self._conf
+        )
+        context.rename(self._path(draft), target, self._array(rename, [rename.OVERWRITE]))
+
+    def copy_together(self, parts: Sequence[Entry], path: str) -> None:
+        """Stream the bytes of ``parts``, in order, into a new file."""
+        with self._create(path) as target:
+            for part in parts:
+                system, location = self._resolve(part.path)
+                with closing(system.open(location)) as source:
+                    source.transferTo(target)
+
+    def link_together(self, parts: Sequence[Entry], path: str) -> None:
+        """Have HDFS hand the blocks of ``parts`` to a new file in the same folder."""
+        self.copy_together([], path)
+        system, location = self._resolve(path)
+        system.concat(location, self._array(self._path, [self._path(p.path) for p in parts]))
+
+    def new_folder(self, parent: str, label: str) -> str:
+        """A path below ``parent`` that nothing has used before."""
+        folder = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self._own_folders.add(folder)
+        return folder
+
+    def owns(self, folder: str) -> bool:
+        """Whether ``folder`` came from this object's ``new_folder``."""
+        return folder in self._own_folders
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that came from this object's ``new_folder``."""
+        if not self.owns(folder):
+            raise ValueError(f"{folder} was not made by this run and is left alone")
+        system, location = self._resolve(folder)
+        system.delete(location, True)
+        self._own_folders.remove(folder)
+
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """A new hidden folder below ``parent`` that lasts as long as the ``with`` block."""
+        folder = self.new_folder(parent, "_staging")
+        try:
+            yield folder
+        finally:
+            self.discard(folder)
