@@ -5,20 +5,23 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A Unicode decimal digit. The Kawi, Tangsa and Nag Mundari digits are newer than Java 17.
+_DIGIT = r"[\p{Nd}\x{11F50}-\x{11F59}\x{16AC0}-\x{16AC9}\x{1E4F0}-\x{1E4F9}]"
+
 #: What is deleted from a sentence, in this order: markup with its space first, then bare markup.
 #: The passes cannot be merged into one pattern, because a deletion can form a later match.
 MARKUP_PATTERNS = (
     "<S> ",
     " </S>",
     " @xcite",
-    r" @xmath\p{Nd}+",
+    f" @xmath{_DIGIT}+",
     "<S>",
     "</S>",
     "@xcite",
-    r"@xmath\p{Nd}+",
+    f"@xmath{_DIGIT}+",
 )
 
-_ANY_MARKUP = r"</?S>|@xcite|@xmath\p{Nd}"
+_ANY_MARKUP = f"</?S>|@xcite|@xmath{_DIGIT}"
 _SENTENCE_TAG = "</?S>"
 
 
