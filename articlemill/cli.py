@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from articlemill.functions.vocabulary import Vocabulary
 from articlemill.plans import counting, profiling, release, selection, splitting
-from articlemill.session import build_session
+from articlemill.runtime.session import build_session
 
 COMMANDS: dict[str, Callable] = {
     "count": counting.count_tokens_job,

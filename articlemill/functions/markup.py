@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from articlemill.functions.text import occurrences
+
 #: A Unicode decimal digit. The Kawi, Tangsa and Nag Mundari digits are newer than Java 17.
 _DIGIT = r"[\p{Nd}\x{11F50}-\x{11F59}\x{16AC0}-\x{16AC9}\x{1E4F0}-\x{1E4F9}]"
 
@@ -22,17 +24,31 @@ MARKUP_PATTERNS = (
 )
 
 _ANY_MARKUP = f"</?S>|@xcite|@xmath{_DIGIT}"
-_SENTENCE_TAG = "</?S>"
 
 
 def strip_sentence_tags(text: Column | str) -> Column:
-    """Text without ``<S>`` and ``</S>``, deleted in one pass. Spaces and placeholders stay."""
-    return F.regexp_replace(text, _SENTENCE_TAG, "")
+    """Text without ``<S>`` and ``</S>``, deleted in one pass. Spaces and placeholders stay.
+
+    Both tags are first spelt alike, so one plain search does what a slower pattern would do.
+    """
+    return F.replace(F.replace(text, F.lit("</S>"), F.lit("<S>")), F.lit("<S>"))
+
+
+def _delete(text: Column, markup: str) -> Column:
+    if _DIGIT in markup:
+        return F.regexp_replace(text, markup, "")
+    return F.replace(text, F.lit(markup))
+
+
+def _may_hold_markup(text: Column) -> Column:
+    """A quick test that spares most sentences of a body all eight passes."""
+    return text.contains("S>") | text.contains("@x")
 
 
 def remove_markup(sentence: Column) -> Column:
     """A sentence after one pass for each of ``MARKUP_PATTERNS``."""
-    return reduce(lambda text, markup: F.regexp_replace(text, markup, ""), MARKUP_PATTERNS, sentence)
+    cleaned = reduce(_delete, MARKUP_PATTERNS, sentence)
+    return F.when(_may_hold_markup(sentence), cleaned).otherwise(sentence)
 
 
 def clean_sentences(sentences: Column | str) -> Column:
@@ -51,8 +67,9 @@ def remove_nested_markup(sentence: Column) -> Column:
         return F.struct(text.alias("text"), repeats.alias("repeats"))
 
     def step(current: Column, _: Column) -> Column:
+        has_markup = _may_hold_markup(current.text) & current.text.rlike(_ANY_MARKUP)
         cleaned = state(remove_markup(current.text), current.repeats + 1)
-        return F.when(current.text.rlike(_ANY_MARKUP), cleaned).otherwise(current)
+        return F.when(has_markup, cleaned).otherwise(current)
 
-    openers = F.regexp_extract_all(F.coalesce(sentence, F.lit("")), F.lit("[<@]"), 0)
-    return F.aggregate(openers, state(sentence, F.lit(0)), step)
+    openers = occurrences(sentence, "<") + occurrences(sentence, "@")
+    return F.aggregate(F.array_repeat(F.lit(0), openers), state(sentence, F.lit(0)), step)

@@ -11,7 +11,11 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType
 
 from articlemill.schemas import schema_of
 
+#: Lifts the parser's limit of twenty million characters in one string.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _STRICT = {
+    **ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",

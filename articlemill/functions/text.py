@@ -1,6 +1,8 @@
-"""Joining sentences, and turning section headings into words."""
+"""Joining sentences, and finding the words of section headings."""
 
 import re
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +13,7 @@ HEADING_PUNCTUATION = '.,;:!?*&()[]{}|"'
 #: Unicode white space and the four information separators, as the body of a character class.
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
-_WORD = f"[^{_WHITE_SPACE}]+"
-_WORD_BETWEEN_PUNCTUATION = f"[^{_WHITE_SPACE}{re.escape(HEADING_PUNCTUATION)}]+"
+_NO_MATCH = "(?!)"
 
 
 def join_sentences(sentences: Column | str) -> Column:
@@ -20,31 +21,66 @@ def join_sentences(sentences: Column | str) -> Column:
     return F.concat_ws(" ", sentences)
 
 
+def text_length(text: Column | str) -> Column:
+    """The number of code points in a text; 0 for null."""
+    return F.coalesce(F.length(text), F.lit(0))
+
+
+def occurrences(text: Column | str, character: str) -> Column:
+    """How often an ASCII character occurs in a text; 0 for null."""
+    without = F.replace(text, F.lit(character))
+    return F.coalesce(F.octet_length(text) - F.octet_length(without), F.lit(0))
+
+
 def blank_punctuation(names: Column | str) -> Column:
     """Headings with each character of ``HEADING_PUNCTUATION`` replaced by one space."""
     spaces = " " * len(HEADING_PUNCTUATION)
     return F.transform(names, lambda name: F.translate(name, HEADING_PUNCTUATION, spaces))
 
 
-def _lower_case_words(text: Column | str, word: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(word), 0)
+@dataclass(frozen=True)
+class WordRule:
+    """Headings as lower-case words that are divided by white space and by ``punctuation``.
 
+    Each method takes a column with one heading or a list of them. Null has no words.
+    """
 
-def heading_words(names: Column | str) -> Column:
-    """The lower-case words of headings that have been cleaned: only white space divides them."""
-    return _lower_case_words(join_sentences(names), _WORD)
+    punctuation: str = ""
 
+    def words(self, names: Column | str) -> Column:
+        """All words, in order."""
+        return F.regexp_extract_all(self._text(names), F.lit(f"{self._letter}+"), 0)
 
-def raw_heading_words(names: Column | str) -> Column:
-    """The lower-case words of uncleaned headings: punctuation divides them as well."""
-    return _lower_case_words(join_sentences(names), _WORD_BETWEEN_PUNCTUATION)
+    def find(self, names: Column | str, wanted: Iterable[str]) -> Column:
+        """The ``wanted`` words that occur, each once."""
+        pattern = F.lit(self._whole_word_pattern(wanted))
+        return F.array_distinct(F.regexp_extract_all(self._text(names), pattern, 0))
 
+    def has_any(self, names: Column | str, wanted: Iterable[str]) -> Column:
+        """Whether a ``wanted`` word occurs. This stops at the first and builds no list of words."""
+        return self._text(names).rlike(self._whole_word_pattern(wanted))
 
-def normal_heading(name: Column | str) -> Column:
-    """One heading in lower case, without punctuation and with single spaces between its words."""
-    return F.array_join(_lower_case_words(name, _WORD_BETWEEN_PUNCTUATION), " ")
+    @staticmethod
+    def _text(names: Column | str) -> Column:
+        return F.lower(join_sentences(names))
 
+    @property
+    def _letter(self) -> str:
+        return f"[^{_WHITE_SPACE}{re.escape(self.punctuation)}]"
 
-def text_length(text: Column | str) -> Column:
-    """The number of code points in a text; 0 for null."""
-    return F.coalesce(F.length(text), F.lit(0))
+    def _is_word(self, text: str) -> bool:
+        return text.split() == [text] and set(text).isdisjoint(self.punctuation)
+
+    def _whole_word_pattern(self, wanted: Iterable[str]) -> str:
+        choices = "|".join(re.escape(word) for word in wanted if self._is_word(word))
+        return f"(?<!{self._letter})(?:{choices})(?!{self._letter})" if choices else _NO_MATCH
+
+
+#: For headings whose punctuation has been blanked, and for headings as their authors wrote them.
+CLEAN_HEADINGS = WordRule()
+RAW_HEADINGS = WordRule(HEADING_PUNCTUATION)
+
+
+def normal_heading(name: Column | str) -> Column:
+    """One heading in lower case, without punctuation and with single spaces between its words."""
+    return F.array_join(RAW_HEADINGS.words(name), " ")

@@ -1,26 +1,35 @@
-"""Token counts as columns: under vocabulary files, or under simple patterns without any."""
+"""Token counts as columns: under vocabulary files, or under simple rules without any."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from articlemill.functions.vocabulary import Vocabulary, count_batch
+from articlemill.functions.vocabulary import Vocabulary, count_batch, utf8_bytes
 from articlemill.schemas import schema_of
 
-#: What counts as one token under each of the rules that need no vocabulary.
-TOKEN_PATTERNS = {
-    "wordpunct": r"[A-Za-z0-9]+|[^A-Za-z0-9 \t\r\n]",
-    "space": r"[^ \t\r\n]+",
-    "word": r"[A-Za-z]+",
-}
+
+class TokenRule(NamedTuple):
+    """A token is a longest run of bytes of the class ``run``, or one byte of the class ``alone``.
+
+    Both are character classes over UTF-8 bytes, and neither may hold the space.
+    """
+
+    run: bytes
+    alone: bytes | None = None
 
 
-def pattern_token_count(text: Column | str, pattern: str) -> Column:
-    """The number of matches of ``pattern`` in a text."""
-    return F.regexp_count(text, F.lit(pattern))
+#: The rules that need no vocabulary. Bytes 0x80 to 0xBF continue a character and do not count.
+TOKEN_RULES = {
+    "wordpunct": TokenRule(run=rb"[A-Za-z0-9]", alone=rb"[^A-Za-z0-9 \t\r\n\x80-\xbf]"),
+    "space": TokenRule(run=rb"[^ \t\r\n]"),
+    "word": TokenRule(run=rb"[A-Za-z]"),
+}
 
 
 def vocabulary_token_counts(text: Column | str, vocabularies: Sequence[Vocabulary]) -> Column:
@@ -32,3 +41,33 @@ def vocabulary_token_counts(text: Column | str, vocabularies: Sequence[Vocabular
         return count_batch(texts, vocabularies)
 
     return count_tokens(text)
+
+
+def rule_token_counts(text: Column | str, rules: Mapping[str, TokenRule] = TOKEN_RULES) -> Column:
+    """A struct with the text's count under each named rule. Null is empty text.
+
+    ``regexp_count`` gives the same numbers, but it builds a string for every token and takes
+    several times as long as classifying the bytes of a whole batch.
+    """
+
+    @F.arrow_udf(schema_of(**dict.fromkeys(rules, IntegerType())))
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        octets, bounds = utf8_bytes(texts)
+        content = octets.tobytes()
+        starts = (_token_starts(content, rule) for rule in rules.values())
+        counts = [np.add.reduceat(flags, bounds[:-1], dtype=np.int32) for flags in starts]
+        return pa.StructArray.from_arrays(counts, list(rules))
+
+    # With a space in front, no text is empty and no run goes on from the text before it.
+    return count_tokens(F.concat_ws("", F.lit(" "), text))
+
+
+def _token_starts(content: bytes, rule: TokenRule) -> np.ndarray:
+    in_run = _in_class(content, rule.run)
+    starts = in_run & ~np.roll(in_run, 1)
+    return starts | _in_class(content, rule.alone) if rule.alone else starts
+
+
+def _in_class(content: bytes, byte_class: bytes) -> np.ndarray:
+    members = bytes(bool(re.match(byte_class, bytes([value]))) for value in range(256))
+    return np.frombuffer(content.translate(members), bool)

@@ -10,7 +10,7 @@ from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, Vocabulary
 from articlemill.operators.counting import count_column, with_token_counts
 from articlemill.operators.selection import is_usable_section
 from articlemill.operators.statistics import rows_of
-from articlemill.sources.layout import TRAIN
+from articlemill.schemas import TRAIN
 
 
 def _null_or_holds_null(sentences: str) -> Column:

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from articlemill.functions.evaluation import once
 from articlemill.functions.markup import clean_sentences
 from articlemill.functions.text import join_sentences
-from articlemill.functions.tokens import TOKEN_PATTERNS, pattern_token_count, vocabulary_token_counts
+from articlemill.functions.tokens import (
+    TOKEN_RULES,
+    TokenRule,
+    rule_token_counts,
+    vocabulary_token_counts,
+)
 from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, LED, Vocabulary
 from articlemill.operators.cleaning import clean_headings, normalise_texts
-from articlemill.session import ship_package
+from articlemill.runtime.session import ship_package
 
 
 def count_column(vocabulary: Vocabulary, kind: str = "text") -> str:
@@ -23,14 +28,16 @@ def with_token_counts(
     rows: DataFrame, texts: Mapping[str, Column | str], vocabularies: Sequence[Vocabulary]
 ) -> DataFrame:
     """Add ``<vocabulary>_<kind>_tokens`` for each vocabulary and each kind of text in ``texts``."""
+    counts = (vocabulary_token_counts(texts[kind], vocabularies).alias(kind) for kind in texts)
+    columns = {count_column(v, kind): f"{kind}.{v.name}" for v in vocabularies for kind in texts}
+    return _with_fields(rows, F.struct(*counts), columns)
+
+
+def _with_fields(rows: DataFrame, counts: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Have Python compute a struct of counts, once, and add its fields as columns."""
     ship_package(rows.sparkSession)
-    per_kind = [vocabulary_token_counts(text, vocabularies).alias(k) for k, text in texts.items()]
-    columns = {
-        count_column(vocabulary, kind): F.col("_counts")[kind][vocabulary.name]
-        for vocabulary in vocabularies
-        for kind in texts
-    }
-    return rows.withColumn("_counts", once(F.struct(*per_kind))).withColumns(columns).drop("_counts")
+    columns = {name: F.col(f"_counts.{field}") for name, field in fields.items()}
+    return rows.withColumn("_counts", once(counts)).withColumns(columns).drop("_counts")
 
 
 def with_body_counts(
@@ -55,12 +62,12 @@ def with_text_and_summary_counts(
     return with_token_counts(normalise_texts(rows, text_column, summary_column), texts, vocabularies)
 
 
-def with_pattern_counts(
-    rows: DataFrame, text: Column | str, patterns: Mapping[str, str] = TOKEN_PATTERNS
+def with_rule_counts(
+    rows: DataFrame, text: Column | str, rules: Mapping[str, TokenRule] = TOKEN_RULES
 ) -> DataFrame:
-    """Add ``<rule>_tokens`` for each named pattern. This needs neither a vocabulary nor Python."""
-    counts = {f"{rule}_tokens": pattern_token_count(text, patterns[rule]) for rule in patterns}
-    return rows.withColumns(counts)
+    """Add ``<rule>_tokens`` for each named rule. This needs no vocabulary."""
+    columns = {f"{rule}_tokens": rule for rule in rules}
+    return _with_fields(rows, rule_token_counts(text, rules), columns)
 
 
 def markup_savings(articles: DataFrame, budget: int, vocabulary: Vocabulary = LED) -> DataFrame:

@@ -7,7 +7,7 @@ on its own which side it is on.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from articlemill.functions.hashing import KEY_BITS
 from articlemill.operators.numbering import number_copies
+from articlemill.runtime.scratch import cached
 
 #: A histogram of random keys has at most 2**12 buckets.
 _STEP_BITS = 12
@@ -47,10 +48,14 @@ class Cut:
         """How many of the tied rows lie beyond the cut."""
         return self.tied_rows - self.tied_taken
 
+    def among(self, contenders: Column) -> "Cut":
+        """This cut, for a table in which only the ``contenders`` have a place in the order."""
+        return replace(self, ahead=contenders & self.ahead, tied=contenders & self.tied)
+
     def narrowed(self, among_tied: "Cut") -> "Cut":
         """This cut, with its tie broken by a cut through the tied rows."""
         ahead = self.ahead | (self.tied & among_tied.ahead)
-        return Cut(ahead, self.tied & among_tied.tied, among_tied.tied_rows, among_tied.tied_taken)
+        return replace(among_tied, ahead=ahead, tied=self.tied & among_tied.tied)
 
 
 def mark_first(rows: DataFrame, cut: Cut, name: str) -> DataFrame:
@@ -144,8 +149,5 @@ class RandomOrder:
 @contextmanager
 def random_order(rows: DataFrame, key: Column) -> Iterator[RandomOrder]:
     """Scan ``rows`` once and keep their keys, eight bytes a row, while cuts are being found."""
-    keys = rows.select(key.alias("key")).persist()
-    try:
+    with cached(rows.select(key.alias("key"))) as keys:
         yield RandomOrder(keys, key)
-    finally:
-        keys.unpersist()

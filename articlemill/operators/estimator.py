@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from articlemill.functions.text import occurrences
 from articlemill.functions.vocabulary import LED, Vocabulary
 from articlemill.operators.counting import count_column, with_token_counts
-from articlemill.sources.storage import Storage
+from articlemill.runtime.storage import Storage
 
 #: The pull of the weights towards plain tokens per character. It is worth a few texts, so it
 #: steadies a fit on very little data and is not felt on a corpus.
@@ -18,14 +19,13 @@ _PRIOR = 30.0
 
 
 def text_measures(text: Column | str) -> dict[str, Column]:
-    """Characters, bytes beyond one per character, spaces, and digits or punctuation marks."""
+    """Characters, bytes beyond one per character, spaces, and the signs that open placeholders."""
     text = F.coalesce(text, F.lit(""))
-    characters, octets = F.length(text), F.octet_length(text)
     return {
-        "characters": characters,
-        "extra_bytes": octets - characters,
-        "spaces": octets - F.octet_length(F.replace(text, F.lit(" "))),
-        "symbols": F.regexp_count(text, F.lit(r"[!-@\[-`{-~]")),
+        "characters": F.length(text),
+        "extra_bytes": F.octet_length(text) - F.length(text),
+        "spaces": occurrences(text, " "),
+        "placeholders": occurrences(text, "@"),
     }
 
 

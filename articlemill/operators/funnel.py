@@ -1,27 +1,30 @@
-"""Accounts of the selection: how many articles each rule removes, and which.
+"""The selection as a funnel: what comes out of it, and how many articles each rule removes.
 
-They read ids, counts and headings only, never the texts.
+The accounts read ids, counts and headings only, never the texts.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from articlemill.functions.text import heading_words
+from articlemill.functions.text import CLEAN_HEADINGS
+from articlemill.operators.cleaning import clean_abstracts
 from articlemill.operators.cuts import mark_first, top_cut
-from articlemill.operators.keywords import Keywords
+from articlemill.operators.keywords import DEFAULT_KEYWORDS, Keywords
 from articlemill.operators.selection import (
     CORPUS_SIZE,
     RANKING_COLUMNS,
     TOKEN_BUDGET,
+    eligible,
     fits_budget,
     length_order,
     longest,
 )
 from articlemill.operators.statistics import describe, per_tokenizer, rows_of
+from articlemill.runtime.scratch import cached
 from articlemill.schemas import BODY_COUNTS
-from articlemill.sources.scratch import checkpoint
 
 #: The stages of the funnel, in order, and the name of what is finally kept.
 STAGES = ("total", "within_budget", "section_match")
@@ -31,76 +34,112 @@ SELECTED = "selected"
 COMMON_BUDGETS = (1024, 2048, 4096, 8192, 16384, 32768)
 
 
-def _with_match(counted: DataFrame, keywords: Keywords) -> DataFrame:
-    return keywords.with_match(counted, heading_words("section_names"), "_known")
+class Selection(NamedTuple):
+    """The selected articles, and the number of rows in each of ``STAGES``."""
 
+    articles: DataFrame
+    funnel: dict[str, int]
 
-def _with_depth(counted: DataFrame, keywords: Keywords, budget: int) -> DataFrame:
+
+def _staged(counted: DataFrame, keywords: Keywords, budget: int) -> DataFrame:
     """Ids and counts with ``_depth``, the number of ``STAGES`` that each row reaches."""
     depth = F.when(fits_budget(budget), F.when(F.col("_known"), 3).otherwise(2)).otherwise(1)
-    return _with_match(counted, keywords).select(*RANKING_COLUMNS, depth.alias("_depth"))
+    matched = keywords.with_match(counted, CLEAN_HEADINGS, "_known")
+    return matched.select(*RANKING_COLUMNS, depth.alias("_depth"))
+
+
+def _passed() -> Column:
+    return F.col("_depth") == len(STAGES)
+
+
+def _stage_totals(staged: DataFrame) -> DataFrame:
+    numbered = enumerate(STAGES, start=1)
+    return staged.agg(*(F.count_if(F.col("_depth") >= no).alias(stage) for no, stage in numbered))
+
+
+def select_articles(
+    counted: DataFrame,
+    keywords: Keywords = DEFAULT_KEYWORDS,
+    budget: int = TOKEN_BUDGET,
+    limit: int = CORPUS_SIZE,
+    tie_break: str | None = None,
+) -> Selection:
+    """The longest eligible articles, longest first, with clean abstracts and without counts.
+
+    The input is read twice: once for the funnel and the place of the cut, and once for the texts.
+    """
+    with cached(_staged(counted, keywords, budget)) as staged:
+        funnel = _stage_totals(staged).first().asDict()
+        index = staged.where(_passed())
+        chosen = longest(eligible(counted, keywords, budget), limit, tie_break, index)
+    return Selection(clean_abstracts(chosen.drop(*BODY_COUNTS.names)), funnel)
 
 
 def stage_counts(counted: DataFrame, keywords: Keywords, budget: int = TOKEN_BUDGET) -> DataFrame:
     """The number of rows in each of ``STAGES``, from one scan."""
-    stages = list(enumerate(STAGES, start=1))
-    totals = _with_depth(counted, keywords, budget).agg(
-        *(F.count_if(F.col("_depth") >= number).alias(stage) for number, stage in stages)
+    lines = (
+        {"stage_no": number, "stage": stage, "row_count": F.col(stage)}
+        for number, stage in enumerate(STAGES, start=1)
     )
-    lines = ({"stage_no": no, "stage": stage, "row_count": F.col(stage)} for no, stage in stages)
-    return totals.select(rows_of(*lines))
+    return _stage_totals(_staged(counted, keywords, budget)).select(rows_of(*lines))
 
 
 def verdicts(
     counted: DataFrame, keywords: Keywords, budget: int = TOKEN_BUDGET, limit: int = CORPUS_SIZE
 ) -> DataFrame:
     """Every row's id and counts with the first rule that removes it, or ``selected``."""
-    staged = checkpoint(_with_depth(counted, keywords, budget))
-    passed = F.col("_depth") == len(STAGES)
-    uncounted = F.col("led_text_tokens").isNull() | F.col("px_text_tokens").isNull()
-    reason = (
-        F.when(uncounted, "no_count").when(~fits_budget(budget), "over_budget").otherwise("no_section")
+    staged = _staged(counted, keywords, budget)
+    cut = top_cut(staged.where(_passed()), length_order(), limit).among(_passed())
+    verdict = (
+        F.when(F.col("led_text_tokens").isNull() | F.col("px_text_tokens").isNull(), "no_count")
+        .when(~fits_budget(budget), "over_budget")
+        .when(~_passed(), "no_section")
+        .when(F.col("_first"), SELECTED)
+        .otherwise("below_cut")
     )
-    removed = staged.where(~passed).select(*RANKING_COLUMNS, reason.alias("verdict"))
-    contenders = staged.where(passed).select(*RANKING_COLUMNS)
-    marked = mark_first(contenders, top_cut(contenders, length_order(), limit), "verdict")
-    outcome = F.when(F.col("verdict"), SELECTED).otherwise("below_cut")
-    return removed.unionByName(marked.withColumn("verdict", outcome))
+    return mark_first(staged, cut, "_first").select(*RANKING_COLUMNS, verdict.alias("verdict"))
 
 
 def sweep_budgets(
     counted: DataFrame, keywords: Keywords, budgets: Sequence[int] = COMMON_BUDGETS
 ) -> DataFrame:
     """For each budget, how many rows fit it and how many are eligible, from one scan."""
-
-    def counts_at(budget: int) -> dict:
-        return {
-            "budget": budget,
-            "led_fits": F.count_if(F.col("led_text_tokens") <= budget),
-            "px_fits": F.count_if(F.col("px_text_tokens") <= budget),
-            "both_fit": F.count_if(fits_budget(budget)),
-            "eligible": F.count_if(fits_budget(budget) & F.col("_known")),
-        }
-
-    return _with_match(counted, keywords).agg(rows_of(*map(counts_at, budgets)))
+    led, px = F.col("led_text_tokens"), F.col("px_text_tokens")
+    longer = F.when(led >= px, led).when(px > led, px)
+    budget_needed = {
+        "led_fits": led,
+        "px_fits": px,
+        "both_fit": longer,
+        "eligible": F.when(F.col("_known"), longer),
+    }
+    needs = keywords.with_match(counted, CLEAN_HEADINGS, "_known").withColumns(budget_needed)
+    lines = (
+        {"budget": budget} | {name: F.count_if(F.col(name) <= budget) for name in budget_needed}
+        for budget in budgets
+    )
+    return needs.agg(rows_of(*lines))
 
 
 def stage_profile(
     counted: DataFrame, keywords: Keywords, budget: int = TOKEN_BUDGET, limit: int = CORPUS_SIZE
 ) -> DataFrame:
     """Token statistics per tokenizer for each of ``STAGES`` and for the selected rows."""
-    counts = BODY_COUNTS.names
-    staged = checkpoint(_with_depth(counted, keywords, budget))
+    counts, rows = BODY_COUNTS.names, F.col("count")
+    staged = _staged(counted, keywords, budget)
     reached = F.explode(F.slice(F.lit(list(STAGES)), 1, F.col("_depth")))
-    selected = longest(staged.where(F.col("_depth") == len(STAGES)), limit)
+    in_stages = staged.select(reached.alias("stage"), *counts, F.lit(1).alias("count"))
+
+    # Rows with equal counts are alike here, so the selection is made among the different pairs.
+    longest_first = [F.desc(name) for name in counts]
+    pairs = staged.where(_passed()).groupBy(*counts).count().orderBy(*longest_first).limit(limit)
+    places_left = limit - (F.sum(rows).over(Window.orderBy(*longest_first)) - rows)
+    selected = pairs.withColumns({"stage": F.lit(SELECTED), "count": F.least(rows, places_left)})
+
     # One row without counts per stage keeps an empty stage in the report.
     every_stage = counted.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit([*STAGES, SELECTED])).alias("stage")
     )
-    members = (
-        staged.select(reached.alias("stage"), *counts)
-        .unionByName(selected.select(F.lit(SELECTED).alias("stage"), *counts))
-        .unionByName(every_stage, allowMissingColumns=True)
-    )
-    described = describe(per_tokenizer(members, ["stage"]), ["stage", "tokenizer"], "tokens")
+    members = in_stages.unionByName(selected.where(rows > 0)).unionByName(every_stage, True)
+    lengths = per_tokenizer(members, ["stage", "count"])
+    described = describe(lengths, ["stage", "tokenizer"], "tokens", weight=rows)
     return described.withColumnRenamed("count_tokens", "counted_rows").drop("sum_tokens")

@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from articlemill.functions.evaluation import once
-from articlemill.functions.text import raw_heading_words
+from articlemill.functions.text import RAW_HEADINGS
 from articlemill.operators.keywords import Keywords, keywords_from
 from articlemill.schemas import KEYWORD
 
 
 def _with_hits(articles: DataFrame, keywords: Keywords) -> DataFrame:
-    headings = articles.select("section_names")
-    return keywords.with_hits(headings, raw_heading_words("section_names"), "hits")
+    return keywords.with_hits(articles.select("section_names"), RAW_HEADINGS, "hits")
 
 
 def _enabled_hits() -> Column:
@@ -53,12 +51,12 @@ def kind_coverage(articles: DataFrame, keywords: Keywords) -> DataFrame:
 
 def unmatched_words(articles: DataFrame, keywords: Keywords, limit: int) -> DataFrame:
     """The ``limit`` words found in the most rows that have no enabled keyword, ranked."""
-    words = articles.select(once(raw_heading_words("section_names")).alias("words"))
+    different_words = F.array_distinct(RAW_HEADINGS.words("section_names"))
     commonest_first = [F.desc("row_count"), F.asc("word")]
     return (
-        keywords.with_match(words, F.col("words"), "known")
+        keywords.with_match(articles.select("section_names"), RAW_HEADINGS, "known")
         .where(~F.col("known"))
-        .select(F.explode(F.array_distinct("words")).alias("word"))
+        .select(F.explode(different_words).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("row_count"))
         .orderBy(*commonest_first)

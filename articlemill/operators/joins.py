@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from articlemill.sources.scratch import checkpoint
+from articlemill.runtime.scratch import checkpoint
 
 #: The most that is broadcast, and what a key costs in a broadcast table beside its own bytes.
 BROADCAST_BYTES = 64 << 20
@@ -18,6 +18,16 @@ HOT_KEY_ROWS = 20_000
 _MAX_HOT_KEYS = 10_000
 
 
+def fits_broadcast(keys: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure whether a table of text keys takes at most ``limit`` bytes as a broadcast."""
+    return (keys.agg(F.sum(F.octet_length(key) + _KEY_OVERHEAD)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """The table, marked for a broadcast join if it ``fits_broadcast``."""
+    return F.broadcast(table) if fits_broadcast(table, key, limit) else table
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
@@ -55,8 +65,7 @@ def exclude_ids(
     """
     identified = rows.where(F.col(key).isNotNull())
     ids = excluded.select(key).where(F.col(key).isNotNull())
-    size = ids.agg(F.sum(F.octet_length(key) + _KEY_OVERHEAD)).first()[0] or 0
-    if size <= broadcast_bytes:
+    if fits_broadcast(ids, key, broadcast_bytes):
         return identified.join(F.broadcast(ids), key, "left_anti").select(rows.columns)
     marked = look_up(identified, ids.distinct().withColumn("_excluded", F.lit(True)), key)
     return marked.where(F.col("_excluded").isNull()).select(rows.columns)

@@ -1,13 +1,14 @@
-"""The heading words that mark a section's kind, and finding them among an article's words."""
+"""The heading words that mark a section's kind, and finding them in an article's headings."""
 
 import json
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
+from articlemill.functions.text import WordRule
 from articlemill.operators.joins import look_up
 from articlemill.schemas import KEYWORD
 
@@ -27,6 +28,8 @@ MAX_LISTED_KEYWORDS = 1000
 
 
 class Keyword(NamedTuple):
+    """A lower-case word, the section kind that it marks, and whether the selection uses it."""
+
     keyword: str
     section_id: str
     enabled: bool = True
@@ -37,25 +40,22 @@ class KeywordList:
 
     def __init__(self, keywords: Iterable[Keyword]):
         self.keywords = sorted(Keyword(*keyword) for keyword in keywords)
+        self._enabled = [entry.keyword for entry in self.keywords if entry.enabled]
 
-    def _words(self, enabled_only: bool) -> Column:
-        words = [entry.keyword for entry in self.keywords if entry.enabled or not enabled_only]
-        return F.from_json(F.lit(json.dumps(words)), "array<string>")
-
-    def with_match(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
-        """Add a flag: whether one of ``words`` is an enabled keyword."""
-        return rows.withColumn(name, F.arrays_overlap(words, self._words(enabled_only=True)))
+    def with_match(self, articles: DataFrame, rule: WordRule, name: str) -> DataFrame:
+        """Add a flag: whether a word of ``section_names`` is an enabled keyword."""
+        return articles.withColumn(name, rule.has_any("section_names", self._enabled))
 
-    def with_hits(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
-        """Add the keywords among ``words``, enabled or not, as a list with each record once."""
-        records = json.dumps({entry.keyword: entry._asdict() for entry in self.keywords})
-        by_word = F.from_json(F.lit(records), MapType(StringType(), KEYWORD))
-        found = F.array_intersect(words, self._words(enabled_only=False))
-        return rows.withColumn(name, F.transform(found, lambda word: by_word[word]))
+    def with_hits(self, articles: DataFrame, rule: WordRule, name: str) -> DataFrame:
+        """Add a list with the record of each keyword in ``section_names``, enabled or not."""
+        records = {entry.keyword: entry._asdict() for entry in self.keywords}
+        by_word = F.from_json(F.lit(json.dumps(records)), MapType(StringType(), KEYWORD))
+        found = rule.find("section_names", records)
+        return articles.withColumn(name, F.transform(found, lambda word: by_word[word]))
 
     def signature(self) -> str:
         """A text that changes when the enabled keywords do."""
-        return " ".join(entry.keyword for entry in self.keywords if entry.enabled)
+        return " ".join(self._enabled)
 
 
 class KeywordTable:
@@ -64,12 +64,13 @@ class KeywordTable:
     def __init__(self, table: DataFrame):
         self._table = table
 
-    def with_match(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
+    def with_match(self, articles: DataFrame, rule: WordRule, name: str) -> DataFrame:
         any_enabled = F.array_contains(F.col(name)["enabled"], True)
-        return self.with_hits(rows, words, name).withColumn(name, any_enabled)
+        return self.with_hits(articles, rule, name).withColumn(name, any_enabled)
 
-    def with_hits(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
-        keyed = rows.withColumn("_words", F.sort_array(F.array_distinct(words)))
+    def with_hits(self, articles: DataFrame, rule: WordRule, name: str) -> DataFrame:
+        words = F.sort_array(F.array_distinct(rule.words("section_names")))
+        keyed = articles.withColumn("_words", words)
         hits = (
             keyed.select("_words")
             .distinct()
@@ -79,7 +80,7 @@ class KeywordTable:
             .agg(F.collect_list(F.struct(*KEYWORD.names)).alias(name))
         )
         found = look_up(keyed, hits, "_words")
-        return found.select(*rows.columns, F.coalesce(name, F.array()).alias(name))
+        return found.select(*articles.columns, F.coalesce(name, F.array()).alias(name))
 
     def signature(self) -> str:
         enabled = self._table.where("enabled")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from articlemill.functions.hashing import KEY_BITS
@@ -14,30 +14,30 @@ _BUCKET_BITS = 16
 _MIN_RUN = 1000
 
 
-def _running(partition: Sequence[Column | str], order: Sequence[Column | str]):
+def _running(partition: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
     ordered = Window.partitionBy(*partition).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_running_total(
-    rows: DataFrame, sizes: DataFrame, key: str, weight: Column, name: str, by: Sequence[str] = ()
+def with_position(
+    rows: DataFrame, sizes: DataFrame, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row, in the order of a random ``key``.
+    """Number rows from 1 in the order of their random ``_key``.
 
-    ``sizes`` holds ``key``, the ``by`` columns and, as ``count``, the weight that lies on each
-    key. It gives every bucket of keys its offset, so ``rows`` are shuffled once, by bucket. The
-    sum starts afresh for each value of the ``by`` columns, which must not be null.
+    ``sizes`` holds ``_key``, the ``by`` columns and the ``count`` of rows with these values. It
+    gives every bucket of keys its offset, so ``rows`` are shuffled once, by bucket. The numbers
+    start afresh for each value of the ``by`` columns, which must not be null.
     """
-    bucket = F.shiftright(key, KEY_BITS - _BUCKET_BITS)
-    place = [*by, "_bucket"]
+    bucket = F.shiftright("_key", KEY_BITS - _BUCKET_BITS).alias("_bucket")
+    place, size = [*by, "_bucket"], F.col("size")
     offsets = (
-        sizes.groupBy(*by, bucket.alias("_bucket"))
+        sizes.groupBy(*by, bucket)
         .agg(F.sum("count").alias("size"))
-        .select(*place, (F.sum("size").over(_running(by, ["_bucket"])) - F.col("size")).alias("_at"))
+        .select(*place, (F.sum(size).over(_running(by, ["_bucket"])) - size).alias("_offset"))
     )
-    inside = F.sum(weight).over(_running(place, [key, *rows.columns]))
-    numbered = rows.withColumn("_bucket", bucket).withColumn(name, inside).join(offsets, place)
-    return numbered.select(*rows.columns, (F.col("_at") + F.col(name)).alias(name))
+    in_bucket = F.row_number().over(Window.partitionBy(*place).orderBy("_key", *rows.columns))
+    numbered = rows.select("*", bucket).withColumn(name, in_bucket).join(offsets, place)
+    return numbered.select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
 
 
 def number_copies(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:

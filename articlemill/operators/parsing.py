@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, VariantType
 
 from articlemill.functions.evaluation import once
-from articlemill.functions.strict_json import has_type, json_kind, parse_enclosed, sole_object
+from articlemill.functions.strict_json import (
+    ANY_LENGTH,
+    has_type,
+    json_kind,
+    parse_enclosed,
+    sole_object,
+)
 from articlemill.schemas import ARTICLE, schema_of
 
 GOOD = "good"
@@ -54,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Good lines give their fields and lose their raw text. The others keep it, for the quarantine,
     and give null in all five fields.
     """
-    article = once(F.from_json(F.when(is_good(), F.col("line")), ARTICLE))
+    article = once(F.from_json(F.when(is_good(), F.col("line")), ARTICLE, ANY_LENGTH))
     parsed = with_line_status(lines).withColumn("_article", article)
     fields = {name: F.col("_article")[name] for name in ARTICLE.names}
     return parsed.withColumns({**fields, "line": F.when(~is_good(), F.col("line"))}).drop("_article")

@@ -8,20 +8,21 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from articlemill.functions.hashing import DEFAULT_SEED, random_key
+from articlemill.functions.hashing import DEFAULT_SEED, KEY_BITS, random_key
 from articlemill.functions.vocabulary import LED, Vocabulary
 from articlemill.operators.counting import count_column, with_token_counts
 from articlemill.operators.cuts import mark_first, random_order
-from articlemill.operators.numbering import number_copies, with_running_total
-from articlemill.sources.scratch import checkpoint
+from articlemill.operators.joins import broadcast_if_small
+from articlemill.operators.numbering import number_copies, with_position
+from articlemill.runtime.scratch import cached, checkpoint
 
 #: A row with more copies than this is a crowd. The largest ``_MAX_CROWDS`` are scattered, so the
 #: copies that stay together never make up more than a ten-thousandth of a large corpus.
 CROWD_SIZE = 16
 _MAX_CROWDS = 10_000
 
-#: A sample of up to this many rows is matched to its texts by broadcast.
-BROADCAST_SAMPLE_ROWS = 1_000_000
+#: The most keys of single rows that are broadcast.
+BROADCAST_KEYS = 2_000_000
 
 
 def share_of(rows: int, fraction: float) -> int:
@@ -55,7 +56,7 @@ def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED, name: str = "shuffle_no")
     if not crowds.isEmpty():
         sizes = _scatter(keyed.select("_key"), crowds).withColumn("count", F.lit(1))
         keyed = _scatter(keyed, crowds)
-    return with_running_total(keyed, sizes, "_key", F.lit(1), name).select(name, *rows.columns)
+    return with_position(keyed, sizes, name).select(name, *rows.columns)
 
 
 def _scatter(keyed: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -66,35 +67,50 @@ def _scatter(keyed: DataFrame, crowds: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(crowds), "_key", "left_anti").unionByName(scattered)
 
 
-def sample_texts(
+def sample_rows(
     rows: DataFrame,
     by: str,
-    text_column: str,
     one_in: int,
     seed: int = DEFAULT_SEED,
-    broadcast_rows: int = BROADCAST_SAMPLE_ROWS,
+    broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
     """Draw one in ``one_in`` rows of each group, and one for a remainder, without replacement.
 
-    Returns each drawn text once per group, with the number of times it was ``drawn``. The rows
-    are put in a random order and drawn at even steps, so a text with many copies gets its fair
-    share of the sample. The draw works on hashes; the texts are fetched afterwards.
+    Returns each drawn row once, with the number of its copies that were ``drawn``. The draw works
+    on hashes, and a second scan fetches the rows. Up to ``broadcast_keys`` of the highest drawn
+    keys are broadcast. Since the draw favours low keys, one bound admits the rest of a larger
+    sample and few other rows to the shuffle.
+    """
+    key = [by, "_row"]
+    keyed = rows.withColumn("_row", random_key(seed, *rows.columns))
+    with cached(keyed.groupBy(*key).agg(F.count("*").alias("copies"))) as different:
+        drawn = checkpoint(_draw(different, by, one_in))
+    with random_order(drawn, F.col("_row")) as order:
+        is_low = order.cut(order.size - broadcast_keys).reached
+    highest = drawn.where(~is_low).select(*key, F.lit(True).alias("_high"))
+    admitted = keyed.join(F.broadcast(highest), key, "left").where(is_low | F.col("_high"))
+    return admitted.dropDuplicates(key).join(drawn, key).select(*rows.columns, "drawn")
+
+
+def _draw(different: DataFrame, by: str, one_in: int) -> DataFrame:
+    """How often each of the ``different`` rows is drawn: its fair share, rounded up or down.
+
+    Every full ``one_in`` copies of a row yield one draw. The draws that are still open go to the
+    lowest keys, and each key is first divided by the number of its copies that are left over,
+    which multiplies its chance by that number.
     """
-    key = [by, "_key"]
-    texts = rows.select(by, text_column, random_key(seed, text_column).alias("_key"))
-    sizes = checkpoint(texts.groupBy(*key).count())
-    last, first = F.col("_last"), F.col("_last") - F.col("count")
-    drawn = (
-        with_running_total(sizes, sizes, "_key", F.col("count"), "_last", by=[by])
-        .select(*key, (F.ceil(last / one_in) - F.ceil(first / one_in)).alias("drawn"))
+    left_over = F.col("copies") % one_in
+    open_draws = different.groupBy(by).agg(F.ceil(F.sum(left_over) / one_in).alias("open"))
+    from_zero = F.shiftright("_row", 1) + 2 ** (KEY_BITS - 2)
+    contenders = different.where(left_over > 0).withColumn("_key", F.floor(from_zero / left_over))
+    ranked = with_position(contenders, contenders.withColumn("count", F.lit(1)), "rank", by=[by])
+    rounded_up = F.coalesce(F.col("rank") <= F.col("open"), F.lit(False)).cast("long")
+    return (
+        ranked.unionByName(different.where(left_over == 0), allowMissingColumns=True)
+        .join(broadcast_if_small(open_draws, by), by)
+        .select(by, "_row", (F.floor(F.col("copies") / one_in) + rounded_up).alias("drawn"))
         .where(F.col("drawn") > 0)
     )
-    per_group = sizes.groupBy(by).agg(F.ceil(F.sum("count") / one_in).alias("drawn"))
-    if (per_group.agg(F.sum("drawn")).first()[0] or 0) <= broadcast_rows:
-        sample = texts.join(F.broadcast(drawn), key).dropDuplicates(key)
-    else:
-        sample = texts.dropDuplicates(key).join(drawn, key)
-    return sample.select(by, text_column, "drawn")
 
 
 def sampled_mean_tokens(
@@ -106,7 +122,7 @@ def sampled_mean_tokens(
     vocabulary: Vocabulary = LED,
 ) -> DataFrame:
     """Per group: its rows, the size of its sample and the sample's mean token count."""
-    sample = sample_texts(rows, by, text_column, one_in, seed)
+    sample = sample_rows(rows, by, one_in, seed)
     tokens = F.col(count_column(vocabulary))
     means = (
         with_token_counts(sample, {"text": text_column}, [vocabulary])

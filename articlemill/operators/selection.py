@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from articlemill.functions.text import heading_words, join_sentences, raw_heading_words
+from articlemill.functions.text import CLEAN_HEADINGS, RAW_HEADINGS, WordRule, join_sentences
 from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, Vocabulary
 from articlemill.operators.cleaning import clean_abstracts, flatten_articles
 from articlemill.operators.counting import with_body_counts
 from articlemill.operators.cuts import SortKey, mark_first, top_cut
 from articlemill.operators.keywords import DEFAULT_KEYWORDS, Keywords
-from articlemill.schemas import BODY_COUNTS, PLAIN_ARTICLE
-from articlemill.sources.layout import TEST
-from articlemill.sources.scratch import checkpoint
+from articlemill.runtime.scratch import checkpoint
+from articlemill.schemas import BODY_COUNTS, PLAIN_ARTICLE, TEST
 
 #: The input limit of the long-document models, and the size of the corpus that is kept.
 TOKEN_BUDGET = 16384
@@ -39,14 +38,10 @@ def is_usable_section() -> Column:
 
 
 def with_known_section(
-    articles: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, cleaned: bool = True
+    articles: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, rule: WordRule = CLEAN_HEADINGS
 ) -> DataFrame:
-    """The articles with an enabled keyword among their headings' words.
-
-    Pass ``cleaned=False`` for headings whose punctuation has not been blanked.
-    """
-    words = (heading_words if cleaned else raw_heading_words)("section_names")
-    return keywords.with_match(articles, words, "_known").where("_known").drop("_known")
+    """The articles with an enabled keyword among the words that ``rule`` finds in the headings."""
+    return keywords.with_match(articles, rule, "_known").where("_known").drop("_known")
 
 
 def eligible(
@@ -62,21 +57,28 @@ def length_order() -> list[SortKey]:
     return [*counts, SortKey(F.col("article_id"))]
 
 
-def longest(counted: DataFrame, limit: int = CORPUS_SIZE, tie_break: str | None = None) -> DataFrame:
+def longest(
+    counted: DataFrame,
+    limit: int = CORPUS_SIZE,
+    tie_break: str | None = None,
+    index: DataFrame | None = None,
+) -> DataFrame:
     """The ``limit`` longest articles, longest first.
 
-    The counts alone show where the cut lies, so at most twice ``limit`` whole articles are ever
-    sorted. Rows of one id and length are ordered by the column ``tie_break``, or else by a hash
-    of their content, which makes the choice the same in every run.
+    Ids and counts alone show where the cut lies, so at most twice ``limit`` whole articles are
+    ever sorted. ``index`` may offer the ``RANKING_COLUMNS`` of the same rows from a cheaper place.
+    Rows of one id and length are ordered by the column ``tie_break``, or else by a hash of their
+    content, which makes the choice the same in every run.
     """
-    last_key = F.col(tie_break) if tie_break else F.xxhash64(*counted.columns)
-    keys = [*length_order(), SortKey(last_key)]
-    cut = top_cut(counted, keys, limit, slack=limit)
+    last_key = SortKey(F.col(tie_break) if tie_break else F.xxhash64(*counted.columns))
+    cut = top_cut(counted if index is None else index, length_order(), limit, slack=limit)
+    if cut.surplus > limit:
+        cut = cut.narrowed(top_cut(counted.where(cut.tied), [last_key], cut.tied_taken))
     if cut.surplus > limit:
         candidates = mark_first(counted, cut, "_first").where("_first").drop("_first")
     else:
         candidates = counted.where(cut.reached)
-    return candidates.orderBy(*(key.order() for key in keys)).limit(limit)
+    return candidates.orderBy(*(key.order() for key in [*length_order(), last_key])).limit(limit)
 
 
 def ranking(selection: DataFrame) -> DataFrame:
@@ -94,18 +96,6 @@ def sorted_by_length(counted: DataFrame) -> DataFrame:
     return placed.orderBy(*(key.order() for key in length_order()), "_place").drop("_place")
 
 
-def select_articles(
-    counted: DataFrame,
-    keywords: Keywords = DEFAULT_KEYWORDS,
-    budget: int = TOKEN_BUDGET,
-    limit: int = CORPUS_SIZE,
-    tie_break: str | None = None,
-) -> DataFrame:
-    """The longest eligible articles, longest first, with clean abstracts and without counts."""
-    chosen = longest(eligible(counted, keywords, budget), limit, tie_break)
-    return clean_abstracts(chosen.drop(*BODY_COUNTS.names))
-
-
 def curate(
     articles: DataFrame,
     keywords: Keywords = DEFAULT_KEYWORDS,
@@ -118,7 +108,7 @@ def curate(
     Only articles with a known section are tokenized, and only once. Just their ids, fingerprints
     and counts are kept for the choice; a second scan fetches the texts of the chosen.
     """
-    known = with_known_section(articles, keywords, cleaned=False).select(PLAIN_ARTICLE.names)
+    known = with_known_section(articles, keywords, RAW_HEADINGS).select(PLAIN_ARTICLE.names)
     content = F.xxhash64(join_sentences("article_text"), "abstract_text")
     texts = known.withColumn("_identity", F.struct("article_id", content.alias("content")))
     counts = with_body_counts(texts, vocabularies).select("_identity", *RANKING_COLUMNS)

@@ -13,8 +13,8 @@ from articlemill.functions.hashing import DEFAULT_SEED, in_lowest_share, random_
 from articlemill.operators.cuts import Cut, mark_first, random_order
 from articlemill.operators.joins import look_up
 from articlemill.operators.sampling import mark_fraction, share_of
-from articlemill.sources.layout import TEST, TRAIN, VAL, VALIDATION, WORKING_SPLITS
-from articlemill.sources.scratch import checkpoint
+from articlemill.runtime.scratch import checkpoint
+from articlemill.schemas import TEST, TRAIN, VAL, VALIDATION, WORKING_SPLITS
 
 #: The label of rows that go into no split.
 DROPPED = "dropped"

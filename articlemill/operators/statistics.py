@@ -17,10 +17,8 @@ _EXACT = "decimal(38,0)"
 
 def rows_of(*records: Mapping[str, object]) -> Column:
     """A generator that turns each input row into these records; values are columns or literals."""
-    structs = (
-        F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records
-    )
-    return F.inline(F.array(*structs))
+    fields = ([F.lit(value).alias(name) for name, value in record.items()] for record in records)
+    return F.inline(F.array(*map(F.struct, fields)))
 
 
 def per_tokenizer(
@@ -33,24 +31,27 @@ def per_tokenizer(
     return counted.select(*keep, rows_of(*records))
 
 
-def describe(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Per group: ``count``, ``sum``, ``mean``, ``median``, ``std``, ``min`` and ``max`` of a column.
+def describe(
+    rows: DataFrame, by: Sequence[str], column: str, weight: Column | int = 1
+) -> DataFrame:
+    """Per group, a column's count, sum, mean, median, std, min and max.
 
-    The results are named ``<statistic>_<column>``. Nulls are left out, the median interpolates,
-    the deviation is that of a sample, and what is undefined is null. All sums are exact, so the
-    results do not depend on the partitioning.
+    The results are named ``<statistic>_<column>``, and each row counts ``weight`` times. Nulls are
+    left out, the median interpolates, the deviation is that of a sample, and what is undefined is
+    null. All sums are exact, so the results do not depend on the partitioning.
     """
-    value, weight = F.col(column), F.col("_weight")
-    histogram = rows.groupBy(*by, column).agg(F.count(column).alias("_weight"))
-    count = F.sum(weight)
-    total = F.sum(value.cast(_EXACT) * weight)
-    squares = F.sum(value.cast(_EXACT) * value * weight)
+    value, times = F.col(column), F.col("_times")
+    occurrences = F.sum(F.when(value.isNotNull(), weight).otherwise(0))
+    histogram = rows.groupBy(*by, column).agg(occurrences.alias("_times"))
+    count = F.sum(times)
+    total = F.sum(value.cast(_EXACT) * times)
+    squares = F.sum(value.cast(_EXACT) * value * times)
     spread = (count * squares - total * total).cast("double")
     statistics = {
         "count": count,
         "sum": total.cast("long"),
         "mean": F.try_divide(total.cast("double"), count),
-        "median": F.percentile(value, 0.5, weight),
+        "median": F.percentile(value, 0.5, times),
         "std": F.sqrt(F.try_divide(spread, count.cast("double") * (count - 1))),
         "min": F.min(value),
         "max": F.max(value),

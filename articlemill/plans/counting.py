@@ -17,19 +17,20 @@ from articlemill.operators.counting import (
     count_articles,
     count_column,
     markup_savings,
-    with_pattern_counts,
+    with_rule_counts,
     with_text_and_summary_counts,
     with_token_counts,
 )
 from articlemill.operators.estimator import fit_token_estimator
 from articlemill.operators.parsing import parse_lines
 from articlemill.operators.selection import TOKEN_BUDGET
+from articlemill.runtime.scratch import output_folder
+from articlemill.runtime.storage import join
+from articlemill.schemas import TRAIN
 from articlemill.sources import layout
-from articlemill.sources.inputs import read_raw_lines
+from articlemill.sources.inputs import open_raw_lines
 from articlemill.sources.outputs import read_accepted, write_with_quarantine
-from articlemill.sources.scratch import output_folder
 from articlemill.sources.single_file import offer_single_file
-from articlemill.sources.storage import join
 from articlemill.sources.tables import read_table, spread
 
 
@@ -48,8 +49,9 @@ def count_tokens_job(
     Lines; ``single_file`` adds ``countedTokens.txt``. Returns the counted articles.
     """
     root = output_folder(spark, output_root)
-    lines = read_raw_lines(spark, data_root, layout.RAW_TRAINING_FILES, partitions)
-    counted = _count_lines(lines.drop("file_name"), join(root, layout.COUNTED_FOLDER), vocabularies)
+    folder = join(root, layout.COUNTED_FOLDER)
+    with open_raw_lines(spark, data_root, layout.RAW_TRAINING_FILES, partitions) as lines:
+        counted = _count_lines(lines.drop("file_name"), folder, vocabularies)
     offer_single_file(counted, join(root, layout.COUNTED_FILE), single_file)
     return counted
 
@@ -68,8 +70,9 @@ def count_heldout_tokens_job(
     Replaces the folder ``counted_heldout``. Each article keeps the name of its file.
     """
     root = output_folder(spark, output_root)
-    lines = read_raw_lines(spark, data_root, layout.RAW_HELDOUT_FILES, partitions)
-    counted = _count_lines(lines, join(root, layout.HELDOUT_COUNTED_FOLDER), vocabularies)
+    folder = join(root, layout.HELDOUT_COUNTED_FOLDER)
+    with open_raw_lines(spark, data_root, layout.RAW_HELDOUT_FILES, partitions) as lines:
+        counted = _count_lines(lines, folder, vocabularies)
     offer_single_file(counted, join(root, layout.HELDOUT_COUNTED_FILE), single_file)
     return counted
 
@@ -91,9 +94,8 @@ def section_token_counts(
 
 def pattern_token_counts(spark: SparkSession, data_root: str) -> DataFrame:
     """Measure every body under three simple token rules, for users without vocabulary files."""
-    articles = read_table(spark, data_root, "articles")
-    bodies = spread(articles.select("article_id", join_sentences("article_text").alias("body")))
-    return with_pattern_counts(bodies, "body").drop("body")
+    articles = read_table(spark, data_root, "articles").select("article_id", "article_text")
+    return with_rule_counts(articles, join_sentences("article_text")).drop("article_text")
 
 
 def markup_token_savings(
@@ -117,7 +119,7 @@ def learn_token_estimator(
     the estimated count of every section in the other splits.
     """
     sections = spread(read_table(spark, data_root, "article_sections"))
-    is_train = F.col("split") == layout.TRAIN
+    is_train = F.col("split") == TRAIN
     model = fit_token_estimator(sections.where(is_train), "section_text", LED)
     model.save(spark, join(output_folder(spark, output_root), "token_estimator.json"))
     return with_token_counts(sections.where(~is_train), {"text": "section_text"}, [LED]).select(

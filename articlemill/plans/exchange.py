@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from articlemill.operators.selection import RANKING_COLUMNS, sorted_by_length
-from articlemill.sources.json_lines import read_json_lines, with_line_numbers, write_json_lines
-from articlemill.sources.scratch import output_folder
+from articlemill.runtime.scratch import output_folder
+from articlemill.runtime.storage import join
+from articlemill.sources.json_lines import read_json_lines, write_json_lines
+from articlemill.sources.line_numbers import with_line_numbers
 from articlemill.sources.single_file import write_single_file
-from articlemill.sources.storage import join
 from articlemill.sources.tables import read_table
 
 

@@ -12,10 +12,10 @@ from articlemill.operators.counting import count_articles
 from articlemill.operators.joins import stack
 from articlemill.operators.parsing import GOOD, field_inventory, is_good, parse_lines
 from articlemill.operators.revisions import newer_versions
+from articlemill.runtime.scratch import output_folder
+from articlemill.runtime.storage import join
 from articlemill.schemas import ARTICLE, COUNTED_ARTICLE, schema_of
 from articlemill.sources.outputs import read_routed, write_with_quarantine
-from articlemill.sources.scratch import output_folder
-from articlemill.sources.storage import join
 from articlemill.sources.tables import read_table, spread
 from articlemill.sources.versioned import VersionedTable
 

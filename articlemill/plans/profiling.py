@@ -21,10 +21,10 @@ from articlemill.operators.selection import TOKEN_BUDGET, is_usable_section
 from articlemill.operators.sketches import distinct_id_estimates, length_quantiles
 from articlemill.operators.splitting import with_released_split_names
 from articlemill.operators.statistics import count_agreement, length_histogram
+from articlemill.runtime.scratch import checkpoint, output_folder
 from articlemill.sources import layout
 from articlemill.sources.inputs import read_corpus_pieces, read_counted
 from articlemill.sources.reports import write_profile_reports
-from articlemill.sources.scratch import checkpoint, output_folder
 from articlemill.sources.tables import read_table, spread
 
 
@@ -158,4 +158,5 @@ def approx_token_quantiles(spark: SparkSession, data_root: str) -> DataFrame:
 def sampled_token_means(spark: SparkSession, data_root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Estimate each split's mean token count by tokenizing only a random tenth of its rows."""
     sections = read_table(spark, data_root, "article_sections")
-    return sampled_mean_tokens(sections, "split", "section_text", seed=seed)
+    texts = sections.select("split", "article_id", "section_id", "section_text")
+    return sampled_mean_tokens(texts, "split", "section_text", seed=seed)

@@ -10,22 +10,25 @@ from articlemill.functions.hashing import DEFAULT_SEED
 from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, REPORT_VOCABULARIES, Vocabulary
 from articlemill.operators.cleaning import flatten_articles
 from articlemill.operators.counting import count_articles, count_column
-from articlemill.operators.funnel import stage_counts
+from articlemill.operators.funnel import select_articles
 from articlemill.operators.parsing import parse_lines
 from articlemill.operators.profiling import profile_corpus, report_layout
-from articlemill.operators.selection import CORPUS_SIZE, TOKEN_BUDGET, select_articles
+from articlemill.operators.selection import CORPUS_SIZE, TOKEN_BUDGET
 from articlemill.operators.splitting import DROPPED, split_articles, with_released_split_names
+from articlemill.runtime.scratch import output_folder
+from articlemill.runtime.storage import Storage, join
 from articlemill.schemas import (
     ARTICLE,
     BODY_COUNTS,
     COUNTED_ARTICLE,
     PLAIN_ARTICLE,
+    RELEASED_SPLITS,
     SPLIT_ARTICLE,
     TEXT,
     schema_of,
 )
 from articlemill.sources import layout
-from articlemill.sources.inputs import raw_input_paths, read_keywords, read_raw_lines, read_splits
+from articlemill.sources.inputs import open_raw_lines, raw_input_paths, read_keywords, read_splits
 from articlemill.sources.json_lines import read_json_lines
 from articlemill.sources.outputs import (
     offer_split_files,
@@ -34,9 +37,7 @@ from articlemill.sources.outputs import (
     write_with_quarantine,
 )
 from articlemill.sources.reports import write_funnel_log, write_profile_reports
-from articlemill.sources.scratch import output_folder
 from articlemill.sources.stages import Stages
-from articlemill.sources.storage import Storage, join
 from articlemill.sources.tables import write_table
 
 
@@ -57,7 +58,7 @@ def _release(articles: DataFrame, root: str, single_file: bool) -> DataFrame:
     stored = write_splits(
         plain.select("split", *PLAIN_ARTICLE.names), join(folder, layout.RELEASE_PARTS)
     )
-    offer_split_files(stored, folder, layout.RELEASE_FILE, layout.RELEASED_SPLITS, single_file)
+    offer_split_files(stored, folder, layout.RELEASE_FILE, RELEASED_SPLITS, single_file)
     return stored
 
 
@@ -86,14 +87,15 @@ def build_corpus_job(
         return spark.read.schema(_with_line_id(schema)).parquet(folder)
 
     def count() -> None:
-        lines = read_raw_lines(spark, data_root, layout.RAW_TRAINING_FILES)
-        write_with_quarantine(count_articles(parse_lines(lines), vocabularies), counted, "parquet")
+        with open_raw_lines(spark, data_root, layout.RAW_TRAINING_FILES) as lines:
+            articles = count_articles(parse_lines(lines), vocabularies)
+            write_with_quarantine(articles, counted, "parquet")
 
     def select() -> None:
         articles = read_accepted(spark, counted, _with_line_id(COUNTED_ARTICLE), "parquet")
-        write_table(select_articles(articles, keywords, budget, limit, "line_id"), selected)
-        funnel = stage_counts(articles, keywords, budget)
-        write_funnel_log(funnel, budget, join(root, layout.FUNNEL_LOG))
+        selection = select_articles(articles, keywords, budget, limit, tie_break="line_id")
+        write_table(selection.articles, selected)
+        write_funnel_log(spark, selection.funnel, budget, root)
 
     def divide() -> None:
         labelled = split_articles(read_stage(selected, ARTICLE), seed)

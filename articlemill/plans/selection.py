@@ -17,17 +17,16 @@ from articlemill.operators.selection import (
     is_usable_section,
     longest,
     ranking,
-    select_articles,
     with_known_section,
 )
+from articlemill.runtime.scratch import checkpoint, output_folder
+from articlemill.runtime.storage import join
 from articlemill.schemas import ARTICLE, SECTION
 from articlemill.sources import layout
 from articlemill.sources.inputs import read_counted, read_keywords
 from articlemill.sources.json_lines import read_json_lines
 from articlemill.sources.reports import write_funnel_log
-from articlemill.sources.scratch import checkpoint, output_folder
 from articlemill.sources.single_file import write_single_file
-from articlemill.sources.storage import join
 from articlemill.sources.tables import read_table, spread
 
 
@@ -50,9 +49,9 @@ def filter_articles_job(
     if partitions:
         counted = counted.repartition(partitions)
     path = join(root, layout.SELECTED_FILE)
-    write_single_file(select_articles(counted, keywords, budget, limit), path)
-    stages = funnel.stage_counts(counted, keywords, budget)
-    write_funnel_log(stages, budget, join(root, layout.FUNNEL_LOG))
+    selection = funnel.select_articles(counted, keywords, budget, limit)
+    write_single_file(selection.articles, path)
+    write_funnel_log(spark, selection.funnel, budget, root)
     return read_json_lines(spark, path, ARTICLE)
 
 
@@ -99,7 +98,8 @@ def funnel_counts(
     """Count the articles that enter the selection and survive each filter, and write the log."""
     counted, keywords = read_counted(spark, data_root), read_keywords(spark, data_root)
     stages = checkpoint(funnel.stage_counts(counted, keywords, budget))
-    write_funnel_log(stages, budget, join(output_folder(spark, output_root), layout.FUNNEL_LOG))
+    rows_in_stage = {row.stage: row.row_count for row in stages.collect()}
+    write_funnel_log(spark, rows_in_stage, budget, output_folder(spark, output_root))
     return stages
 
 

@@ -22,12 +22,12 @@ from articlemill.operators.splitting import (
     stable_id_split,
     with_released_split_names,
 )
-from articlemill.schemas import TEXT, schema_of
+from articlemill.runtime.scratch import checkpoint, output_folder
+from articlemill.runtime.storage import join
+from articlemill.schemas import TEXT, TRAIN, WORKING_SPLITS, schema_of
 from articlemill.sources import layout
 from articlemill.sources.inputs import read_selected
 from articlemill.sources.outputs import offer_split_files, write_splits
-from articlemill.sources.scratch import checkpoint, output_folder
-from articlemill.sources.storage import join
 from articlemill.sources.tables import read_table
 from articlemill.sources.versioned import VersionedTable
 
@@ -55,7 +55,7 @@ def split_articles_job(
     labelled = split(read_selected(spark, data_root), seed, shares)
     kept = labelled.where(F.col("split") != DROPPED)
     stored = write_splits(kept, join(root, layout.SPLITS_FOLDER))
-    offer_split_files(stored, root, layout.SPLIT_FILE, layout.WORKING_SPLITS, single_file)
+    offer_split_files(stored, root, layout.SPLIT_FILE, WORKING_SPLITS, single_file)
     return labelled
 
 
@@ -88,7 +88,7 @@ def fraction_take(
 def exclude_train_ids(spark: SparkSession, data_root: str) -> DataFrame:
     """Find the articles that are safe for evaluation: no earlier release trained on their id."""
     released = read_table(spark, data_root, "split_articles")
-    trained_on = released.where(F.col("split") == layout.TRAIN)
+    trained_on = released.where(F.col("split") == TRAIN)
     return exclude_ids(read_table(spark, data_root, "articles"), trained_on)
 
 

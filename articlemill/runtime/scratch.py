@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from articlemill.sources.storage import join
+from articlemill.runtime.storage import join
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -37,3 +39,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep narrow ``rows`` on the executors during a ``with`` block that reads them repeatedly.
+
+    Their lineage stays, so Spark computes the share of a lost executor again.
+    """
+    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

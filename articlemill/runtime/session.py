@@ -8,8 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from articlemill.sources.scratch import scratch_folder
-from articlemill.sources.storage import Storage, join
+from articlemill.runtime.scratch import scratch_folder
+from articlemill.runtime.storage import Storage, join
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = f"{_PACKAGE.name}.zip"

@@ -1,6 +1,6 @@
-"""Declared schemas.
+"""The data model: declared schemas and the names of the splits.
 
-Declaring them saves an inference pass over the input, keeps numeric-looking ids as text and
+Declaring a schema saves an inference pass over the input, keeps numeric-looking ids as text and
 keeps the type of a column that happens to be null in every row.
 """
 
@@ -19,6 +19,11 @@ from pyspark.sql.types import (
 TEXT = StringType()
 SENTENCES = ArrayType(TEXT)
 
+#: The values of a ``split`` column. Working files say ``val``; a release spells it out.
+TRAIN, VAL, VALIDATION, TEST = "train", "val", "validation", "test"
+WORKING_SPLITS = (TRAIN, VAL, TEST)
+RELEASED_SPLITS = (TRAIN, VALIDATION, TEST)
+
 
 def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     """The fields of ``bases`` followed by ``columns``, all nullable."""

@@ -5,19 +5,29 @@ parts, else the Parquet table with the same content.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from articlemill.operators.keywords import DEFAULT_KEYWORDS, Keywords, keywords_from
-from articlemill.schemas import ARTICLE, COUNTED_ARTICLE, SPLIT_ARTICLE, schema_of
+from articlemill.runtime.storage import Storage, join
+from articlemill.schemas import (
+    ARTICLE,
+    COUNTED_ARTICLE,
+    RELEASED_SPLITS,
+    SPLIT_ARTICLE,
+    TRAIN,
+    WORKING_SPLITS,
+    schema_of,
+)
 from articlemill.sources import layout
-from articlemill.sources.json_lines import read_json_lines, with_line_numbers
+from articlemill.sources.json_lines import read_json_lines
+from articlemill.sources.line_numbers import numbered_lines
 from articlemill.sources.outputs import read_accepted
-from articlemill.sources.storage import Storage, join
 from articlemill.sources.tables import read_table, read_table_as_stored, spread, table_path
 
 #: Other names under which counted files may carry the two counts.
@@ -31,24 +41,33 @@ def read_keywords(spark: SparkSession, data_root: str) -> Keywords:
     return keywords_from(read_table(spark, data_root, "section_keywords"))
 
 
-def read_raw_lines(
+def raw_input_paths(spark: SparkSession, data_root: str, file_names: Sequence[str]) -> list[str]:
+    """The text files with these names, or the table ``article_lines`` if there are none."""
+    paths = [join(data_root, layout.RAW_FILE.format(name=name)) for name in file_names]
+    if any(map(Storage(spark).exists, paths)):
+        return paths
+    return [table_path(data_root, "article_lines")]
+
+
+@contextmanager
+def open_raw_lines(
     spark: SparkSession, data_root: str, file_names: Sequence[str], partitions: int | None = None
-) -> DataFrame:
-    """``line_id``, ``file_name`` and ``line`` of the named raw files, dealt out for parsing."""
+) -> Iterator[DataFrame]:
+    """``line_id``, ``file_name`` and ``line`` of the named raw files, for one ``with`` block.
+
+    The lines of text files get their line numbers as ids.
+    """
     paths = raw_input_paths(spark, data_root, file_names)
     if paths == [table_path(data_root, "article_lines")]:
         lines = read_table(spark, data_root, "article_lines").select("line_id", "file_name", "line")
-        return spread(lines.where(F.col("file_name").isin(*file_names)), partitions)
-    name = F.regexp_extract("_metadata.file_path", rf".*/({'|'.join(map(re.escape, file_names))})\.txt", 1)
+        yield spread(lines.where(F.col("file_name").isin(*file_names)), partitions)
+        return
+    any_name = "|".join(map(re.escape, file_names))
+    file_name = F.regexp_extract("_metadata.file_path", rf".*/({any_name})\.", 1)
     text = spark.read.text(paths, lineSep="\n")
-    lines = with_line_numbers(text.select(name.alias("file_name"), text.value.alias("line")), "line_id")
-    return lines.repartition(partitions) if partitions else lines
-
-
-def raw_input_paths(spark: SparkSession, data_root: str, file_names: Sequence[str]) -> list[str]:
-    """The text files with these names, or the table ``article_lines`` if there are none."""
-    paths = [join(data_root, f"{name}.txt") for name in file_names]
-    return paths if any(map(Storage(spark).exists, paths)) else [table_path(data_root, "article_lines")]
+    named = text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    with numbered_lines(named, "line_id") as lines:
+        yield lines.repartition(partitions) if partitions else lines
 
 
 def read_counted(spark: SparkSession, data_root: str) -> DataFrame:
@@ -58,7 +77,8 @@ def read_counted(spark: SparkSession, data_root: str) -> DataFrame:
     if storage.exists(file):
         schema = schema_of(COUNTED_ARTICLE, **dict.fromkeys(COUNT_ALIASES.values(), IntegerType()))
         counts = {name: F.coalesce(name, alias) for name, alias in COUNT_ALIASES.items()}
-        return read_json_lines(spark, file, schema).withColumns(counts).select(COUNTED_ARTICLE.names)
+        counted = read_json_lines(spark, file, schema).withColumns(counts)
+        return counted.select(COUNTED_ARTICLE.names)
     if storage.exists(folder):
         return read_accepted(spark, folder, COUNTED_ARTICLE, "json")
     return read_table(spark, data_root, "counted_articles")
@@ -75,13 +95,9 @@ def read_selected(spark: SparkSession, data_root: str) -> DataFrame:
 def read_splits(spark: SparkSession, data_root: str) -> DataFrame:
     """The input of the release: the articles of all three splits, with a ``split`` column."""
     storage = Storage(spark)
-    files = _split_files(data_root, layout.SPLIT_FILE, layout.WORKING_SPLITS)
-    if storage.exists(files[layout.TRAIN]):
-        splits = (
-            read_json_lines(spark, file, ARTICLE).withColumn("split", F.lit(split))
-            for split, file in files.items()
-        )
-        return reduce(DataFrame.unionByName, splits)
+    files = _split_files(data_root, layout.SPLIT_FILE, WORKING_SPLITS)
+    if storage.exists(files[TRAIN]):
+        return reduce(DataFrame.unionByName, _read_split_files(spark, files, ARTICLE))
     folder = join(data_root, layout.SPLITS_FOLDER)
     if storage.exists(folder):
         return read_json_lines(spark, folder, SPLIT_ARTICLE)
@@ -92,21 +108,26 @@ def read_corpus_pieces(spark: SparkSession, data_root: str, table: str) -> list[
     """The input of a profile, whose columns only the caller knows, with a ``split`` column.
 
     Each of three single files is a piece of its own, since one may hold lists where another
-    holds strings. JSON values that are not lists stay text, so ids keep their zeros.
+    holds strings.
     """
-
-    def discover(path: str) -> DataFrame:
-        return spark.read.json(path, primitivesAsString=True, mode="FAILFAST")
-
     storage = Storage(spark)
-    files = _split_files(data_root, layout.RELEASE_FILE, layout.RELEASED_SPLITS)
-    if storage.exists(files[layout.TRAIN]):
-        return [discover(file).withColumn("split", F.lit(split)) for split, file in files.items()]
+    files = _split_files(data_root, layout.RELEASE_FILE, RELEASED_SPLITS)
+    if storage.exists(files[TRAIN]):
+        return _read_split_files(spark, files, None)
     folder = join(data_root, layout.RELEASE_PARTS)
     if storage.exists(folder):
-        return [discover(folder)]
+        return [read_json_lines(spark, folder, None)]
     return [read_table_as_stored(spark, data_root, table)]
 
 
+def _read_split_files(
+    spark: SparkSession, files: Mapping[str, str], schema: StructType | None
+) -> list[DataFrame]:
+    return [
+        read_json_lines(spark, file, schema).withColumn("split", F.lit(split))
+        for split, file in files.items()
+    ]
+
+
 def _split_files(data_root: str, pattern: str, splits: Sequence[str]) -> dict[str, str]:
     return {split: join(data_root, pattern.format(split=split)) for split in splits}

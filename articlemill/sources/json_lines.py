@@ -1,44 +1,23 @@
 """JSON Lines folders: the form in which one step hands its rows to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from articlemill.sources.scratch import checkpoint
+from articlemill.functions.strict_json import ANY_LENGTH
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A file or folder under a declared schema.
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """A file or folder under a declared schema; other fields are ignored.
 
-    Other fields are ignored. A damaged line stops the job instead of becoming a row of nulls;
-    raw input, where such lines are expected, goes through ``operators.parsing`` instead.
+    Without a schema the fields are discovered in an extra pass, and every value that is no list
+    stays text, so ids keep their zeros. A damaged line stops the job instead of becoming a row of
+    nulls; raw input, where such lines are expected, goes through ``operators.parsing`` instead.
     """
-    return spark.read.schema(schema).json(path, mode="FAILFAST")
+    reader = spark.read.options(**ANY_LENGTH, mode="FAILFAST", primitivesAsString="true")
+    return reader.json(path, schema)
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the content of ``folder`` with ``rows`` and return the stored rows."""
     rows.write.mode("overwrite").json(folder)
     return read_json_lines(rows.sparkSession, folder, rows.schema)
-
-
-def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a text or JSON scan from 1, in order of file name and position.
-
-    Every task numbers the block that it reads, and a running sum over one row per block supplies
-    the offsets. The scan is checkpointed so that both uses see the same blocks.
-    """
-    block = ["_file", "_block"]
-    placed = checkpoint(
-        scan.select(
-            *scan.columns,
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
-    )
-    blocks = placed.groupBy(*block).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-    last_line = F.sum("rows").over(Window.orderBy(*block))
-    shifts = blocks.select(*block, (last_line - F.col("last")).alias("_shift"))
-    number = (F.col("_serial") + F.col("_shift")).alias(name)
-    return placed.join(shifts, block).select(number, *scan.columns)

@@ -1,6 +1,7 @@
 """The names of the files and folders that the steps hand to each other under a data root."""
 
-#: Raw JSON Lines, as ``<name>.txt`` or as values of ``file_name`` in the table of raw lines.
+#: Raw JSON Lines, as text files or as values of ``file_name`` in the table of raw lines.
+RAW_FILE = "{name}.txt"
 RAW_TRAINING_FILES = ("orig_train",)
 RAW_HELDOUT_FILES = ("orig_val", "orig_test")
 
@@ -24,11 +25,6 @@ RELEASE_FILE = "{split}.json"
 REPORT_FILE = "analysis_{split}.txt"
 FILTERED_REPORT_FILE = "analysis_filtered_{split}.txt"
 
-#: Working files call the middle split ``val``; a release spells it out.
-TRAIN, VAL, VALIDATION, TEST = "train", "val", "validation", "test"
-WORKING_SPLITS = (TRAIN, VAL, TEST)
-RELEASED_SPLITS = (TRAIN, VALIDATION, TEST)
-
 #: A step that reads raw lines writes ``output=articles`` and ``output=quarantine`` side by side.
 OUTPUT_COLUMN = "output"
 ARTICLES_OUTPUT = "articles"

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from articlemill.operators.parsing import is_good
+from articlemill.runtime.session import settings
+from articlemill.runtime.storage import join
 from articlemill.schemas import TEXT, schema_of
-from articlemill.session import settings
 from articlemill.sources.json_lines import read_json_lines
 from articlemill.sources.layout import ARTICLES_OUTPUT, OUTPUT_COLUMN, QUARANTINE_OUTPUT
 from articlemill.sources.single_file import offer_single_file
-from articlemill.sources.storage import join
 
 #: With one open file per output, a task need not sort its rows by output before writing them.
 FEW_OUTPUTS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}

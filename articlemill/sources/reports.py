@@ -1,13 +1,14 @@
 """Text reports. Their inputs are finished aggregates of a few rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from articlemill.operators.profiling import ENTRY_LABELS, ReportLine
-from articlemill.sources.layout import RELEASED_SPLITS
-from articlemill.sources.storage import Storage, join
+from articlemill.runtime.storage import Storage, join
+from articlemill.schemas import RELEASED_SPLITS
+from articlemill.sources.layout import FUNNEL_LOG
 
 #: The wording of the funnel log, by stage.
 FUNNEL_LABELS = {
@@ -17,13 +18,12 @@ FUNNEL_LABELS = {
 }
 
 
-def write_funnel_log(stage_counts: DataFrame, budget: int, path: str) -> None:
-    """Write one ``label: count`` line per stage, in stage order."""
-    lines = (
-        f"{FUNNEL_LABELS[row.stage].format(budget=budget)}: {row.row_count}\n"
-        for row in sorted(stage_counts.collect(), key=lambda row: row.stage_no)
-    )
-    Storage(stage_counts.sparkSession).write(path, "".join(lines))
+def write_funnel_log(
+    spark: SparkSession, funnel: Mapping[str, int], budget: int, folder: str
+) -> None:
+    """Write one ``label: count`` line for each stage of the funnel, in stage order."""
+    log = "".join(f"{label}: {funnel[stage]}\n" for stage, label in FUNNEL_LABELS.items())
+    Storage(spark).write(join(folder, FUNNEL_LOG), log.format(budget=budget))
 
 
 def write_profile_reports(

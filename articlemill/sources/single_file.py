@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from articlemill.sources.storage import Entry, Storage, join
+from articlemill.runtime.storage import Entry, Storage, join
 
 #: Up to this size one stream is quicker than starting tasks.
 STREAMED_BYTES = 64 << 20

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from articlemill.sources.storage import Storage, join
+from articlemill.runtime.storage import Storage, join
 
 _RECEIPT = "_STAGE"
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from articlemill.runtime.storage import Storage, join
 from articlemill.schemas import TABLES
-from articlemill.sources.storage import Storage, join
 
 _BYTES_WORTH_A_TASK = 2 << 20
 

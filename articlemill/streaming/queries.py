@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
-from articlemill.functions.text import raw_heading_words, text_length
+from articlemill.functions.text import RAW_HEADINGS, text_length
 from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, Vocabulary
 from articlemill.operators.cleaning import clean_abstracts, flatten_articles
 from articlemill.operators.counting import count_articles
@@ -27,11 +27,11 @@ from articlemill.operators.selection import (
     is_usable_section,
     longest,
 )
+from articlemill.runtime.session import settings
+from articlemill.runtime.storage import join
 from articlemill.schemas import COUNTED_ARTICLE, PLAIN_ARTICLE, TEXT, schema_of
-from articlemill.session import settings
 from articlemill.sources.layout import OUTPUT_COLUMN
 from articlemill.sources.outputs import FEW_OUTPUTS, routed
-from articlemill.sources.storage import join
 from articlemill.sources.versioned import VersionedTable
 
 DAILY_INTAKE = schema_of(
@@ -133,7 +133,7 @@ def start_daily_intake(
     spark = lines.sparkSession
     day = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / _SECONDS_PER_DAY).cast("int"))
     totals = (
-        keywords.with_match(parse_lines(lines), raw_heading_words("section_names"), "matched")
+        keywords.with_match(parse_lines(lines), RAW_HEADINGS, "matched")
         .groupBy("file_name", day.alias("export_day"))
         .agg(
             F.count("*").alias("line_count"),

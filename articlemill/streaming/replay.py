@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from articlemill.sources.storage import Storage, join
+from articlemill.runtime.storage import Storage, join
 from articlemill.sources.tables import read_table, table_path
 
 DEFAULT_BATCHES = 3

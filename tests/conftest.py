@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from articlemill.session import build_session
+from articlemill.runtime.session import build_session
 from tests import awkward
 from tests.helpers import write_tables
 

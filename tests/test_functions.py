@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from articlemill.functions.hashing import in_lowest_share, random_key
 from articlemill.functions.markup import remove_markup, remove_nested_markup, strip_sentence_tags
-from articlemill.functions.text import blank_punctuation, heading_words, normal_heading
+from articlemill.functions.text import CLEAN_HEADINGS, blank_punctuation, normal_heading
 from tests import awkward, plain
 
 MARKUP_PIECES = ["<", "S", ">", "/", " ", "@x", "cite", "math", "7", "٣", "<S>", "</S>", "@xcite"]
@@ -71,7 +71,7 @@ def test_only_the_sixteen_marks_are_blanked(spark):
 
 def test_headings_split_at_exactly_the_unicode_spaces(spark):
     text = "x".join(chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000)
-    [words] = evaluate(spark, lambda name: heading_words(F.array(name)), [text])
+    [words] = evaluate(spark, CLEAN_HEADINGS.words, [text])
     assert list(map(len, words)) == list(map(len, text.lower().split()))
 
 

@@ -1,12 +1,15 @@
 """Profiles and their reports against Python's own statistics, and estimates against the truth."""
 
-import statistics
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from articlemill.operators.sketches import distinct_id_estimates, frequent_headings, length_quantiles
+from articlemill.operators.sketches import (
+    distinct_id_estimates,
+    frequent_headings,
+    length_quantiles,
+)
 from articlemill.operators.statistics import describe
 from articlemill.plans import headings, profiling
 from tests import plain

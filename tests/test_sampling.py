@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from articlemill.functions.hashing import random_key
 from articlemill.operators.cuts import mark_first, random_order
 from articlemill.operators.numbering import number_copies
-from articlemill.operators.sampling import mark_fraction, sample_texts, share_of, shuffle
+from articlemill.operators.sampling import mark_fraction, sample_rows, share_of, shuffle
 from articlemill.plans import profiling, splitting
 from articlemill.schemas import SECTION
 from articlemill.sources.tables import read_table
@@ -99,10 +99,10 @@ def test_sampled_means_are_close_to_the_true_means(spark, data_root):
 
 
 def test_sample_gives_copies_their_fair_share_on_either_route(spark, awkward_root):
-    sections = read_table(spark, awkward_root, "article_sections")
-    sample = rows_in(sample_texts(sections, "split", "section_text", 10))
+    sections = read_table(spark, awkward_root, "article_sections").select("split", "section_text")
+    sample = rows_in(sample_rows(sections, "split", 10))
     copies = Counter((row["split"], row["section_text"]) for row in rows_in(sections))
     drawn = Counter({(row["split"], row["section_text"]): row["drawn"] for row in sample})
     assert all(abs(drawn[text] - count / 10) < 1 for text, count in copies.items())
-    shuffled_join = sample_texts(sections.repartition(5), "split", "section_text", 10, broadcast_rows=0)
+    shuffled_join = sample_rows(sections.repartition(5), "split", 10, broadcast_keys=0)
     assert_same_rows(shuffled_join, sample)

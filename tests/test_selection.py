@@ -2,9 +2,14 @@
 
 import pytest
 
-from articlemill.functions.text import raw_heading_words
+from articlemill.functions.text import RAW_HEADINGS
 from articlemill.operators.headings import kind_coverage, unmatched_words
-from articlemill.operators.keywords import DEFAULT_KEYWORDS, KeywordList, KeywordTable, keywords_from
+from articlemill.operators.keywords import (
+    DEFAULT_KEYWORDS,
+    KeywordList,
+    KeywordTable,
+    keywords_from,
+)
 from articlemill.operators.selection import RANKING_COLUMNS, eligible, longest
 from articlemill.plans import selection
 from articlemill.schemas import ARTICLE, BODY_COUNTS, COUNTED_ARTICLE, PLAIN_ARTICLE
@@ -109,7 +114,7 @@ def test_a_keyword_table_too_large_to_list_is_joined_with_the_same_results(spark
         eligible,
         kind_coverage,
         lambda rows, keywords: unmatched_words(rows, keywords, 100),
-        lambda rows, keywords: keywords.with_match(rows, raw_heading_words("section_names"), "hit"),
+        lambda rows, keywords: keywords.with_match(rows, RAW_HEADINGS, "hit"),
     ):
         assert_same_rows(report(counted, joined), rows_in(report(counted, DEFAULT_KEYWORDS)))
     assert eligible(counted, joined).columns == COUNTED_ARTICLE.names

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from articlemill.plans import exchange
+from articlemill.runtime.scratch import scratch_folder, scratch_root
+from articlemill.runtime.session import settings
+from articlemill.runtime.storage import Storage
 from articlemill.schemas import ARTICLE, COUNTED_ARTICLE, TABLES, TEXT, schema_of
-from articlemill.session import settings
-from articlemill.sources.json_lines import read_json_lines, with_line_numbers, write_json_lines
-from articlemill.sources.scratch import scratch_folder, scratch_root
+from articlemill.sources.json_lines import read_json_lines, write_json_lines
+from articlemill.sources.line_numbers import numbered_lines, with_line_numbers
 from articlemill.sources.single_file import write_single_file
-from articlemill.sources.storage import Storage
 from articlemill.sources.tables import read_table, spread
 from articlemill.sources.versioned import VersionedTable
-from tests.helpers import assert_same_rows, pick, read_records, rows_in, table_rows
+from tests.helpers import assert_same_rows, pick, plan_of, read_records, rows_in, table_rows
 
 
 def test_second_write_leaves_no_old_records(spark, sample_root, awkward_root, tmp_path):
@@ -40,10 +41,18 @@ def test_damage_in_a_file_between_steps_is_an_error(spark, tmp_path):
 def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
     for name, numbers in (("a", range(1, 3001)), ("b", range(3001, 3005)), ("c", range(3005, 4000))):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
-    small_blocks = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    expected = [(number, str(number)) for number in range(1, 4000)]
+    small_blocks = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, small_blocks):
-        numbered = with_line_numbers(spark.read.text(str(tmp_path)), "line_no").collect()
-    assert sorted(map(tuple, numbered)) == [(number, str(number)) for number in range(1, 4000)]
+        scan = spark.read.text(str(tmp_path))
+        assert sorted(map(tuple, with_line_numbers(scan, "line_no").collect())) == expected
+        with numbered_lines(scan, "line_no") as numbered:
+            assert sorted(map(tuple, numbered.collect())) == expected
+            assert "Exchange hashpartitioning" not in plan_of(numbered)
 
 
 @pytest.mark.parametrize("streamed_bytes", [0, 10**9])
