@@ -1,16 +1,17 @@
 """Token counts as columns: under vocabulary files, or under simple rules without any."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from articlemill.functions.vocabulary import Vocabulary, count_batch, utf8_bytes
+from articlemill.runtime.session import ship_package
 from articlemill.schemas import schema_of
 
 
@@ -36,11 +37,10 @@ def vocabulary_token_counts(text: Column | str, vocabularies: Sequence[Vocabular
     """A struct with the text's count under each vocabulary; the text reaches Python once."""
     vocabularies = tuple(vocabularies)
 
-    @F.arrow_udf(schema_of(**{vocabulary.name: IntegerType() for vocabulary in vocabularies}))
     def count_tokens(texts: pa.Array) -> pa.Array:
         return count_batch(texts, vocabularies)
 
-    return count_tokens(text)
+    return _counting_udf(count_tokens, [vocabulary.name for vocabulary in vocabularies])(text)
 
 
 def rule_token_counts(text: Column | str, rules: Mapping[str, TokenRule] = TOKEN_RULES) -> Column:
@@ -50,7 +50,6 @@ def rule_token_counts(text: Column | str, rules: Mapping[str, TokenRule] = TOKEN
     several times as long as classifying the bytes of a whole batch.
     """
 
-    @F.arrow_udf(schema_of(**dict.fromkeys(rules, IntegerType())))
     def count_tokens(texts: pa.Array) -> pa.Array:
         octets, bounds = utf8_bytes(texts)
         content = octets.tobytes()
@@ -59,7 +58,13 @@ def rule_token_counts(text: Column | str, rules: Mapping[str, TokenRule] = TOKEN
         return pa.StructArray.from_arrays(counts, list(rules))
 
     # With a space in front, no text is empty and no run goes on from the text before it.
-    return count_tokens(F.concat_ws("", F.lit(" "), text))
+    return _counting_udf(count_tokens, list(rules))(F.concat_ws("", F.lit(" "), text))
+
+
+def _counting_udf(count: Callable[[pa.Array], pa.Array], names: Sequence[str]) -> Callable:
+    """An Arrow UDF that returns a struct of counts, with this package at hand wherever it runs."""
+    ship_package(SparkSession.active())
+    return F.arrow_udf(count, schema_of(**dict.fromkeys(names, IntegerType())))
 
 
 def _token_starts(content: bytes, rule: TokenRule) -> np.ndarray:

@@ -16,7 +16,6 @@ from articlemill.functions.tokens import (
 )
 from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, LED, Vocabulary
 from articlemill.operators.cleaning import clean_headings, normalise_texts
-from articlemill.runtime.session import ship_package
 
 
 def count_column(vocabulary: Vocabulary, kind: str = "text") -> str:
@@ -35,7 +34,6 @@ def with_token_counts(
 
 def _with_fields(rows: DataFrame, counts: Column, fields: Mapping[str, str]) -> DataFrame:
     """Have Python compute a struct of counts, once, and add its fields as columns."""
-    ship_package(rows.sparkSession)
     columns = {name: F.col(f"_counts.{field}") for name, field in fields.items()}
     return rows.withColumn("_counts", once(counts)).withColumns(columns).drop("_counts")
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from articlemill.runtime.scratch import scratch_folder
 from articlemill.runtime.storage import Storage, join
 
-_PACKAGE = Path(__file__).parent
+_PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
 
 
@@ -40,7 +40,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
+    """Make this package importable for UDFs made from now on, where it is not installed."""
     context = spark.sparkContext
     came_as_archive = not _PACKAGE.is_dir()
     if came_as_archive or any(name.endswith(_ARCHIVE) for name in context.listFiles):
