@@ -1,32 +1,37 @@
-"""The command line: the five steps one by one, or all of them in one resumable run."""
+"""Run one job on a data root. The five steps and the two whole runs have short names as well."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from articlemill.catalog import JOBS, purpose
 from articlemill.functions.vocabulary import Vocabulary
-from articlemill.plans import counting, profiling, release, selection, splitting
 from articlemill.runtime.session import build_session
 
-COMMANDS: dict[str, Callable] = {
-    "count": counting.count_tokens_job,
-    "count-heldout": counting.count_heldout_tokens_job,
-    "select": selection.filter_articles_job,
-    "split": splitting.split_articles_job,
-    "release": release.basic_corpus_job,
-    "profile": profiling.profile_articles_job,
-    "profile-sections": profiling.profile_sections_job,
-    "build": release.build_corpus_job,
-    "build-and-profile": release.build_and_profile_job,
+SHORT_NAMES = {
+    "count_tokens_job": "count",
+    "count_heldout_tokens_job": "count-heldout",
+    "filter_articles_job": "select",
+    "split_articles_job": "split",
+    "basic_corpus_job": "release",
+    "profile_articles_job": "profile",
+    "profile_sections_job": "profile-sections",
+    "build_corpus_job": "build",
+    "build_and_profile_job": "build-and-profile",
 }
 
 #: The job parameters that can be set from the command line. A command offers those its job has.
 _OPTIONS = {
+    "output_root": {"metavar": "FOLDER", "help": "where to write (default: the data root)"},
     "partitions": {"type": int, "help": "deal the input out to this many tasks"},
     "budget": {"type": int, "help": "most tokens in a body (default: %(default)s)"},
-    "limit": {"type": int, "help": "most articles in the corpus (default: %(default)s)"},
+    "limit": {"type": int, "help": "most rows to keep (default: %(default)s)"},
     "seed": {"type": int, "help": "seed of the random order (default: %(default)s)"},
+    "fraction": {"type": float, "help": "share of the rows to take (default: %(default)s)"},
+    "shards": {"type": int, "help": "number of shards (default: %(default)s)"},
+    "batches": {"type": int, "help": "batches to divide new input into (default: %(default)s)"},
+    "bin_width": {"type": int, "help": "tokens per bin (default: %(default)s)"},
     "by_row": {"action": "store_true", "help": "place the rows of one id separately"},
     "single_file": {"action": "store_true", "help": "also deliver each output as one file"},
     "text_column": {"help": "column with the text (default: %(default)s)"},
@@ -37,49 +42,69 @@ _OPTIONS = {
     },
 }
 
+_SHOWN_ROWS = 120
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    pairs = {"type": _pair, "action": "append", "default": []}
+    parameters = inspect.signature(job).parameters
+    command.set_defaults(job=job)
+    command.add_argument("data_root", help="folder that holds the input")
+    for option, form in _OPTIONS.items():
+        if option in parameters:
+            flag = "--" + option.replace("_", "-")
+            command.add_argument(flag, default=parameters[option].default, **form)
+    if "vocabularies" in parameters:
+        command.set_defaults(vocabularies=parameters["vocabularies"].default)
+        command.add_argument(
+            "--vocabulary", metavar="NAME=FILE", help="tokenizer file for led, px or p", **pairs
+        )
+    command.add_argument("--result", metavar="FOLDER", help="new Parquet folder for the result")
+    command.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("articlemill", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0])
-        command.add_argument("data_root", help="folder that holds the input")
-        command.add_argument("--output-root", help="folder to write to (default: the data root)")
-        parameters = inspect.signature(job).parameters
-        for option, form in _OPTIONS.items():
-            if option in parameters:
-                flag = "--" + option.replace("_", "-")
-                command.add_argument(flag, default=parameters[option].default, **form)
-        if "vocabularies" in parameters:
-            command.set_defaults(vocabularies=parameters["vocabularies"].default)
-            command.add_argument(
-                "--vocabulary",
-                action="append",
-                metavar="NAME=FILE",
-                help="count under this tokenizer file in the place of led, px or p",
-            )
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in JOBS.items():
+        aliases = [SHORT_NAMES[name]] if name in SHORT_NAMES else []
+        texts = {"help": purpose(job), "description": inspect.getdoc(job)}
+        _add_arguments(commands.add_parser(name, aliases=aliases, **texts), job)
     return parser
 
 
-def _with_files(vocabularies: Sequence[Vocabulary], choices: Sequence[str]) -> list[Vocabulary]:
+def _with_files(vocabularies: Sequence[Vocabulary], files: dict[str, str]) -> list[Vocabulary]:
     by_name = {vocabulary.name: vocabulary for vocabulary in vocabularies}
-    for choice in choices:
-        name, _, file = choice.partition("=")
-        if name not in by_name or not file:
+    for name, file in files.items():
+        if name not in by_name:
             raise ValueError(f"--vocabulary takes NAME=FILE with a name from {list(by_name)}")
         by_name[name] = replace(by_name[name], file=file, by_word=False)
     return list(by_name.values())
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the job that the arguments name. One that writes nothing prints its first rows."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    job, data_root = COMMANDS[options.pop("command")], options.pop("data_root")
-    output_root = options.pop("output_root") or data_root
-    if choices := options.pop("vocabulary", None):
+    job, result_folder, conf = options.pop("job"), options.pop("result"), dict(options.pop("conf"))
+    writes = "output_root" in options
+    if writes:
+        options["output_root"] = options["output_root"] or options["data_root"]
+    if files := dict(options.pop("vocabulary", ())):
         try:
-            options["vocabularies"] = _with_files(options["vocabularies"], choices)
+            options["vocabularies"] = _with_files(options["vocabularies"], files)
         except ValueError as error:
             parser.error(str(error))
-    job(build_session(), data_root, output_root, **options)
+
+    result = job(build_session(conf=conf), **options)
+    if result_folder:
+        result.write.parquet(result_folder)
+    elif not writes:
+        result.show(_SHOWN_ROWS, truncate=60)

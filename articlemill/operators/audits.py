@@ -50,14 +50,15 @@ def stored_count_errors(
     sections: DataFrame, vocabularies: Sequence[Vocabulary] = BUDGET_VOCABULARIES
 ) -> DataFrame:
     """Per split and tokenizer, how the stored ``<name>_tokens`` compare with fresh counts."""
-    errors = (
-        {"tokenizer": v.name, "error": F.col(f"{v.name}_tokens").cast("long") - F.col(count_column(v))}
-        for v in vocabularies
-    )
+
+    def error_under(vocabulary: Vocabulary) -> dict:
+        stored, fresh = F.col(f"{vocabulary.name}_tokens"), F.col(count_column(vocabulary))
+        return {"tokenizer": vocabulary.name, "error": stored.cast("long") - fresh}
+
     error = F.col("error")
     return (
         with_token_counts(sections, {"text": "section_text"}, vocabularies)
-        .select("split", rows_of(*errors))
+        .select("split", rows_of(*map(error_under, vocabularies)))
         .groupBy("split", "tokenizer")
         .agg(
             F.count_if(error.isNull()).alias("missing_rows"),

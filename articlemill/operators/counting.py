@@ -57,7 +57,7 @@ def with_text_and_summary_counts(
 ) -> DataFrame:
     """Normalise a text and a summary column and add the token counts of both."""
     texts = {"text": text_column, "summary": summary_column}
-    return with_token_counts(normalise_texts(rows, text_column, summary_column), texts, vocabularies)
+    return with_token_counts(normalise_texts(rows, *texts.values()), texts, vocabularies)
 
 
 def with_rule_counts(

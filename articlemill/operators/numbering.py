@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from articlemill.functions.hashing import KEY_BITS
+from articlemill.runtime.session import shuffle_partitions
 
-#: Random keys are numbered in 2**16 buckets of equal width, each by one task.
-_BUCKET_BITS = 16
+#: Random keys are numbered in buckets of equal width, enough of them to load all tasks evenly.
+_BUCKETS_PER_TASK = 16
 
-#: Copies of a row are written out again in runs of at least this length.
-_MIN_RUN = 1000
+#: Copies of a row are written out in runs whose length lies between these bounds.
+_MIN_RUN, _MAX_RUN = 1000, 1_000_000
 
 
-def _running(partition: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
+def _running(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     ordered = Window.partitionBy(*partition).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -28,7 +29,8 @@ def with_position(
     gives every bucket of keys its offset, so ``rows`` are shuffled once, by bucket. The numbers
     start afresh for each value of the ``by`` columns, which must not be null.
     """
-    bucket = F.shiftright("_key", KEY_BITS - _BUCKET_BITS).alias("_bucket")
+    bucket_bits = (_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
+    bucket = F.shiftright("_key", KEY_BITS - bucket_bits).alias("_bucket")
     place, size = [*by, "_bucket"], F.col("size")
     offsets = (
         sizes.groupBy(*by, bucket)
@@ -40,22 +42,27 @@ def with_position(
     return numbered.select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
 
 
+def repeat_rows(counted: DataFrame, name: str) -> DataFrame:
+    """Give each row ``count`` times, numbered from 1. Many tasks share a row with a large count."""
+    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    count, start = F.col("count"), F.col("_start")
+    run = F.least(F.greatest(F.ceil(count / tasks), F.lit(_MIN_RUN)), F.lit(_MAX_RUN))
+    return (
+        counted.withColumn("_start", F.explode(F.sequence(F.lit(1).cast("long"), count, run)))
+        .repartition(tasks)
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + run - 1, count))))
+        .drop("count", "_start")
+    )
+
+
 def number_copies(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in groups that hold few different rows but any number of copies.
 
     Copies are counted where they lie, the numbers are handed out as ranges, and the copies are
     written out again by many tasks. No task ever holds a whole group.
     """
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    copies, last, start = F.col("_copies"), F.col("_last"), F.col("_start")
-    run = F.greatest(F.ceil(copies / tasks), F.lit(_MIN_RUN))
-    numbers = F.sequence(start, F.least(start + run - 1, last))
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_last", F.sum(copies).over(_running(by, rows.columns)))
-        .withColumn("_start", F.explode(F.sequence(last - copies + 1, last, run)))
-        .repartition(tasks)
-        .select(*rows.columns, F.explode(numbers).alias(name))
-    )
+    count = F.col("count")
+    different = rows.groupBy(*by, F.struct(*rows.columns).alias("row")).count()
+    ranges = different.withColumn("before", F.sum(count).over(_running(by, ["row"])) - count)
+    number = F.col("before") + F.col("copy")
+    return repeat_rows(ranges, "copy").select("row.*", number.alias(name))

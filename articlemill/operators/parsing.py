@@ -60,10 +60,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Good lines give their fields and lose their raw text. The others keep it, for the quarantine,
     and give null in all five fields.
     """
-    article = once(F.from_json(F.when(is_good(), F.col("line")), ARTICLE, ANY_LENGTH))
+    good, line = is_good(), F.col("line")
+    article = once(F.from_json(F.when(good, line), ARTICLE, ANY_LENGTH))
     parsed = with_line_status(lines).withColumn("_article", article)
     fields = {name: F.col("_article")[name] for name in ARTICLE.names}
-    return parsed.withColumns({**fields, "line": F.when(~is_good(), F.col("line"))}).drop("_article")
+    return parsed.withColumns({**fields, "line": F.when(~good, line)}).drop("_article")
 
 
 def field_inventory(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articlemill.functions.vocabulary import LED, REPORT_VOCABULARIES, Vocabulary
@@ -61,7 +61,8 @@ def token_statistics(
         for kind in TEXT_KINDS
     )
     counted = with_text_and_summary_counts(rows, text_column, summary_column, vocabularies)
-    return describe(counted.select(*by, rows_of(*counts)), [*by, "tokenizer", "text_kind"], "tokens")
+    lengths = counted.select(*by, rows_of(*counts))
+    return describe(lengths, [*by, "tokenizer", "text_kind"], "tokens")
 
 
 def profile_corpus(
@@ -133,7 +134,7 @@ def profile_section_kinds(sections: DataFrame, vocabulary: Vocabulary = LED) ->
     key = ["split", "section_id"]
     tokens = token_statistics(sections, key, "section_text", "section_summary", [vocabulary])
 
-    def of(kind: str, statistic: str):
+    def of(kind: str, statistic: str) -> Column:
         return F.max(F.when(F.col("text_kind") == kind, F.col(f"{statistic}_tokens")))
 
     lengths = [

@@ -13,8 +13,8 @@ from articlemill.functions.vocabulary import LED, Vocabulary
 from articlemill.operators.counting import count_column, with_token_counts
 from articlemill.operators.cuts import mark_first, random_order
 from articlemill.operators.joins import broadcast_if_small
-from articlemill.operators.numbering import number_copies, with_position
-from articlemill.runtime.scratch import cached, checkpoint
+from articlemill.operators.numbering import number_copies, repeat_rows, with_position
+from articlemill.runtime.scratch import checkpoint
 
 #: A row with more copies than this is a crowd. The largest ``_MAX_CROWDS`` are scattered, so the
 #: copies that stay together never make up more than a ten-thousandth of a large corpus.
@@ -52,19 +52,19 @@ def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED, name: str = "shuffle_no")
     keyed = rows.withColumn("_key", random_key(seed, *rows.columns))
     sizes = checkpoint(keyed.groupBy("_key").count())
     largest = sizes.where(F.col("count") > CROWD_SIZE).orderBy(F.desc("count"), "_key")
-    crowds = largest.limit(_MAX_CROWDS).select("_key")
-    if not crowds.isEmpty():
-        sizes = _scatter(keyed.select("_key"), crowds).withColumn("count", F.lit(1))
-        keyed = _scatter(keyed, crowds)
+    if not largest.isEmpty():
+        crowds = checkpoint(largest.limit(_MAX_CROWDS))
+        crowd_keys = F.broadcast(crowds.select("_key"))
+        copies = number_copies(keyed.join(crowd_keys, "_key", "left_semi"), "_copy", by=["_key"])
+        copy_sizes = repeat_rows(crowds, "_copy").withColumn("count", F.lit(1))
+        keyed = keyed.join(crowd_keys, "_key", "left_anti").unionByName(_scattered(copies))
+        sizes = sizes.join(crowd_keys, "_key", "left_anti").unionByName(_scattered(copy_sizes))
     return with_position(keyed, sizes, name).select(name, *rows.columns)
 
 
-def _scatter(keyed: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Give each row of a crowd a key of its own."""
-    crowded = keyed.join(F.broadcast(crowds), "_key", "left_semi")
-    numbered = number_copies(crowded, "_copy", by=["_key"])
-    scattered = numbered.withColumn("_key", F.xxhash64("_key", "_copy")).drop("_copy")
-    return keyed.join(F.broadcast(crowds), "_key", "left_anti").unionByName(scattered)
+def _scattered(copies: DataFrame) -> DataFrame:
+    """Give each numbered copy a key of its own."""
+    return copies.withColumn("_key", F.xxhash64("_key", "_copy")).drop("_copy")
 
 
 def sample_rows(
@@ -77,19 +77,22 @@ def sample_rows(
     """Draw one in ``one_in`` rows of each group, and one for a remainder, without replacement.
 
     Returns each drawn row once, with the number of its copies that were ``drawn``. The draw works
-    on hashes, and a second scan fetches the rows. Up to ``broadcast_keys`` of the highest drawn
-    keys are broadcast. Since the draw favours low keys, one bound admits the rest of a larger
-    sample and few other rows to the shuffle.
+    on hashes, and a second scan fetches the rows. Of a sample too large to broadcast, only the
+    highest keys are. Since the draw favours low keys, one bound then lets the rest of the sample,
+    and few other rows, into a shuffle join.
     """
     key = [by, "_row"]
     keyed = rows.withColumn("_row", random_key(seed, *rows.columns))
-    with cached(keyed.groupBy(*key).agg(F.count("*").alias("copies"))) as different:
-        drawn = checkpoint(_draw(different, by, one_in))
-    with random_order(drawn, F.col("_row")) as order:
-        is_low = order.cut(order.size - broadcast_keys).reached
-    highest = drawn.where(~is_low).select(*key, F.lit(True).alias("_high"))
-    admitted = keyed.join(F.broadcast(highest), key, "left").where(is_low | F.col("_high"))
-    return admitted.dropDuplicates(key).join(drawn, key).select(*rows.columns, "drawn")
+    drawn = checkpoint(_draw(checkpoint(keyed.groupBy(*key).count()), by, one_in))
+    if drawn.count() <= broadcast_keys:
+        sample = keyed.join(F.broadcast(drawn), key).dropDuplicates(key)
+    else:
+        with random_order(drawn, F.col("_row")) as order:
+            is_low = order.cut(order.size - broadcast_keys).reached
+        highest = drawn.where(~is_low).select(*key, F.lit(True).alias("_high"))
+        admitted = keyed.join(F.broadcast(highest), key, "left").where(is_low | F.col("_high"))
+        sample = admitted.dropDuplicates(key).join(drawn, key)
+    return sample.select(*rows.columns, "drawn")
 
 
 def _draw(different: DataFrame, by: str, one_in: int) -> DataFrame:
@@ -99,16 +102,17 @@ def _draw(different: DataFrame, by: str, one_in: int) -> DataFrame:
     lowest keys, and each key is first divided by the number of its copies that are left over,
     which multiplies its chance by that number.
     """
-    left_over = F.col("copies") % one_in
+    copies = F.col("count")
+    left_over = copies % one_in
     open_draws = different.groupBy(by).agg(F.ceil(F.sum(left_over) / one_in).alias("open"))
     from_zero = F.shiftright("_row", 1) + 2 ** (KEY_BITS - 2)
     contenders = different.where(left_over > 0).withColumn("_key", F.floor(from_zero / left_over))
     ranked = with_position(contenders, contenders.withColumn("count", F.lit(1)), "rank", by=[by])
-    rounded_up = F.coalesce(F.col("rank") <= F.col("open"), F.lit(False)).cast("long")
+    rounded_up = F.when(F.col("rank") <= F.col("open"), 1).otherwise(0)
     return (
         ranked.unionByName(different.where(left_over == 0), allowMissingColumns=True)
         .join(broadcast_if_small(open_draws, by), by)
-        .select(by, "_row", (F.floor(F.col("copies") / one_in) + rounded_up).alias("drawn"))
+        .select(by, "_row", (F.floor(copies / one_in) + rounded_up).alias("drawn"))
         .where(F.col("drawn") > 0)
     )
 

@@ -54,24 +54,25 @@ def split_articles(
         spent = train_rows + train_ids.surplus
         val_ids = order.cut(spent + share_of(order.size - spent, shares.val_of_rest))
 
-    by_id = F.when(train_ids.reached, TRAIN).when(val_ids.reached, VAL).otherwise(TEST)
-    labelled = articles.withColumn("split", F.when(_has_id(), by_id).otherwise(DROPPED))
-    divided = [cut for cut in (train_ids, val_ids) if cut.surplus]
-    result = labelled
-    for cut in divided:
-        result = result.where(~(_has_id() & cut.tied))
-    for cut in divided:
-        rows_of_id = labelled.where(_has_id() & cut.tied)
-        result = result.unionByName(_drop_beyond(rows_of_id, cut, seed))
-    return result
-
-
-def _drop_beyond(rows_of_id: DataFrame, cut: Cut, seed: int) -> DataFrame:
-    """Relabel the rows of one id that a cut through that id leaves over."""
-    with random_order(rows_of_id, random_key(seed, *rows_of_id.columns)) as order:
-        marked = mark_first(rows_of_id, order.cut(cut.tied_taken), "_kept")
-    split = F.when(F.col("_kept"), F.col("split")).otherwise(DROPPED)
-    return marked.withColumn("split", split).drop("_kept")
+    marked = articles
+    for name, ids in (("_train", train_ids), ("_val", val_ids)):
+        marked = mark_first(marked, _through_rows(identified, ids, seed).among(_has_id()), name)
+    split = (
+        F.when(F.col("_train"), TRAIN)
+        .when(~_has_id() | train_ids.reached, DROPPED)
+        .when(F.col("_val"), VAL)
+        .when(val_ids.reached, DROPPED)
+        .otherwise(TEST)
+    )
+    return marked.withColumn("split", split).drop("_train", "_val")
+
+
+def _through_rows(articles: DataFrame, ids: Cut, seed: int) -> Cut:
+    """Carry a cut that falls inside an id on through a random order of that id's rows."""
+    if not ids.surplus:
+        return ids
+    with random_order(articles.where(ids.tied), random_key(seed, *articles.columns)) as order:
+        return ids.narrowed(order.cut(ids.tied_taken))
 
 
 def split_articles_by_row(
@@ -113,9 +114,7 @@ def _with_id_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return found.select(*rows.columns, F.col("_seen").isNotNull().alias("_seen"))
 
 
-def exact_id_split(
-    ids: DataFrame, seed: int = DEFAULT_SEED, shares: Shares = Shares()
-) -> Column:
+def exact_id_split(ids: DataFrame, seed: int = DEFAULT_SEED, shares: Shares = Shares()) -> Column:
     """An expression over ``article_id`` that divides these different ids in exact shares.
 
     It can label any table that holds the ids, so no join is needed to carry the split over.
@@ -153,6 +152,7 @@ def new_assignments(
     A released id keeps its split, which is also given as ``old_split``; if it was released in
     several, the earliest of train, val and test counts. The others are divided in exact shares.
     """
+    # Each mention of an id has a place: 0 if assigned, 1 to 3 if released, null if merely present.
     splits = F.lit(list(WORKING_SPLITS))
     places = released.select("article_id", F.array_position(splits, F.col("split")).alias("place"))
     mentions = (
@@ -162,6 +162,7 @@ def new_assignments(
     )
     earliest = mentions.where(_has_id()).groupBy("article_id").agg(F.min("place").alias("place"))
     old_split = F.get(splits, F.col("place").cast("int") - 1).alias("old_split")
-    pending = checkpoint(earliest.where(~F.col("place").eqNullSafe(0)).select("article_id", old_split))
+    unassigned = earliest.where(~F.col("place").eqNullSafe(0))
+    pending = checkpoint(unassigned.select("article_id", old_split))
     fresh_split = exact_id_split(pending.where(F.col("old_split").isNull()), seed, shares)
     return pending.withColumn("split", F.coalesce("old_split", fresh_split))

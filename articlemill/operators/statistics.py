@@ -86,6 +86,5 @@ def count_agreement(counted: DataFrame, budget: int) -> DataFrame:
     gaps = counted.where(led.isNotNull() & px.isNotNull()).select(
         fits.alias("fits"), (px.cast("long") - led).alias("gap")
     )
-    return describe(gaps, ["fits"], "gap").select(
-        "fits", F.col("count_gap").alias("row_count"), "mean_gap", "median_gap", "min_gap", "max_gap"
-    )
+    described = describe(gaps, ["fits"], "gap")
+    return described.withColumnRenamed("count_gap", "row_count").drop("sum_gap", "std_gap")

@@ -8,11 +8,14 @@ from articlemill.runtime.scratch import output_folder
 from articlemill.runtime.storage import join
 from articlemill.sources.json_lines import read_json_lines, write_json_lines
 from articlemill.sources.line_numbers import with_line_numbers
+from articlemill.sources.outputs import write_partitioned
 from articlemill.sources.single_file import write_single_file
 from articlemill.sources.tables import read_table
 
 
-def json_round_trip(spark: SparkSession, data_root: str, output_root: str | None = None) -> DataFrame:
+def json_round_trip(
+    spark: SparkSession, data_root: str, output_root: str | None = None
+) -> DataFrame:
     """Write the articles to the JSON Lines folder ``articles`` and return what is read back."""
     folder = join(output_folder(spark, output_root), "articles")
     return write_json_lines(read_table(spark, data_root, "articles"), folder)
@@ -45,6 +48,5 @@ def shard_by_article(
     shard = F.pmod(F.xxhash64("article_id"), F.lit(shards)).cast("int")
     sharded = read_table(spark, data_root, "article_sections").withColumn("shard", shard)
     laid_out = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "article_id")
-    folder = join(output_folder(spark, output_root), "shards")
-    laid_out.write.mode("overwrite").partitionBy("shard").json(folder)
+    write_partitioned(laid_out, join(output_folder(spark, output_root), "shards"), "shard", "json")
     return sharded.groupBy("article_id", "shard").agg(F.count("*").alias("row_count"))

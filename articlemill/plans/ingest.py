@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
@@ -52,7 +52,7 @@ def validate_articles(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def union_article_sources(
-    spark: SparkSession, data_root: str, tables: Sequence[str] = ARTICLE_TABLES
+    spark: SparkSession, data_root: str, *, tables: Sequence[str] = ARTICLE_TABLES
 ) -> DataFrame:
     """Stack article tables by column name into one input; ``source_table`` tells the origin."""
     return stack({name: read_table(spark, data_root, name) for name in tables}, "source_table")
@@ -75,18 +75,16 @@ def upsert_counted_articles(
     path = join(output_folder(spark, output_root), "current_articles")
     table = VersionedTable(spark, path, CURRENT_ARTICLE, key=["article_id"])
     lines = read_table(spark, data_root, "article_lines")
-    delivered = F.col("delivered_at")
+    articles, delivered = parse_lines(spread(lines)).where(is_good()), F.col("delivered_at")
     for after, until in _pending_spans(lines, table.version(), batches):
-        in_span = (delivered > _instant(after)) & (delivered <= _instant(until))
-        batch = spread(lines.where(in_span).select("line_id", "exported_at", "line"))
-        arrived = parse_lines(batch).where(is_good())
+        arrived = articles.where((delivered > _instant(after)) & (delivered <= _instant(until)))
         table.upsert(until, count_articles(newer_versions(arrived, table.read()), vocabularies))
     return table.read().select(
         "article_id", "line_id", "exported_at", "led_text_tokens", "px_text_tokens"
     )
 
 
-def _instant(microseconds: int):
+def _instant(microseconds: int) -> Column:
     return F.timestamp_micros(F.lit(microseconds))
 
 

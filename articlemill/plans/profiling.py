@@ -93,7 +93,9 @@ def profile_report_job(
     return report_lines(profile, vocabularies)
 
 
-def _read_corpus(spark: SparkSession, data_root: str, table: str, texts: Sequence[str]) -> DataFrame:
+def _read_corpus(
+    spark: SparkSession, data_root: str, table: str, texts: Sequence[str]
+) -> DataFrame:
     """The columns that a profile needs, from all pieces of the input, with ``texts`` as strings."""
 
     def needed(piece: DataFrame) -> DataFrame:
@@ -133,7 +135,9 @@ def document_token_profile(
     return profile_texts(documents, "lang", "text", vocabularies)
 
 
-def token_length_histogram(spark: SparkSession, data_root: str, *, bin_width: int = 1024) -> DataFrame:
+def token_length_histogram(
+    spark: SparkSession, data_root: str, *, bin_width: int = 1024
+) -> DataFrame:
     """Show the distribution of article lengths, with the share that fits at each length."""
     return length_histogram(read_counted(spark, data_root), bin_width)
 
@@ -155,7 +159,9 @@ def approx_token_quantiles(spark: SparkSession, data_root: str) -> DataFrame:
     return length_quantiles(read_counted(spark, data_root))
 
 
-def sampled_token_means(spark: SparkSession, data_root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def sampled_token_means(
+    spark: SparkSession, data_root: str, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Estimate each split's mean token count by tokenizing only a random tenth of its rows."""
     sections = read_table(spark, data_root, "article_sections")
     texts = sections.select("split", "article_id", "section_id", "section_text")

@@ -42,7 +42,11 @@ from articlemill.sources.tables import write_table
 
 
 def basic_corpus_job(
-    spark: SparkSession, data_root: str, output_root: str | None = None, *, single_file: bool = False
+    spark: SparkSession,
+    data_root: str,
+    output_root: str | None = None,
+    *,
+    single_file: bool = False,
 ) -> DataFrame:
     """Turn the three splits into a plain-text corpus of id, body and abstract.
 
@@ -80,7 +84,7 @@ def build_corpus_job(
     input and the settings. Returns each selected line's id, article id and split.
     """
     root = output_folder(spark, output_root)
-    counted, selected, split = (join(root, "stages", name) for name in ("counted", "selected", "split"))
+    counted, selected, split = (_stage(root, name) for name in ("counted", "selected", "split"))
     keywords = read_keywords(spark, data_root)
 
     def read_stage(folder: str, schema: StructType) -> DataFrame:
@@ -102,7 +106,8 @@ def build_corpus_job(
         write_table(with_released_split_names(labelled), split)
 
     def flatten() -> None:
-        _release(read_stage(split, SPLIT_ARTICLE).where(F.col("split") != DROPPED), root, single_file)
+        kept = read_stage(split, SPLIT_ARTICLE).where(F.col("split") != DROPPED)
+        _release(kept, root, single_file)
 
     raw_paths = raw_input_paths(spark, data_root, layout.RAW_TRAINING_FILES)
     stages = Stages(spark, source=" ".join(map(Storage(spark).fingerprint, raw_paths)))
@@ -142,7 +147,7 @@ def build_and_profile_job(
     )
     release = read_json_lines(spark, _release_parts(root), schema_of(PLAIN_ARTICLE, split=TEXT))
     profile = profile_corpus(release, "article_text", "abstract_text", vocabularies)
-    profile = write_table(profile, join(root, "stages", "profile"))
+    profile = write_table(profile, _stage(root, "profile"))
     lines = report_layout(profile, vocabularies)
     write_profile_reports(profile, lines, join(root, layout.RELEASE_FOLDER), layout.REPORT_FILE)
     return profile
@@ -152,5 +157,9 @@ def _with_line_id(schema: StructType) -> StructType:
     return schema_of(schema, line_id=LongType())
 
 
+def _stage(root: str, name: str) -> str:
+    return join(root, layout.STAGES_FOLDER, name)
+
+
 def _release_parts(root: str) -> str:
     return join(root, layout.RELEASE_FOLDER, layout.RELEASE_PARTS)

@@ -93,7 +93,11 @@ def section_id_filter(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def funnel_counts(
-    spark: SparkSession, data_root: str, output_root: str | None = None, *, budget: int = TOKEN_BUDGET
+    spark: SparkSession,
+    data_root: str,
+    output_root: str | None = None,
+    *,
+    budget: int = TOKEN_BUDGET,
 ) -> DataFrame:
     """Count the articles that enter the selection and survive each filter, and write the log."""
     counted, keywords = read_counted(spark, data_root), read_keywords(spark, data_root)

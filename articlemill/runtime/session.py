@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,8 @@ from articlemill.runtime.storage import Storage, join
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
 
+_contexts_with_package = WeakSet()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests; ``spark-submit`` may choose the master."""
@@ -23,6 +26,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map=dict(conf or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
@@ -42,13 +51,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable for UDFs made from now on, where it is not installed."""
     context = spark.sparkContext
-    came_as_archive = not _PACKAGE.is_dir()
-    if came_as_archive or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+    if context in _contexts_with_package:
         return
+    came_as_archive = not _PACKAGE.is_dir()
+    if not (came_as_archive or any(name.endswith(_ARCHIVE) for name in context.listFiles)):
+        path = join(scratch_folder(spark), _ARCHIVE)
+        Storage(spark).write(path, _zipped_package())
+        context.addPyFile(path)
+    _contexts_with_package.add(context)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = join(scratch_folder(spark), _ARCHIVE)
-    Storage(spark).write(path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()

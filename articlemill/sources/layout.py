@@ -22,6 +22,9 @@ RELEASE_FOLDER = "processed/basic"
 RELEASE_PARTS = "parts"
 RELEASE_FILE = "{split}.json"
 
+#: A whole run keeps the output of each stage in ``stages/<name>``.
+STAGES_FOLDER = "stages"
+
 REPORT_FILE = "analysis_{split}.txt"
 FILTERED_REPORT_FILE = "analysis_filtered_{split}.txt"
 

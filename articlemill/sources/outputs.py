@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from articlemill.functions.strict_json import ANY_LENGTH
 from articlemill.operators.parsing import is_good
 from articlemill.runtime.session import settings
 from articlemill.runtime.storage import join
@@ -20,29 +21,41 @@ FEW_OUTPUTS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 _LINE_COLUMNS = ("line_id", "file_name", "status", "line")
 
 
+def write_partitioned(rows: DataFrame, folder: str, column: str, file_format: str) -> None:
+    """Replace all of ``folder``, whatever the session's setting, with one folder per value."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(column).save(folder, file_format)
+
+
 def routed(parsed: DataFrame) -> DataFrame:
     """Add the column that sends each parsed line to the articles or to the quarantine.
 
     A quarantined line keeps its ``line_id``, file, ``status`` and raw text, and nothing else.
     """
-    content = {name: F.when(is_good(), F.col(name)) for name in parsed.drop(*_LINE_COLUMNS).columns}
-    output = F.when(is_good(), ARTICLES_OUTPUT).otherwise(QUARANTINE_OUTPUT)
-    status = F.when(~is_good(), F.col("status"))
+    good = is_good()
+    content = {name: F.when(good, F.col(name)) for name in parsed.drop(*_LINE_COLUMNS).columns}
+    output = F.when(good, ARTICLES_OUTPUT).otherwise(QUARANTINE_OUTPUT)
+    status = F.when(~good, F.col("status"))
     return parsed.withColumns({**content, "status": status, OUTPUT_COLUMN: output})
 
 
 def write_with_quarantine(parsed: DataFrame, folder: str, file_format: str) -> None:
     """Replace ``folder`` with articles and quarantine, which are committed together."""
     with settings(parsed.sparkSession, FEW_OUTPUTS):
-        routed(parsed).write.save(folder, file_format, "overwrite", OUTPUT_COLUMN)
+        write_partitioned(routed(parsed), folder, OUTPUT_COLUMN, file_format)
 
 
-def read_routed(spark: SparkSession, folder: str, schema: StructType, file_format: str) -> DataFrame:
+def read_routed(
+    spark: SparkSession, folder: str, schema: StructType, file_format: str
+) -> DataFrame:
     """The columns ``schema`` of both outputs in ``folder``, and the output that each row is in."""
-    return spark.read.load(folder, file_format, schema_of(schema, **{OUTPUT_COLUMN: TEXT}))
+    with_output = schema_of(schema, **{OUTPUT_COLUMN: TEXT})
+    return spark.read.load(folder, file_format, with_output, mode="FAILFAST", **ANY_LENGTH)
 
 
-def read_accepted(spark: SparkSession, folder: str, schema: StructType, file_format: str) -> DataFrame:
+def read_accepted(
+    spark: SparkSession, folder: str, schema: StructType, file_format: str
+) -> DataFrame:
     """The articles in a folder that also holds a quarantine."""
     stored = read_routed(spark, folder, schema, file_format)
     return stored.where(F.col(OUTPUT_COLUMN) == ARTICLES_OUTPUT).drop(OUTPUT_COLUMN)
@@ -52,7 +65,7 @@ def write_splits(rows: DataFrame, folder: str) -> DataFrame:
     """Replace ``folder`` with JSON Lines in ``split=<name>`` folders; return the stored rows."""
     spark = rows.sparkSession
     with settings(spark, FEW_OUTPUTS):
-        rows.write.mode("overwrite").partitionBy("split").json(folder)
+        write_partitioned(rows, folder, "split", "json")
     # Spark stores an empty split name as null.
     return read_json_lines(spark, folder, rows.schema).fillna("", "split").select(rows.columns)
 

@@ -5,7 +5,7 @@ where it stopped without losing or doubling a row. With ``every``, such as ``"5
 keeps running; without, it handles what has arrived and ends.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,10 +131,10 @@ def start_daily_intake(
     one small entry per file and day.
     """
     spark = lines.sparkSession
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / _SECONDS_PER_DAY).cast("int"))
+    days_since_1970 = F.floor(F.unix_seconds("exported_at") / _SECONDS_PER_DAY).cast("int")
     totals = (
         keywords.with_match(parse_lines(lines), RAW_HEADINGS, "matched")
-        .groupBy("file_name", day.alias("export_day"))
+        .groupBy("file_name", F.date_from_unix_date(days_since_1970).alias("export_day"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(is_good()).alias("good_lines"),
@@ -205,10 +205,11 @@ def start_section_totals(
 
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    return _start(spark, writer, folder, every, {**_STATE_ON_DISK, _STATE_PARTITIONS: str(partitions)})
+    conf = {**_STATE_ON_DISK, _STATE_PARTITIONS: str(partitions)}
+    return _start(spark, writer, folder, every, conf)
 
 
-def _apply_or_drain(table: VersionedTable, write, batch: int, rows: DataFrame) -> None:
+def _apply_or_drain(table: VersionedTable, write: Callable, batch: int, rows: DataFrame) -> None:
     """Store a batch of a stateful query. A repeated batch is still computed, to save its state."""
     if table.has_reached(batch):
         rows.write.format("noop").mode("append").save()

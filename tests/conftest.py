@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", conf)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,31 +1,20 @@
 """Every job that has a DuckDB statement beside it returns that statement's rows."""
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import duckdb
 import pytest
 
-from articlemill import plans, streaming
+import articlemill
+from articlemill.catalog import JOBS
 from articlemill.schemas import TABLES
 from tests.helpers import assert_same_rows
 
-
-def _jobs_with_statements():
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in vars(importlib.import_module(module.name)).items():
-                statement = Path(package.__path__[0], "sql", f"{name}.sql")
-                if statement.exists() and job.__module__ == module.name:
-                    yield name, (job, statement)
-
-
-JOBS = dict(_jobs_with_statements())
+STATEMENTS = {file.stem: file for file in sorted(Path(articlemill.__path__[0]).rglob("*.sql"))}
 
 
 def _compare(spark, root, name):
-    job, statement = JOBS[name]
+    job, statement = JOBS[name], STATEMENTS[name]
     with duckdb.connect() as database:
         for table in TABLES:
             path = Path(root, f"{table}.parquet")
@@ -37,11 +26,10 @@ def _compare(spark, root, name):
 
 
 def test_every_statement_belongs_to_a_job():
-    statements = Path(plans.__path__[0]).parent.rglob("*.sql")
-    assert {statement.stem for statement in statements} == set(JOBS)
+    assert set(STATEMENTS) <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_the_rows_of_its_statement(spark, data_root, name):
     _compare(spark, data_root, name)
 

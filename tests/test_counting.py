@@ -24,7 +24,8 @@ def test_training_file_is_counted(spark, data_root):
 
 
 def test_heldout_files_are_counted_together(spark, data_root):
-    expected = pick(counted_lines(data_root, "orig_val", "orig_test"), "file_name", *COUNTED_COLUMNS)
+    heldout = counted_lines(data_root, "orig_val", "orig_test")
+    expected = pick(heldout, "file_name", *COUNTED_COLUMNS)
     assert_same_rows(counting.count_heldout_tokens_job(spark, data_root), expected)
 
 
@@ -52,7 +53,10 @@ def test_text_files_are_read_with_their_line_numbers(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / f"{name}.txt").write_bytes("".join(f"{line}\n" for line in content).encode())
     named = [(name, line) for name, content in files.items() for line in content]
-    rows = [{"line_id": n, "file_name": name, "line": line} for n, (name, line) in enumerate(named, 1)]
+    rows = [
+        {"line_id": number, "file_name": name, "line": line}
+        for number, (name, line) in enumerate(named, start=1)
+    ]
     expected = pick(map(plain.counted, plain.good_lines(rows)), "file_name", *COUNTED_COLUMNS)
     assert_same_rows(counting.count_heldout_tokens_job(spark, tmp_path), expected)
 
@@ -75,7 +79,8 @@ def test_markup_savings(spark, data_root, budget):
     expected = []
     for row in table_rows(data_root, "articles"):
         raw = plain.tokens(plain.joined(row["article_text"]), "led")
-        clean = plain.tokens(plain.joined(plain.each(plain.without_markup, row["article_text"])), "led")
+        clean_sentences = plain.each(plain.without_markup, row["article_text"])
+        clean = plain.tokens(plain.joined(clean_sentences), "led")
         counts = {"raw_tokens": raw, "clean_tokens": clean, "newly_fits": clean <= budget < raw}
         expected.append({"article_id": row["article_id"]} | counts)
     assert_same_rows(counting.markup_token_savings(spark, data_root, budget=budget), expected)
@@ -130,8 +135,8 @@ def test_saved_estimator_scores_another_corpus(spark, sample_root, large_root, t
     model = TokenEstimator.load(spark, str(tmp_path / "token_estimator.json"))
     other = spark.read.parquet(f"{large_root}/article_sections.parquet")
     estimated = other.agg(F.sum(model.estimate("section_text"))).first()[0]
-    counted = counting.section_token_counts(spark, large_root).agg(F.sum("led_text_tokens")).first()[0]
-    assert estimated == pytest.approx(counted, rel=0.02)
+    counted = counting.section_token_counts(spark, large_root).agg(F.sum("led_text_tokens"))
+    assert estimated == pytest.approx(counted.first()[0], rel=0.02)
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

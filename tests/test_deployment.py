@@ -1,11 +1,20 @@
-"""Jobs run where only the submitting process can import the package."""
+"""What a cluster adds: workers that lack the package, and tasks that fail and are tried again."""
 
 import os
 import subprocess
 import sys
 from pathlib import Path
 
+import pytest
+from pyspark import TaskContext
+
 import articlemill
+from articlemill.operators.funnel import select_articles
+from articlemill.operators.sampling import mark_fraction, shuffle
+from articlemill.operators.splitting import split_articles
+from articlemill.sources.outputs import write_splits
+from articlemill.sources.tables import read_table
+from tests.helpers import assert_same_rows, rows_in
 
 _SCRIPT = """
 import sys
@@ -27,3 +36,31 @@ def test_package_is_shipped_to_executors(awkward_root, tmp_path):
     command = [sys.executable, "-c", _SCRIPT, str(home), awkward_root]
     run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
     assert run.returncode == 0, run.stderr.decode()[-2000:]
+
+
+def failing_once(rows):
+    """The same rows, from tasks that fail midway and then deliver them in another order."""
+
+    def deliver(batches):
+        is_retry = TaskContext.get().attemptNumber() > 0
+        for batch in batches:
+            yield batch[::-1] if is_retry else batch
+            if not is_retry:
+                raise ConnectionError
+
+    return rows.mapInArrow(deliver, rows.schema)
+
+
+OPERATIONS = {
+    "shuffle": lambda rows, _: shuffle(rows),
+    "fraction": lambda rows, _: mark_fraction(rows, 0.5),
+    "selection": lambda rows, _: select_articles(rows, limit=30).articles,
+    "split": lambda rows, folder: write_splits(split_articles(rows), folder),
+}
+
+
+@pytest.mark.parametrize("name", OPERATIONS)
+def test_retried_tasks_change_nothing(spark, awkward_root, tmp_path, name):
+    operation, rows = OPERATIONS[name], read_table(spark, awkward_root, "counted_articles")
+    expected = rows_in(operation(rows, str(tmp_path)))
+    assert_same_rows(operation(failing_once(rows), str(tmp_path)), expected)

@@ -1,6 +1,7 @@
 """Column expressions against plain Python, on strings made up to be as tricky as possible."""
 
 import random
+import re
 import sys
 
 import pytest
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 
 from articlemill.functions.hashing import in_lowest_share, random_key
 from articlemill.functions.markup import remove_markup, remove_nested_markup, strip_sentence_tags
-from articlemill.functions.text import CLEAN_HEADINGS, blank_punctuation, normal_heading
+from articlemill.functions.text import (
+    CLEAN_HEADINGS,
+    RAW_HEADINGS,
+    blank_punctuation,
+    normal_heading,
+)
+from articlemill.functions.tokens import rule_token_counts
 from tests import awkward, plain
 
 MARKUP_PIECES = ["<", "S", ">", "/", " ", "@x", "cite", "math", "7", "٣", "<S>", "</S>", "@xcite"]
@@ -63,6 +70,30 @@ def test_sentence_tags_go_in_one_pass(spark):
     assert evaluate(spark, strip_sentence_tags, texts) == [" a @xcite ", "<S>", "<s>"]
 
 
+def test_sentence_tags_go_like_matches_of_one_pattern(spark):
+    texts = random_texts(MARKUP_PIECES)
+    expected = [plain.as_string([text]) for text in texts]
+    assert evaluate(spark, strip_sentence_tags, texts) == expected
+
+
+def test_rule_counts_are_counts_of_matches(spark):
+    patterns = (r"[A-Za-z0-9]+|[^A-Za-z0-9 \t\r\n]", r"[^ \t\r\n]+", r"[A-Za-z]+")
+    texts = [None, "".join(map(chr, range(300))), *random_texts(awkward.FRAGMENTS)]
+    expected = [[len(re.findall(pattern, text or "")) for pattern in patterns] for text in texts]
+    assert list(map(list, evaluate(spark, rule_token_counts, texts))) == expected
+
+
+@pytest.mark.parametrize("rule, prepare", [(CLEAN_HEADINGS, str), (RAW_HEADINGS, plain.blanked)])
+def test_only_whole_words_are_found_whatever_signs_they_hold(spark, rule, prepare):
+    wanted = ["", "a", "a b", "a.b", "a/b", "a+", "ab", "k", "é", "$", "\\e", "𝓜"]
+    texts = random_texts([*wanted, " ", " ", "\xa0", ".", "A", "É", "\N{KELVIN SIGN}", "\\E"])
+    expected = [set(prepare(text).lower().split()) & set(wanted) for text in texts]
+    found = evaluate(spark, lambda name: rule.find(name, wanted), texts)
+    assert list(map(sorted, found)) == list(map(sorted, expected))
+    matched = evaluate(spark, lambda name: rule.has_any(name, wanted), texts)
+    assert matched == list(map(bool, expected))
+
+
 def test_only_the_sixteen_marks_are_blanked(spark):
     text = "".join(map(chr, range(256))) + "，。𝓜"
     blanked = evaluate(spark, lambda name: blank_punctuation(F.array(name)), [text, None])

@@ -68,7 +68,9 @@ def test_upsert_keeps_the_newest_version_of_each_id(spark, data_root):
     assert_same_rows(ingest.upsert_counted_articles(spark, data_root), expected)
 
 
-def test_upsert_goes_on_after_a_stop_and_repeats_nothing(spark, awkward_root, tmp_path, monkeypatch):
+def test_upsert_goes_on_after_a_stop_and_repeats_nothing(
+    spark, awkward_root, tmp_path, monkeypatch
+):
     upsert, applied = VersionedTable.upsert, []
 
     def stop_before_the_third(table, version, rows):

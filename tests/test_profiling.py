@@ -78,7 +78,8 @@ def test_profile_of_usable_sections_and_its_reports(spark, data_root, tmp_path):
 def test_report_lines_of_all_sections(spark, data_root, tmp_path):
     sections = table_rows(data_root, "article_sections")
     profile = plain.profile(sections, "section_text", "section_summary")
-    reports = {row["split"]: report_of(profile, row["split"], with_sections=True) for row in profile}
+    splits = {row["split"] for row in profile}
+    reports = {split: report_of(profile, split, with_sections=True) for split in splits}
     expected = [
         {"split": split, "line_no": number, "line_label": label, "stat_value": value}
         for split, report in reports.items()
@@ -92,15 +93,17 @@ def test_report_lines_of_all_sections(spark, data_root, tmp_path):
 def test_split_files_may_hold_lists_or_strings_under_any_names(spark, tmp_path):
     files = {
         "train": [
-            {"article_id": "0704.0010", "body": ["<S> a </S>", "b"], "gist": "<S> c", "PXtokens": 1},
-            {"article_id": "0704.001", "body": None, "gist": None},
+            {"article_id": "0704.0010", "body": ["<S> a </S>", "b"], "gist": "<S> c"},
+            {"article_id": "0704.001", "body": None, "gist": None, "PXtokens": 1},
         ],
         "validation": [{"article_id": None, "body": "<S> a </S>", "gist": ["<S> c"]}],
         "test": [],
     }
     for split, records in files.items():
         write_records(tmp_path / f"{split}.json", records)
-    result = profiling.profile_articles_job(spark, tmp_path, text_column="body", summary_column="gist")
+    result = profiling.profile_articles_job(
+        spark, tmp_path, text_column="body", summary_column="gist"
+    )
     rows = [record | {"split": split} for split, records in files.items() for record in records]
     assert_profile(result, plain.profile(rows, "body", "gist"))
 
@@ -109,8 +112,8 @@ def test_report_on_a_split_that_has_become_empty_is_replaced(spark, tmp_path):
     (tmp_path / "analysis_test.txt").write_text("Total entries:99\n")
     root = write_tables(tmp_path, {"split_articles": [{"article_id": "a", "split": "train"}]})
     profiling.profile_articles_job(spark, root, root)
-    values = [line.rpartition(":")[2] for line in (tmp_path / "analysis_test.txt").read_text().splitlines()]
-    assert values == ["0", "0"] + ["nan"] * 30
+    lines = (tmp_path / "analysis_test.txt").read_text().splitlines()
+    assert [line.rpartition(":")[2] for line in lines] == ["0", "0"] + ["nan"] * 30
 
 
 def test_section_kinds_are_compared(spark, data_root):
@@ -172,7 +175,8 @@ def test_quantiles_are_counts_near_their_rank(spark, data_root):
         counts = [row[f"{tokenizer}_text_tokens"] for row in articles]
         counts = sorted(count for count in counts if count is not None)
         places = [place for place, count in enumerate(counts, start=1) if count == estimate]
-        assert min(abs(place - len(counts) * pct / 100) for place in places) <= 1 + len(counts) / 500
+        rank = len(counts) * pct / 100
+        assert min(abs(place - rank) for place in places) <= 1 + len(counts) / 500
 
 
 def test_quantiles_of_many_counts_in_many_partitions(spark):
@@ -193,7 +197,8 @@ def assert_frequent(reported, true_counts):
 
 
 def test_frequent_headings(spark, data_root):
-    names = [name for row in table_rows(data_root, "articles") for name in row["section_names"] or []]
+    articles = table_rows(data_root, "articles")
+    names = [name for row in articles for name in row["section_names"] or []]
     normal = (" ".join(plain.blanked(name.lower()).split()) for name in names if name)
     reported = dict(headings.approx_frequent_headings(spark, data_root).collect())
     assert_frequent(reported, Counter(filter(None, normal)))

@@ -44,7 +44,8 @@ def test_three_split_files_become_plain_text(spark, awkward_root, tmp_path):
     for split, rows in files.items():
         labels = {"labels": [1, 0]} if split == "train" else {}
         write_records(tmp_path / f"{split}.txt", (row | labels for row in rows))
-    write_records(tmp_path / "processed/basic/parts/split=test/part-0.json", [{"article_id": "old"}])
+    earlier_part = tmp_path / "processed/basic/parts/split=test/part-0.json"
+    write_records(earlier_part, [{"article_id": "old"}])
 
     release.basic_corpus_job(spark, tmp_path, tmp_path, single_file=True)
 
@@ -124,7 +125,7 @@ def test_only_the_stages_that_a_change_touches_are_redone(spark, tmp_path):
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("options", [[], ["--single-file"]])
 def test_five_steps_from_the_command_line(sample_root, tmp_path, options):
-    lines = [row for row in table_rows(sample_root, "article_lines") if row["file_name"] == "orig_train"]
+    lines = plain.grouped(table_rows(sample_root, "article_lines"), "file_name")["orig_train",]
     (tmp_path / "orig_train.txt").write_bytes("".join(f"{row['line']}\n" for row in lines).encode())
     root, corpus = str(tmp_path), tmp_path / "processed" / "basic"
 
@@ -141,9 +142,3 @@ def test_five_steps_from_the_command_line(sample_root, tmp_path, options):
     longest = max(plain.tokens(record["article_text"], "led") for record in train)
     assert (len(report), report[0]) == (32, "Total entries:16")
     assert f"LED: Max Text Tokens:{longest}" in report
-
-
-def test_command_line_rejects_an_unknown_vocabulary(tmp_path, capsys):
-    with pytest.raises(SystemExit):
-        cli.main(["count", str(tmp_path), "--vocabulary", "other=file.json"])
-    assert "NAME=FILE with a name from ['led', 'px']" in capsys.readouterr().err

@@ -12,6 +12,7 @@ from articlemill.operators.cuts import mark_first, random_order
 from articlemill.operators.numbering import number_copies
 from articlemill.operators.sampling import mark_fraction, sample_rows, share_of, shuffle
 from articlemill.plans import profiling, splitting
+from articlemill.runtime.session import settings
 from articlemill.schemas import SECTION
 from articlemill.sources.tables import read_table
 from tests import plain
@@ -73,7 +74,9 @@ def test_shuffle_gives_every_row_one_place(spark, data_root):
 def test_shuffle_depends_on_the_seed_and_not_on_the_input_order(spark, awkward_root):
     sections = read_table(spark, awkward_root, "article_sections")
     shuffled = rows_in(shuffle(sections).orderBy("shuffle_no"))
-    assert_same_rows(shuffle(sections.repartition(7).sortWithinPartitions("section_text")), shuffled)
+    reordered = sections.repartition(7).sortWithinPartitions("section_text")
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        assert_same_rows(shuffle(reordered), shuffled)
     assert rows_in(shuffle(sections, seed=43).orderBy("shuffle_no")) != shuffled
 
 
@@ -104,5 +107,13 @@ def test_sample_gives_copies_their_fair_share_on_either_route(spark, awkward_roo
     copies = Counter((row["split"], row["section_text"]) for row in rows_in(sections))
     drawn = Counter({(row["split"], row["section_text"]): row["drawn"] for row in sample})
     assert all(abs(drawn[text] - count / 10) < 1 for text, count in copies.items())
-    shuffled_join = sample_rows(sections.repartition(5), "split", 10, broadcast_keys=0)
-    assert_same_rows(shuffled_join, sample)
+    for keys in (0, 9):
+        shuffled_join = sample_rows(sections.repartition(5), "split", 10, broadcast_keys=keys)
+        assert_same_rows(shuffled_join, sample)
+
+
+def test_rows_with_a_few_copies_are_drawn_as_often_as_single_rows(spark):
+    value = F.expr("IF(id < 20000, id, -(id div 4))")
+    rows = spark.range(40_000).select(F.lit("all").alias("group"), value.alias("value"))
+    sample = sample_rows(rows, "group", 10).groupBy(F.col("value") < 0).sum("drawn")
+    assert dict(sample.collect()) == pytest.approx({False: 2000, True: 2000}, rel=0.05)

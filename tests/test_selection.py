@@ -64,7 +64,8 @@ def test_verdicts_select_exactly_the_limit_among_tied_rows(spark, awkward_root,
     verdicts = rows_in(selection.filter_verdicts(spark, awkward_root, limit=limit))
     by_verdict, ranked = plain.grouped(verdicts, "verdict"), eligible_rows(awkward_root)
     for verdict, expected in (("selected", ranked[:limit]), ("below_cut", ranked[limit:])):
-        assert_same_rows(pick(by_verdict[verdict,], *RANKING_COLUMNS), pick(expected, *RANKING_COLUMNS))
+        found = pick(by_verdict[verdict,], *RANKING_COLUMNS)
+        assert_same_rows(found, pick(expected, *RANKING_COLUMNS))
 
 
 @pytest.mark.parametrize("count_names", [{}, COUNT_ALIASES])
@@ -92,7 +93,8 @@ def test_job_reads_json_lines_and_writes_a_sorted_file_and_a_log(
 
 def test_funnel_log_of_an_empty_input(spark, empty_root, tmp_path):
     selection.funnel_counts(spark, empty_root, tmp_path)
-    assert [line[-3:] for line in (tmp_path / "filterLog.txt").read_text().splitlines()] == [": 0"] * 3
+    log = (tmp_path / "filterLog.txt").read_text()
+    assert [line[-3:] for line in log.splitlines()] == [": 0"] * 3
 
 
 def test_default_keywords_are_those_of_the_sample_tables(spark, sample_root):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from articlemill.operators.parsing import parse_lines
 from articlemill.plans import exchange
 from articlemill.runtime.scratch import scratch_folder, scratch_root
 from articlemill.runtime.session import settings
@@ -14,6 +15,7 @@ from articlemill.runtime.storage import Storage
 from articlemill.schemas import ARTICLE, COUNTED_ARTICLE, TABLES, TEXT, schema_of
 from articlemill.sources.json_lines import read_json_lines, write_json_lines
 from articlemill.sources.line_numbers import numbered_lines, with_line_numbers
+from articlemill.sources.outputs import write_splits
 from articlemill.sources.single_file import write_single_file
 from articlemill.sources.tables import read_table, spread
 from articlemill.sources.versioned import VersionedTable
@@ -32,6 +34,21 @@ def test_columns_without_values_keep_their_place_and_type(spark, tmp_path):
     assert (stored.schema, rows_in(stored)) == (ARTICLE, nothing)
 
 
+def test_a_text_of_any_length_is_parsed_and_read_back(spark, tmp_path):
+    length = 21_000_000
+    line = F.concat(F.lit('{"article_text": ["'), F.repeat(F.col("letter"), length), F.lit('"]}'))
+    parsed = parse_lines(spark.createDataFrame([("a",)], ["letter"]).select(line.alias("line")))
+    stored = write_json_lines(parsed.select(ARTICLE.names), str(tmp_path / "out"))
+    assert stored.select(F.length(F.col("article_text")[0])).first()[0] == length
+
+
+def test_splits_are_replaced_whole_in_a_session_that_overwrites_dynamically(spark, tmp_path):
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for split in ("test", "train"):
+            stored = write_splits(spark.range(1).withColumn("split", F.lit(split)), str(tmp_path))
+    assert rows_in(stored) == [{"id": 0, "split": "train"}]
+
+
 def test_damage_in_a_file_between_steps_is_an_error(spark, tmp_path):
     (tmp_path / "cut.txt").write_text('{"article_id": "a"}\n{"article_id": "cut o')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -39,7 +56,8 @@ def test_damage_in_a_file_between_steps_is_an_error(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
-    for name, numbers in (("a", range(1, 3001)), ("b", range(3001, 3005)), ("c", range(3005, 4000))):
+    files = {"a": range(1, 3001), "b": range(3001, 3005), "c": range(3005, 4000)}
+    for name, numbers in files.items():
         (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
     expected = [(number, str(number)) for number in range(1, 4000)]
     small_blocks = {
@@ -95,7 +113,8 @@ def test_shards_hold_every_row_and_keep_articles_together(spark, data_root, tmp_
     assert {(row["article_id"], row["shard"]): row["row_count"] for row in layout} == places
     assert len(layout) == len({row["article_id"] for row in sections})
     ids_per_shard = Counter(row["shard"] for row in layout)
-    assert all(0 <= shard < 7 and ids <= 2 * len(layout) / 7 for shard, ids in ids_per_shard.items())
+    assert set(ids_per_shard) <= set(range(7))
+    assert all(ids <= 2 * len(layout) / 7 for ids in ids_per_shard.values())
 
 
 def test_storage_removes_only_its_own_folders(spark, tmp_path):

@@ -88,7 +88,9 @@ def test_rows_placed_one_by_one(spark, data_root, train):
 
 def test_job_reads_json_lines_and_writes_what_it_returns(spark, awkward_root, tmp_path):
     write_records(tmp_path / "selectedSamples.txt", table_rows(awkward_root, "articles"))
-    earlier = rows_in(splitting.split_articles_job(spark, tmp_path, tmp_path, seed=1, single_file=True))
+    earlier = rows_in(
+        splitting.split_articles_job(spark, tmp_path, tmp_path, seed=1, single_file=True)
+    )
     labelled = rows_in(splitting.split_articles_job(spark, tmp_path, tmp_path))
 
     assert_same_rows(splitting.split_articles_job(spark, awkward_root), labelled)
@@ -104,7 +106,8 @@ def test_sections_are_split_by_whole_articles(spark, data_root, tmp_path):
     assigned = rows_in(splitting.split_sections_by_article(spark, data_root, tmp_path))
     sections = [r for r in table_rows(data_root, "article_sections") if r["article_id"] is not None]
     sizes = Counter(row["article_id"] for row in sections)
-    assert sorted((row["article_id"], row["row_count"]) for row in assigned) == sorted(sizes.items())
+    counted = [(row["article_id"], row["row_count"]) for row in assigned]
+    assert sorted(counted) == sorted(sizes.items())
 
     split_of = {row["article_id"]: row["new_split"] for row in assigned}
     assert Counter(split_of.values()) == exact_sizes(len(sizes), "validation")
@@ -130,7 +133,7 @@ def test_release_is_extended_without_moving_an_id(spark, data_root):
     for split in ("test", "val", "train"):
         rows = table_rows(data_root, "split_articles")
         released |= {row["article_id"]: split for row in rows if row["split"] == split}
-    ids = ({row["article_id"] for row in table_rows(data_root, "articles")} | set(released)) - {None}
+    ids = {*released, *(row["article_id"] for row in table_rows(data_root, "articles"))} - {None}
 
     assigned = rows_in(splitting.extend_splits(spark, data_root))
 

@@ -70,7 +70,8 @@ def test_counting_whole_texts_gives_the_same():
 
 def test_own_tokenizer_file_whose_tokens_span_words(spark, tmp_path):
     tokenizer = Tokenizer(models.BPE())
-    tokenizer.train_from_iterator(["to be or not to be"] * 9, trainers.BpeTrainer(show_progress=False))
+    trainer = trainers.BpeTrainer(show_progress=False)
+    tokenizer.train_from_iterator(["to be or not to be"] * 9, trainer)
     text = "to be or not to be " * 5
     expected = len(tokenizer.encode(text)) + 3
     tokenizer.enable_truncation(2)
