@@ -10,10 +10,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from articlemill.functions.vocabulary import Vocabulary, count_batch, utf8_bytes
+from articlemill.functions.lexicon import count_batch, utf8_bytes
+from articlemill.functions.vocabulary import Vocabulary
 from articlemill.runtime.session import ship_package
 from articlemill.schemas import schema_of
 
+#: Counting needs several times the memory of the texts, so a large batch is counted in slices.
+_SLICE_BYTES = 8 << 20
+
 
 class TokenRule(NamedTuple):
     """A token is a longest run of bytes of the class ``run``, or one byte of the class ``alone``.
@@ -63,8 +67,13 @@ def rule_token_counts(text: Column | str, rules: Mapping[str, TokenRule] = TOKEN
 
 def _counting_udf(count: Callable[[pa.Array], pa.Array], names: Sequence[str]) -> Callable:
     """An Arrow UDF that returns a struct of counts, with this package at hand wherever it runs."""
+
+    def count_in_slices(texts: pa.Array) -> pa.Array:
+        rows = max(len(texts) * _SLICE_BYTES // max(texts.nbytes, _SLICE_BYTES), 1)
+        return pa.concat_arrays([count(texts[at : at + rows]) for at in range(0, len(texts), rows)])
+
     ship_package(SparkSession.active())
-    return F.arrow_udf(count, schema_of(**dict.fromkeys(names, IntegerType())))
+    return F.arrow_udf(count_in_slices, schema_of(**dict.fromkeys(names, IntegerType())))
 
 
 def _token_starts(content: bytes, rule: TokenRule) -> np.ndarray:

@@ -6,10 +6,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, trainers
 
-from articlemill.functions import vocabulary
-from articlemill.functions.vocabulary import REPORT_VOCABULARIES, Vocabulary, count_batch
+from articlemill.functions import lexicon
+from articlemill.functions.lexicon import count_batch
+from articlemill.functions.vocabulary import REPORT_VOCABULARIES, Vocabulary
 from articlemill.operators.counting import with_token_counts
 from tests import awkward, plain
 from tests.helpers import table_rows
@@ -55,11 +57,18 @@ def test_very_long_runs_of_white_space():
     assert counts(texts) == whole_text_counts(texts)
 
 
-def test_counts_stay_right_when_no_more_words_are_remembered(monkeypatch):
-    vocabulary._counter_for.cache_clear()
-    monkeypatch.setattr(vocabulary, "_REMEMBERED_WORDS", 3)
-    texts = ["one two three four five six", "six seven eight one"]
-    assert counts(texts) == counts(texts) == whole_text_counts(texts)
+def test_counts_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(lexicon, "_REMEMBERED_BYTES", 3)
+    texts = ["one two three four five six", "six seven eight one two", "six six two"]
+    for vocabularies in (REPORT_VOCABULARIES[:1], REPORT_VOCABULARIES[1:]):
+        counts(["two words , and two words more"], vocabularies)
+        assert counts(texts) == counts(texts) == whole_text_counts(texts)
+
+
+def test_a_batch_larger_than_a_slice(spark):
+    texts = {"text": F.expr("repeat(' word', id * 4000)")}
+    counted = with_token_counts(spark.range(0, 50, numPartitions=1), texts, REPORT_VOCABULARIES)
+    assert counted["id", "led_text_tokens"].collect() == [(n, n * 4000 + 2) for n in range(50)]
 
 
 def test_counting_whole_texts_gives_the_same():
