@@ -61,14 +61,17 @@ def exclude_ids(
     """The rows whose id is known not to occur in ``excluded``.
 
     A row without an id cannot be shown to be safe and goes. A null in ``excluded`` excludes
-    nothing, where SQL's ``NOT IN`` would return no rows at all.
+    nothing, where SQL's ``NOT IN`` would return no rows at all. Whole rows are shuffled only if
+    even the ids that both sides share are too many to broadcast.
     """
     identified = rows.where(F.col(key).isNotNull())
     ids = excluded.select(key).where(F.col(key).isNotNull())
-    if fits_broadcast(ids, key, broadcast_bytes):
-        return identified.join(F.broadcast(ids), key, "left_anti").select(rows.columns)
-    marked = look_up(identified, ids.distinct().withColumn("_excluded", F.lit(True)), key)
-    return marked.where(F.col("_excluded").isNull()).select(rows.columns)
+    if not fits_broadcast(ids, key, broadcast_bytes):
+        ids = checkpoint(ids.distinct().join(identified.select(key).distinct(), key))
+        if not fits_broadcast(ids, key, broadcast_bytes):
+            marked = look_up(identified, ids.withColumn("_excluded", F.lit(True)), key)
+            return marked.where(F.col("_excluded").isNull()).select(rows.columns)
+    return identified.join(F.broadcast(ids), key, "left_anti").select(rows.columns)
 
 
 def stack(sources: Mapping[str, DataFrame], origin_column: str) -> DataFrame:

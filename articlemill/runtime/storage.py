@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+#: The write option that has Spark mark a finished folder, whatever the cluster's default is.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Entry(NamedTuple):
     """A file or folder found by a listing."""
@@ -63,9 +66,19 @@ class Storage:
         return system.makeQualified(location).toUri().getPath()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether what lies at ``path`` is a folder."""
+        system, location = self._resolve(path)
+        return system.getFileStatus(location).isDirectory()
+
+    def is_finished(self, folder: str) -> bool:
+        """Whether a write to ``folder`` with the option ``MARK_SUCCESS`` has come to its end."""
+        return self.exists(join(folder, "_SUCCESS"))
+
     def entries(self, folder: str) -> list[Entry]:
         """The visible content of ``folder`` by name; nothing if the folder is absent."""
         system, location = self._resolve(folder)

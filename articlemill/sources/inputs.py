@@ -79,7 +79,7 @@ def read_counted(spark: SparkSession, data_root: str) -> DataFrame:
         counts = {name: F.coalesce(name, alias) for name, alias in COUNT_ALIASES.items()}
         counted = read_json_lines(spark, file, schema).withColumns(counts)
         return counted.select(COUNTED_ARTICLE.names)
-    if storage.exists(folder):
+    if _holds_output(storage, folder):
         return read_accepted(spark, folder, COUNTED_ARTICLE, "json")
     return read_table(spark, data_root, "counted_articles")
 
@@ -99,7 +99,7 @@ def read_splits(spark: SparkSession, data_root: str) -> DataFrame:
     if storage.exists(files[TRAIN]):
         return reduce(DataFrame.unionByName, _read_split_files(spark, files, ARTICLE))
     folder = join(data_root, layout.SPLITS_FOLDER)
-    if storage.exists(folder):
+    if _holds_output(storage, folder):
         return read_json_lines(spark, folder, SPLIT_ARTICLE)
     return read_table(spark, data_root, "split_articles")
 
@@ -115,11 +115,20 @@ def read_corpus_pieces(spark: SparkSession, data_root: str, table: str) -> list[
     if storage.exists(files[TRAIN]):
         return _read_split_files(spark, files, None)
     folder = join(data_root, layout.RELEASE_PARTS)
-    if storage.exists(folder):
+    if _holds_output(storage, folder):
         return [read_json_lines(spark, folder, None)]
     return [read_table_as_stored(spark, data_root, table)]
 
 
+def _holds_output(storage: Storage, folder: str) -> bool:
+    """Whether an earlier step has written ``folder``. What a stopped step left is no input."""
+    if not storage.exists(folder):
+        return False
+    if not storage.is_finished(folder):
+        raise RuntimeError(f"{folder} is unfinished. Run the step that writes it again.")
+    return True
+
+
 def _read_split_files(
     spark: SparkSession, files: Mapping[str, str], schema: StructType | None
 ) -> list[DataFrame]:

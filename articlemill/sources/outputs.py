@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from articlemill.functions.strict_json import ANY_LENGTH
 from articlemill.operators.parsing import is_good
 from articlemill.runtime.session import settings
-from articlemill.runtime.storage import join
+from articlemill.runtime.storage import MARK_SUCCESS, join
 from articlemill.schemas import TEXT, schema_of
 from articlemill.sources.json_lines import read_json_lines
 from articlemill.sources.layout import ARTICLES_OUTPUT, OUTPUT_COLUMN, QUARANTINE_OUTPUT
@@ -23,7 +23,7 @@ _LINE_COLUMNS = ("line_id", "file_name", "status", "line")
 
 def write_partitioned(rows: DataFrame, folder: str, column: str, file_format: str) -> None:
     """Replace all of ``folder``, whatever the session's setting, with one folder per value."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
     writer.partitionBy(column).save(folder, file_format)
 
 

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from articlemill.runtime.storage import Storage, join
-
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from articlemill.runtime.storage import MARK_SUCCESS, Storage
 
 
 class _Version(NamedTuple):
@@ -51,6 +49,7 @@ class VersionedTable:
         return live[0].number if live else None
 
     def has_reached(self, version: int) -> bool:
+        """Whether this version or a later one is finished."""
         last = self.version()
         return last is not None and last >= version
 
@@ -82,7 +81,7 @@ class VersionedTable:
             found.append(_Version(int(number), kind, entry.path))
         live = []
         for version in sorted(found, reverse=True):
-            if self._storage.exists(join(version.folder, "_SUCCESS")):
+            if self._storage.is_finished(version.folder):
                 live.append(version)
                 if version.kind == "whole":
                     break
@@ -103,7 +102,7 @@ class VersionedTable:
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> str:
         folder = self._storage.new_folder(self._path, f"{version}-{kind}")
-        rows.select(self._schema.names).write.options(**_MARK_SUCCESS).parquet(folder)
+        rows.select(self._schema.names).write.options(**MARK_SUCCESS).parquet(folder)
         return folder
 
     def _write_whole(self, version: int, rows: DataFrame) -> None:

@@ -1,9 +1,11 @@
 """Reading a stored table as a stream, to catch a streaming job up on what has already arrived."""
 
 import math
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from articlemill.runtime.storage import Storage, join
 from articlemill.sources.tables import read_table, table_path
@@ -24,20 +26,33 @@ def replay_table(
 ) -> DataFrame:
     """A table, less the columns in ``without``, as a file stream of about ``batches`` batches.
 
-    A table of many files is streamed where it lies. A stream cannot divide a file, so a table of
-    too few files is first copied into ``work_folder``; a resumed job finds that copy again.
+    A table of several files is streamed where it lies. A stream cannot divide a file, so a table
+    that has only one when the job first starts is copied, in pieces, into ``work_folder``. Files
+    that are added to a table later are read where they lie in either case.
     """
     storage = Storage(spark)
     table = read_table(spark, data_root, name).drop(*without)
-    source, files = table_path(data_root, name), len(table.inputFiles())
-    copy = join(work_folder, "replay")
-    copied = join(copy, "_COPIED")
-    if files < max(batches, 2) and not storage.exists(copied):
-        rows_per_file = math.ceil(table.count() / batches)
-        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(copy)
-        storage.write(copied, source)
-    if storage.exists(copied):
-        source, files = copy, len(storage.entries(copy))
-    per_batch = min(max(round(files / batches), 1), _MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(source)
+    source, copy = table_path(data_root, name), join(work_folder, "replay")
+    files = table.inputFiles()
+
+    def stream(folder: str, file_count: int) -> DataFrame:
+        per_batch = min(max(round(file_count / batches), 1), _MAX_FILES_PER_BATCH)
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
+        return reader.parquet(folder)
+
+    # The checkpoint ties a job to its sources, so the choice of the first start is recorded.
+    record = join(copy, "_COPIED")
+    if not storage.exists(record):
+        divide = len(files) == 1
+        if divide:
+            rows_per_file = math.ceil(table.count() / batches)
+            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(copy)
+        storage.write(record, posixpath.basename(files[0]) if divide else "")
+    copied_file = storage.read_text(record)
+    if not copied_file:
+        return stream(source, len(files))
+    pieces = stream(copy, len(storage.entries(copy)))
+    if not storage.is_folder(source):
+        return pieces
+    added = stream(source, len(files)).where(F.col("_metadata.file_name") != copied_file)
+    return pieces.unionByName(added)

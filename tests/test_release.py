@@ -58,6 +58,16 @@ def test_three_split_files_become_plain_text(spark, awkward_root, tmp_path):
     assert (tmp_path / "processed/basic/test.json").read_text() == ""
 
 
+@pytest.mark.parametrize(
+    "folder, next_step", [("counted", "select"), ("splits", "release"), ("parts", "profile")]
+)
+@pytest.mark.usefixtures("spark")
+def test_the_output_of_a_stopped_step_is_not_taken_as_input(tmp_path, folder, next_step):
+    (tmp_path / folder / "_temporary").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        cli.main([next_step, str(tmp_path)])
+
+
 def test_corpus_is_built_and_profiled_from_raw_lines(spark, data_root, tmp_path):
     profile = release.build_and_profile_job(spark, data_root, tmp_path)
     assigned = rows_in(release.build_corpus_job(spark, data_root, tmp_path))

@@ -10,6 +10,7 @@ from articlemill.operators import splitting as operators
 from articlemill.operators.joins import exclude_ids, look_up
 from articlemill.operators.splitting import Shares, split_articles, split_articles_by_row
 from articlemill.plans import splitting
+from articlemill.runtime.session import settings
 from articlemill.schemas import ARTICLE, TABLES
 from articlemill.sources.tables import read_table
 from tests import plain
@@ -17,6 +18,7 @@ from tests.awkward import CROWDED_ID
 from tests.helpers import (
     assert_same_rows,
     pick,
+    plan_of,
     read_records,
     rows_in,
     table_rows,
@@ -178,11 +180,17 @@ def test_split_by_id_alone_keeps_every_row_with_an_id(spark, data_root):
     assert_same_rows(splitting.approx_split(spark, data_root).drop("split"), expected)
 
 
-def test_ids_too_many_to_broadcast_are_excluded_all_the_same(spark, awkward_root):
+@pytest.mark.parametrize("limit, shuffled", [(0, True), (5000, False)])
+def test_ids_too_many_to_broadcast_are_excluded_all_the_same(spark, awkward_root, limit, shuffled):
     articles = read_table(spark, awkward_root, "articles")
-    trained_on = read_table(spark, awkward_root, "split_articles").where("split = 'train'")
-    expected = rows_in(exclude_ids(articles, trained_on))
-    assert_same_rows(exclude_ids(articles, trained_on, broadcast_bytes=0), expected)
+    released = read_table(spark, awkward_root, "split_articles").where("split = 'train'")
+    unrelated = spark.range(1000).selectExpr("concat('other-', id) AS article_id")
+    trained_on = released.select("article_id").union(unrelated)
+    ids = {None, *(row["article_id"] for row in rows_in(trained_on))}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        safe = exclude_ids(articles, trained_on, broadcast_bytes=limit)
+        assert ("SortMergeJoin" in plan_of(safe)) == shuffled
+        assert_same_rows(safe, [row for row in rows_in(articles) if row["article_id"] not in ids])
 
 
 @pytest.mark.parametrize("known", [["abc", ""], ["abc", CROWDED_ID]])
