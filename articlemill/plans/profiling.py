@@ -25,7 +25,7 @@ from articlemill.runtime.scratch import checkpoint, output_folder
 from articlemill.sources import layout
 from articlemill.sources.inputs import read_corpus_pieces, read_counted
 from articlemill.sources.reports import write_profile_reports
-from articlemill.sources.tables import read_table, spread
+from articlemill.sources.tables import VARIED_TEXT_TASK_BYTES, read_table, spread
 
 
 def profile_articles_job(
@@ -131,7 +131,7 @@ def document_token_profile(
     spark: SparkSession, data_root: str, *, vocabularies: Sequence[Vocabulary] = REPORT_VOCABULARIES
 ) -> DataFrame:
     """Compare the vocabularies language by language on a corpus of plain documents."""
-    documents = spread(read_table(spark, data_root, "documents"))
+    documents = spread(read_table(spark, data_root, "documents"), task_bytes=VARIED_TEXT_TASK_BYTES)
     return profile_texts(documents, "lang", "text", vocabularies)
 
 

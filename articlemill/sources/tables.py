@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from articlemill.runtime.storage import Storage, join
 from articlemill.schemas import TABLES
 
-_BYTES_WORTH_A_TASK = 2 << 20
+#: How much text makes a shuffle and a task of its own worth while. Text in several languages
+#: repeats few of its words, and takes far longer to count.
+TASK_BYTES = 16 << 20
+VARIED_TEXT_TASK_BYTES = 2 << 20
 
 
 def table_path(data_root: str, name: str) -> str:
@@ -29,7 +32,9 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread(
+    scan: DataFrame, partitions: int | None = None, task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """Deal a scan's rows out before costly per-row work, if the scan would leave cores idle.
 
     A Parquet row group is read by one task, so a table with few of them cannot use the cluster.
@@ -43,5 +48,5 @@ def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
         return scan
     storage = Storage(scan.sparkSession)
     sizes = [size for file in files for size in storage.row_group_sizes(file)]
-    tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
+    tasks = min(cores, sum(sizes) // task_bytes)
     return scan.repartition(tasks) if sizes and tasks >= 2 * len(sizes) else scan

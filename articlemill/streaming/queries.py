@@ -22,11 +22,13 @@ from articlemill.operators.selection import (
     CORE_SECTION_KINDS,
     CORPUS_SIZE,
     LITERATURE_KIND,
+    RANKING_COLUMNS,
     TOKEN_BUDGET,
     eligible,
     is_usable_section,
     longest,
 )
+from articlemill.runtime.scratch import cached
 from articlemill.runtime.session import settings
 from articlemill.runtime.storage import join
 from articlemill.schemas import COUNTED_ARTICLE, PLAIN_ARTICLE, TEXT, schema_of
@@ -166,12 +168,14 @@ def start_selection(
     spark = counted.sparkSession
     table = selection_table(spark, folder)
 
-    def compete(arrived: DataFrame, batch: int) -> None:
+    def compete(newcomers: DataFrame, batch: int) -> None:
         if not table.has_reached(batch):
-            newcomers = eligible(arrived, keywords, budget).select(COUNTED_ARTICLE.names)
-            table.replace(batch, longest(newcomers.unionByName(table.read()), limit))
+            contenders = newcomers.unionByName(table.read())
+            with cached(contenders.select(*RANKING_COLUMNS)) as index:
+                table.replace(batch, longest(contenders, limit, index=index))
 
-    return _start(spark, counted.writeStream.foreachBatch(compete), folder, every)
+    arriving = eligible(counted, keywords, budget).select(COUNTED_ARTICLE.names)
+    return _start(spark, arriving.writeStream.foreachBatch(compete), folder, every)
 
 
 def start_section_totals(

@@ -17,7 +17,7 @@ from articlemill.sources.json_lines import read_json_lines, write_json_lines
 from articlemill.sources.line_numbers import numbered_lines, with_line_numbers
 from articlemill.sources.outputs import write_splits
 from articlemill.sources.single_file import write_single_file
-from articlemill.sources.tables import read_table, spread
+from articlemill.sources.tables import VARIED_TEXT_TASK_BYTES, read_table, spread
 from articlemill.sources.versioned import VersionedTable
 from tests.helpers import assert_same_rows, pick, plan_of, read_records, rows_in, table_rows
 
@@ -143,9 +143,10 @@ def test_settings_are_restored(spark):
 
 def test_only_scans_that_would_leave_cores_idle_are_spread(spark, awkward_root, large_root):
     small = read_table(spark, awkward_root, "documents")
-    assert spread(small) is small
+    assert spread(small, task_bytes=VARIED_TEXT_TASK_BYTES) is small
     one_row_group = read_table(spark, large_root, "documents")
-    tasks = spread(one_row_group).select(F.spark_partition_id()).distinct().count()
+    dealt_out = spread(one_row_group, task_bytes=VARIED_TEXT_TASK_BYTES)
+    tasks = dealt_out.select(F.spark_partition_id()).distinct().count()
     assert tasks >= min(spark.sparkContext.defaultParallelism, 4)
 
 
