@@ -87,11 +87,11 @@ class SortKey(NamedTuple):
         )
 
 
-def top_cut(rows: DataFrame, keys: Sequence[SortKey], limit: int, slack: int = 0) -> Cut:
-    """The cut after the first ``limit`` rows by ``keys``, for a limit that fits a report.
+def top_cut(rows: DataFrame, keys: Sequence[SortKey], limit: int) -> Cut:
+    """The cut after the first ``limit`` rows by ``keys``.
 
-    Each key costs one aggregation, of which at most ``limit`` lines are fetched. Later keys are
-    only consulted while more than ``slack`` tied rows lie beyond the cut.
+    Each key costs one aggregation, of which at most ``limit`` lines are fetched. A later key is
+    only consulted for the rows that tie on the cut in the keys before it.
     """
     if limit <= 0:
         return Cut.before_all()
@@ -101,8 +101,8 @@ def top_cut(rows: DataFrame, keys: Sequence[SortKey], limit: int, slack: int = 0
     for value, count in leading:
         if count >= limit:
             cut = Cut(key.precedes(value), key.value.eqNullSafe(value), count, limit)
-            if cut.surplus > slack and later_keys:
-                return cut.narrowed(top_cut(rows.where(cut.tied), later_keys, limit, slack))
+            if cut.surplus and later_keys:
+                return cut.narrowed(top_cut(rows.where(cut.tied), later_keys, limit))
             return cut
         limit -= count
     return Cut.after_all()

@@ -64,7 +64,7 @@ def select_articles(
     limit: int = CORPUS_SIZE,
     tie_break: str | None = None,
 ) -> Selection:
-    """The longest eligible articles, longest first, with clean abstracts and without counts.
+    """The longest eligible articles, with clean abstracts, gathered into partitions of usual size.
 
     The input is read twice: once for the funnel and the place of the cut, and once for the texts.
     """
@@ -72,7 +72,7 @@ def select_articles(
         funnel = _stage_totals(staged).first().asDict()
         index = staged.where(_passed())
         chosen = longest(eligible(counted, keywords, budget), limit, tie_break, index)
-    return Selection(clean_abstracts(chosen.drop(*BODY_COUNTS.names)), funnel)
+    return Selection(clean_abstracts(chosen).hint("rebalance"), funnel)
 
 
 def stage_counts(counted: DataFrame, keywords: Keywords, budget: int = TOKEN_BUDGET) -> DataFrame:

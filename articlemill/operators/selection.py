@@ -57,43 +57,52 @@ def length_order() -> list[SortKey]:
     return [*counts, SortKey(F.col("article_id"))]
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*rows.columns)
+
+
+def _sort_columns() -> list[Column]:
+    return [key.order() for key in length_order()]
+
+
 def longest(
     counted: DataFrame,
     limit: int = CORPUS_SIZE,
     tie_break: str | None = None,
     index: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``limit`` longest articles, longest first.
+    """The ``limit`` longest articles, picked where they lie and in no particular order.
 
-    Ids and counts alone show where the cut lies, so at most twice ``limit`` whole articles are
-    ever sorted. ``index`` may offer the ``RANKING_COLUMNS`` of the same rows from a cheaper place.
-    Rows of one id and length are ordered by the column ``tie_break``, or else by a hash of their
-    content, which makes the choice the same in every run.
+    Ids and counts alone show where the cut lies; ``index`` may offer these ``RANKING_COLUMNS`` of
+    the same rows from a cheaper place. Among rows of one id and length the column ``tie_break``
+    decides, or else a hash of their content, which makes the choice the same in every run.
     """
-    last_key = SortKey(F.col(tie_break) if tie_break else F.xxhash64(*counted.columns))
-    cut = top_cut(counted if index is None else index, length_order(), limit, slack=limit)
-    if cut.surplus > limit:
+    cut = top_cut(counted if index is None else index, length_order(), limit)
+    if cut.surplus:
+        last_key = SortKey(F.col(tie_break) if tie_break else _content_hash(counted))
         cut = cut.narrowed(top_cut(counted.where(cut.tied), [last_key], cut.tied_taken))
-    if cut.surplus > limit:
-        candidates = mark_first(counted, cut, "_first").where("_first").drop("_first")
-    else:
-        candidates = counted.where(cut.reached)
-    return candidates.orderBy(*(key.order() for key in [*length_order(), last_key])).limit(limit)
+    return mark_first(counted, cut, "_first").where("_first").drop("_first")
+
+
+def longest_first(selection: DataFrame) -> DataFrame:
+    """The rows that ``longest`` chose, in an order that is the same in every run."""
+    return selection.orderBy(*_sort_columns(), _content_hash(selection))
 
 
-def ranking(selection: DataFrame) -> DataFrame:
-    """Number the rows that ``longest`` chose from 1, with their ids and counts."""
-    by_length = Window.orderBy(*(key.order() for key in length_order()))
-    return selection.select(F.row_number().over(by_length).alias("rank_no"), *RANKING_COLUMNS)
+def ranking(selection: DataFrame, limit: int) -> DataFrame:
+    """Number the ``limit`` rows that ``longest`` chose from 1, with their ids and counts."""
+    leading = selection.select(*RANKING_COLUMNS).orderBy(*_sort_columns()).limit(limit)
+    rank = F.row_number().over(Window.orderBy(*_sort_columns()))
+    return leading.select(rank.alias("rank_no"), *RANKING_COLUMNS)
 
 
 def sorted_by_length(counted: DataFrame) -> DataFrame:
     """A whole scan in length order, as sorted ranges.
 
-    Tied rows are ordered by their place in the scan, which lets a range end among them.
+    Tied rows are ordered by their place in the scan, which lets a range end even among copies.
     """
     placed = counted.withColumn("_place", F.monotonically_increasing_id())
-    return placed.orderBy(*(key.order() for key in length_order()), "_place").drop("_place")
+    return placed.orderBy(*_sort_columns(), "_place").drop("_place")
 
 
 def curate(

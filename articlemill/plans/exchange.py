@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from articlemill.operators.selection import RANKING_COLUMNS, sorted_by_length
 from articlemill.runtime.scratch import output_folder
 from articlemill.runtime.storage import join
+from articlemill.sources import layout
 from articlemill.sources.json_lines import read_json_lines, write_json_lines
 from articlemill.sources.line_numbers import with_line_numbers
 from articlemill.sources.outputs import write_partitioned
 from articlemill.sources.single_file import write_single_file
-from articlemill.sources.tables import read_table
+from articlemill.sources.tables import read_table, table_path
 
 
 def json_round_trip(
@@ -38,15 +39,17 @@ def export_sorted_single_file(
 def shard_by_article(
     spark: SparkSession, data_root: str, output_root: str | None = None, *, shards: int = 500
 ) -> DataFrame:
-    """Write the section rows to ``shards/shard=<n>``, with all rows of an id in one shard.
+    """Lay the section rows out in shards, so that all rows of an article lie together.
 
-    The shard is a hash of the id, so it is the same in every run. A shard that one id makes very
-    large is written by several tasks as several files. Returns each id's shard and row count.
+    Replaces the table of sections in the data root ``shards``, partitioned by ``shard``. The shard
+    is a hash of the id, so it is the same in every run. A shard that one id makes very large is
+    written by several tasks as several files. Returns each id's shard and row count.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}")
     shard = F.pmod(F.xxhash64("article_id"), F.lit(shards)).cast("int")
     sharded = read_table(spark, data_root, "article_sections").withColumn("shard", shard)
     laid_out = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "article_id")
-    write_partitioned(laid_out, join(output_folder(spark, output_root), "shards"), "shard", "json")
+    new_root = join(output_folder(spark, output_root), layout.SHARDS_ROOT)
+    write_partitioned(laid_out, table_path(new_root, "article_sections"), "shard", "parquet")
     return sharded.groupBy("article_id", "shard").agg(F.count("*").alias("row_count"))

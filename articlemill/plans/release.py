@@ -22,9 +22,9 @@ from articlemill.schemas import (
     BODY_COUNTS,
     COUNTED_ARTICLE,
     PLAIN_ARTICLE,
+    RELEASED_ARTICLE,
     RELEASED_SPLITS,
     SPLIT_ARTICLE,
-    TEXT,
     schema_of,
 )
 from articlemill.sources import layout
@@ -145,7 +145,7 @@ def build_and_profile_job(
         vocabularies=[v for v in vocabularies if count_column(v) in BODY_COUNTS.names],
         single_file=single_file,
     )
-    release = read_json_lines(spark, _release_parts(root), schema_of(PLAIN_ARTICLE, split=TEXT))
+    release = read_json_lines(spark, _release_parts(root), RELEASED_ARTICLE)
     profile = profile_corpus(release, "article_text", "abstract_text", vocabularies)
     profile = write_table(profile, _stage(root, "profile"))
     lines = report_layout(profile, vocabularies)

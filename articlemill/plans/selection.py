@@ -16,6 +16,7 @@ from articlemill.operators.selection import (
     fits_budget,
     is_usable_section,
     longest,
+    longest_first,
     ranking,
     with_known_section,
 )
@@ -50,7 +51,7 @@ def filter_articles_job(
         counted = counted.repartition(partitions)
     path = join(root, layout.SELECTED_FILE)
     selection = funnel.select_articles(counted, keywords, budget, limit)
-    write_single_file(selection.articles, path)
+    write_single_file(longest_first(selection.articles).select(ARTICLE.names), path)
     write_funnel_log(spark, selection.funnel, budget, root)
     return read_json_lines(spark, path, ARTICLE)
 
@@ -112,7 +113,7 @@ def topk_longest(
 ) -> DataFrame:
     """Rank the longest articles that fit the budget, whatever their headings."""
     fitting = read_counted(spark, data_root).where(fits_budget(budget))
-    return ranking(longest(fitting.select(*RANKING_COLUMNS), limit))
+    return ranking(longest(fitting.select(*RANKING_COLUMNS), limit), limit)
 
 
 def filter_verdicts(

@@ -27,8 +27,8 @@ from articlemill.runtime.storage import join
 from articlemill.schemas import TEXT, TRAIN, WORKING_SPLITS, schema_of
 from articlemill.sources import layout
 from articlemill.sources.inputs import read_selected
-from articlemill.sources.outputs import offer_split_files, write_splits
-from articlemill.sources.tables import read_table
+from articlemill.sources.outputs import offer_split_files, write_few_outputs, write_splits
+from articlemill.sources.tables import read_table, table_path
 from articlemill.sources.versioned import VersionedTable
 
 ASSIGNMENT = schema_of(article_id=TEXT, old_split=TEXT, split=TEXT)
@@ -97,13 +97,15 @@ def split_sections_by_article(
 ) -> DataFrame:
     """Split the sections anew, 80/10/10 by whole articles, losing no row that has an id.
 
-    Replaces ``section_splits/split=<name>``. Returns each id with its new split and its rows.
+    Replaces the table of sections in the data root ``section_splits``, partitioned by ``split``.
+    Returns each id with its new split and its number of rows.
     """
     sections = read_table(spark, data_root, "article_sections").dropna(subset="article_id")
     ids = checkpoint(sections.groupBy("article_id").agg(F.count("*").alias("row_count")))
     split = exact_id_split(ids, seed)
-    folder = join(output_folder(spark, output_root), "section_splits")
-    write_splits(with_released_split_names(sections.withColumn("split", split)), folder)
+    relabelled = with_released_split_names(sections.withColumn("split", split))
+    new_root = join(output_folder(spark, output_root), layout.SECTION_SPLITS_ROOT)
+    write_few_outputs(relabelled, table_path(new_root, "article_sections"), "split", "parquet")
     assigned = ids.select("article_id", split.alias("new_split"), "row_count")
     return with_released_split_names(assigned, "new_split")
 

@@ -42,6 +42,7 @@ BODY_COUNTS = schema_of(led_text_tokens=IntegerType(), px_text_tokens=IntegerTyp
 COUNTED_ARTICLE = schema_of(ARTICLE, BODY_COUNTS)
 SPLIT_ARTICLE = schema_of(ARTICLE, split=TEXT)
 PLAIN_ARTICLE = schema_of(article_id=TEXT, article_text=TEXT, abstract_text=TEXT)
+RELEASED_ARTICLE = schema_of(PLAIN_ARTICLE, split=TEXT)
 
 RAW_LINE = schema_of(
     line_id=LongType(),

@@ -18,6 +18,7 @@ from articlemill.runtime.storage import Storage, join
 from articlemill.schemas import (
     ARTICLE,
     COUNTED_ARTICLE,
+    RELEASED_ARTICLE,
     RELEASED_SPLITS,
     SPLIT_ARTICLE,
     TRAIN,
@@ -116,7 +117,7 @@ def read_corpus_pieces(spark: SparkSession, data_root: str, table: str) -> list[
         return _read_split_files(spark, files, None)
     folder = join(data_root, layout.RELEASE_PARTS)
     if _holds_output(storage, folder):
-        return [read_json_lines(spark, folder, None)]
+        return [read_json_lines(spark, folder, RELEASED_ARTICLE)]
     return [read_table_as_stored(spark, data_root, table)]
 
 

@@ -22,6 +22,10 @@ RELEASE_FOLDER = "processed/basic"
 RELEASE_PARTS = "parts"
 RELEASE_FILE = "{split}.json"
 
+#: Sections in another layout. Each of these is a data root with the table ``article_sections``.
+SECTION_SPLITS_ROOT = "section_splits"
+SHARDS_ROOT = "shards"
+
 #: A whole run keeps the output of each stage in ``stages/<name>``.
 STAGES_FOLDER = "stages"
 

@@ -27,6 +27,12 @@ def write_partitioned(rows: DataFrame, folder: str, column: str, file_format: st
     writer.partitionBy(column).save(folder, file_format)
 
 
+def write_few_outputs(rows: DataFrame, folder: str, column: str, file_format: str) -> None:
+    """``write_partitioned`` for a column with a handful of values, without sorting the rows."""
+    with settings(rows.sparkSession, FEW_OUTPUTS):
+        write_partitioned(rows, folder, column, file_format)
+
+
 def routed(parsed: DataFrame) -> DataFrame:
     """Add the column that sends each parsed line to the articles or to the quarantine.
 
@@ -41,8 +47,7 @@ def routed(parsed: DataFrame) -> DataFrame:
 
 def write_with_quarantine(parsed: DataFrame, folder: str, file_format: str) -> None:
     """Replace ``folder`` with articles and quarantine, which are committed together."""
-    with settings(parsed.sparkSession, FEW_OUTPUTS):
-        write_partitioned(routed(parsed), folder, OUTPUT_COLUMN, file_format)
+    write_few_outputs(routed(parsed), folder, OUTPUT_COLUMN, file_format)
 
 
 def read_routed(
@@ -63,11 +68,10 @@ def read_accepted(
 
 def write_splits(rows: DataFrame, folder: str) -> DataFrame:
     """Replace ``folder`` with JSON Lines in ``split=<name>`` folders; return the stored rows."""
-    spark = rows.sparkSession
-    with settings(spark, FEW_OUTPUTS):
-        write_partitioned(rows, folder, "split", "json")
+    write_few_outputs(rows, folder, "split", "json")
+    stored = read_json_lines(rows.sparkSession, folder, rows.schema)
     # Spark stores an empty split name as null.
-    return read_json_lines(spark, folder, rows.schema).fillna("", "split").select(rows.columns)
+    return stored.fillna("", "split").select(rows.columns)
 
 
 def offer_split_files(

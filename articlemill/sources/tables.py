@@ -18,7 +18,8 @@ def table_path(data_root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     """One of ``schemas.TABLES``, with its declared columns."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_root, name))
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_root, name)).select(schema.names)
 
 
 def read_table_as_stored(spark: SparkSession, data_root: str, name: str) -> DataFrame:

@@ -172,7 +172,7 @@ def start_selection(
         if not table.has_reached(batch):
             contenders = newcomers.unionByName(table.read())
             with cached(contenders.select(*RANKING_COLUMNS)) as index:
-                table.replace(batch, longest(contenders, limit, index=index))
+                table.replace(batch, longest(contenders, limit, index=index).hint("rebalance"))
 
     arriving = eligible(counted, keywords, budget).select(COUNTED_ARTICLE.names)
     return _start(spark, arriving.writeStream.foreachBatch(compete), folder, every)

@@ -83,10 +83,10 @@ def test_accounts_read_no_texts(spark, sample_root, name):
     assert read and read.isdisjoint(TEXT_COLUMNS)
 
 
-def test_selection_hands_its_cut_to_the_scan_and_never_sorts_the_input(spark, sample_root):
+def test_selection_hands_its_cut_to_the_scan_and_needs_no_single_task(spark, sample_root):
     counted = read_table(spark, sample_root, "counted_articles")
     plan = plan_of(select_articles(counted, limit=20).articles)
-    assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
+    assert not re.search("Sort|TakeOrdered|SinglePartition", plan) and shuffles(plan) == 1
     assert "GreaterThan(led_text_tokens" in plan
 
 

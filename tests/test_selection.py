@@ -10,7 +10,7 @@ from articlemill.operators.keywords import (
     KeywordTable,
     keywords_from,
 )
-from articlemill.operators.selection import RANKING_COLUMNS, eligible, longest
+from articlemill.operators.selection import RANKING_COLUMNS, eligible, longest, longest_first
 from articlemill.plans import selection
 from articlemill.schemas import ARTICLE, BODY_COUNTS, COUNTED_ARTICLE, PLAIN_ARTICLE
 from articlemill.sources.inputs import COUNT_ALIASES
@@ -53,10 +53,10 @@ def test_budget_filter(spark, data_root, budget):
 @pytest.mark.parametrize("limit", [0, 1, 7, 30, 60, 150, 10_000])
 def test_longest_is_exact_and_the_same_in_any_partitioning(spark, awkward_root, limit):
     articles = eligible(read_table(spark, awkward_root, "counted_articles"))
-    chosen = rows_in(longest(articles, limit))
+    chosen = rows_in(longest_first(longest(articles, limit)))
     expected = eligible_rows(awkward_root)[:limit]
     assert pick(chosen, *RANKING_COLUMNS) == pick(expected, *RANKING_COLUMNS)
-    assert rows_in(longest(articles.repartition(7), limit)) == chosen
+    assert rows_in(longest_first(longest(articles.repartition(7), limit))) == chosen
 
 
 @pytest.mark.parametrize("limit", [1, 30, 60])

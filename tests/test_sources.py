@@ -3,6 +3,7 @@
 from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -102,11 +103,7 @@ def test_export_is_one_file_with_whole_records_in_the_returned_order(spark, awkw
 def test_shards_hold_every_row_and_keep_articles_together(spark, data_root, tmp_path):
     exchange.shard_by_article(spark, data_root, tmp_path, shards=9)
     layout = rows_in(exchange.shard_by_article(spark, data_root, tmp_path, shards=7))
-    written = [
-        record | {"shard": int(folder.name.removeprefix("shard="))}
-        for folder in (tmp_path / "shards").glob("shard=*")
-        for record in read_records(folder)
-    ]
+    written = pq.read_table(tmp_path / "shards" / "article_sections.parquet").to_pylist()
     sections = table_rows(data_root, "article_sections")
     assert_same_rows(pick(written, *TABLES["article_sections"].names), sections)
     places = Counter((record.get("article_id"), record["shard"]) for record in written)

@@ -113,11 +113,10 @@ def test_sections_are_split_by_whole_articles(spark, data_root, tmp_path):
 
     split_of = {row["article_id"]: row["new_split"] for row in assigned}
     assert Counter(split_of.values()) == exact_sizes(len(sizes), "validation")
-    columns = [name for name in TABLES["article_sections"].names if name != "split"]
-    for split in ("train", "validation", "test"):
-        written = read_records(tmp_path / "section_splits" / f"split={split}")
-        expected = [row for row in sections if split_of[row["article_id"]] == split]
-        assert_same_rows(pick(written, *columns), pick(expected, *columns))
+    written = read_table(spark, tmp_path / "section_splits", "article_sections")
+    assert written.columns == TABLES["article_sections"].names
+    assert_same_rows(written, [row | {"split": split_of[row["article_id"]]} for row in sections])
+    assert splitting.split_overlap_audit(spark, tmp_path / "section_splits").isEmpty()
 
 
 def test_ids_that_share_a_key_on_the_cut_are_still_divided_exactly(spark, monkeypatch):
