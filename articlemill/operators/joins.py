@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from articlemill.runtime.scratch import checkpoint
 
-#: The most that is broadcast, and what a key costs in a broadcast table beside its own bytes.
+#: The most that is broadcast, and what a row costs in a broadcast table beside its own bytes.
 BROADCAST_BYTES = 64 << 20
-_KEY_OVERHEAD = 48
+_ROW_OVERHEAD = 48
 
 #: A key with more rows than this is kept out of the shuffle. Of such keys the largest
 #: ``_MAX_HOT_KEYS`` are, so no key in the shuffle has more than a ten-thousandth of all rows.
@@ -18,38 +18,40 @@ HOT_KEY_ROWS = 20_000
 _MAX_HOT_KEYS = 10_000
 
 
-def fits_broadcast(keys: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure whether a table of text keys takes at most ``limit`` bytes as a broadcast."""
-    return (keys.agg(F.sum(F.octet_length(key) + _KEY_OVERHEAD)).first()[0] or 0) <= limit
+def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure whether a table takes at most ``limit`` bytes as a broadcast."""
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    return (table.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD)).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(table: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """The table, marked for a broadcast join if it ``fits_broadcast``."""
-    return F.broadcast(table) if fits_broadcast(table, key, limit) else table
+    return F.broadcast(table) if fits_broadcast(table, limit) else table
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left-join ``rows`` to a table that has each key once, without piling a key up in one task.
 
-    The rows of the most frequent keys get their answer by broadcast and stay where they are. All
-    others take a shuffle join. The key must not be null.
+    A small table is broadcast. Of a large one only the entries for the most frequent keys are, so
+    their rows stay where they lie, as do rows without a key. All others take a shuffle join.
     """
-    hot_keys = checkpoint(
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > hot_key_rows)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .select(key)
-    )
+    if fits_broadcast(table, broadcast_bytes):
+        return rows.join(F.broadcast(table), key, "left")
+    frequent = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
+    hot_keys = checkpoint(frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(key))
     if hot_keys.isEmpty():
         return rows.join(table, key, "left")
-    hot_entries = table.join(F.broadcast(hot_keys), key, "left_semi")
-    hot = rows.join(F.broadcast(hot_keys.join(hot_entries, key, "left")), key)
-    others = rows.join(F.broadcast(hot_keys), key, "left_anti").join(table, key, "left")
-    return others.unionByName(hot)
+    hot_list = F.broadcast(hot_keys.withColumnRenamed(key, "_hot"))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    hot_entries = table.join(hot_list, is_hot, "left_semi")
+    hot = rows.join(hot_list, is_hot, "left_semi").join(F.broadcast(hot_entries), key, "left")
+    return rows.join(hot_list, is_hot, "left_anti").join(table, key, "left").unionByName(hot)
 
 
 def exclude_ids(
@@ -66,12 +68,11 @@ def exclude_ids(
     """
     identified = rows.where(F.col(key).isNotNull())
     ids = excluded.select(key).where(F.col(key).isNotNull())
-    if not fits_broadcast(ids, key, broadcast_bytes):
-        ids = checkpoint(ids.distinct().join(identified.select(key).distinct(), key))
-        if not fits_broadcast(ids, key, broadcast_bytes):
-            marked = look_up(identified, ids.withColumn("_excluded", F.lit(True)), key)
-            return marked.where(F.col("_excluded").isNull()).select(rows.columns)
-    return identified.join(F.broadcast(ids), key, "left_anti").select(rows.columns)
+    if fits_broadcast(ids, broadcast_bytes):
+        return identified.join(F.broadcast(ids), key, "left_anti").select(rows.columns)
+    shared = checkpoint(ids.distinct().join(identified.select(key).distinct(), key))
+    marked = look_up(identified, shared.withColumn("_shared", F.lit(True)), key, broadcast_bytes)
+    return marked.where(F.col("_shared").isNull()).select(rows.columns)
 
 
 def stack(sources: Mapping[str, DataFrame], origin_column: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import MapType, StringType
 
 from articlemill.functions.text import WordRule
 from articlemill.operators.joins import look_up
+from articlemill.runtime.scratch import checkpoint
 from articlemill.schemas import KEYWORD
 
 #: The default heading words by section kind: introduction, methods, results and conclusion.
@@ -79,7 +80,7 @@ class KeywordTable:
             .groupBy("_words")
             .agg(F.collect_list(F.struct(*KEYWORD.names)).alias(name))
         )
-        found = look_up(keyed, hits, "_words")
+        found = look_up(keyed, checkpoint(hits), "_words")
         return found.select(*articles.columns, F.coalesce(name, F.array()).alias(name))
 
     def signature(self) -> str:

@@ -42,16 +42,19 @@ def with_position(
     return numbered.select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
 
 
-def repeat_rows(counted: DataFrame, name: str) -> DataFrame:
-    """Give each row ``count`` times, numbered from 1. Many tasks share a row with a large count."""
-    tasks = counted.sparkSession.sparkContext.defaultParallelism
-    count, start = F.col("count"), F.col("_start")
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Repeat each row as often as its column ``times`` says, numbered from 1 in ``_copy``.
+
+    Many tasks share the work on a row that has very many copies.
+    """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    count, start = F.col(times), F.col("_start")
     run = F.least(F.greatest(F.ceil(count / tasks), F.lit(_MIN_RUN)), F.lit(_MAX_RUN))
     return (
-        counted.withColumn("_start", F.explode(F.sequence(F.lit(1).cast("long"), count, run)))
+        rows.withColumn("_start", F.explode(F.sequence(F.lit(1).cast("long"), count, run)))
         .repartition(tasks)
-        .withColumn(name, F.explode(F.sequence(start, F.least(start + run - 1, count))))
-        .drop("count", "_start")
+        .withColumn("_copy", F.explode(F.sequence(start, F.least(start + run - 1, count))))
+        .drop(times, "_start")
     )
 
 
@@ -61,8 +64,8 @@ def number_copies(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFra
     Copies are counted where they lie, the numbers are handed out as ranges, and the copies are
     written out again by many tasks. No task ever holds a whole group.
     """
-    count = F.col("count")
-    different = rows.groupBy(*by, F.struct(*rows.columns).alias("row")).count()
-    ranges = different.withColumn("before", F.sum(count).over(_running(by, ["row"])) - count)
-    number = F.col("before") + F.col("copy")
-    return repeat_rows(ranges, "copy").select("row.*", number.alias(name))
+    copies = F.col("_copies")
+    before = F.sum(copies).over(_running(by, rows.columns)) - copies
+    different = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    repeated = repeat_rows(different.withColumn("_before", before), "_copies")
+    return repeated.select(*rows.columns, (F.col("_before") + F.col("_copy")).alias(name))

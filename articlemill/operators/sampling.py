@@ -56,7 +56,7 @@ def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED, name: str = "shuffle_no")
         crowds = checkpoint(largest.limit(_MAX_CROWDS))
         crowd_keys = F.broadcast(crowds.select("_key"))
         copies = number_copies(keyed.join(crowd_keys, "_key", "left_semi"), "_copy", by=["_key"])
-        copy_sizes = repeat_rows(crowds, "_copy").withColumn("count", F.lit(1))
+        copy_sizes = repeat_rows(crowds, "count").withColumn("count", F.lit(1))
         keyed = keyed.join(crowd_keys, "_key", "left_anti").unionByName(_scattered(copies))
         sizes = sizes.join(crowd_keys, "_key", "left_anti").unionByName(_scattered(copy_sizes))
     return with_position(keyed, sizes, name).select(name, *rows.columns)
@@ -111,7 +111,7 @@ def _draw(different: DataFrame, by: str, one_in: int) -> DataFrame:
     rounded_up = F.when(F.col("rank") <= F.col("open"), 1).otherwise(0)
     return (
         ranked.unionByName(different.where(left_over == 0), allowMissingColumns=True)
-        .join(broadcast_if_small(open_draws, by), by)
+        .join(broadcast_if_small(open_draws), by)
         .select(by, "_row", (F.floor(copies / one_in) + rounded_up).alias("drawn"))
         .where(F.col("drawn") > 0)
     )

@@ -1,7 +1,7 @@
 """Train, validation and test splits that share no article id.
 
 Every split here is a function of the rows and a seed. Exact sizes come from cuts through a random
-order (see ``cuts``), so the articles are labelled where they lie and are never shuffled.
+order (see ``cuts``), so the articles are labelled where they lie instead of being sorted.
 """
 
 from dataclasses import dataclass
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from articlemill.functions.hashing import DEFAULT_SEED, in_lowest_share, random_key
 from articlemill.operators.cuts import Cut, mark_first, random_order
-from articlemill.operators.joins import look_up
-from articlemill.operators.sampling import mark_fraction, share_of
+from articlemill.operators.joins import exclude_ids, look_up
+from articlemill.operators.sampling import share_of
 from articlemill.runtime.scratch import checkpoint
 from articlemill.schemas import TEST, TRAIN, VAL, VALIDATION, WORKING_SPLITS
 
@@ -54,17 +54,9 @@ def split_articles(
         spent = train_rows + train_ids.surplus
         val_ids = order.cut(spent + share_of(order.size - spent, shares.val_of_rest))
 
-    marked = articles
-    for name, ids in (("_train", train_ids), ("_val", val_ids)):
-        marked = mark_first(marked, _through_rows(identified, ids, seed).among(_has_id()), name)
-    split = (
-        F.when(F.col("_train"), TRAIN)
-        .when(~_has_id() | train_ids.reached, DROPPED)
-        .when(F.col("_val"), VAL)
-        .when(val_ids.reached, DROPPED)
-        .otherwise(TEST)
-    )
-    return marked.withColumn("split", split).drop("_train", "_val")
+    train, val = (_through_rows(identified, ids, seed) for ids in (train_ids, val_ids))
+    id_split = F.when(train_ids.reached, TRAIN).when(val_ids.reached, VAL).otherwise(TEST)
+    return _label(articles, id_split, train, val)
 
 
 def _through_rows(articles: DataFrame, ids: Cut, seed: int) -> Cut:
@@ -75,43 +67,45 @@ def _through_rows(articles: DataFrame, ids: Cut, seed: int) -> Cut:
         return ids.narrowed(order.cut(ids.tied_taken))
 
 
+def _label(articles: DataFrame, id_split: Column, train: Cut, val: Cut) -> DataFrame:
+    """Give each row the split of its id, unless it has none or lies beyond that split's cut."""
+    split = F.col("split")
+    labelled = articles.withColumn("split", F.when(_has_id(), id_split).otherwise(DROPPED))
+    marked = mark_first(labelled, train.among(split == TRAIN), "_in_train")
+    marked = mark_first(marked, val.among(split == VAL), "_in_val")
+    is_kept = F.col("_in_train") | F.col("_in_val") | (split == TEST)
+    relabelled = marked.withColumn("split", F.when(is_kept, split).otherwise(DROPPED))
+    return relabelled.drop("_in_train", "_in_val")
+
+
 def split_articles_by_row(
     articles: DataFrame, seed: int = DEFAULT_SEED, shares: Shares = Shares()
 ) -> DataFrame:
     """Like ``split_articles``, but every row takes a random place of its own.
 
     An id belongs to the split of its earliest row, and all its rows that fall into a later split
-    are ``dropped``. Ids with many rows therefore nearly always end up in train.
+    are ``dropped``. Ids with many rows therefore nearly always end up in train. The cuts are found
+    among ids and hashes, and only the ids that a cut divides are joined back to the articles.
     """
-    key = random_key(seed, *articles.columns)
-    identified = articles.where(_has_id())
-    with random_order(identified, key) as order:
-        train = order.cut(share_of(order.size, shares.train))
-    marked = mark_first(identified, train, "_train")
-    train_ids = identified.where(train.reached).select("article_id")
-    later = checkpoint(_with_id_in(marked.where(~F.col("_train")).drop("_train"), train_ids))
-
-    heldout = later.where(~F.col("_seen")).drop("_seen")
-    halves = mark_fraction(heldout, shares.val_of_rest, seed, "_val")
-    val = halves.where("_val")
-    rest = _with_id_in(halves.where(~F.col("_val")), val.select("article_id"))
-
-    def labelled(rows: DataFrame, split: Column | str) -> DataFrame:
-        return rows.select(*articles.columns, F.lit(split).alias("split"))
-
-    return (
-        labelled(marked.where("_train"), TRAIN)
-        .unionByName(labelled(val, VAL))
-        .unionByName(labelled(rest, F.when(F.col("_seen"), DROPPED).otherwise(TEST)))
-        .unionByName(labelled(later.where("_seen"), DROPPED))
-        .unionByName(labelled(articles.where(~_has_id()), DROPPED))
-    )
-
-
-def _with_id_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add ``_seen``: whether the row's id is one of ``ids``."""
-    found = look_up(rows, ids.distinct().withColumn("_seen", F.lit(True)), "article_id")
-    return found.select(*rows.columns, F.col("_seen").isNotNull().alias("_seen"))
+    keyed = articles.withColumn("_key", random_key(seed, *articles.columns))
+    places = checkpoint(keyed.where(_has_id()).select("article_id", "_key"))
+    train, train_ids = _cut_places(places, shares.train, TRAIN)
+    heldout = exclude_ids(places.where(~train.reached), train_ids)
+    val, val_ids = _cut_places(heldout, shares.val_of_rest, VAL)
+
+    by_place = F.when(train.reached, TRAIN).when(val.reached, VAL).otherwise(TEST)
+    with_home = look_up(keyed, train_ids.union(val_ids), "article_id")
+    labelled = _label(with_home, F.coalesce("_home", by_place), train, val)
+    return labelled.select(*articles.drop("split").columns, "split")
+
+
+def _cut_places(places: DataFrame, share: float, split: str) -> tuple[Cut, DataFrame]:
+    """The cut after a share of the rows, and the ids that it divides, with ``_home`` ``split``."""
+    with random_order(places, F.col("_key")) as order:
+        cut = order.cut(share_of(order.size, share))
+    is_divided = F.bool_or(cut.reached) & F.bool_or(~cut.reached)
+    ids = places.groupBy("article_id").agg(is_divided.alias("divided")).where("divided")
+    return cut, checkpoint(ids.select("article_id", F.lit(split).alias("_home")))
 
 
 def exact_id_split(ids: DataFrame, seed: int = DEFAULT_SEED, shares: Shares = Shares()) -> Column:

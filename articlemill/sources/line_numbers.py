@@ -52,6 +52,6 @@ def _number(placed: DataFrame, name: str) -> DataFrame:
     blocks = placed.groupBy(*_BLOCK).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
     last_line = F.sum("rows").over(Window.orderBy(*_BLOCK))
     shifts = checkpoint(blocks.select(*_BLOCK, (last_line - F.col("last")).alias("_shift")))
-    shifted = placed.join(broadcast_if_small(shifts, "_file", _BROADCAST_BYTES), _BLOCK)
+    shifted = placed.join(broadcast_if_small(shifts, _BROADCAST_BYTES), _BLOCK)
     number = (F.col("_serial") + F.col("_shift")).alias(name)
     return shifted.select(number, *placed.drop(*_BLOCK, "_serial").columns)

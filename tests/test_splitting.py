@@ -73,6 +73,17 @@ def test_cuts_inside_ids_and_among_copies(spark, awkward_root, train):
     assert_same_rows(split_articles(articles.repartition(5), 5, shares), expected)
 
 
+@pytest.mark.parametrize("by_row", [False, True])
+def test_both_cuts_among_copies(spark, awkward_root, by_row):
+    different = read_table(spark, awkward_root, "articles").where("article_id < '002'").distinct()
+    articles = spark.createDataFrame(rows_in(different) * 37, ARTICLE)
+    by_content = articles.orderBy(random_key(42, *articles.columns), *articles.columns)
+    ordered = rows_in(by_content) if by_row else in_id_order(articles, 42)
+    result = (split_articles_by_row if by_row else split_articles)(articles, 42, Shares(0.61, 0.37))
+    assert plan_of(result).count("Window [") > 1
+    assert_same_rows(result, split_in_order(ordered, Shares(0.61, 0.37)))
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 5, 7, 13, 15, 25])
 def test_halves_are_rounded_to_even(spark, count):
     articles = spark.range(count).select(F.col("id").cast("string").alias("article_id"))
@@ -88,6 +99,12 @@ def test_rows_placed_one_by_one(spark, data_root, train):
     assert_same_rows(result, split_in_order(ordered, Shares(train)))
 
 
+def test_job_may_place_rows_one_by_one(spark, awkward_root):
+    expected = rows_in(split_articles_by_row(read_table(spark, awkward_root, "articles")))
+    assert_same_rows(splitting.split_rows_independently(spark, awkward_root), expected)
+    assert_same_rows(splitting.split_articles_job(spark, awkward_root, by_row=True), expected)
+
+
 def test_job_reads_json_lines_and_writes_what_it_returns(spark, awkward_root, tmp_path):
     write_records(tmp_path / "selectedSamples.txt", table_rows(awkward_root, "articles"))
     earlier = rows_in(
@@ -194,7 +211,9 @@ def test_ids_too_many_to_broadcast_are_excluded_all_the_same(spark, awkward_root
 
 @pytest.mark.parametrize("known", [["abc", ""], ["abc", CROWDED_ID]])
 def test_look_up_answers_hot_keys_and_others_alike(spark, awkward_root, known):
-    articles = read_table(spark, awkward_root, "articles").dropna(subset="article_id")
+    articles = read_table(spark, awkward_root, "articles")
     table = spark.createDataFrame([(id_, len(id_)) for id_ in known], "article_id string, size int")
     expected = rows_in(articles.join(table, "article_id", "left"))
-    assert_same_rows(look_up(articles, table, "article_id", hot_key_rows=5), expected)
+    for hot_key_rows in (1, 5, 1000):
+        found = look_up(articles, table, "article_id", broadcast_bytes=0, hot_key_rows=hot_key_rows)
+        assert_same_rows(found, expected)
