@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from articlemill.functions.hashing import DEFAULT_SEED, KEY_BITS, random_key
 from articlemill.functions.vocabulary import LED, Vocabulary
+from articlemill.operators import joins
 from articlemill.operators.counting import count_column, with_token_counts
 from articlemill.operators.cuts import mark_first, random_order
-from articlemill.operators.joins import broadcast_if_small
 from articlemill.operators.numbering import number_copies, repeat_rows, with_position
 from articlemill.runtime.scratch import checkpoint
 
@@ -21,9 +21,6 @@ from articlemill.runtime.scratch import checkpoint
 CROWD_SIZE = 16
 _MAX_CROWDS = 10_000
 
-#: The most keys of single rows that are broadcast.
-BROADCAST_KEYS = 2_000_000
-
 
 def share_of(rows: int, fraction: float) -> int:
     """``fraction`` of a number of rows, free of floating-point error; halves go to even."""
@@ -67,13 +64,7 @@ def _scattered(copies: DataFrame) -> DataFrame:
     return copies.withColumn("_key", F.xxhash64("_key", "_copy")).drop("_copy")
 
 
-def sample_rows(
-    rows: DataFrame,
-    by: str,
-    one_in: int,
-    seed: int = DEFAULT_SEED,
-    broadcast_keys: int = BROADCAST_KEYS,
-) -> DataFrame:
+def sample_rows(rows: DataFrame, by: str, one_in: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw one in ``one_in`` rows of each group, and one for a remainder, without replacement.
 
     Returns each drawn row once, with the number of its copies that were ``drawn``. The draw works
@@ -84,15 +75,13 @@ def sample_rows(
     key = [by, "_row"]
     keyed = rows.withColumn("_row", random_key(seed, *rows.columns))
     drawn = checkpoint(_draw(checkpoint(keyed.groupBy(*key).count()), by, one_in))
-    if drawn.count() <= broadcast_keys:
-        sample = keyed.join(F.broadcast(drawn), key).dropDuplicates(key)
-    else:
+    drawn_rows = drawn.count()
+    if drawn_rows > joins.BROADCAST_ROWS:
         with random_order(drawn, F.col("_row")) as order:
-            is_low = order.cut(order.size - broadcast_keys).reached
+            is_low = order.cut(drawn_rows - joins.BROADCAST_ROWS).reached
         highest = drawn.where(~is_low).select(*key, F.lit(True).alias("_high"))
-        admitted = keyed.join(F.broadcast(highest), key, "left").where(is_low | F.col("_high"))
-        sample = admitted.dropDuplicates(key).join(drawn, key)
-    return sample.select(*rows.columns, "drawn")
+        keyed = keyed.join(F.broadcast(highest), key, "left").where(is_low | F.col("_high"))
+    return joins.fetch_once(keyed, drawn, key, drawn_rows).select(*rows.columns, "drawn")
 
 
 def _draw(different: DataFrame, by: str, one_in: int) -> DataFrame:
@@ -111,7 +100,7 @@ def _draw(different: DataFrame, by: str, one_in: int) -> DataFrame:
     rounded_up = F.when(F.col("rank") <= F.col("open"), 1).otherwise(0)
     return (
         ranked.unionByName(different.where(left_over == 0), allowMissingColumns=True)
-        .join(broadcast_if_small(open_draws), by)
+        .join(joins.broadcast_if_small(open_draws), by)
         .select(by, "_row", (F.floor(copies / one_in) + rounded_up).alias("drawn"))
         .where(F.col("drawn") > 0)
     )

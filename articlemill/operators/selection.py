@@ -10,6 +10,7 @@ from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, Vocabulary
 from articlemill.operators.cleaning import clean_abstracts, flatten_articles
 from articlemill.operators.counting import with_body_counts
 from articlemill.operators.cuts import SortKey, mark_first, top_cut
+from articlemill.operators.joins import fetch_once
 from articlemill.operators.keywords import DEFAULT_KEYWORDS, Keywords
 from articlemill.runtime.scratch import checkpoint
 from articlemill.schemas import BODY_COUNTS, PLAIN_ARTICLE, TEST
@@ -123,8 +124,6 @@ def curate(
     counts = with_body_counts(texts, vocabularies).select("_identity", *RANKING_COLUMNS)
     chosen = longest(checkpoint(counts.where(fits_budget(budget))), limit)
     copies = chosen.groupBy("_identity", *BODY_COUNTS.names).count()
-    fetched = texts.join(F.broadcast(copies), "_identity").dropDuplicates(["_identity"])
-    repeated = flatten_articles(clean_abstracts(fetched)).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "count"))
-    )
+    plain = flatten_articles(clean_abstracts(fetch_once(texts, copies, ["_identity"], limit)))
+    repeated = plain.withColumn("_copy", F.explode(F.sequence(F.lit(1), "count")))
     return repeated.select(*PLAIN_ARTICLE.names, *BODY_COUNTS.names)

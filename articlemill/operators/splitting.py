@@ -100,7 +100,7 @@ def split_articles_by_row(
 
 
 def _cut_places(places: DataFrame, share: float, split: str) -> tuple[Cut, DataFrame]:
-    """The cut after a share of the rows, and the ids that it divides, with ``_home`` ``split``."""
+    """Cut ``split`` off the front. Also returns the ids that this divides, with their ``_home``."""
     with random_order(places, F.col("_key")) as order:
         cut = order.cut(share_of(order.size, share))
     is_divided = F.bool_or(cut.reached) & F.bool_or(~cut.reached)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from articlemill.operators.selection import RANKING_COLUMNS, sorted_by_length
 from articlemill.runtime.scratch import output_folder
+from articlemill.runtime.session import settings
 from articlemill.runtime.storage import join
 from articlemill.sources import layout
 from articlemill.sources.json_lines import read_json_lines, write_json_lines
@@ -13,6 +14,9 @@ from articlemill.sources.outputs import write_partitioned
 from articlemill.sources.single_file import write_single_file
 from articlemill.sources.tables import read_table, table_path
 
+#: Creating hundreds of files takes time however few rows they get, so small tasks are not merged.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def json_round_trip(
     spark: SparkSession, data_root: str, output_root: str | None = None
@@ -51,5 +55,6 @@ def shard_by_article(
     sharded = read_table(spark, data_root, "article_sections").withColumn("shard", shard)
     laid_out = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "article_id")
     new_root = join(output_folder(spark, output_root), layout.SHARDS_ROOT)
-    write_partitioned(laid_out, table_path(new_root, "article_sections"), "shard", "parquet")
+    with settings(spark, _USE_ALL_CORES):
+        write_partitioned(laid_out, table_path(new_root, "article_sections"), "shard", "parquet")
     return sharded.groupBy("article_id", "shard").agg(F.count("*").alias("row_count"))

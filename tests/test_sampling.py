@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from articlemill.functions.hashing import random_key
+from articlemill.operators import joins
 from articlemill.operators.cuts import mark_first, random_order
 from articlemill.operators.numbering import number_copies
 from articlemill.operators.sampling import mark_fraction, sample_rows, share_of, shuffle
@@ -101,15 +102,15 @@ def test_sampled_means_are_close_to_the_true_means(spark, data_root):
         assert error <= 4 * statistics.pstdev(counts) / math.sqrt(row.sample_rows)
 
 
-def test_sample_gives_copies_their_fair_share_on_either_route(spark, awkward_root):
+def test_sample_gives_copies_their_fair_share_on_either_route(spark, awkward_root, monkeypatch):
     sections = read_table(spark, awkward_root, "article_sections").select("split", "section_text")
     sample = rows_in(sample_rows(sections, "split", 10))
     copies = Counter((row["split"], row["section_text"]) for row in rows_in(sections))
     drawn = Counter({(row["split"], row["section_text"]): row["drawn"] for row in sample})
     assert all(abs(drawn[text] - count / 10) < 1 for text, count in copies.items())
     for keys in (0, 9):
-        shuffled_join = sample_rows(sections.repartition(5), "split", 10, broadcast_keys=keys)
-        assert_same_rows(shuffled_join, sample)
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", keys)
+        assert_same_rows(sample_rows(sections.repartition(5), "split", 10), sample)
 
 
 def test_rows_with_a_few_copies_are_drawn_as_often_as_single_rows(spark):

@@ -3,6 +3,7 @@
 import pytest
 
 from articlemill.functions.text import RAW_HEADINGS
+from articlemill.operators import joins
 from articlemill.operators.headings import kind_coverage, unmatched_words
 from articlemill.operators.keywords import (
     DEFAULT_KEYWORDS,
@@ -38,7 +39,9 @@ def test_curated_corpus(spark, data_root):
     assert_same_rows(selection.curate_articles(spark, data_root), curated(data_root, 16384, 5000))
 
 
-def test_curated_corpus_with_a_cut_among_copies(spark, awkward_root):
+@pytest.mark.parametrize("broadcast_rows", [30, 29])
+def test_curated_corpus_with_a_cut_among_copies(spark, awkward_root, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     result = selection.curate_articles(spark, awkward_root, budget=10, limit=30)
     assert_same_rows(result, curated(awkward_root, 10, 30))
 
