@@ -66,6 +66,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(
             "--vocabulary", metavar="NAME=FILE", help="tokenizer file for led, px or p", **pairs
         )
+        command.add_argument(
+            "--by-word", action="store_true", help="no token of these files spans two words"
+        )
     command.add_argument("--result", metavar="FOLDER", help="new Parquet folder for the result")
     command.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
 
@@ -80,12 +83,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _with_files(vocabularies: Sequence[Vocabulary], files: dict[str, str]) -> list[Vocabulary]:
+def _with_files(
+    vocabularies: Sequence[Vocabulary], files: dict[str, str], by_word: bool
+) -> list[Vocabulary]:
     by_name = {vocabulary.name: vocabulary for vocabulary in vocabularies}
     for name, file in files.items():
         if name not in by_name:
             raise ValueError(f"--vocabulary takes NAME=FILE with a name from {list(by_name)}")
-        by_name[name] = replace(by_name[name], file=file, by_word=False)
+        by_name[name] = replace(by_name[name], file=file, by_word=by_word)
     return list(by_name.values())
 
 
@@ -97,9 +102,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     writes = "output_root" in options
     if writes:
         options["output_root"] = options["output_root"] or options["data_root"]
-    if files := dict(options.pop("vocabulary", ())):
+    if "vocabularies" in options:
+        files, by_word = dict(options.pop("vocabulary")), options.pop("by_word")
         try:
-            options["vocabularies"] = _with_files(options["vocabularies"], files)
+            options["vocabularies"] = _with_files(options["vocabularies"], files, by_word)
         except ValueError as error:
             parser.error(str(error))
 

@@ -1,9 +1,11 @@
 """Counting different words gives exactly the counts of whole texts."""
 
+import random
 from dataclasses import replace
 
 import pyarrow as pa
 import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tests import awkward, plain
 from tests.helpers import table_rows
 
 SPACES = [" ", " ", " ", "\n", "\x1c", "\x85", "\xa0", " ", "᠎", " ", "　", "▁"]
-PIECES = st.sampled_from(awkward.FRAGMENTS + SPACES + ["'", "s", "Σ", "İ", "́"])
+PIECES = st.sampled_from(awkward.FRAGMENTS + SPACES + ["'", "s", "Σ", "İ", "à", "ß", "р", "́"])
 TEXTS = st.lists(PIECES | st.text(max_size=2), max_size=12).map("".join)
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -89,3 +91,17 @@ def test_own_tokenizer_file_whose_tokens_span_words(spark, tmp_path):
     own = Vocabulary("own", "Own", str(tmp_path / "own.json"), marks=3)
     rows = spark.createDataFrame([(text,)], "body string")
     assert with_token_counts(rows, {"text": "body"}, [own]).first().own_text_tokens == expected
+
+
+def test_own_unigram_model_with_normalisation_may_be_counted_by_word(tmp_path):
+    draw = random.Random(2)
+    pieces = [*awkward.FRAGMENTS, *SPACES, "ﬁ", "¨", "²"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(3000)]
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(texts[:300]),
+        model_prefix=tmp_path / "own",
+        vocab_size=80,
+        minloglevel=2,
+    )
+    own = Vocabulary("own", "Own", str(tmp_path / "own.model"))
+    assert counts(texts, [replace(own, by_word=True)]) == counts(texts, [own])
