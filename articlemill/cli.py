@@ -21,17 +21,31 @@ SHORT_NAMES = {
     "build_and_profile_job": "build-and-profile",
 }
 
+
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of at least 1")
+    return int(text)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 #: The job parameters that can be set from the command line. A command offers those its job has.
 _OPTIONS = {
     "output_root": {"metavar": "FOLDER", "help": "where to write (default: the data root)"},
-    "partitions": {"type": int, "help": "deal the input out to this many tasks"},
-    "budget": {"type": int, "help": "most tokens in a body (default: %(default)s)"},
-    "limit": {"type": int, "help": "most rows to keep (default: %(default)s)"},
+    "partitions": {"type": _count, "help": "deal the input out to this many tasks"},
+    "budget": {"type": _count, "help": "most tokens in a body (default: %(default)s)"},
+    "limit": {"type": _count, "help": "most rows to keep (default: %(default)s)"},
     "seed": {"type": int, "help": "seed of the random order (default: %(default)s)"},
     "fraction": {"type": float, "help": "share of the rows to take (default: %(default)s)"},
-    "shards": {"type": int, "help": "number of shards (default: %(default)s)"},
-    "batches": {"type": int, "help": "batches to divide new input into (default: %(default)s)"},
-    "bin_width": {"type": int, "help": "tokens per bin (default: %(default)s)"},
+    "shards": {"type": _count, "help": "number of shards (default: %(default)s)"},
+    "batches": {"type": _count, "help": "batches to divide new input into (default: %(default)s)"},
+    "bin_width": {"type": _count, "help": "tokens per bin (default: %(default)s)"},
     "by_row": {"action": "store_true", "help": "place the rows of one id separately"},
     "single_file": {"action": "store_true", "help": "also deliver each output as one file"},
     "text_column": {"help": "column with the text (default: %(default)s)"},
@@ -45,13 +59,6 @@ _OPTIONS = {
 _SHOWN_ROWS = 120
 
 
-def _pair(text: str) -> tuple[str, str]:
-    name, _, value = text.partition("=")
-    if not (name and value):
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
-    return name, value
-
-
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     pairs = {"type": _pair, "action": "append", "default": []}
     parameters = inspect.signature(job).parameters

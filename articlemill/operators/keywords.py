@@ -70,6 +70,8 @@ class KeywordTable:
         return self.with_hits(articles, rule, name).withColumn(name, any_enabled)
 
     def with_hits(self, articles: DataFrame, rule: WordRule, name: str) -> DataFrame:
+        if articles.isStreaming:
+            raise ValueError("A stream cannot join this many keywords. Pass it a KeywordList.")
         words = F.sort_array(F.array_distinct(rule.words("section_names")))
         keyed = articles.withColumn("_words", words)
         hits = (

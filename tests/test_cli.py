@@ -34,6 +34,12 @@ def test_a_report_is_printed_or_saved(sample_root, tmp_path, capsys):
     assert pq.read_table(tmp_path / "top")["rank_no"].to_pylist() == [1, 2, 3]
 
 
+def test_zero_batches_are_rejected(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["upsert_counted_articles", str(tmp_path), "--batches", "0"])
+    assert "at least 1" in capsys.readouterr().err
+
+
 def test_an_unknown_vocabulary_is_rejected(tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["count", str(tmp_path), "--vocabulary", "other=file.json"])

@@ -204,9 +204,10 @@ def test_frequent_headings(spark, data_root):
     assert_frequent(reported, Counter(filter(None, normal)))
 
 
-def test_frequent_headings_in_a_tail_longer_than_the_sketch(spark):
+@pytest.mark.parametrize("partitions", [6, 300])
+def test_frequent_headings_in_a_tail_longer_than_the_sketch(spark, partitions):
     name = "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 66 = 1 THEN 'b' WHEN id % 300 = 2 THEN 'c' END"
-    articles = spark.range(0, 300_000, numPartitions=6).select(
+    articles = spark.range(0, 300_000, numPartitions=partitions).select(
         F.array(F.coalesce(F.expr(name), F.col("id").cast("string"))).alias("section_names")
     )
     true_counts = Counter(row["section_names"][0] for row in rows_in(articles))
