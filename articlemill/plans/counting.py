@@ -95,7 +95,7 @@ def section_token_counts(
 def pattern_token_counts(spark: SparkSession, data_root: str) -> DataFrame:
     """Measure every body under three simple token rules, for users without vocabulary files."""
     articles = read_table(spark, data_root, "articles").select("article_id", "article_text")
-    return with_rule_counts(articles, join_sentences("article_text")).drop("article_text")
+    return with_rule_counts(spread(articles), join_sentences("article_text")).drop("article_text")
 
 
 def markup_token_savings(

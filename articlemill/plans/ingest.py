@@ -13,10 +13,11 @@ from articlemill.operators.joins import stack
 from articlemill.operators.parsing import GOOD, field_inventory, is_good, parse_lines
 from articlemill.operators.revisions import newer_versions
 from articlemill.runtime.scratch import output_folder
+from articlemill.runtime.session import settings
 from articlemill.runtime.storage import join
 from articlemill.schemas import ARTICLE, COUNTED_ARTICLE, schema_of
 from articlemill.sources.outputs import read_routed, write_with_quarantine
-from articlemill.sources.tables import read_table, spread
+from articlemill.sources.tables import SMALL_TASKS, read_table, spread
 from articlemill.sources.versioned import VersionedTable
 
 ARTICLE_TABLES = ("articles", "counted_articles", "split_articles")
@@ -35,7 +36,8 @@ def read_article_lines(
     folder = join(output_folder(spark, output_root), "parsed")
     lines = read_table(spark, data_root, "article_lines").select("line_id", "file_name", "line")
     parsed = parse_lines(spread(lines))
-    write_with_quarantine(parsed, folder, "parquet")
+    with settings(spark, SMALL_TASKS):
+        write_with_quarantine(parsed, folder, "parquet")
     stored = read_routed(spark, folder, parsed.schema, "parquet").fillna(GOOD, "status")
     return stored.select("line_id", "file_name", "status", *ARTICLE.names)
 
@@ -78,7 +80,8 @@ def upsert_counted_articles(
     articles, delivered = parse_lines(spread(lines)).where(is_good()), F.col("delivered_at")
     for after, until in _pending_spans(lines, table.version(), batches):
         arrived = articles.where((delivered > _instant(after)) & (delivered <= _instant(until)))
-        table.upsert(until, count_articles(newer_versions(arrived, table.read()), vocabularies))
+        with settings(spark, SMALL_TASKS):
+            table.upsert(until, count_articles(newer_versions(arrived, table.read()), vocabularies))
     return table.read().select(
         "article_id", "line_id", "exported_at", "led_text_tokens", "px_text_tokens"
     )

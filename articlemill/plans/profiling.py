@@ -22,10 +22,11 @@ from articlemill.operators.sketches import distinct_id_estimates, length_quantil
 from articlemill.operators.splitting import with_released_split_names
 from articlemill.operators.statistics import count_agreement, length_histogram
 from articlemill.runtime.scratch import checkpoint, output_folder
+from articlemill.runtime.session import settings
 from articlemill.sources import layout
 from articlemill.sources.inputs import read_corpus_pieces, read_counted
 from articlemill.sources.reports import write_profile_reports
-from articlemill.sources.tables import VARIED_TEXT_TASK_BYTES, read_table, spread
+from articlemill.sources.tables import SMALL_TASKS, VARIED_TEXT_TASK_BYTES, read_table, spread
 
 
 def profile_articles_job(
@@ -100,7 +101,7 @@ def _read_corpus(
 
     def needed(piece: DataFrame) -> DataFrame:
         wanted = {"split", "article_id", "section_id", *texts}
-        piece = piece.select([name for name in piece.columns if name in wanted])
+        piece = spread(piece.select([name for name in piece.columns if name in wanted]))
         return normalise_texts(piece, *(name for name in texts if name in piece.columns))
 
     pieces = map(needed, read_corpus_pieces(spark, data_root, table))
@@ -110,7 +111,8 @@ def _read_corpus(
 def _report(
     profile: DataFrame, vocabularies: Sequence[Vocabulary], output_root: str | None, name: str
 ) -> DataFrame:
-    profile = checkpoint(profile)
+    with settings(profile.sparkSession, SMALL_TASKS):
+        profile = checkpoint(profile)
     folder = output_folder(profile.sparkSession, output_root)
     write_profile_reports(profile, report_layout(profile, vocabularies), folder, name)
     return profile

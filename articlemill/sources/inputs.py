@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from articlemill.operators.keywords import DEFAULT_KEYWORDS, Keywords, keywords_from
+from articlemill.runtime.session import settings
 from articlemill.runtime.storage import Storage, join
 from articlemill.schemas import (
     ARTICLE,
@@ -29,7 +30,13 @@ from articlemill.sources import layout
 from articlemill.sources.json_lines import read_json_lines
 from articlemill.sources.line_numbers import numbered_lines
 from articlemill.sources.outputs import read_accepted
-from articlemill.sources.tables import read_table, read_table_as_stored, spread, table_path
+from articlemill.sources.tables import (
+    SMALL_TASKS,
+    read_table,
+    read_table_as_stored,
+    spread,
+    table_path,
+)
 
 #: Other names under which counted files may carry the two counts.
 COUNT_ALIASES = {"led_text_tokens": "LEDtextT", "px_text_tokens": "PXtextT"}
@@ -61,7 +68,8 @@ def open_raw_lines(
     paths = raw_input_paths(spark, data_root, file_names)
     if paths == [table_path(data_root, "article_lines")]:
         lines = read_table(spark, data_root, "article_lines").select("line_id", "file_name", "line")
-        yield spread(lines.where(F.col("file_name").isin(*file_names)), partitions)
+        with settings(spark, SMALL_TASKS):
+            yield spread(lines.where(F.col("file_name").isin(*file_names)), partitions)
         return
     any_name = "|".join(map(re.escape, file_names))
     file_name = F.regexp_extract("_metadata.file_path", rf".*/({any_name})\.", 1)

@@ -49,9 +49,11 @@ def _with_places(scan: DataFrame) -> DataFrame:
 
 
 def _number(placed: DataFrame, name: str) -> DataFrame:
-    blocks = placed.groupBy(*_BLOCK).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-    last_line = F.sum("rows").over(Window.orderBy(*_BLOCK))
-    shifts = checkpoint(blocks.select(*_BLOCK, (last_line - F.col("last")).alias("_shift")))
-    shifted = placed.join(broadcast_if_small(shifts, _BROADCAST_BYTES), _BLOCK)
-    number = (F.col("_serial") + F.col("_shift")).alias(name)
-    return shifted.select(number, *placed.drop(*_BLOCK, "_serial").columns)
+    serial, first, last = F.col("_serial"), F.col("_first"), F.col("_last")
+    blocks = placed.groupBy(_BLOCK).agg(F.min(serial).alias("_first"), F.max(serial).alias("_last"))
+    last_line = F.sum(last - first + 1).over(Window.orderBy(*_BLOCK))
+    offsets = checkpoint(blocks.withColumn("_last_line", last_line))
+    number = F.when(serial.between(first, last), F.col("_last_line") - (last - serial))
+    checked = number.otherwise(F.raise_error("The files were read in other blocks than before."))
+    joined = placed.join(broadcast_if_small(offsets, _BROADCAST_BYTES), _BLOCK, "left")
+    return joined.select(checked.alias(name), *placed.drop(*_BLOCK, "_serial").columns)

@@ -5,11 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from articlemill.runtime.storage import Storage, join
 from articlemill.schemas import TABLES
 
+#: By default a task gets at least four compressed megabytes, which is a lot of text to parse.
+#: With this setting a smaller input keeps all cores busy; a large one is divided as usual.
+SMALL_TASKS = {"spark.sql.files.openCostInBytes": str(1 << 20)}
+
 #: How much text makes a shuffle and a task of its own worth while. Text in several languages
 #: repeats few of its words, and takes far longer to count.
 TASK_BYTES = 16 << 20
 VARIED_TEXT_TASK_BYTES = 2 << 20
 
+#: A table of more files than this is taken to be well divided without looking into them.
+_MAX_FOOTERS = 64
+
 
 def table_path(data_root: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
@@ -45,7 +52,8 @@ def spread(
         return scan.repartition(partitions)
     cores = scan.sparkSession.sparkContext.defaultParallelism
     files = scan.inputFiles()
-    if 2 * len(files) > cores or not all(file.endswith(".parquet") for file in files):
+    is_parquet = all(file.endswith(".parquet") for file in files)
+    if not is_parquet or len(files) > min(cores // 2, _MAX_FOOTERS):
         return scan
     storage = Storage(scan.sparkSession)
     sizes = [size for file in files for size in storage.row_group_sizes(file)]

@@ -34,6 +34,7 @@ from articlemill.runtime.storage import join
 from articlemill.schemas import COUNTED_ARTICLE, PLAIN_ARTICLE, TEXT, schema_of
 from articlemill.sources.layout import OUTPUT_COLUMN
 from articlemill.sources.outputs import FEW_OUTPUTS, routed
+from articlemill.sources.tables import SMALL_TASKS
 from articlemill.sources.versioned import VersionedTable
 
 DAILY_INTAKE = schema_of(
@@ -89,7 +90,7 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", join(folder, "checkpoint"))
-    with settings(spark, conf or {}):
+    with settings(spark, {**SMALL_TASKS, **(conf or {})}):
         return writer.start()
 
 

@@ -15,6 +15,9 @@ DEFAULT_BATCHES = 3
 #: A very large table takes more batches, so that a stop never costs more than this many files.
 _MAX_FILES_PER_BATCH = 10_000
 
+#: Small row groups let many tasks share a batch that is a single file of the copy.
+_ROW_GROUP_BYTES = 1 << 20
+
 
 def replay_table(
     spark: SparkSession,
@@ -45,8 +48,8 @@ def replay_table(
     if not storage.exists(record):
         divide = len(files) == 1
         if divide:
-            rows_per_file = math.ceil(table.count() / batches)
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(copy)
+            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(copy, "overwrite")
         storage.write(record, posixpath.basename(files[0]) if divide else "")
     copied_file = storage.read_text(record)
     if not copied_file:

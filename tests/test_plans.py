@@ -96,6 +96,11 @@ def test_a_filter_on_parsed_lines_does_not_parse_them_again(spark, awkward_root)
     assert plan_of(filtered).count("from_json") == plan_of(parsed).count("from_json")
 
 
+def test_a_filter_on_deliveries_reaches_the_scan_below_the_parser(spark, awkward_root):
+    good = parse_lines(read_table(spark, awkward_root, "article_lines")).where(is_good())
+    assert "GreaterThan(delivered_at" in plan_of(good.where("delivered_at > '2024-03-03'"))
+
+
 def test_older_versions_of_an_id_are_left_behind_before_the_shuffle(spark, awkward_root):
     parsed = parse_lines(read_table(spark, awkward_root, "article_lines"))
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(newer_versions(parsed, parsed)))

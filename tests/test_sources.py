@@ -72,6 +72,8 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
         with numbered_lines(scan, "line_no") as numbered:
             assert sorted(map(tuple, numbered.collect())) == expected
             assert "Exchange hashpartitioning" not in plan_of(numbered)
+    with pytest.raises(Exception, match="other blocks"):
+        numbered.select("line_no").collect()
 
 
 @pytest.mark.parametrize("streamed_bytes", [0, 10**9])
