@@ -16,6 +16,7 @@ from articlemill.operators.profiling import profile_corpus, report_layout
 from articlemill.operators.selection import CORPUS_SIZE, TOKEN_BUDGET
 from articlemill.operators.splitting import DROPPED, split_articles, with_released_split_names
 from articlemill.runtime.scratch import output_folder
+from articlemill.runtime.session import settings
 from articlemill.runtime.storage import Storage, join
 from articlemill.schemas import (
     ARTICLE,
@@ -40,6 +41,13 @@ from articlemill.sources.reports import write_funnel_log, write_profile_reports
 from articlemill.sources.stages import Stages
 from articlemill.sources.tables import write_table
 
+#: A task holds a row group and a batch of decoded rows in memory. With whole articles as rows, the
+#: usual sizes come to half a gigabyte per task.
+_LONG_ROWS = {
+    "parquet.block.size": str(16 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
+
 
 def basic_corpus_job(
     spark: SparkSession,
@@ -111,10 +119,11 @@ def build_corpus_job(
 
     raw_paths = raw_input_paths(spark, data_root, layout.RAW_TRAINING_FILES)
     stages = Stages(spark, source=" ".join(map(Storage(spark).fingerprint, raw_paths)))
-    stages.run(counted, count, vocabularies=tuple(vocabularies))
-    stages.run(selected, select, keywords=keywords.signature(), budget=budget, limit=limit)
-    stages.run(split, divide, seed=seed)
-    stages.run(_release_parts(root), flatten, single_file=single_file)
+    with settings(spark, _LONG_ROWS):
+        stages.run(counted, count, vocabularies=tuple(vocabularies))
+        stages.run(selected, select, keywords=keywords.signature(), budget=budget, limit=limit)
+        stages.run(split, divide, seed=seed)
+        stages.run(_release_parts(root), flatten, single_file=single_file)
     return read_stage(split, SPLIT_ARTICLE).select("line_id", "article_id", "split")
 
 
