@@ -112,22 +112,23 @@ class Storage:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write(self, path: str, content: str | bytes) -> None:
-        """Write a small file. Readers never see it half written."""
+    def write(self, path: str, content: str | bytes, replace: bool = True) -> None:
+        """Write a small file and ``publish`` it. Readers never see it half written."""
         folder, name = posixpath.split(path)
         draft = join(folder, f"_{name}-{uuid.uuid4().hex}")
         with self._create(draft) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
-        self.publish(draft, path)
+        self.publish(draft, path, replace)
 
-    def publish(self, draft: str, path: str) -> None:
-        """Give a finished file its final name, in the place of an earlier file if there is one."""
+    def publish(self, draft: str, path: str, replace: bool = True) -> None:
+        """Give a finished file its final name. An earlier file is replaced, or else is an error."""
         rename = self._hadoop.Options.Rename
         target = self._path(path)
         context = self._hadoop.FileContext.getFileContext(
             target.getFileSystem(self._conf).getUri(), self._conf
         )
-        context.rename(self._path(draft), target, self._array(rename, [rename.OVERWRITE]))
+        option = rename.OVERWRITE if replace else rename.NONE
+        context.rename(self._path(draft), target, self._array(rename, [option]))
 
     def copy_together(self, parts: Sequence[Entry], path: str) -> None:
         """Stream the bytes of ``parts``, in order, into a new file."""
