@@ -60,6 +60,13 @@ class Corpus:
         """``texts`` in a fixed order per task, so that a repeated task cuts the same chunks."""
         return self.texts().sortWithinPartitions("id", "variant")
 
+    def shards(self, count: int) -> DataFrame:
+        """``texts`` dealt at random to a ``shard``; repeats become one, with their ``rows``."""
+        texts = self.texts().withColumn("rows", F.lit(1).cast("long"))
+        if not self.has_unique_ids:
+            texts = texts.groupBy("id", "variant", "text").agg(F.count("*").alias("rows"))
+        return texts.withColumn("shard", F.pmod(F.xxhash64("id", "variant"), F.lit(count)))
+
     def beside(self, findings: DataFrame, replaced: list[str]) -> DataFrame:
         """Every document as the struct ``row``, less the ``replaced`` columns, and its findings."""
         rows = self.docs.drop(*replaced).select(*self.key(), F.struct("*").alias("row"))
