@@ -51,10 +51,6 @@ class Texts(NamedTuple):
         bounds = zip(starts.tolist(), ends.tolist())
         return pa.array([raw[start:end].tobytes() for start, end in bounds], pa.binary())
 
-    def tally(self, chosen: np.ndarray) -> np.ndarray:
-        """How many of each text's bytes a mask over ``data`` chooses."""
-        return np.diff(np.searchsorted(np.flatnonzero(chosen), self.offsets))
-
     def lower_ascii(self) -> "Texts":
         """The texts with A to Z in lower case."""
         is_capital = self.data - np.uint8(ord("A")) < 26
@@ -89,6 +85,10 @@ class Words(NamedTuple):
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def tally(self, chosen: np.ndarray) -> np.ndarray:
+        """How many of each text's words a mask over all words chooses."""
+        return np.diff(np.searchsorted(np.flatnonzero(chosen), self.offsets))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return hash_ranges(self.texts.data, self.starts, self.ends)
