@@ -4,10 +4,19 @@ Long results such as texts and token ids are returned as digests, so that two ru
 row by row at little cost. Call the operators themselves for the full results.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from articlemill.llm import bpe
+from articlemill.llm.boosting import Forest
+from articlemill.llm.credentials import PLAIN_KINDS, scan_secrets
+from articlemill.llm.jaccard_join import near_duplicate_classes
+from articlemill.llm.nn_descent import near_duplicate_vectors
+from articlemill.llm.packing import pack_documents
+from articlemill.llm.pseudo_likelihood import fit_masked_model, score_documents
+from articlemill.llm.quality import fit_quality_model, judge_quality
 from articlemill.llm.suffix_dedup import remove_repeated_strings
+from articlemill.llm.token_ids import DEFAULT_TOKENIZER
 from articlemill.llm.window_dedup import remove_repeated_windows
 from articlemill.sources.tables import VARIED_TEXT_TASK_BYTES, read_table_as_stored, spread
 
@@ -18,6 +27,38 @@ def read_documents(spark: SparkSession, data_root: str, *more_columns: str) -> D
     return spread(scan.select("doc_id", "text", *more_columns), task_bytes=VARIED_TEXT_TASK_BYTES)
 
 
+def quality_model(spark: SparkSession, data_root: str) -> Forest:
+    """The quality model that the table ``labels`` teaches."""
+    labels = read_table_as_stored(spark, data_root, "labels")
+    return fit_quality_model(read_documents(spark, data_root), labels)
+
+
+def secret_scan(spark: SparkSession, data_root: str) -> DataFrame:
+    """List each document's secrets and the parts linked with them, as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda found: found.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(read_documents(spark, data_root)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS),
+        F.sha2(listed(of_kinds(*PLAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(F.array_distinct("secrets.credential")).cast("long").alias("n_credentials"),
+    )
+
+
+def embedding_near_dedup(spark: SparkSession, data_root: str, threshold: float = 0.9) -> DataFrame:
+    """Group the vectors that nearly point the same way, and keep the first of each group."""
+    vectors = read_table_as_stored(spark, data_root, "embeddings").select("vec_id", "embedding")
+    rows, recall = near_duplicate_vectors(vectors, threshold)
+    return rows.drop("embedding").withColumn("audited_recall", F.lit(recall))
+
+
 def substring_dedup(spark: SparkSession, data_root: str, window: int = 13) -> DataFrame:
     """Remove from each document the windows of words that an earlier document already has."""
     result = remove_repeated_windows(read_documents(spark, data_root), window)
@@ -31,3 +72,50 @@ def suffix_array_dedup(spark: SparkSession, data_root: str, length: int = 200) -
     n_spans = F.size("removed").cast("long").alias("n_spans")
     digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
     return result.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_root: str, tokenizer: str = DEFAULT_TOKENIZER
+) -> DataFrame:
+    """Encode every document as token ids and decode those again."""
+    return bpe.encode(read_documents(spark, data_root), tokenizer, decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data_root: str) -> DataFrame:
+    """Train a masked language model on all documents and score each of them with it."""
+    docs = read_documents(spark, data_root)
+    return score_documents(docs, fit_masked_model(docs)).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, data_root: str) -> DataFrame:
+    """Measure every document and tell whether the quality rules and the model keep it."""
+    docs = read_documents(spark, data_root)
+    return judge_quality(docs, quality_model(spark, data_root)).drop("text")
+
+
+def jaccard_classes(
+    spark: SparkSession, data_root: str, width: int = 3, threshold: float = 0.9
+) -> DataFrame:
+    """Give every document its class of near copies and its number of links."""
+    classes = near_duplicate_classes(read_documents(spark, data_root), width, threshold)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def packed_pieces(
+    spark: SparkSession, data_root: str, tokenizer: str = DEFAULT_TOKENIZER
+) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens; one row for each piece of a document."""
+    pieces = pack_documents(read_documents(spark, data_root), tokenizer)
+    return with_checksums(pieces).drop("token_ids")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, the checksum of their ``token_ids``."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    place = "doc_tokens", "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", checksum, *place, "token_ids")
