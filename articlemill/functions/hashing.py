@@ -4,6 +4,8 @@
 numbers. A hash of the row's own values is the same wherever and however often it is computed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def random_key(seed: int, *columns: Column | str) -> Column:
     return F.xxhash64(F.lit(seed).cast("long"), *columns)
 
 
+def row_key(seed: int, names: Sequence[str]) -> Column:
+    """``random_key`` of whole rows. The hash skips nulls, so it is also told where they are."""
+    return random_key(seed, *names, *(F.isnull(name) for name in names))
+
+
 def in_lowest_share(key: Column, share: float) -> Column:
     """Whether a random key lies in the lowest ``share`` of all possible keys."""
     if share >= 1:

@@ -20,25 +20,22 @@ def _running(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_position(
-    rows: DataFrame, sizes: DataFrame, name: str, by: Sequence[str] = ()
-) -> DataFrame:
+def with_position(rows: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
     """Number rows from 1 in the order of their random ``_key``.
 
-    ``sizes`` holds ``_key``, the ``by`` columns and the ``count`` of rows with these values. It
-    gives every bucket of keys its offset, so ``rows`` are shuffled once, by bucket. The numbers
-    start afresh for each value of the ``by`` columns, which must not be null.
+    ``sizes`` holds each ``_key`` and the ``count`` of rows with it. It gives every bucket of keys
+    its offset, so ``rows`` are shuffled once, by bucket.
     """
     bucket_bits = (_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
     bucket = F.shiftright("_key", KEY_BITS - bucket_bits).alias("_bucket")
-    place, size = [*by, "_bucket"], F.col("size")
+    size = F.col("size")
     offsets = (
-        sizes.groupBy(*by, bucket)
+        sizes.groupBy(bucket)
         .agg(F.sum("count").alias("size"))
-        .select(*place, (F.sum(size).over(_running(by, ["_bucket"])) - size).alias("_offset"))
+        .select("_bucket", (F.sum(size).over(_running([], ["_bucket"])) - size).alias("_offset"))
     )
-    in_bucket = F.row_number().over(Window.partitionBy(*place).orderBy("_key", *rows.columns))
-    numbered = rows.select("*", bucket).withColumn(name, in_bucket).join(offsets, place)
+    in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy("_key", *rows.columns))
+    numbered = rows.select("*", bucket).withColumn(name, in_bucket).join(offsets, "_bucket")
     return numbered.select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
 
 

@@ -4,23 +4,20 @@ The same rows and seed give the same result in any input order and any partition
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from articlemill.functions.hashing import DEFAULT_SEED, KEY_BITS, random_key
+from articlemill.functions.hashing import DEFAULT_SEED, KEY_BITS, random_key, row_key
 from articlemill.functions.vocabulary import LED, Vocabulary
 from articlemill.operators import joins
 from articlemill.operators.counting import count_column, with_token_counts
-from articlemill.operators.cuts import mark_first, random_order
+from articlemill.operators.cuts import RandomOrder, mark_first, random_order
 from articlemill.operators.numbering import number_copies, repeat_rows, with_position
 from articlemill.runtime.scratch import checkpoint
 
-#: A row with more copies than this is a crowd. The largest ``_MAX_CROWDS`` are scattered, so the
-#: copies that stay together never make up more than a ten-thousandth of a large corpus.
-CROWD_SIZE = 16
-_MAX_CROWDS = 10_000
-
 
 def share_of(rows: int, fraction: float) -> int:
     """``fraction`` of a number of rows, free of floating-point error; halves go to even."""
@@ -42,20 +39,21 @@ def mark_fraction(
 
 
 def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED, name: str = "shuffle_no") -> DataFrame:
-    """Give every row its place, from 1 to n, in a random order. The rows are shuffled once.
+    """Give every row its place, from 1 to n, in a random order.
 
-    A few exact copies of a row follow each other; a crowd of copies is scattered like other rows.
+    Each copy of a repeated row takes a place of its own. Copies travel as a count and are written
+    out again by many tasks; all other rows are shuffled once.
     """
-    keyed = rows.withColumn("_key", random_key(seed, *rows.columns))
+    keyed = rows.withColumn("_key", row_key(seed, rows.columns))
     sizes = checkpoint(keyed.groupBy("_key").count())
-    largest = sizes.where(F.col("count") > CROWD_SIZE).orderBy(F.desc("count"), "_key")
-    if not largest.isEmpty():
-        crowds = checkpoint(largest.limit(_MAX_CROWDS))
-        crowd_keys = F.broadcast(crowds.select("_key"))
-        copies = number_copies(keyed.join(crowd_keys, "_key", "left_semi"), "_copy", by=["_key"])
-        copy_sizes = repeat_rows(crowds, "count").withColumn("count", F.lit(1))
-        keyed = keyed.join(crowd_keys, "_key", "left_anti").unionByName(_scattered(copies))
-        sizes = sizes.join(crowd_keys, "_key", "left_anti").unionByName(_scattered(copy_sizes))
+    is_single = F.col("count") == 1
+    if not (repeated := sizes.where(~is_single)).isEmpty():
+        marked = joins.look_up(keyed, repeated.select("_key", F.lit(True).alias("_copy")), "_key")
+        singles, copies = (marked.where(F.isnull("_copy") == flag) for flag in (True, False))
+        copies = number_copies(copies.drop("_copy"), "_copy", by=["_key"])
+        copy_sizes = repeat_rows(repeated, "count").withColumn("count", F.lit(1))
+        keyed = singles.drop("_copy").unionByName(_scattered(copies))
+        sizes = sizes.where(is_single).unionByName(_scattered(copy_sizes))
     return with_position(keyed, sizes, name).select(name, *rows.columns)
 
 
@@ -67,43 +65,44 @@ def _scattered(copies: DataFrame) -> DataFrame:
 def sample_rows(rows: DataFrame, by: str, one_in: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw one in ``one_in`` rows of each group, and one for a remainder, without replacement.
 
-    Returns each drawn row once, with the number of its copies that were ``drawn``. The draw works
-    on hashes, and a second scan fetches the rows. Of a sample too large to broadcast, only the
-    highest keys are. Since the draw favours low keys, one bound then lets the rest of the sample,
-    and few other rows, into a shuffle join.
-    """
-    key = [by, "_row"]
-    keyed = rows.withColumn("_row", random_key(seed, *rows.columns))
-    drawn = checkpoint(_draw(checkpoint(keyed.groupBy(*key).count()), by, one_in))
-    drawn_rows = drawn.count()
-    if drawn_rows > joins.BROADCAST_ROWS:
-        with random_order(drawn, F.col("_row")) as order:
-            is_low = order.cut(drawn_rows - joins.BROADCAST_ROWS).reached
-        highest = drawn.where(~is_low).select(*key, F.lit(True).alias("_high"))
-        keyed = keyed.join(F.broadcast(highest), key, "left").where(is_low | F.col("_high"))
-    return joins.fetch_once(keyed, drawn, key, drawn_rows).select(*rows.columns, "drawn")
-
-
-def _draw(different: DataFrame, by: str, one_in: int) -> DataFrame:
-    """How often each of the ``different`` rows is drawn: its fair share, rounded up or down.
+    Returns each drawn row once, with the number of its copies that were ``drawn`` and the
+    ``row_count`` of its group. ``by`` names a few groups, such as splits: each gets one cut through
+    the hashes of its rows, which a second scan then applies as a filter.
 
     Every full ``one_in`` copies of a row yield one draw. The draws that are still open go to the
     lowest keys, and each key is first divided by the number of its copies that are left over,
     which multiplies its chance by that number.
     """
-    copies = F.col("count")
+    keyed = rows.withColumn("_row", row_key(seed, rows.columns))
+    different = checkpoint(keyed.groupBy(by, "_row").agg(F.count("*").alias("_copies")))
+    copies = F.coalesce("_copies", F.lit(1))
     left_over = copies % one_in
-    open_draws = different.groupBy(by).agg(F.ceil(F.sum(left_over) / one_in).alias("open"))
     from_zero = F.shiftright("_row", 1) + 2 ** (KEY_BITS - 2)
-    contenders = different.where(left_over > 0).withColumn("_key", F.floor(from_zero / left_over))
-    ranked = with_position(contenders, contenders.withColumn("count", F.lit(1)), "rank", by=[by])
-    rounded_up = F.when(F.col("rank") <= F.col("open"), 1).otherwise(0)
-    return (
-        ranked.unionByName(different.where(left_over == 0), allowMissingColumns=True)
-        .join(joins.broadcast_if_small(open_draws), by)
-        .select(by, "_row", (F.floor(copies / one_in) + rounded_up).alias("drawn"))
-        .where(F.col("drawn") > 0)
-    )
+    key = F.call_function("div", from_zero, F.greatest(left_over, F.lit(1)))
+
+    winners, row_count = [F.lit(False)], F.lit(None)
+    for group, size, rest in different.groupBy(by).agg(F.sum(copies), F.sum(left_over)).collect():
+        is_member = F.col(by).eqNullSafe(group)
+        winners.append(_lowest(different, is_member & (left_over > 0), key, -(-rest // one_in)))
+        row_count = F.when(is_member, size).otherwise(row_count)
+    drawn = F.floor(copies / one_in) + reduce(or_, winners).cast("int")
+
+    repeated = different.where(F.col("_copies") > 1).drop(by)
+    sample = joins.look_up(keyed, repeated, "_row", joins.BROADCAST_BYTES).withColumn("drawn", drawn)
+    sample = sample.where(F.col("drawn") > 0).dropDuplicates([by, "_row"])
+    return sample.select(*rows.columns, "drawn", row_count.cast("long").alias("row_count"))
+
+
+def _lowest(different: DataFrame, contends: Column, key: Column, count: int) -> Column:
+    """Whether a row is among the ``count`` contenders with the lowest ``key``, then ``_row``."""
+
+    def cut_through(rows: DataFrame, order: Column, position: int):
+        return RandomOrder(rows.select(order.alias("key")), order).cut(position)
+
+    cut = cut_through(different.where(contends), key, count).among(contends)
+    if cut.surplus:
+        cut = cut.narrowed(cut_through(different.where(cut.tied), F.col("_row"), cut.tied_taken))
+    return cut.reached
 
 
 def sampled_mean_tokens(
@@ -117,12 +116,11 @@ def sampled_mean_tokens(
     """Per group: its rows, the size of its sample and the sample's mean token count."""
     sample = sample_rows(rows, by, one_in, seed)
     tokens = F.col(count_column(vocabulary))
-    means = (
+    return (
         with_token_counts(sample, {"text": text_column}, [vocabulary])
-        .groupBy(by)
+        .groupBy(by, "row_count")
         .agg(
             F.sum("drawn").alias("sample_rows"),
             (F.sum(tokens * F.col("drawn")) / F.sum("drawn")).alias("mean_tokens_estimate"),
         )
     )
-    return rows.groupBy(by).agg(F.count("*").alias("row_count")).join(means, by)

@@ -87,6 +87,20 @@ def test_shuffle_scatters_a_crowd_of_copies(spark, awkward_root):
     assert statistics.quantiles(places) == pytest.approx([0.25, 0.5, 0.75], abs=0.1)
 
 
+@pytest.mark.parametrize("groups, copies", [(3000, 2), (300, 16), (12_000, 17)])
+def test_shuffle_scatters_any_number_of_copies_of_any_number_of_rows(spark, groups, copies):
+    rows = spark.range(groups * copies).select((F.col("id") % groups).alias("value"))
+    spans = shuffle(rows).groupBy("value").agg(F.max("shuffle_no") - F.min("shuffle_no"))
+    assert sum(span == copies - 1 for _, span in spans.collect()) < 10
+
+
+def test_shuffle_spreads_a_row_that_is_a_third_of_the_table(spark):
+    rows = spark.range(30_000).select(F.greatest("id", F.lit(10_000)).alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = shuffle(rows).select("value", F.spark_partition_id()).collect()
+    assert max(Counter(task for value, task in placed if value == 10_000).values()) < 2500
+
+
 def test_shuffle_is_unrelated_to_the_order_of_values(spark):
     assert abs(shuffle(spark.range(20_000)).corr("id", "shuffle_no")) < 0.03
 
@@ -108,11 +122,18 @@ def test_sample_gives_copies_their_fair_share_on_either_route(spark, awkward_roo
     copies = Counter((row["split"], row["section_text"]) for row in rows_in(sections))
     drawn = Counter({(row["split"], row["section_text"]): row["drawn"] for row in sample})
     assert all(abs(drawn[text] - count / 10) < 1 for text, count in copies.items())
-    for keys in (0, 9):
-        monkeypatch.setattr(joins, "BROADCAST_ROWS", keys)
+    for size in (0, 1 << 20):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", size)
         assert_same_rows(sample_rows(sections.repartition(5), "split", 10), sample)
 
 
+def test_sample_tells_rows_apart_that_differ_in_the_place_of_a_null(spark):
+    rows = [("all", None, "intro"), ("all", "intro", None)]
+    frames = (spark.createDataFrame(order, ["group", "a", "b"]) for order in (rows, rows[::-1]))
+    one, other = (sample_rows(frame.coalesce(1), "group", 10).collect() for frame in frames)
+    assert len(one) == 1 and one == other
+
+
 def test_rows_with_a_few_copies_are_drawn_as_often_as_single_rows(spark):
     value = F.expr("IF(id < 20000, id, -(id div 4))")
     rows = spark.range(40_000).select(F.lit("all").alias("group"), value.alias("value"))
