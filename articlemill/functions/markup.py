@@ -60,16 +60,21 @@ def remove_nested_markup(sentence: Column) -> Column:
     """Apply ``remove_markup`` until it changes nothing; gives ``struct(text, repeats)``.
 
     Each repeat that changes the sentence deletes a ``<`` or an ``@``, so the number of these
-    characters bounds the loop exactly and any depth of nesting is cleaned in one scan.
+    characters bounds the loop exactly and any depth of nesting is cleaned in one scan. Once the
+    sentence is clean, the remaining turns of the loop no longer look at it.
     """
 
-    def state(text: Column, repeats: Column) -> Column:
-        return F.struct(text.alias("text"), repeats.alias("repeats"))
+    def state(text: Column, repeats: Column, done: bool) -> Column:
+        return F.struct(text.alias("text"), repeats.alias("repeats"), F.lit(done).alias("done"))
 
     def step(current: Column, _: Column) -> Column:
         has_markup = _may_hold_markup(current.text) & current.text.rlike(_ANY_MARKUP)
-        cleaned = state(remove_markup(current.text), current.repeats + 1)
-        return F.when(has_markup, cleaned).otherwise(current)
-
-    openers = occurrences(sentence, "<") + occurrences(sentence, "@")
-    return F.aggregate(F.array_repeat(F.lit(0), openers), state(sentence, F.lit(0)), step)
+        return (
+            F.when(current.done, current)
+            .when(has_markup, state(remove_markup(current.text), current.repeats + 1, False))
+            .otherwise(state(current.text, current.repeats, True))
+        )
+
+    turns = F.array_repeat(F.lit(0), occurrences(sentence, "<") + occurrences(sentence, "@"))
+    start = state(sentence, F.lit(0), False)
+    return F.aggregate(turns, start, step, lambda last: last.dropFields("done"))

@@ -3,6 +3,7 @@
 import random
 import re
 import sys
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,11 @@ def test_headings_are_lower_cased_in_full_before_they_are_split(spark):
 def test_lowest_share_of_random_keys(spark, share):
     chosen = spark.range(20_000).where(in_lowest_share(random_key(3, "id"), share)).count()
     assert chosen / 20_000 == pytest.approx(share, abs=0.01)
+
+
+def test_a_long_sentence_costs_only_the_repeats_that_it_needs(spark):
+    rows = spark.createDataFrame([("a < b @xcite , " * 70_000,)], "sentence string")
+    started = time.perf_counter()
+    cleaned = rows.select(remove_nested_markup(F.col("sentence"))).collect()[0][0]
+    assert (cleaned.text, cleaned.repeats) == ("a < b , " * 70_000, 1)
+    assert time.perf_counter() - started < 20
