@@ -11,11 +11,12 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType
 
 from articlemill.schemas import schema_of
 
-#: Lifts the parser's limit of twenty million characters in one string.
-ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+#: Lifts the parser's limits on strings, numbers and nesting, for files with a declared schema.
+ANY_LENGTH = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 
+#: Variants are built by recursion, so here the limit on nesting stays to protect the stack.
 _STRICT = {
-    **ANY_LENGTH,
+    "maxStringLen": ANY_LENGTH["maxStringLen"],
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",

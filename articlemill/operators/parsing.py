@@ -1,28 +1,32 @@
 """Raw JSON lines to typed articles, and an inventory of the fields that the lines hold."""
 
+import json
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
 from articlemill.functions.evaluation import once
-from articlemill.functions.strict_json import (
-    ANY_LENGTH,
-    has_type,
-    json_kind,
-    parse_enclosed,
-    sole_object,
-)
-from articlemill.schemas import ARTICLE, schema_of
+from articlemill.functions.json_members import decoded, is_typed, read_members
+from articlemill.functions.strict_json import has_type, json_kind, parse_enclosed, sole_object
+from articlemill.schemas import ARTICLE, TEXT, schema_of
 
 GOOD = "good"
 BLANK = "blank"
 WRONG_TYPE = "wrong_type"
 MALFORMED = "malformed"
 
+#: The fields of a line that are not an article's: their names, and a JSON object of them.
+EXTRA_FIELDS = schema_of(extra_names=ArrayType(TEXT), extra_json=TEXT)
+
 _UNTYPED_ARTICLE = schema_of(**dict.fromkeys(ARTICLE.names, VariantType()))
+_JUDGED_ARTICLE = schema_of(ARTICLE, status=TEXT)
+_FIELD_KINDS = ArrayType(schema_of(field_name=TEXT, json_kind=TEXT))
+
+#: The kind of a JSON value by its first character; any other starts a number.
+_KINDS = {'"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object", "n": "null"}
 
 
 def is_good() -> Column:
@@ -31,40 +35,59 @@ def is_good() -> Column:
 
 
 def _with_object(lines: DataFrame, shape: DataType) -> DataFrame:
-    """Add ``_object``: the line's JSON object, or null if the line is anything else."""
+    """Add ``_object``: the line's JSON object, or null if Spark's parser finds none."""
     line = F.col("line")
     enclosed = lines.withColumn("_object", once(parse_enclosed(line, shape)))
     return enclosed.withColumn("_object", once(sole_object(line, F.col("_object"))))
 
 
-def with_line_status(lines: DataFrame) -> DataFrame:
-    """Add a ``status`` for the column ``line``.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add ``status`` and the five article fields to every row of raw lines.
 
     A line is ``good`` if it is one valid JSON object whose article fields are absent, null or of
     their declared types; other fields are allowed. Any other object is ``wrong_type``, white
     space alone is ``blank``, and the rest is ``malformed``.
+
+    Good lines give their fields and lose their raw text. The others keep it, for the quarantine,
+    and give null in all five fields.
     """
-    record = F.col("_object")
+    line, record = F.col("line"), F.col("_object")
     well_typed = reduce(and_, (has_type(record[field.name], field.dataType) for field in ARTICLE))
-    status = (
-        F.when(record.isNotNull(), F.when(well_typed, GOOD).otherwise(WRONG_TYPE))
-        .when(F.col("line").rlike(r"[^ \t\r\n]"), MALFORMED)
-        .otherwise(BLANK)
+    typed = (record[field.name].cast(field.dataType).alias(field.name) for field in ARTICLE)
+    untyped = (F.lit(None).cast(field.dataType).alias(field.name) for field in ARTICLE)
+    judged = F.when(well_typed, F.struct(*typed, F.lit(GOOD).alias("status"))).otherwise(
+        F.struct(*untyped, F.lit(WRONG_TYPE).alias("status"))
+    )
+    second_look = read_members(_judged_article, _JUDGED_ARTICLE, line, record.isNull())
+    parsed = (
+        _with_object(lines, _UNTYPED_ARTICLE)
+        .withColumn("_object", once(F.when(record.isNotNull(), judged)))
+        .withColumn("_object", once(F.coalesce(record, second_look)))
     )
-    return _with_object(lines, _UNTYPED_ARTICLE).withColumn("status", once(status)).drop("_object")
+    no_object = F.when(line.rlike(r"[^ \t\r\n]"), MALFORMED).otherwise(BLANK)
+    parsed = parsed.withColumn("status", F.coalesce(record["status"], no_object))
+    fields = {name: record[name] for name in ARTICLE.names}
+    return parsed.withColumns({**fields, "line": F.when(~is_good(), line)}).drop("_object")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` and the five article fields to every row of raw lines.
+def _judged_article(found: dict[str, str]) -> dict:
+    values = {field: found.get(field.name, "null") for field in ARTICLE}
+    if not all(is_typed(value, field.dataType) for field, value in values.items()):
+        return {"status": WRONG_TYPE}
+    return {"status": GOOD} | {field.name: decoded(value) for field, value in values.items()}
+
+
+def with_extra_fields(lines: DataFrame) -> DataFrame:
+    """Add ``EXTRA_FIELDS`` to raw lines: all other fields that are not null, spelt as they came."""
+    extras = read_members(_extra_fields, EXTRA_FIELDS, F.col("line"), F.lit(True))
+    return lines.select("*", F.inline_outer(F.array(extras)))
 
-    Good lines give their fields and lose their raw text. The others keep it, for the quarantine,
-    and give null in all five fields.
-    """
-    good, line = is_good(), F.col("line")
-    article = once(F.from_json(F.when(good, line), ARTICLE, ANY_LENGTH))
-    parsed = with_line_status(lines).withColumn("_article", article)
-    fields = {name: F.col("_article")[name] for name in ARTICLE.names}
-    return parsed.withColumns({**fields, "line": F.when(~good, line)}).drop("_article")
+
+def _extra_fields(found: dict[str, str]) -> tuple[list[str], str]:
+    names = sorted(name for name in found if name not in ARTICLE.names and found[name] != "null")
+    text = ",".join(f"{json.dumps(name, ensure_ascii=False)}:{found[name]}" for name in names)
+    # Line breaks can only lie between tokens, and would end a line of JSON Lines.
+    return names, "{" + text.replace("\r", " ").replace("\n", " ") + "}"
 
 
 def field_inventory(lines: DataFrame) -> DataFrame:
@@ -72,16 +95,27 @@ def field_inventory(lines: DataFrame) -> DataFrame:
 
     Lines that are no JSON object are skipped. A field named twice in a line has its last value.
     """
-    entries, names = F.map_entries("_object"), F.map_keys("_object")
+    record = F.col("_object")
+    entries, names = F.map_entries(record), F.map_keys(record)
 
     def is_last_of_its_name(entry: Column, index: Column) -> Column:
         return F.size(names) - F.array_position(F.reverse(names), entry["key"]) == index
 
+    def with_kind(entry: Column) -> Column:
+        kind = json_kind(entry["value"])
+        return F.struct(entry["key"].alias("field_name"), kind.alias("json_kind"))
+
     no_repeats = F.size(F.array_distinct(names)) == F.size(names)
     fields = F.when(no_repeats, entries).otherwise(F.filter(entries, is_last_of_its_name))
+    second_look = read_members(_field_kinds, _FIELD_KINDS, F.col("line"), record.isNull())
     return (
-        _with_object(lines, MapType(StringType(), VariantType()))
-        .select("file_name", "line_id", F.inline(fields).alias("field_name", "value"))
-        .groupBy("file_name", "field_name", json_kind(F.col("value")).alias("json_kind"))
+        _with_object(lines, MapType(TEXT, VariantType()))
+        .withColumn("_object", once(F.transform(fields, with_kind)))
+        .select("file_name", "line_id", F.inline(F.coalesce(record, second_look)))
+        .groupBy("file_name", "field_name", "json_kind")
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     )
+
+
+def _field_kinds(found: dict[str, str]) -> list[tuple[str, str]]:
+    return [(name, _KINDS.get(value[0], "number")) for name, value in found.items()]

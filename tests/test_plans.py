@@ -104,3 +104,14 @@ def test_a_filter_on_deliveries_reaches_the_scan_below_the_parser(spark, awkward
 def test_older_versions_of_an_id_are_left_behind_before_the_shuffle(spark, awkward_root):
     parsed = parse_lines(read_table(spark, awkward_root, "article_lines"))
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(newer_versions(parsed, parsed)))
+
+
+def test_the_sample_is_a_filter_below_the_tokenizer(spark, sample_root):
+    plan = plan_of(JOBS["sampled_token_means"](spark, sample_root))
+    assert "Window" not in plan and plan.count("FileScan") == 1
+    assert re.search(r"ArrowEvalPython.*Filter [^\n]* div ", plan, re.DOTALL)
+
+
+def test_a_line_is_parsed_once(spark, awkward_root):
+    parsed = parse_lines(read_table(spark, awkward_root, "article_lines"))
+    assert plan_of(parsed).count("from_json") == 1
