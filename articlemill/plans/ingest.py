@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, TimestampType
 
 from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, Vocabulary
@@ -16,6 +15,7 @@ from articlemill.runtime.scratch import output_folder
 from articlemill.runtime.session import settings
 from articlemill.runtime.storage import join
 from articlemill.schemas import ARTICLE, COUNTED_ARTICLE, schema_of
+from articlemill.sources.deliveries import DeliveryLog
 from articlemill.sources.outputs import read_routed, write_with_quarantine
 from articlemill.sources.tables import SMALL_TASKS, read_table, spread
 from articlemill.sources.versioned import VersionedTable
@@ -70,33 +70,19 @@ def upsert_counted_articles(
 ) -> DataFrame:
     """Merge new deliveries into ``current_articles``, which holds each id's newest version.
 
-    The table's version is the time of the last delivery in it, and only later deliveries are
-    read. They are applied in order, as ``batches`` equal spans of time, and only the versions that
-    get into the table are tokenized. Returns each id with its line, export time and counts.
+    Only deliveries with lines that no earlier run has merged are read, however late they come.
+    They are applied in order, as ``batches`` equal spans of time, and only the versions that get
+    into the table are tokenized. Returns each id with its line, export time and counts.
     """
-    path = join(output_folder(spark, output_root), "current_articles")
-    table = VersionedTable(spark, path, CURRENT_ARTICLE, key=["article_id"])
-    lines = read_table(spark, data_root, "article_lines")
-    articles, delivered = parse_lines(spread(lines)).where(is_good()), F.col("delivered_at")
-    for after, until in _pending_spans(lines, table.version(), batches):
-        arrived = articles.where((delivered > _instant(after)) & (delivered <= _instant(until)))
-        with settings(spark, SMALL_TASKS):
-            table.upsert(until, count_articles(newer_versions(arrived, table.read()), vocabularies))
+    root = output_folder(spark, output_root)
+    table = VersionedTable(spark, join(root, "current_articles"), CURRENT_ARTICLE, ["article_id"])
+    log = DeliveryLog(spark, join(root, "merged_deliveries"))
+    all_lines = spread(read_table(spark, data_root, "article_lines"))
+    with settings(spark, SMALL_TASKS):
+        for lines, receipts in log.pending(all_lines, batches):
+            newer = newer_versions(parse_lines(lines).where(is_good()), table.read())
+            table.upsert(table.next_version(), count_articles(newer, vocabularies))
+            log.record(receipts)
     return table.read().select(
         "article_id", "line_id", "exported_at", "led_text_tokens", "px_text_tokens"
     )
-
-
-def _instant(microseconds: int) -> Column:
-    return F.timestamp_micros(F.lit(microseconds))
-
-
-def _pending_spans(lines: DataFrame, done: int | None, batches: int) -> list[tuple[int, int]]:
-    """The deliveries after ``done`` as spans ``(after, until]``, in microseconds since 1970."""
-    pending = lines if done is None else lines.where(F.col("delivered_at") > _instant(done))
-    delivered = F.unix_micros("delivered_at")
-    first, last = pending.agg(F.min(delivered), F.max(delivered)).first()
-    if first is None:
-        return []
-    ends = sorted({first + (last - first) * batch // batches for batch in range(1, batches + 1)})
-    return list(zip([first - 1, *ends], ends))

@@ -48,6 +48,11 @@ class VersionedTable:
         live = self._live_versions()
         return live[0].number if live else None
 
+    def next_version(self) -> int:
+        """The version after the last finished one."""
+        last = self.version()
+        return 0 if last is None else last + 1
+
     def has_reached(self, version: int) -> bool:
         """Whether this version or a later one is finished."""
         last = self.version()

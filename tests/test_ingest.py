@@ -1,8 +1,13 @@
 """Parsing raw lines and keeping the table of counted articles current."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from articlemill.functions.json_members import members
 from articlemill.operators.parsing import field_inventory, parse_lines
 from articlemill.plans import ingest
 from articlemill.schemas import ARTICLE
@@ -33,6 +38,43 @@ def test_statuses_and_fields_agree_with_a_strict_parser(spark):
     assert_same_rows(parsed, [{"line_id": n} | plain.parsed(line) for n, line in enumerate(lines)])
 
 
+def test_no_valid_object_is_too_long_or_too_deep(spark):
+    long_name, deep = "n" * 60_000, "[" * 100_000 + "]" * 100_000
+    values = {"number": "9" * 5000, "array": deep, "object": '{"k": 1, "k": 2}'}
+    start = '{"article_id": "a\\ud800", "sections": [["é", null], null]'
+    good = [f'{start}, "meta": {value}}}' for value in values.values()]
+    good.append(f'{start}, "{long_name}": true}}')
+    wrong = [f'{{"article_text": {value}}}' for value in values.values()]
+    lines = lines_frame(spark, [*good, *wrong, f'{{"meta": [{deep}}}'])
+
+    parsed = parse_lines(lines).orderBy("line_id").select("status", "article_id", "sections")
+    assert parsed.collect() == [
+        *[("good", "a?", [["é", None], None])] * 4,
+        *[("wrong_type", None, None)] * 3,
+        ("malformed", None, None),
+    ]
+    assert {row[1:4] for row in field_inventory(lines).collect()} == {
+        *((name, kind, 1) for name in ("meta", "article_text") for kind in values),
+        ("article_id", "string", 4),
+        ("sections", "array", 4),
+        (long_name, "boolean", 1),
+    }
+
+
+JSON_PIECES = [*'{}[]:," \\', '"a"', '"b":', '"\\u00e9"', "0", "-1.5e3", "01", "null", "true", "\t"]
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.lists(st.sampled_from(JSON_PIECES), max_size=7).map("".join))
+def test_the_scanner_accepts_what_a_strict_parser_does(middle):
+    line = f'{{"a":{middle}}}'
+    found = members(line)
+    if plain.parsed(line)["status"] == "malformed":
+        assert found is None
+    else:
+        assert {name: json.loads(value) for name, value in found.items()} == json.loads(line)
+
+
 def test_inventory_counts_a_repeated_field_once_with_its_last_value(spark):
     inventory = field_inventory(lines_frame(spark, ['{"a": 1, "b": null, "a": "x"}']))
     found = {(row.field_name, row.json_kind, row.line_count) for row in inventory.collect()}
@@ -96,3 +138,20 @@ def test_upsert_takes_in_later_deliveries(spark, tmp_path):
         root = write_tables(tmp_path, {"article_lines": delivery})
         result = ingest.upsert_counted_articles(spark, root, root, batches=1)
     assert_same_rows(result, current_articles(lines))
+
+
+def test_upsert_takes_in_delayed_files_and_counts_no_line_twice(spark, tmp_path, monkeypatch):
+    count_articles, counted = ingest.count_articles, []
+
+    def count_and_note(rows, vocabularies):
+        counted.extend(row.line_id for row in rows.select("line_id").collect())
+        return count_articles(rows, vocabularies)
+
+    monkeypatch.setattr(ingest, "count_articles", count_and_note)
+    lines = awkward.tables()["article_lines"]
+    on_time = [row for row in lines[::2] if row["delivered_at"].day > 2]
+    for delivery in (on_time, [row for row in lines if row not in on_time]):
+        root = write_tables(tmp_path, {"article_lines": delivery})
+        result = ingest.upsert_counted_articles(spark, root, root, batches=1)
+    assert_same_rows(result, current_articles(lines))
+    assert len(counted) == len(set(counted))
