@@ -7,10 +7,13 @@ from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 #: The write option that has Spark mark a finished folder, whatever the cluster's default is.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_PARTS_PER_LINK = 500
+
 
 class Entry(NamedTuple):
     """A file or folder found by a listing."""
@@ -32,6 +35,7 @@ class Storage:
     """
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._context = spark.sparkContext
         self._apache = spark._jvm.org.apache
         self._hadoop = self._apache.hadoop.fs
@@ -89,13 +93,14 @@ class Storage:
         return [Entry(name, join(folder, name), sizes[name]) for name in visible]
 
     def fingerprint(self, path: str) -> str:
-        """A text that changes when the file or folder at ``path`` is rewritten or extended."""
+        """A text that changes with the name, size or time of any file at or below ``path``."""
         system, location = self._resolve(path)
-        status, summary = system.getFileStatus(location), system.getContentSummary(location)
-        return (
-            f"{status.getPath().toString()} modified={status.getModificationTime()} "
-            f"files={summary.getFileCount()} bytes={summary.getLength()}"
-        )
+        status = system.getFileStatus(location)
+        if status.isFile():
+            return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+        files = self._spark.read.load(path, "binaryFile", recursiveFileLookup="true")
+        checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return "files={} checksum={}".format(*files.agg(F.count("*"), checksum).first())
 
     def row_group_sizes(self, parquet_file: str) -> list[int]:
         """The uncompressed bytes of each row group, from the footer of the file at this URI."""
@@ -138,11 +143,18 @@ class Storage:
                 with closing(system.open(location)) as source:
                     source.transferTo(target)
 
+    def can_link(self, path: str) -> bool:
+        """Whether the store that holds ``path`` declares that it can ``link_together``."""
+        system, location = self._resolve(path)
+        return system.hasPathCapability(location, "fs.capability.paths.concat")
+
     def link_together(self, parts: Sequence[Entry], path: str) -> None:
-        """Have HDFS hand the blocks of ``parts`` to a new file in the same folder."""
+        """Have the store join ``parts``, without moving a byte, as a new file in their folder."""
         self.copy_together([], path)
         system, location = self._resolve(path)
-        system.concat(location, self._array(self._path, [self._path(p.path) for p in parts]))
+        for at in range(0, len(parts), _PARTS_PER_LINK):
+            sources = [self._path(part.path) for part in parts[at : at + _PARTS_PER_LINK]]
+            system.concat(location, self._array(self._path, sources))
 
     def new_folder(self, parent: str, label: str) -> str:
         """A path below ``parent`` that nothing has used before."""

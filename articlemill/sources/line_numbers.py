@@ -17,8 +17,8 @@ from articlemill.runtime.session import settings
 _BLOCK = ["_file", "_block"]
 _MIN_TASKS = "spark.sql.files.minPartitionNum"
 
-#: The offsets of some three million blocks, which is several hundred terabytes of lines.
-_BROADCAST_BYTES = 512 << 20
+#: The offsets of more than a million blocks, which is over a hundred terabytes of lines.
+_BROADCAST_BYTES = 192 << 20
 
 
 def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Delivering rows as one JSON Lines file without writing them from one task.
 
-The rows are written as parts in parallel. HDFS then joins the parts without moving a byte, and on
-a mounted file system the executors copy each part to its place in the file. Small outputs, and
-stores that offer neither, are joined by one stream of bytes.
+The rows are written as parts in parallel. A store that can concatenate files, as HDFS can, then
+joins the parts itself, and on a mounted file system the executors copy each part to its place in
+the file. Small outputs, and stores that offer neither, are joined by one stream of bytes.
 """
 
 import itertools
+import logging
 import posixpath
 import re
 import shutil
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from articlemill.runtime.storage import Entry, Storage, join
 
+_log = logging.getLogger(__name__)
+
 #: Up to this size one stream is quicker than starting tasks.
 STREAMED_BYTES = 64 << 20
 
@@ -30,12 +33,14 @@ def write_single_file(rows: DataFrame, path: str, streamed_bytes: int = STREAMED
         parts = sorted((part for part in storage.entries(staging) if part.size), key=_part_order)
         whole = join(staging, "whole")
         large = sum(part.size for part in parts) > streamed_bytes
-        if large and storage.scheme(path) == "hdfs":
-            storage.link_together(parts, whole)
-        elif large and storage.scheme(path) == "file":
+        if large and storage.scheme(path) == "file":
             storage.copy_together([], whole)
             _copy_in_parallel(rows.sparkSession, parts, storage.mount_path(whole))
+        elif large and storage.can_link(path):
+            storage.link_together(parts, whole)
         else:
+            if large:
+                _log.warning("The store cannot join files, so %s is copied as one stream.", path)
             storage.copy_together(parts, whole)
         storage.publish(whole, path)
 

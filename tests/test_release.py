@@ -76,6 +76,9 @@ def test_corpus_is_built_and_profiled_from_raw_lines(spark, data_root, tmp_path)
     assert_same_rows(pick(assigned, "line_id", "article_id"), pick(chosen, "line_id", "article_id"))
     identified = [row for row in assigned if row["article_id"] is not None]
     assert sum(row["split"] == "train" for row in assigned) == round(0.8 * len(identified))
+    train_ids = {row["article_id"] for row in assigned if row["split"] == "train"}
+    held_out = sum(row["article_id"] not in train_ids for row in identified)
+    assert sum(row["split"] == "validation" for row in assigned) == round(held_out / 2)
     homes = {(row["article_id"], row["split"]) for row in assigned if row["split"] != "dropped"}
     assert set(Counter(article_id for article_id, _ in homes).values()) <= {1}
 
@@ -130,6 +133,9 @@ def test_only_the_stages_that_a_change_touches_are_redone(spark, tmp_path):
     assert redone(seed=1) == [False, False, True, True]
     write_tables(tmp_path, {"article_lines": lines[100:]})
     assert redone(seed=1) == [True, True, True, True]
+    part = tmp_path / "article_lines.parquet" / "part-0.parquet"
+    part.write_bytes(part.read_bytes())
+    assert redone(seed=1) == [True, True, True, True]
 
 
 @pytest.mark.usefixtures("spark")

@@ -14,6 +14,7 @@ from articlemill.runtime.scratch import scratch_folder, scratch_root
 from articlemill.runtime.session import settings
 from articlemill.runtime.storage import Storage
 from articlemill.schemas import ARTICLE, COUNTED_ARTICLE, TABLES, TEXT, schema_of
+from articlemill.sources import single_file
 from articlemill.sources.json_lines import read_json_lines, write_json_lines
 from articlemill.sources.line_numbers import numbered_lines, with_line_numbers
 from articlemill.sources.outputs import write_splits
@@ -189,3 +190,34 @@ class TestVersionedTable:
         for version in range(1, 5):
             table.replace(version, rows(a=version))
         assert sorted(folder.name[0] for folder in tmp_path.iterdir()) == ["0", "3", "4"]
+
+
+def test_a_store_that_can_join_files_is_left_to_do_it(spark, tmp_path, monkeypatch):
+    class LinkingStore(Storage):
+        """The bare local file system, which can concatenate, under a scheme of its own."""
+
+        def scheme(self, path):
+            return "other"
+
+        def _resolve(self, path):
+            system, location = super()._resolve(path)
+            return system.getRawFileSystem(), location
+
+        def copy_together(self, parts, path):
+            assert not parts
+            super().copy_together(parts, path)
+
+    monkeypatch.setattr(single_file, "Storage", LinkingStore)
+    write_single_file(spark.range(0, 5000, numPartitions=12), str(tmp_path / "all.json"), 0)
+    assert [record["id"] for record in read_records(tmp_path / "all.json")] == list(range(5000))
+
+
+def test_the_shard_of_a_very_frequent_id_is_written_by_several_tasks(spark, tmp_path):
+    article_id = F.greatest("id", F.lit(20_000)).cast("string").alias("article_id")
+    sections = spark.range(30_000).select(article_id, F.uuid().alias("section_text"))
+    sections.repartition(8).write.parquet(str(tmp_path / "article_sections.parquet"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        ids = exchange.shard_by_article(spark, tmp_path, tmp_path, shards=4)
+    crowded = ids.where("row_count > 1").first().shard
+    folder = tmp_path / "shards" / "article_sections.parquet" / f"shard={crowded}"
+    assert len(list(folder.glob("part-*"))) > 1
