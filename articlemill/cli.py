@@ -45,6 +45,7 @@ _OPTIONS = {
     "fraction": {"type": float, "help": "share of the rows to take (default: %(default)s)"},
     "shards": {"type": _count, "help": "number of shards (default: %(default)s)"},
     "batches": {"type": _count, "help": "batches to divide new input into (default: %(default)s)"},
+    "state_partitions": {"type": _count, "help": "parts of the state, fixed by the first start"},
     "bin_width": {"type": _count, "help": "tokens per bin (default: %(default)s)"},
     "by_row": {"action": "store_true", "help": "place the rows of one id separately"},
     "single_file": {"action": "store_true", "help": "also deliver each output as one file"},

@@ -37,7 +37,7 @@ class Keyword(NamedTuple):
 
 
 class KeywordList:
-    """A short list of keywords. Matching is a column expression, so it also runs on streams."""
+    """A short list of keywords. Matching is a column expression."""
 
     def __init__(self, keywords: Iterable[Keyword]):
         self.keywords = sorted(Keyword(*keyword) for keyword in keywords)
@@ -60,7 +60,10 @@ class KeywordList:
 
 
 class KeywordTable:
-    """Keywords of any number, with the methods of ``KeywordList``. Batch input only."""
+    """Keywords of any number, with the methods of ``KeywordList``.
+
+    Matching is a join, so a stream applies it to each of its batches.
+    """
 
     def __init__(self, table: DataFrame):
         self._table = table
@@ -70,8 +73,6 @@ class KeywordTable:
         return self.with_hits(articles, rule, name).withColumn(name, any_enabled)
 
     def with_hits(self, articles: DataFrame, rule: WordRule, name: str) -> DataFrame:
-        if articles.isStreaming:
-            raise ValueError("A stream cannot join this many keywords. Pass it a KeywordList.")
         words = F.sort_array(F.array_distinct(rule.words("section_names")))
         keyed = articles.withColumn("_words", words)
         hits = (

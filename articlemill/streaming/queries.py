@@ -5,7 +5,7 @@ where it stopped without losing or doubling a row. With ``every``, such as ``"5
 keeps running; without, it handles what has arrived and ends.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from articlemill.operators.selection import (
     RANKING_COLUMNS,
     TOKEN_BUDGET,
     eligible,
+    fits_budget,
     is_usable_section,
     longest,
 )
@@ -115,10 +116,18 @@ def start_filtering(
     budget: int = TOKEN_BUDGET,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append every eligible article, as plain text with a clean abstract, to JSON Lines."""
-    plain = flatten_articles(clean_abstracts(eligible(counted, keywords, budget)))
-    writer = plain.select(PLAIN_ARTICLE.names).writeStream.format("json")
-    return _start(counted.sparkSession, writer.option("path", result_path(folder)), folder, every)
+    """Append every eligible article, as plain text with a clean abstract, to JSON Lines.
+
+    Each batch has a folder ``batch=<number>``, which a repeat of the batch replaces.
+    """
+
+    def append(arrived: DataFrame, batch: int) -> None:
+        plain = flatten_articles(clean_abstracts(eligible(arrived, keywords, budget)))
+        path = join(result_path(folder), f"batch={batch}")
+        plain.select(PLAIN_ARTICLE.names).write.json(path, "overwrite")
+
+    fitting = counted.where(fits_budget(budget)).drop("sections")
+    return _start(counted.sparkSession, fitting.writeStream.foreachBatch(append), folder, every)
 
 
 def start_daily_intake(
@@ -130,27 +139,27 @@ def start_daily_intake(
 ) -> StreamingQuery:
     """Keep counts of lines, good lines and keyword matches per file and UTC day of export.
 
-    There is no watermark, since a line counts on its own day however late it comes. The state is
-    one small entry per file and day.
+    There is no watermark, since a line counts on its own day however late it comes. The stored
+    counts are the only state: each batch adds its own to them.
     """
     spark = lines.sparkSession
-    days_since_1970 = F.floor(F.unix_seconds("exported_at") / _SECONDS_PER_DAY).cast("int")
-    totals = (
-        keywords.with_match(parse_lines(lines), RAW_HEADINGS, "matched")
-        .groupBy("file_name", F.date_from_unix_date(days_since_1970).alias("export_day"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(is_good()).alias("good_lines"),
-            F.count_if("matched").alias("matched_lines"),
-        )
-    )
     table = daily_intake_table(spark, folder)
+    days_since_1970 = F.floor(F.unix_seconds("exported_at") / _SECONDS_PER_DAY).cast("int")
+    group, counts = DAILY_INTAKE.names[:2], DAILY_INTAKE.names[2:]
 
-    def store(all_totals: DataFrame, batch: int) -> None:
-        _apply_or_drain(table, table.replace, batch, all_totals)
+    def add(arrived: DataFrame, batch: int) -> None:
+        if not table.has_reached(batch):
+            each = keywords.with_match(parse_lines(arrived), RAW_HEADINGS, "matched").select(
+                "file_name",
+                F.date_from_unix_date(days_since_1970).alias("export_day"),
+                F.lit(1).alias("line_count"),
+                is_good().cast("int").alias("good_lines"),
+                F.col("matched").cast("int").alias("matched_lines"),
+            )
+            by_day = table.read().unionByName(each).groupBy(group)
+            table.replace(batch, by_day.agg(*(F.sum(name).alias(name) for name in counts)))
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return _start(spark, writer, folder, every, {_STATE_PARTITIONS: "2"})
+    return _start(spark, lines.writeStream.foreachBatch(add), folder, every)
 
 
 def start_selection(
@@ -171,11 +180,11 @@ def start_selection(
 
     def compete(newcomers: DataFrame, batch: int) -> None:
         if not table.has_reached(batch):
-            contenders = newcomers.unionByName(table.read())
+            contenders = eligible(newcomers, keywords, budget).unionByName(table.read())
             with cached(contenders.select(*RANKING_COLUMNS)) as index:
                 table.replace(batch, longest(contenders, limit, index=index).hint("rebalance"))
 
-    arriving = eligible(counted, keywords, budget).select(COUNTED_ARTICLE.names)
+    arriving = counted.where(fits_budget(budget)).select(COUNTED_ARTICLE.names)
     return _start(spark, arriving.writeStream.foreachBatch(compete), folder, every)
 
 
@@ -206,17 +215,13 @@ def start_section_totals(
     table = section_totals_table(spark, folder)
 
     def store(changed: DataFrame, batch: int) -> None:
-        _apply_or_drain(table, table.upsert, batch, changed)
+        if table.has_reached(batch):
+            # A repeated batch is still computed, to save its state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, changed)
 
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
     conf = {**_STATE_ON_DISK, _STATE_PARTITIONS: str(partitions)}
     return _start(spark, writer, folder, every, conf)
-
-
-def _apply_or_drain(table: VersionedTable, write: Callable, batch: int, rows: DataFrame) -> None:
-    """Store a batch of a stateful query. A repeated batch is still computed, to save its state."""
-    if table.has_reached(batch):
-        rows.write.format("noop").mode("append").save()
-    else:
-        write(batch, rows)

@@ -3,6 +3,7 @@
 import math
 import posixpath
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def replay_table(
 
     A table of several files is streamed where it lies. A stream cannot divide a file, so a table
     that has only one when the job first starts is copied, in pieces, into ``work_folder``. Files
-    that are added to a table later are read where they lie in either case.
+    that are added to a table later are read where they lie in either case. If the copied file
+    itself is replaced, the job cannot tell which of its rows are new, and refuses to go on.
     """
     storage = Storage(spark)
     table = read_table(spark, data_root, name).drop(*without)
@@ -43,6 +45,9 @@ def replay_table(
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
         return reader.parquet(folder)
 
+    def describe(uri: str) -> str:
+        return f"{posixpath.basename(uri)}\n{storage.fingerprint(unquote(uri))}"
+
     # The checkpoint ties a job to its sources, so the choice of the first start is recorded.
     record = join(copy, "_COPIED")
     if not storage.exists(record):
@@ -50,10 +55,13 @@ def replay_table(
         if divide:
             writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
             writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(copy, "overwrite")
-        storage.write(record, posixpath.basename(files[0]) if divide else "")
-    copied_file = storage.read_text(record)
-    if not copied_file:
+        storage.write(record, describe(files[0]) if divide else "")
+    copied = storage.read_text(record)
+    if not copied:
         return stream(source, len(files))
+    copied_file = copied.splitlines()[0]
+    if copied not in [describe(file) for file in files if posixpath.basename(file) == copied_file]:
+        raise RuntimeError(f"{source} was rewritten since the job began. Use a new output root.")
     pieces = stream(copy, len(storage.entries(copy)))
     if not storage.is_folder(source):
         return pieces
