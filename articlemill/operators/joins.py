@@ -12,9 +12,6 @@ from articlemill.runtime.scratch import checkpoint
 BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD = 48
 
-#: The most rows that are broadcast where each is known to be no more than an id and a few numbers.
-BROADCAST_ROWS = 1_000_000
-
 #: A key with more rows than this is kept out of the shuffle. Of such keys the largest
 #: ``_MAX_HOT_KEYS`` are, so no key in the shuffle has more than a ten-thousandth of all rows.
 HOT_KEY_ROWS = 20_000
@@ -57,19 +54,6 @@ def look_up(
     return rows.join(hot_list, is_hot, "left_anti").join(table, key, "left").unionByName(hot)
 
 
-def fetch_once(
-    rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int
-) -> DataFrame:
-    """Join each row of ``wanted`` to one of the ``rows`` with its key, however many there are.
-
-    ``wanted`` has each key once, and no more than ``wanted_rows`` of them.
-    """
-    key = list(key)
-    if wanted_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(wanted), key).dropDuplicates(key)
-    return rows.dropDuplicates(key).join(wanted, key)
-
-
 def exclude_ids(
     rows: DataFrame,
     excluded: DataFrame,

@@ -10,7 +10,7 @@ from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, Vocabulary
 from articlemill.operators.cleaning import clean_abstracts, flatten_articles
 from articlemill.operators.counting import with_body_counts
 from articlemill.operators.cuts import SortKey, mark_first, top_cut
-from articlemill.operators.joins import fetch_once
+from articlemill.operators.joins import broadcast_if_small
 from articlemill.operators.keywords import DEFAULT_KEYWORDS, Keywords
 from articlemill.runtime.scratch import checkpoint
 from articlemill.schemas import BODY_COUNTS, PLAIN_ARTICLE, TEST
@@ -26,6 +26,9 @@ LITERATURE_KIND = "l"
 #: What identifies an article in a ranking.
 RANKING_COLUMNS = ("article_id", *BODY_COUNTS.names)
 
+#: The column that may tell which file a row was read from.
+FILE_COLUMN = "_file"
+
 
 def fits_budget(budget: int = TOKEN_BUDGET) -> Column:
     """Whether both counts of a body are within the budget. A missing count never is."""
@@ -85,9 +88,12 @@ def longest(
     return mark_first(counted, cut, "_first").where("_first").drop("_first")
 
 
-def longest_first(selection: DataFrame) -> DataFrame:
+def longest_first(selection: DataFrame, partitions: int | None = None) -> DataFrame:
     """The rows that ``longest`` chose, in an order that is the same in every run."""
-    return selection.orderBy(*_sort_columns(), _content_hash(selection))
+    order = [*_sort_columns(), _content_hash(selection)]
+    if partitions:
+        return selection.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    return selection.orderBy(*order)
 
 
 def ranking(selection: DataFrame, limit: int) -> DataFrame:
@@ -116,14 +122,27 @@ def curate(
     """From raw articles to the longest eligible ones as plain text, with their counts.
 
     Only articles with a known section are tokenized, and only once. Just their ids, fingerprints
-    and counts are kept for the choice; a second scan fetches the texts of the chosen.
+    and counts are kept for the choice; a second scan fetches the texts of the chosen. If
+    ``articles`` has the column ``FILE_COLUMN``, that scan opens only the files of the chosen.
     """
-    known = with_known_section(articles, keywords, RAW_HEADINGS).select(PLAIN_ARTICLE.names)
-    content = F.xxhash64(join_sentences("article_text"), "abstract_text")
-    texts = known.withColumn("_identity", F.struct("article_id", content.alias("content")))
-    counts = with_body_counts(texts, vocabularies).select("_identity", *RANKING_COLUMNS)
-    chosen = longest(checkpoint(counts.where(fits_budget(budget))), limit)
-    copies = chosen.groupBy("_identity", *BODY_COUNTS.names).count()
-    plain = flatten_articles(clean_abstracts(fetch_once(texts, copies, ["_identity"], limit)))
+
+    def identified(rows: DataFrame) -> DataFrame:
+        content = F.xxhash64(join_sentences("article_text"), "abstract_text").alias("content")
+        return rows.withColumn("_identity", F.struct("article_id", content))
+
+    if FILE_COLUMN not in articles.columns:
+        articles = articles.withColumn(FILE_COLUMN, F.lit(""))
+    known = identified(with_known_section(articles, keywords, RAW_HEADINGS))
+    counts = with_body_counts(known, vocabularies).where(fits_budget(budget))
+    counts = checkpoint(counts.select("_identity", FILE_COLUMN, *RANKING_COLUMNS))
+    chosen = longest(counts, limit, "_identity.content").groupBy("_identity", *BODY_COUNTS.names)
+    copies = checkpoint(chosen.agg(F.count("*").alias("count"), F.min(FILE_COLUMN).alias("file")))
+
+    files = copies.agg(F.collect_set("file")).first()[0]
+    nearby = articles.where(F.col(FILE_COLUMN).isin(files)).select(PLAIN_ARTICLE.names)
+    wanted = broadcast_if_small(copies)
+    same_id = F.col("article_id").eqNullSafe(F.col("_identity.article_id"))
+    texts = identified(nearby.join(wanted, same_id, "left_semi")).join(wanted, "_identity")
+    plain = flatten_articles(clean_abstracts(texts.dropDuplicates(["_identity"])))
     repeated = plain.withColumn("_copy", F.explode(F.sequence(F.lit(1), "count")))
     return repeated.select(*PLAIN_ARTICLE.names, *BODY_COUNTS.names)

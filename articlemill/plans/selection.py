@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, Vocabulary
 from articlemill.operators import funnel
@@ -10,6 +11,7 @@ from articlemill.operators.cleaning import clean_headings
 from articlemill.operators.counting import with_body_counts
 from articlemill.operators.selection import (
     CORPUS_SIZE,
+    FILE_COLUMN,
     RANKING_COLUMNS,
     TOKEN_BUDGET,
     curate,
@@ -47,11 +49,9 @@ def filter_articles_job(
     """
     root = output_folder(spark, output_root)
     counted, keywords = read_counted(spark, data_root), read_keywords(spark, data_root)
-    if partitions:
-        counted = counted.repartition(partitions)
     path = join(root, layout.SELECTED_FILE)
     selection = funnel.select_articles(counted, keywords, budget, limit)
-    write_single_file(longest_first(selection.articles).select(ARTICLE.names), path)
+    write_single_file(longest_first(selection.articles, partitions).select(ARTICLE.names), path)
     write_funnel_log(spark, selection.funnel, budget, root)
     return read_json_lines(spark, path, ARTICLE)
 
@@ -65,7 +65,8 @@ def curate_articles(
     vocabularies: Sequence[Vocabulary] = BUDGET_VOCABULARIES,
 ) -> DataFrame:
     """Go from parsed articles to the curated plain-text corpus: count, select, clean, flatten."""
-    articles = spread(read_table(spark, data_root, "articles"))
+    table = read_table(spark, data_root, "articles")
+    articles = spread(table.withColumn(FILE_COLUMN, F.col("_metadata.file_path")))
     return curate(articles, read_keywords(spark, data_root), budget, limit, vocabularies)
 
 

@@ -39,13 +39,26 @@ def test_curated_corpus(spark, data_root):
     assert_same_rows(selection.curate_articles(spark, data_root), curated(data_root, 16384, 5000))
 
 
-@pytest.mark.parametrize("broadcast_rows", [30, 29])
-def test_curated_corpus_with_a_cut_among_copies(spark, awkward_root, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("fits", [True, False])
+def test_curated_corpus_with_a_cut_among_copies(spark, awkward_root, monkeypatch, fits):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: fits)
     result = selection.curate_articles(spark, awkward_root, budget=10, limit=30)
     assert_same_rows(result, curated(awkward_root, 10, 30))
 
 
+def test_only_the_files_of_the_chosen_articles_are_read_again(spark, tmp_path):
+    articles = [
+        {"article_id": str(n), "article_text": ["word"] * n, "section_names": ["results"]}
+        for n in range(40)
+    ]
+    root = write_tables(tmp_path, {"articles": articles}, files=10)
+    result = selection.curate_articles(spark, root, limit=2)
+    for number in range(8):
+        # Damaged on purpose: opening one of these files now fails.
+        (tmp_path / "articles.parquet" / f"part-{number}.parquet").write_text("no Parquet")
+    assert sorted(row.article_id for row in result.collect()) == ["38", "39"]
+
+
 @pytest.mark.parametrize("budget", [6, 16384])
 def test_budget_filter(spark, data_root, budget):
     counted = map(plain.with_counts, table_rows(data_root, "articles"))
