@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +117,7 @@ def read_splits(spark: SparkSession, data_root: str) -> DataFrame:
 def read_corpus_pieces(spark: SparkSession, data_root: str, table: str) -> list[DataFrame]:
     """The input of a profile, whose columns only the caller knows, with a ``split`` column.
 
-    Each of three single files is a piece of its own, since one may hold lists where another
+    Each split's file or folder is a piece of its own, since one may hold lists where another
     holds strings.
     """
     storage = Storage(spark)
@@ -125,7 +126,10 @@ def read_corpus_pieces(spark: SparkSession, data_root: str, table: str) -> list[
         return _read_split_files(spark, files, None)
     folder = join(data_root, layout.RELEASE_PARTS)
     if _holds_output(storage, folder):
-        return [read_json_lines(spark, folder, RELEASED_ARTICLE)]
+        named = (entry for entry in storage.entries(folder) if entry.name.startswith("split="))
+        folders = {unquote(entry.name.removeprefix("split=")): entry.path for entry in named}
+        pieces = _read_split_files(spark, folders, None)
+        return pieces or [read_json_lines(spark, folder, RELEASED_ARTICLE)]
     return [read_table_as_stored(spark, data_root, table)]
 
 

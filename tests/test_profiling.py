@@ -212,3 +212,20 @@ def test_frequent_headings_in_a_tail_longer_than_the_sketch(spark, partitions):
     )
     true_counts = Counter(row["section_names"][0] for row in rows_in(articles))
     assert_frequent(dict(frequent_headings(articles).collect()), true_counts)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (profiling.profile_articles_job, "split_articles"),
+        (profiling.profile_sections_job, "article_sections"),
+    ],
+)
+def test_a_folder_of_parts_is_profiled_like_single_files(spark, sample_root, tmp_path, job, table):
+    for (split,), rows in plain.grouped(table_rows(sample_root, table), "split").items():
+        split = "validation" if split == "val" else split
+        records = pick(rows[:60], *(name for name in rows[0] if name != "split"))
+        write_records(tmp_path / "files" / f"{split}.json", records)
+        write_records(tmp_path / "folder" / "parts" / f"split={split}" / "part-0.json", records)
+    (tmp_path / "folder" / "parts" / "_SUCCESS").touch()
+    assert_same_rows(job(spark, tmp_path / "folder"), rows_in(job(spark, tmp_path / "files")))
