@@ -3,7 +3,6 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from articlemill.catalog import JOBS, purpose
 from articlemill.functions.vocabulary import Vocabulary
@@ -49,6 +48,7 @@ _OPTIONS = {
     "bin_width": {"type": _count, "help": "tokens per bin (default: %(default)s)"},
     "by_row": {"action": "store_true", "help": "place the rows of one id separately"},
     "single_file": {"action": "store_true", "help": "also deliver each output as one file"},
+    "unigram_file": {"metavar": "FILE", "help": "a unigram .model or tokenizer.json of your own"},
     "text_column": {"help": "column with the text (default: %(default)s)"},
     "summary_column": {"help": "column with the summary (default: %(default)s)"},
     "section_filter": {
@@ -77,6 +77,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(
             "--by-word", action="store_true", help="no token of these files spans two words"
         )
+        command.add_argument("--pattern", help="how the model of a .tiktoken file divides text")
     command.add_argument("--result", metavar="FOLDER", help="new Parquet folder for the result")
     command.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
 
@@ -92,13 +93,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _with_files(
-    vocabularies: Sequence[Vocabulary], files: dict[str, str], by_word: bool
+    vocabularies: Sequence[Vocabulary], files: dict[str, str], by_word: bool, pattern: str | None
 ) -> list[Vocabulary]:
     by_name = {vocabulary.name: vocabulary for vocabulary in vocabularies}
     for name, file in files.items():
         if name not in by_name:
             raise ValueError(f"--vocabulary takes NAME=FILE with a name from {list(by_name)}")
-        by_name[name] = replace(by_name[name], file=file, by_word=by_word)
+        by_name[name] = by_name[name].with_file(file, by_word, pattern)
     return list(by_name.values())
 
 
@@ -111,9 +112,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if writes:
         options["output_root"] = options["output_root"] or options["data_root"]
     if "vocabularies" in options:
-        files, by_word = dict(options.pop("vocabulary")), options.pop("by_word")
+        own = dict(options.pop("vocabulary")), options.pop("by_word"), options.pop("pattern")
         try:
-            options["vocabularies"] = _with_files(options["vocabularies"], files, by_word)
+            options["vocabularies"] = _with_files(options["vocabularies"], *own)
         except ValueError as error:
             parser.error(str(error))
 

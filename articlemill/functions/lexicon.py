@@ -9,11 +9,13 @@ tokenizer; the counts are exactly those of the whole texts.
 import itertools
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from articlemill.functions.vocabulary import Vocabulary, load_tokenizer
+from articlemill.functions.vocabulary import Vocabulary, any_of
 
 #: A lexicon that outgrows this size starts afresh. A word costs it this much beside its text.
 _REMEMBERED_BYTES = 128 << 20
@@ -88,31 +90,42 @@ class _Lexicon:
 _lexicon = _Lexicon()
 
 
-def _count_by_word(
-    texts: pa.Array, vocabularies: Sequence[Vocabulary]
-) -> dict[Vocabulary, np.ndarray]:
-    all_words, text_starts = _split_words(texts)
-    encoded = all_words.dictionary_encode()
-    words = encoded.dictionary.to_numpy(zero_copy_only=False)
-    codes = encoded.indices.to_numpy().astype(np.intp)
-    numbers, first = _lexicon.number(words), codes[text_starts]
-    totals = {}
-    for vocabulary in vocabularies:
-        tokenizer = load_tokenizer(vocabulary.file)
-        counts = _lexicon.count(words, numbers, tokenizer.count_later_words).take(codes)
-        if tokenizer.start_is_special:
-            opening = _lexicon.count(words[first], numbers[first], tokenizer.count_first_words)
-            counts[text_starts] = opening
-        totals[vocabulary] = np.add.reduceat(counts, text_starts, dtype=np.int32)
-    return totals
+class BatchWords:
+    """The words of a batch of texts without nulls. Use it up before making the next."""
+
+    def __init__(self, texts: pa.Array):
+        all_words, self._text_starts = _split_words(texts)
+        encoded = all_words.dictionary_encode()
+        self._words = encoded.dictionary.to_numpy(zero_copy_only=False)
+        self._codes = encoded.indices.to_numpy().astype(np.intp)
+        self._numbers = _lexicon.number(self._words)
+
+    def sums(self, counter: _WordCounter, first_counter: _WordCounter | None = None) -> np.ndarray:
+        """Each text's sum of what ``counter`` gives for its words, or the other for its first."""
+        counts = _lexicon.count(self._words, self._numbers, counter).take(self._codes)
+        if first_counter:
+            first = self._codes[self._text_starts]
+            opening = _lexicon.count(self._words[first], self._numbers[first], first_counter)
+            counts[self._text_starts] = opening
+        return np.add.reduceat(counts, self._text_starts, dtype=np.int32)
 
 
 def count_batch(texts: pa.Array, vocabularies: Sequence[Vocabulary]) -> pa.StructArray:
     """Each text's token count, marks included, under each vocabulary. Null is empty text."""
     texts = texts.fill_null("")
-    by_word = [entry for entry in vocabularies if entry.by_word]
-    counts = _count_by_word(texts, by_word) if by_word else {}
-    for vocabulary in set(vocabularies) - set(counts):
-        counts[vocabulary] = load_tokenizer(vocabulary.file).count_texts(texts.to_pylist())
-    columns = [pa.array(counts[entry] + entry.marks, pa.int32()) for entry in vocabularies]
+    words = BatchWords(texts) if any(entry.by_word for entry in vocabularies) else None
+    columns = [pa.array(_count(texts, words, v) + v.marks, pa.int32()) for v in vocabularies]
     return pa.StructArray.from_arrays(columns, [entry.name for entry in vocabularies])
+
+
+def _count(texts: pa.Array, words: BatchWords | None, vocabulary: Vocabulary) -> np.ndarray:
+    if not vocabulary.by_word:
+        return vocabulary.tokenizer().count_texts(texts.to_pylist())
+    ordinary = replace(vocabulary, specials=()).tokenizer()
+    first_counter = ordinary.count_first_words if ordinary.start_is_special else None
+    counts = words.sums(ordinary.count_later_words, first_counter)
+    if vocabulary.specials:
+        # A special string changes how the words beside it are read, so its text is counted whole.
+        rows = pc.indices_nonzero(pc.match_substring_regex(texts, any_of(vocabulary.specials)))
+        counts[rows.to_numpy()] = vocabulary.tokenizer().count_texts(texts.take(rows).to_pylist())
+    return counts

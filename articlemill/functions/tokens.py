@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from articlemill.functions.lexicon import count_batch, utf8_bytes
-from articlemill.functions.vocabulary import Vocabulary
+from articlemill.functions.unigram import UNIGRAM_COUNTS, count_unigram_batch
+from articlemill.functions.vocabulary import Vocabulary, any_of
 from articlemill.runtime.session import ship_package
 from articlemill.schemas import schema_of
 
@@ -47,6 +48,22 @@ def vocabulary_token_counts(text: Column | str, vocabularies: Sequence[Vocabular
     return _counting_udf(count_tokens, [vocabulary.name for vocabulary in vocabularies])(text)
 
 
+def special_token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """How many of a vocabulary's special strings a text holds."""
+    if not vocabulary.specials:
+        return F.lit(0)
+    return F.coalesce(F.regexp_count(text, F.lit(any_of(vocabulary.specials))), F.lit(0))
+
+
+def unigram_counts(text: Column | str, file: str | None = None) -> Column:
+    """A struct of the text's ``UNIGRAM_COUNTS`` under a unigram vocabulary file or the stand-in."""
+
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        return count_unigram_batch(texts, file)
+
+    return _counting_udf(count_tokens, UNIGRAM_COUNTS)(text)
+
+
 def rule_token_counts(text: Column | str, rules: Mapping[str, TokenRule] = TOKEN_RULES) -> Column:
     """A struct with the text's count under each named rule. Null is empty text.
 

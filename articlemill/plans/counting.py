@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from articlemill.functions.text import join_sentences, text_length
+from articlemill.functions.tokens import special_token_count, unigram_counts
 from articlemill.functions.vocabulary import (
     BUDGET_VOCABULARIES,
     LED,
+    MODEL_VOCABULARIES,
     REPORT_VOCABULARIES,
     Vocabulary,
 )
@@ -17,6 +19,7 @@ from articlemill.operators.counting import (
     count_articles,
     count_column,
     markup_savings,
+    with_body_counts,
     with_rule_counts,
     with_text_and_summary_counts,
     with_token_counts,
@@ -98,6 +101,26 @@ def pattern_token_counts(spark: SparkSession, data_root: str) -> DataFrame:
     return with_rule_counts(spread(articles), join_sentences("article_text")).drop("article_text")
 
 
+def model_token_counts(
+    spark: SparkSession, data_root: str, *, vocabularies: Sequence[Vocabulary] = MODEL_VOCABULARIES
+) -> DataFrame:
+    """Count every body as a model reads it, with each of its special strings as one token."""
+    articles = read_table(spark, data_root, "articles").select("article_id", "article_text")
+    body = join_sentences("article_text")
+    specials = {count_column(v, "special"): special_token_count(body, v) for v in vocabularies}
+    counted = with_body_counts(spread(articles), vocabularies)
+    return counted.withColumns(specials).drop("article_text")
+
+
+def unigram_token_counts(
+    spark: SparkSession, data_root: str, *, unigram_file: str | None = None
+) -> DataFrame:
+    """Measure every body, and its unknown tokens, under a normalising unigram tokenizer."""
+    articles = read_table(spark, data_root, "articles").select("article_id", "article_text")
+    counts = unigram_counts(join_sentences("article_text"), unigram_file)
+    return spread(articles).select("article_id", F.inline(F.array(counts)))
+
+
 def markup_token_savings(
     spark: SparkSession, data_root: str, *, budget: int = TOKEN_BUDGET
 ) -> DataFrame:
