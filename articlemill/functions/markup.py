@@ -45,6 +45,11 @@ def _may_hold_markup(text: Column) -> Column:
     return text.contains("S>") | text.contains("@x")
 
 
+def holds_markup(text: Column) -> Column:
+    """Whether a text has a tag or a placeholder."""
+    return _may_hold_markup(text) & text.rlike(_ANY_MARKUP)
+
+
 def remove_markup(sentence: Column) -> Column:
     """A sentence after one pass for each of ``MARKUP_PATTERNS``."""
     cleaned = reduce(_delete, MARKUP_PATTERNS, sentence)
@@ -68,10 +73,10 @@ def remove_nested_markup(sentence: Column) -> Column:
         return F.struct(text.alias("text"), repeats.alias("repeats"), F.lit(done).alias("done"))
 
     def step(current: Column, _: Column) -> Column:
-        has_markup = _may_hold_markup(current.text) & current.text.rlike(_ANY_MARKUP)
+        cleaned = state(remove_markup(current.text), current.repeats + 1, False)
         return (
             F.when(current.done, current)
-            .when(has_markup, state(remove_markup(current.text), current.repeats + 1, False))
+            .when(holds_markup(current.text), cleaned)
             .otherwise(state(current.text, current.repeats, True))
         )
 

@@ -56,6 +56,11 @@ class WordRule:
         pattern = F.lit(self._whole_word_pattern(wanted))
         return F.array_distinct(F.regexp_extract_all(self._text(names), pattern, 0))
 
+    def last(self, names: Column | str, wanted: Iterable[str]) -> Column:
+        """The last ``wanted`` word that occurs, or null."""
+        pattern = F.lit(self._whole_word_pattern(wanted))
+        return F.try_element_at(F.regexp_extract_all(self._text(names), pattern, 0), F.lit(-1))
+
     def has_any(self, names: Column | str, wanted: Iterable[str]) -> Column:
         """Whether a ``wanted`` word occurs. This stops at the first and builds no list of words."""
         return self._text(names).rlike(self._whole_word_pattern(wanted))

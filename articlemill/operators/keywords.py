@@ -54,6 +54,12 @@ class KeywordList:
         found = rule.find("section_names", records)
         return articles.withColumn(name, F.transform(found, lambda word: by_word[word]))
 
+    def with_kind(self, sections: DataFrame, rule: WordRule) -> DataFrame:
+        """Add the ``section_id`` of the last enabled keyword in ``heading``, or null."""
+        kinds = {entry.keyword: entry.section_id for entry in self.keywords}
+        by_word = F.from_json(F.lit(json.dumps(kinds)), MapType(StringType(), StringType()))
+        return sections.withColumn("section_id", by_word[rule.last("heading", self._enabled)])
+
     def signature(self) -> str:
         """A text that changes when the enabled keywords do."""
         return " ".join(self._enabled)
@@ -86,6 +92,19 @@ class KeywordTable:
         found = look_up(keyed, checkpoint(hits), "_words")
         return found.select(*articles.columns, F.coalesce(name, F.array()).alias(name))
 
+    def with_kind(self, sections: DataFrame, rule: WordRule) -> DataFrame:
+        words = F.posexplode(rule.words("heading")).alias("place", "keyword")
+        kinds = (
+            sections.select("heading")
+            .distinct()
+            .select("heading", words)
+            .join(self._table.where("enabled"), "keyword")
+            .groupBy("heading")
+            .agg(F.max_by("section_id", "place").alias("section_id"))
+        )
+        found = look_up(sections, checkpoint(kinds), "heading")
+        return found.select(*sections.columns, "section_id")
+
     def signature(self) -> str:
         enabled = self._table.where("enabled")
         return str(enabled.agg(F.count("*"), F.bit_xor(F.xxhash64("keyword"))).first()[:])

@@ -10,9 +10,11 @@ from articlemill.functions.hashing import DEFAULT_SEED
 from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, REPORT_VOCABULARIES, Vocabulary
 from articlemill.operators.cleaning import flatten_articles
 from articlemill.operators.counting import count_articles, count_column
+from articlemill.operators.faults import article_faults, fault_counts
 from articlemill.operators.funnel import select_articles
 from articlemill.operators.parsing import parse_lines
 from articlemill.operators.profiling import profile_corpus, report_layout
+from articlemill.operators.sections import labelled_sections
 from articlemill.operators.selection import CORPUS_SIZE, TOKEN_BUDGET
 from articlemill.operators.splitting import DROPPED, split_articles, with_released_split_names
 from articlemill.runtime.scratch import output_folder
@@ -38,15 +40,9 @@ from articlemill.sources.outputs import (
     write_with_quarantine,
 )
 from articlemill.sources.reports import write_funnel_log, write_profile_reports
+from articlemill.sources.single_file import write_single_file
 from articlemill.sources.stages import Stages
-from articlemill.sources.tables import write_table
-
-#: A task holds a row group and a batch of decoded rows in memory. With whole articles as rows, the
-#: usual sizes come to half a gigabyte per task.
-_LONG_ROWS = {
-    "parquet.block.size": str(16 << 20),
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
-}
+from articlemill.sources.tables import LONG_ROWS, spread, write_table
 
 
 def basic_corpus_job(
@@ -65,15 +61,56 @@ def basic_corpus_job(
 
 
 def _release(articles: DataFrame, root: str, single_file: bool) -> DataFrame:
-    folder = join(root, layout.RELEASE_FOLDER)
     plain = flatten_articles(with_released_split_names(articles))
-    stored = write_splits(
-        plain.select("split", *PLAIN_ARTICLE.names), join(folder, layout.RELEASE_PARTS)
-    )
+    folder = join(root, layout.RELEASE_FOLDER)
+    return _publish(plain.select("split", *PLAIN_ARTICLE.names), folder, single_file)
+
+
+def _publish(rows: DataFrame, folder: str, single_file: bool) -> DataFrame:
+    stored = write_splits(rows, join(folder, layout.RELEASE_PARTS))
     offer_split_files(stored, folder, layout.RELEASE_FILE, RELEASED_SPLITS, single_file)
     return stored
 
 
+def label_sections_job(
+    spark: SparkSession,
+    data_root: str,
+    output_root: str | None = None,
+    *,
+    single_file: bool = False,
+) -> DataFrame:
+    """Turn the three splits into one row per section, with the kind that its heading marks.
+
+    Replaces ``processed/sections``, which is laid out like the plain-text corpus and is what
+    ``profile_sections_job`` reads. Returns the written rows.
+    """
+    articles = with_released_split_names(read_splits(spark, data_root))
+    sections = labelled_sections(articles, read_keywords(spark, data_root))
+    folder = join(output_folder(spark, output_root), layout.SECTIONS_FOLDER)
+    return _publish(sections, folder, single_file)
+
+
+def audit_release_job(
+    spark: SparkSession,
+    data_root: str,
+    output_root: str | None = None,
+    *,
+    budget: int = TOKEN_BUDGET,
+    vocabularies: Sequence[Vocabulary] = BUDGET_VOCABULARIES,
+) -> DataFrame:
+    """Recount the three splits and list, for every article, the promises that it breaks.
+
+    Replaces the table ``audit`` and ``auditReport.txt``, which counts the faults of each split. The
+    splits themselves are only read. Returns the table.
+    """
+    root = output_folder(spark, output_root)
+    articles, keywords = spread(read_splits(spark, data_root)), read_keywords(spark, data_root)
+    audited = article_faults(articles, keywords, budget, vocabularies)
+    audited = write_table(audited, join(root, layout.AUDIT_FOLDER))
+    write_single_file(fault_counts(audited).orderBy("split"), join(root, layout.AUDIT_REPORT))
+    return audited
+
+
 def build_corpus_job(
     spark: SparkSession,
     data_root: str,
@@ -119,7 +156,7 @@ def build_corpus_job(
 
     raw_paths = raw_input_paths(spark, data_root, layout.RAW_TRAINING_FILES)
     stages = Stages(spark, source=" ".join(map(Storage(spark).fingerprint, raw_paths)))
-    with settings(spark, _LONG_ROWS):
+    with settings(spark, LONG_ROWS):
         stages.run(counted, count, vocabularies=tuple(vocabularies))
         stages.run(selected, select, keywords=keywords.signature(), budget=budget, limit=limit)
         stages.run(split, divide, seed=seed)

@@ -26,9 +26,19 @@ RELEASE_FILE = "{split}.json"
 SECTION_SPLITS_ROOT = "section_splits"
 SHARDS_ROOT = "shards"
 
+#: Labelled sections lie in ``processed/sections/parts/split=<name>``.
+SECTIONS_FOLDER = "processed/sections"
+
+#: An audit leaves a table of its findings, and their numbers as one JSON line per split.
+AUDIT_FOLDER = "audit"
+AUDIT_REPORT = "auditReport.txt"
+
 #: A whole run keeps the output of each stage in ``stages/<name>``.
 STAGES_FOLDER = "stages"
 
+#: A run on whole records keeps its tables in ``records/<name>``.
+RECORDS_FOLDER = "records"
+
 REPORT_FILE = "analysis_{split}.txt"
 FILTERED_REPORT_FILE = "analysis_filtered_{split}.txt"
 
