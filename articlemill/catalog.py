@@ -12,13 +12,14 @@ from articlemill.plans import (
     headings,
     ingest,
     profiling,
+    records,
     release,
     selection,
     splitting,
 )
 from articlemill.streaming import jobs as streams
 
-_STEP_MODULES = (counting, selection, splitting, release, profiling)
+_STEP_MODULES = (counting, selection, splitting, release, records, profiling)
 _OTHER_MODULES = (ingest, cleaning, headings, exchange, streams)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -27,9 +27,18 @@ def write_single_file(rows: DataFrame, path: str, streamed_bytes: int = STREAMED
 
     An earlier file stays in place until the new one is complete.
     """
+    _write_joined(rows, "json", path, streamed_bytes)
+
+
+def write_text_file(lines: DataFrame, path: str) -> None:
+    """Like ``write_single_file``, for one column of lines that are spelt out already."""
+    _write_joined(lines, "text", path, STREAMED_BYTES)
+
+
+def _write_joined(rows: DataFrame, file_format: str, path: str, streamed_bytes: int) -> None:
     storage = Storage(rows.sparkSession)
     with storage.staging_folder(posixpath.dirname(path)) as staging:
-        rows.write.json(staging, compression="none")
+        rows.write.save(staging, file_format, compression="none")
         parts = sorted((part for part in storage.entries(staging) if part.size), key=_part_order)
         whole = join(staging, "whole")
         large = sum(part.size for part in parts) > streamed_bytes
@@ -52,7 +61,7 @@ def offer_single_file(rows: DataFrame, path: str, wanted: bool) -> None:
 
 
 def _part_order(part: Entry) -> tuple[int, int]:
-    task, file = re.fullmatch(r"part-(\d+)-.*-c(\d+)\.json", part.name).groups()
+    task, file = re.fullmatch(r"part-(\d+)-.*-c(\d+)\.(?:json|txt)", part.name).groups()
     return int(task), int(file)
 
 
