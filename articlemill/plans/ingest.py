@@ -3,26 +3,42 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
 from articlemill.functions.vocabulary import BUDGET_VOCABULARIES, Vocabulary
 from articlemill.operators.audits import article_checks
+from articlemill.operators.cleaning import clean_abstracts, clean_headings
 from articlemill.operators.counting import count_articles
-from articlemill.operators.joins import stack
+from articlemill.operators.history import SelectionHistory
+from articlemill.operators.joins import broadcast_if_small, exclude_ids, stack
 from articlemill.operators.parsing import GOOD, field_inventory, is_good, parse_lines
 from articlemill.operators.revisions import newer_versions
+from articlemill.operators.selection import CORPUS_SIZE, TOKEN_BUDGET
 from articlemill.runtime.scratch import output_folder
 from articlemill.runtime.session import settings
 from articlemill.runtime.storage import join
-from articlemill.schemas import ARTICLE, COUNTED_ARTICLE, schema_of
+from articlemill.schemas import ARTICLE, BODY_COUNTS, COUNTED_ARTICLE, SENTENCES, TEXT, schema_of
 from articlemill.sources.deliveries import DeliveryLog
+from articlemill.sources.inputs import read_keywords
+from articlemill.sources.layout import RAW_TRAINING_FILES
 from articlemill.sources.outputs import read_routed, write_with_quarantine
-from articlemill.sources.tables import SMALL_TASKS, read_table, spread
+from articlemill.sources.tables import SMALL_TASKS, read_table, spread, write_table
 from articlemill.sources.versioned import VersionedTable
 
 ARTICLE_TABLES = ("articles", "counted_articles", "split_articles")
 
 CURRENT_ARTICLE = schema_of(COUNTED_ARTICLE, line_id=LongType(), exported_at=TimestampType())
+SELECTED_LINE = schema_of(ARTICLE, line_id=LongType())
+
+_COUNTED_LINE = schema_of(
+    BODY_COUNTS,
+    line_id=LongType(),
+    delivered_at=TimestampType(),
+    exported_at=TimestampType(),
+    article_id=TEXT,
+    section_names=SENTENCES,
+)
 
 
 def read_article_lines(
@@ -86,3 +102,39 @@ def upsert_counted_articles(
     return table.read().select(
         "article_id", "line_id", "exported_at", "led_text_tokens", "px_text_tokens"
     )
+
+
+def refresh_selection_job(
+    spark: SparkSession,
+    data_root: str,
+    output_root: str | None = None,
+    *,
+    budget: int = TOKEN_BUDGET,
+    limit: int = CORPUS_SIZE,
+    vocabularies: Sequence[Vocabulary] = BUDGET_VOCABULARIES,
+) -> DataFrame:
+    """Tell for each delivery which articles enter the selection, change in it or leave it.
+
+    Works in the folder ``refresh``. Each training line is counted once, by the first run that
+    meets it. The history is then derived anew from the stored counts, so a delayed delivery takes
+    its proper place in it. Stores the ``changes``, which it returns, and the latest ``selection``.
+    """
+    folder = join(output_folder(spark, output_root), "refresh")
+    all_lines = read_table(spark, data_root, "article_lines")
+    lines = all_lines.where(F.col("file_name").isin(*RAW_TRAINING_FILES))
+    counts = VersionedTable(spark, join(folder, "counts"), _COUNTED_LINE, ["line_id"])
+    log = DeliveryLog(spark, join(folder, "counted_deliveries"))
+    with settings(spark, SMALL_TASKS):
+        for pending, receipts in log.pending(spread(lines)):
+            known = counts.read().join(receipts, "delivered_at", "left_semi")
+            parsed = parse_lines(exclude_ids(pending, known, "line_id"))
+            articles = parsed.where(is_good() & F.col("article_id").isNotNull())
+            counts.upsert(counts.next_version(), count_articles(articles, vocabularies))
+            log.record(receipts)
+
+    history = SelectionHistory(counts.read(), read_keywords(spark, data_root), budget, limit)
+    chosen = lines.join(broadcast_if_small(history.latest_lines()), "line_id", "left_semi")
+    cleaned = clean_abstracts(clean_headings(parse_lines(chosen)))
+    selection = VersionedTable(spark, join(folder, "selection"), SELECTED_LINE)
+    selection.replace(selection.next_version(), cleaned.hint("rebalance"))
+    return write_table(history.changes(), join(folder, "changes"))

@@ -32,7 +32,7 @@ class DeliveryLog:
         first, last = pending.agg(F.min(microseconds), F.max(microseconds)).first()
         if first is None:
             return []
-        ends = sorted({first + (last - first) * batch // batches for batch in range(1, batches + 1)})
+        ends = sorted({first + (last - first) * no // batches for no in range(1, batches + 1)})
         times = broadcast_if_small(pending.select("delivered_at"))
         lines = lines.join(times, "delivered_at", "left_semi")
         spans = []
