@@ -88,8 +88,8 @@ def sample_rows(rows: DataFrame, by: str, one_in: int, seed: int = DEFAULT_SEED)
     drawn = F.floor(copies / one_in) + reduce(or_, winners).cast("int")
 
     repeated = different.where(F.col("_copies") > 1).drop(by)
-    sample = joins.look_up(keyed, repeated, "_row", joins.BROADCAST_BYTES).withColumn("drawn", drawn)
-    sample = sample.where(F.col("drawn") > 0).dropDuplicates([by, "_row"])
+    found = joins.look_up(keyed, repeated, "_row", joins.BROADCAST_BYTES)
+    sample = found.withColumn("drawn", drawn).where(F.col("drawn") > 0).dropDuplicates([by, "_row"])
     return sample.select(*rows.columns, "drawn", row_count.cast("long").alias("row_count"))
 
 

@@ -17,7 +17,15 @@ from articlemill.schemas import ARTICLE, BODY_COUNTS, COUNTED_ARTICLE, PLAIN_ART
 from articlemill.sources.inputs import COUNT_ALIASES
 from articlemill.sources.tables import read_table
 from tests import plain
-from tests.helpers import assert_same_rows, pick, read_records, rows_in, table_rows, write_records
+from tests.helpers import (
+    assert_same_rows,
+    pick,
+    read_records,
+    rows_in,
+    table_rows,
+    write_records,
+    write_tables,
+)
 
 
 def enabled_words(root):
