@@ -7,6 +7,9 @@ import numpy as np
 #: Odd multipliers for two independent polynomial hashes.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF93)
 
+#: The masks that keep the lowest 0 to 8 bytes of a 64-bit number.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths begin when laid end to end, and where the last one ends."""

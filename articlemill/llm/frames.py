@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from articlemill.llm.parcels import Exchange
 from articlemill.llm.texts import CHUNK_BYTES, chunk_slices
 from articlemill.runtime.scratch import scratch_folder, scratch_root
-from articlemill.runtime.session import settings, ship_package, shuffle_partitions
+from articlemill.runtime.session import settings, ship_package
 from articlemill.runtime.storage import Storage
 
 #: Stands for a null id, which thereby sorts after every other.
 LAST_ID = (1 << 63) - 1
 
+_ROW_BYTES = 64
+
 #: Once a result is stored, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -72,11 +75,15 @@ class Corpus:
         rows = self.docs.drop(*replaced).select(*self.key(), F.struct("*").alias("row"))
         return rows.join(findings, ["id", "variant"], "left")
 
-    def buckets(self, text_bytes_each: int) -> int:
-        """Enough buckets to keep each one's share of the text below this, and all tasks busy."""
-        tasks = shuffle_partitions(self.docs.sparkSession)
-        worth_spreading = min(4 * tasks, self.text_bytes >> 16)
-        return 1 + max((self.text_bytes + 64 * self.rows) // text_bytes_each, worth_spreading)
+    def portions(self, text_bytes_each: int) -> int:
+        """Into how many portions of at most this size the corpus divides; a row counts a little."""
+        return 1 + (self.text_bytes + _ROW_BYTES * self.rows) // text_bytes_each
+
+    def exchange(self, text_bytes_each: int = CHUNK_BYTES) -> Exchange:
+        """An exchange with a bucket for each such portion, or more to give all cores work."""
+        cores = self.docs.sparkSession.sparkContext.defaultParallelism
+        worth_spreading = min(2 * cores, self.portions(text_bytes_each // 16))
+        return Exchange.over(max(self.portions(text_bytes_each), worth_spreading))
 
 
 def id_or_last(name: str) -> Column:

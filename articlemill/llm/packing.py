@@ -90,7 +90,7 @@ def pack_documents(
     if packing.capacity < 1:
         raise ValueError(f"a sequence holds at least one token, not {packing.capacity}")
     corpus, vocabulary = Corpus.of(docs), ByteVocabulary.read(tokenizer)
-    groups = 1 + (corpus.text_bytes + 64 * corpus.rows) // packing.group_bytes
+    groups = corpus.portions(packing.group_bytes)
     # Pieces are shuffled with ids of the least width that holds them.
     width = np.min_scalar_type(max(len(vocabulary.tokens), packing.separator))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)

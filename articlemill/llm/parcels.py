@@ -1,20 +1,62 @@
-"""Shuffle very many records of a few integers, packed into one row per chunk and bucket.
+"""Shuffle very many records of a few integers, packed into one row per sender and receiver.
 
 A Spark row costs several times the dozen bytes that a hash and a position need. A parcel stores
 each field as its distance from the smallest value, in just as many bytes as that takes. Spark
 shuffles the parcels and groups them by ``bucket``.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
-from articlemill.llm.arrays import octets, offsets_of, runs, scramble
+from articlemill.llm.arrays import LOW_BYTES, octets, offsets_of, runs, scramble
 from articlemill.llm.texts import Texts
 
 PARCEL = "bucket long, size long, layout binary, records binary"
 
+#: The most parcels that a sender makes of its records.
+FAN_OUT = 4096
+
 _FIELD = np.dtype([("least", "<i8"), ("width", "u1")])
-_MASKS = np.array([(1 << 8 * width) - 1 for width in range(9)], np.uint64).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """The way of records to their buckets, whose number grows with the corpus.
+
+    If every sender wrote to every bucket, the parcels would grow in number with the square of the
+    corpus and shrink to single records. So where there are more buckets than ``FAN_OUT``, records
+    first go to some bucket in the right range of ``strides[0]``, are packed anew there with those
+    of other senders, and go on to ever smaller ranges.
+    """
+
+    buckets: int
+    strides: tuple[int, ...]
+
+    @classmethod
+    def over(cls, buckets: int) -> "Exchange":
+        """The exchange with the fewest shuffles for this many buckets."""
+        strides = [1]
+        while strides[0] * FAN_OUT < buckets:
+            strides.insert(0, min(strides[0] * FAN_OUT, -(-buckets // FAN_OUT)))
+        return cls(buckets, tuple(strides))
+
+    def bucket_of(self, values: np.ndarray) -> np.ndarray:
+        """The bucket of each 64-bit value."""
+        return bucket_of(values, self.buckets)
+
+    def pack(self, buckets: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+        """The parcels that start these records on the way to their ``buckets``."""
+        return _pack(self.strides[0], buckets, fields)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """The parcels from ``pack``, in one group for each bucket."""
+        for stride in self.strides[1:]:
+            parcels = parcels.groupBy("bucket").applyInArrow(_relay(stride), PARCEL)
+        return parcels.groupBy("bucket")
 
 
 def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
@@ -22,23 +64,44 @@ def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
     return (scramble(values) % np.uint64(buckets)).view(np.int64)
 
 
-def pack(buckets: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each bucket that some record goes to."""
-    small = np.abs(buckets).max(initial=0) < 1 << 15
-    order = np.argsort(buckets.astype(np.int16) if small else buckets, kind="stable")
-    buckets = buckets[order]
-    first, sizes = runs(buckets)
-    layout, parts = np.zeros(len(fields), _FIELD), []
-    for index, field in enumerate(fields):
-        values = field[order].astype(np.int64, copy=False)
-        least, most = (int(values.min()), int(values.max())) if len(values) else (0, 0)
+def unpack(parcels: pa.Table, n_fields: int) -> list[np.ndarray]:
+    """The first ``n_fields`` fields of all records in these parcels, as signed 64-bit numbers."""
+    if not len(parcels):
+        return list(np.empty((n_fields, 0), np.int64))
+    sizes = parcels["size"].to_numpy()
+    layouts = Texts.of(parcels["layout"]).data.view(_FIELD).reshape(len(parcels), -1)
+    numbers = octets(Texts.of(parcels["records"]).data).view("<i8")
+    cursor = offsets_of(layouts["width"].sum(axis=1, dtype=np.int64).repeat(sizes))[:-1]
+    fields = []
+    for layout in layouts.T[:n_fields]:
+        values = layout["least"].repeat(sizes)
+        if layout["width"].any():
+            values += numbers[cursor] & LOW_BYTES.view(np.int64)[layout["width"]].repeat(sizes)
+            cursor += layout["width"].repeat(sizes)
+        fields.append(values)
+    return fields
+
+
+def _pack(stride: int, buckets: np.ndarray, fields: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    """One parcel for each range of buckets. A last field tells how far a record has yet to go."""
+    stops = buckets
+    if stride > 1:
+        stops = buckets - buckets % stride + bucket_of(buckets.sum(keepdims=True), stride)
+    small = np.abs(stops).max(initial=0) < 1 << 15
+    order = np.argsort(stops.astype(np.int16) if small else stops, kind="stable")
+    first, sizes = runs(stops[order])
+    layout, parts = np.zeros(len(fields) + 1, _FIELD), [np.empty((len(order), 0), np.uint8)]
+    for index, field in enumerate([*fields, buckets - stops]):
+        field = field.astype(np.int64, copy=False)
+        least, most = (int(field.min()), int(field.max())) if len(field) else (0, 0)
         width = ((most - least).bit_length() + 7) // 8
         layout[index] = least, width
-        parts.append((values - least).view(np.uint8).reshape(-1, 8)[:, :width])
+        if width:
+            parts.append((field[order] - least).view(np.uint8).reshape(-1, 8)[:, :width])
     records = np.hstack(parts)
     return pa.record_batch(
         {
-            "bucket": buckets[first].astype(np.int64),
+            "bucket": stops[order[first]].astype(np.int64),
             "size": sizes,
             "layout": pa.repeat(layout.tobytes(), len(sizes)),
             "records": Texts(records.ravel(), offsets_of(sizes * records.shape[1])).to_arrow(),
@@ -46,17 +109,9 @@ def pack(buckets: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def unpack(parcels: pa.Table, n_fields: int) -> list[np.ndarray]:
-    """The fields of all records in these parcels, as signed 64-bit numbers."""
-    sizes = parcels["size"].to_numpy()
-    layouts = Texts.of(parcels["layout"]).data.view(_FIELD).reshape(-1, n_fields)
-    numbers = octets(Texts.of(parcels["records"]).data).view("<i8")
-    cursor = offsets_of(layouts["width"].sum(axis=1, dtype=np.int64).repeat(sizes))[:-1]
-    fields = []
-    for layout in layouts.T:
-        values = layout["least"].repeat(sizes)
-        if layout["width"].any():
-            values += numbers[cursor] & _MASKS[layout["width"]].repeat(sizes)
-            cursor += layout["width"].repeat(sizes)
-        fields.append(values)
-    return fields
+def _relay(stride: int) -> Callable[[pa.Table], pa.Table]:
+    def pack_anew(parcels: pa.Table) -> pa.Table:
+        *fields, to_go = unpack(parcels, len(parcels["layout"][0].as_py()) // _FIELD.itemsize)
+        return pa.table(_pack(stride, parcels["bucket"][0].as_py() + to_go, fields))
+
+    return pack_anew

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from articlemill.llm.arrays import merge_intervals, owners, runs
-from articlemill.llm.parcels import PARCEL, bucket_of, pack, unpack
+from articlemill.llm.parcels import PARCEL, Exchange, unpack
 from articlemill.llm.texts import lists
 
 INTERVALS = "id long, variant long, starts array<long>, ends array<long>"
@@ -58,7 +58,7 @@ class RepeatCounter:
     without, if the fingerprint has any other place.
     """
 
-    buckets: int
+    exchange: Exchange
     keep_first: bool = False
 
     def submit(
@@ -71,13 +71,13 @@ class RepeatCounter:
         """
         repeats, leaders = self._count(fingerprints, places.ids)
         yield self.settle(places.take(repeats))
-        buckets = bucket_of(routes[leaders], self.buckets)
-        yield pack(buckets, fingerprints[leaders], *places.take(leaders))
+        buckets = self.exchange.bucket_of(routes[leaders])
+        yield self.exchange.pack(buckets, fingerprints[leaders], *places.take(leaders))
 
     def settle(self, places: Places) -> pa.RecordBatch:
         """The parcels for known repeats. They go by document, in buckets with negative numbers."""
         places = places.merged()
-        return pack(~bucket_of(places.ids ^ places.variants, self.buckets), *places)
+        return self.exchange.pack(~self.exchange.bucket_of(places.ids ^ places.variants), *places)
 
     def intervals(self, parcels: DataFrame) -> DataFrame:
         """One row of ``INTERVALS`` for each document key that has repeats."""
@@ -89,8 +89,8 @@ class RepeatCounter:
             places = Places(*fields)
             return pa.table(self.settle(places.take(self._count(fingerprints, places.ids)[0])))
 
-        settled = parcels.groupBy("bucket").applyInArrow(count, PARCEL)
-        return settled.groupBy("bucket").applyInArrow(_by_document, INTERVALS)
+        settled = self.exchange.deliver(parcels).applyInArrow(count, PARCEL)
+        return self.exchange.deliver(settled).applyInArrow(_by_document, INTERVALS)
 
     def _count(self, fingerprints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Masks of the repeats, and of one place with the least id for each fingerprint."""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from articlemill.llm.arrays import offsets_of, owners, rabin_karp, ranges, runs, scramble
 from articlemill.llm.frames import Corpus
-from articlemill.llm.parcels import PARCEL, pack, unpack
-from articlemill.llm.texts import CHUNK_BYTES, Texts, Words, lists
+from articlemill.llm.parcels import PARCEL, Exchange, unpack
+from articlemill.llm.texts import Texts, Words, lists
 
 _SIGNATURE = (
     "id long, variant long, rows long, size long, n_shared long, shared array<long>, "
@@ -30,11 +30,11 @@ def signatures(corpus: Corpus, width: int, threshold: Fraction) -> DataFrame:
     Each shard of documents sends its own counts to the shingles' buckets and is sent the totals,
     so even a shingle that all documents have makes only one record per shard.
     """
-    shingler = _Shingler(width, threshold, corpus.buckets(CHUNK_BYTES))
-    shards = corpus.shards(shingler.buckets)
+    exchange = corpus.exchange()
+    shingler, shards = _Shingler(width, threshold, exchange), corpus.shards(exchange.buckets)
     counts = shards.groupBy("shard").applyInArrow(lambda shard: shingler.count(shard), PARCEL)
-    totals = counts.groupBy("bucket").applyInArrow(_totals, PARCEL)
-    together = shards.groupBy("shard").cogroup(totals.groupBy("bucket"))
+    totals = exchange.deliver(counts).applyInArrow(lambda bucket: shingler.total(bucket), PARCEL)
+    together = shards.groupBy("shard").cogroup(exchange.deliver(totals))
     return together.applyInArrow(lambda shard, found: shingler.sign(shard, found), _SIGNATURE)
 
 
@@ -42,13 +42,23 @@ def signatures(corpus: Corpus, width: int, threshold: Fraction) -> DataFrame:
 class _Shingler:
     width: int
     threshold: Fraction
-    buckets: int
+    exchange: Exchange
 
     def count(self, shard: pa.Table) -> pa.Table:
         slots = self._slots(self._sets(shard)[1])
         first, counts = runs(slots)
         slots, sender = slots[first], np.broadcast_to(shard["shard"][0].as_py(), len(first))
-        return pa.table(pack(slots >> 32, slots & 0xFFFFFFFF, counts, sender))
+        return pa.table(self.exchange.pack(slots >> 32, slots & 0xFFFFFFFF, counts, sender))
+
+    def total(self, bucket: pa.Table) -> pa.Table:
+        """Tell each shard the totals of its slots, unless they are 1."""
+        slots, counts, senders = unpack(bucket, 3)
+        order = np.argsort(slots)
+        first, sizes = runs(slots[order])
+        totals = np.add.reduceat(counts[order], first).repeat(sizes)
+        order, totals = order[totals > 1], totals[totals > 1]
+        slots = bucket["bucket"][0].as_py() << 32 | slots[order]
+        return pa.table(self.exchange.pack(senders[order], slots, totals))
 
     def sign(self, shard: pa.Table, totals: pa.Table) -> pa.Table:
         rows, shingles = self._sets(shard)
@@ -96,20 +106,10 @@ class _Shingler:
 
         The few that share a slot seem more frequent than they are, which loses no pair.
         """
-        step = np.uint64((1 << 32) // self.buckets + 1)
+        step = np.uint64((1 << 32) // self.exchange.buckets + 1)
         return (shingles.view(np.uint64) // step).view(np.int64)
 
 
-def _totals(bucket: pa.Table) -> pa.Table:
-    """Tell each shard the totals of its slots, unless they are 1."""
-    slots, counts, senders = unpack(bucket, 3)
-    order = np.argsort(slots)
-    first, sizes = runs(slots[order])
-    totals = np.add.reduceat(counts[order], first).repeat(sizes)
-    order, totals = order[totals > 1], totals[totals > 1]
-    return pa.table(pack(senders[order], bucket["bucket"][0].as_py() << 32 | slots[order], totals))
-
-
 def _look_up(wanted: np.ndarray, slots: np.ndarray, totals: np.ndarray) -> np.ndarray:
     if not len(slots):
         return np.ones_like(wanted)

@@ -37,7 +37,7 @@ from articlemill.llm.frames import Corpus, Workspace, computed_columns, field_na
 from articlemill.llm.parcels import PARCEL
 from articlemill.llm.repeats import Places, RepeatCounter
 from articlemill.llm.suffix_array import suffix_arrays
-from articlemill.llm.texts import CHUNK_BYTES, Texts, chunks, flatten, lists, structs
+from articlemill.llm.texts import Texts, chunks, flatten, lists, structs
 
 _RESULT = (
     "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
@@ -74,12 +74,13 @@ def remove_repeated_strings(
     if length < 1:
         raise ValueError(f"a string has at least one byte, not {length}")
     corpus = Corpus.of(docs)
-    counter = RepeatCounter(corpus.buckets(CHUNK_BYTES))
+    counter = RepeatCounter(corpus.exchange())
     anchor = min(_MAX_ANCHOR_BYTES, (length + 1) // 2)
     with Workspace(docs.sparkSession) as workspace:
         count_anchors = partial(_count_anchors, counter, length, anchor)
         anchors = corpus.ordered_texts().mapInArrow(count_anchors, PARCEL)
-        suspects = corpus.texts().join(workspace.store(counter.intervals(anchors)), ["id", "variant"])
+        shared = workspace.store(counter.intervals(anchors))
+        suspects = corpus.texts().join(shared, ["id", "variant"])
         order = ["anchor", "content", "id", "variant", "start", "task"]
         segments = (
             suspects.mapInArrow(partial(_cut_segments, length, anchor), _SEGMENT)

@@ -7,13 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from articlemill.llm.arrays import octets, offsets_of, ranges, scramble
+from articlemill.llm.arrays import LOW_BYTES, octets, offsets_of, ranges, scramble
 
 #: How much text a task works on at a time. A longer text is a chunk of its own.
 CHUNK_BYTES = 2 << 20
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-
 
 class Texts(NamedTuple):
     """Text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -107,12 +105,12 @@ def is_space(data: np.ndarray) -> np.ndarray:
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each range of bytes, taken eight bytes at a time."""
     numbers, lengths = octets(data), ends - starts
-    hashes = scramble(numbers[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = scramble(numbers[starts] & LOW_BYTES[np.minimum(lengths, 8)])
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     steps = 8 * ranges(np.ones_like(further), further)
     left = np.minimum(lengths[long].repeat(further) - steps, 8)
-    parts = numbers[starts[long].repeat(further) + steps] & _LOW_BYTES[left]
+    parts = numbers[starts[long].repeat(further) + steps] & LOW_BYTES[left]
     hashes[long] += np.add.reduceat(scramble(parts ^ scramble(steps)), offsets_of(further)[:-1])
     return hashes + lengths.view(np.uint64)
 

@@ -21,16 +21,7 @@ from articlemill.llm.arrays import (
 from articlemill.llm.frames import Corpus, computed_columns, field_names, store
 from articlemill.llm.parcels import PARCEL
 from articlemill.llm.repeats import Places, RepeatCounter
-from articlemill.llm.texts import (
-    CHUNK_BYTES,
-    Texts,
-    Words,
-    chunks,
-    flatten,
-    hash_ranges,
-    lists,
-    structs,
-)
+from articlemill.llm.texts import Texts, Words, chunks, flatten, hash_ranges, lists, structs
 
 _RESULT = (
     "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
@@ -43,7 +34,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     Every window gets a Rabin-Karp hash. Spark brings equal hashes together, and the windows that
     are not in the first document with their hash merge into maximal intervals. Windows are judged
     on the input, not on what is left. Two different windows are confused only if 64 bits and the
-    bucket agree, which is expected about once in 500 TB of text.
+    bucket agree, which is expected about once in several 100 TB of text.
 
     Adds these columns, in the place of any of the same name; other columns pass through:
 
@@ -58,7 +49,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
     corpus = Corpus.of(docs)
-    counter = RepeatCounter(corpus.buckets(CHUNK_BYTES), keep_first=True)
+    counter = RepeatCounter(corpus.exchange(), keep_first=True)
 
     def submit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):

@@ -37,7 +37,7 @@ def assert_as_brute_force(spark, rows, length, partitions=3):
     assert tuples(result, *COLUMNS) == in_order(brute.without_repeated_strings(rows, length))
 
 
-@pytest.mark.parametrize("length, partitions", [(200, 1), (200, 9), (21, 3), (5, 3)])
+@pytest.mark.parametrize("length, partitions", [(200, 1), (21, 3), (5, 3)])
 def test_equals_brute_force(spark, length, partitions):
     assert_as_brute_force(spark, corpora.repetitive(), length, partitions)
 
@@ -51,6 +51,10 @@ def test_exact_length_overlaps_and_document_ends(spark):
     assert [count for _, count in removed] == [200, 200, 0, 0, 0, 0, 0, 0, 201]
 
 
+def test_equals_brute_force_when_records_are_relayed(spark, relayed):
+    assert_as_brute_force(spark, corpora.repetitive(seed=4), 200, partitions=9)
+
+
 def test_null_ids_shared_ids_and_repeated_rows(spark):
     assert_as_brute_force(spark, corpora.with_odd_ids(), 200)
 

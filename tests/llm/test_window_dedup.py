@@ -17,11 +17,15 @@ def assert_as_brute_force(spark, rows, window, partitions=3):
     assert tuples(result, *COLUMNS) == in_order(brute.without_repeated_windows(rows, window))
 
 
-@pytest.mark.parametrize("window, partitions", [(13, 1), (13, 9), (1, 3)])
+@pytest.mark.parametrize("window, partitions", [(13, 1), (1, 3)])
 def test_equals_brute_force(spark, window, partitions):
     assert_as_brute_force(spark, corpora.repetitive(), window, partitions)
 
 
+def test_equals_brute_force_when_records_are_relayed(spark, relayed):
+    assert_as_brute_force(spark, corpora.repetitive(seed=4), 13, partitions=9)
+
+
 def test_null_ids_shared_ids_and_repeated_rows(spark):
     assert_as_brute_force(spark, corpora.with_odd_ids(), 13)
 
