@@ -123,3 +123,21 @@ def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= least
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def first_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
+    bins, filled = [0] * len(sizes), [0] * len(sizes)
+    for item in sorted(range(len(sizes)), key=lambda item: -sizes[item]):
+        bins[item] = next(n for n, load in enumerate(filled) if load + sizes[item] <= capacity)
+        filled[bins[item]] += sizes[item]
+    return bins
+
+
+def laid_end_to_end(pieces: list[dict], group: str, position: str) -> dict[int, bytes]:
+    """The token ids of each group of pieces, after checking that they leave no gap."""
+    joined = {}
+    for piece in sorted(pieces, key=lambda piece: piece[position]):
+        before = joined.get(piece[group], b"")
+        assert (len(before), len(piece["token_ids"])) == (4 * piece[position], 4 * piece["length"])
+        joined[piece[group]] = before + piece["token_ids"]
+    return joined
