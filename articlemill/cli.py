@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from articlemill.catalog import JOBS, purpose
 from articlemill.functions.vocabulary import Vocabulary
@@ -77,6 +78,11 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(
             "--by-word", action="store_true", help="no token of these files spans two words"
         )
+        command.add_argument(
+            "--own-marks",
+            action="store_true",
+            help="take marks and special strings from these files (model_token_counts does)",
+        )
         command.add_argument("--pattern", help="how the model of a .tiktoken file divides text")
     command.add_argument("--result", metavar="FOLDER", help="new Parquet folder for the result")
     command.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
@@ -93,13 +99,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _with_files(
-    vocabularies: Sequence[Vocabulary], files: dict[str, str], by_word: bool, pattern: str | None
+    vocabularies: Sequence[Vocabulary],
+    files: list[tuple[str, str]],
+    by_word: bool,
+    pattern: str | None,
+    own_marks: bool,
 ) -> list[Vocabulary]:
     by_name = {vocabulary.name: vocabulary for vocabulary in vocabularies}
-    for name, file in files.items():
+    for name, file in files:
         if name not in by_name:
             raise ValueError(f"--vocabulary takes NAME=FILE with a name from {list(by_name)}")
-        by_name[name] = by_name[name].with_file(file, by_word, pattern)
+        by_name[name] = replace(by_name[name], file=file, by_word=by_word, pattern=pattern)
+        if own_marks or by_name[name].specials:
+            by_name[name] = by_name[name].with_file(file, by_word, pattern)
     return list(by_name.values())
 
 
@@ -112,7 +124,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if writes:
         options["output_root"] = options["output_root"] or options["data_root"]
     if "vocabularies" in options:
-        own = dict(options.pop("vocabulary")), options.pop("by_word"), options.pop("pattern")
+        own = [options.pop(name) for name in ("vocabulary", "by_word", "pattern", "own_marks")]
         try:
             options["vocabularies"] = _with_files(options["vocabularies"], *own)
         except ValueError as error:
