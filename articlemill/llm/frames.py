@@ -68,7 +68,8 @@ class Corpus:
         texts = self.texts().withColumn("rows", F.lit(1).cast("long"))
         if not self.has_unique_ids:
             texts = texts.groupBy("id", "variant", "text").agg(F.count("*").alias("rows"))
-        return texts.withColumn("shard", F.pmod(F.xxhash64("id", "variant"), F.lit(count)))
+        shard = F.pmod(F.xxhash64("id", "variant"), F.lit(count)).cast("int")
+        return texts.withColumn("shard", shard)
 
     def beside(self, findings: DataFrame, replaced: list[str]) -> DataFrame:
         """Every document as the struct ``row``, less the ``replaced`` columns, and its findings."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from articlemill.llm.arrays import offsets_of, owners, ranges, runs, scramble
 from articlemill.llm.frames import Corpus, text_column
-from articlemill.llm.parcels import bucket_of
+from articlemill.llm.parcels import bucket_of, in_turn
 from articlemill.llm.texts import Texts, chunk_slices
 from articlemill.llm.token_ids import (
     DEFAULT_TOKENIZER,
@@ -20,7 +20,7 @@ from articlemill.llm.token_ids import (
     WordEncoder,
 )
 
-_CUT = "group long, lot long, doc_id long, start long, doc_tokens long, token_ids binary"
+_CUT = "group int, lot long, doc_id long, start long, doc_tokens long, token_ids binary"
 _PLACED = (
     "doc_id long, start long, length long, token_ids binary, doc_tokens long, "
     "sequence_id long, offset long"
@@ -101,8 +101,8 @@ def pack_documents(
             for rows in chunk_slices(batch["text"], ENCODING_CHUNK_BYTES):
                 yield _cut(batch[rows], encoder, packing, groups, width)
 
-    pieces = _with_lots(corpus, packing.seed).mapInArrow(cut, _CUT)
-    return pieces.groupBy("group").applyInArrow(lambda group: _pack(group, packing, width), _PLACED)
+    pieces = in_turn(_with_lots(corpus, packing.seed).mapInArrow(cut, _CUT), "group")
+    return pieces.applyInArrow(lambda group: _pack(group, packing, width), _PLACED)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, padding: int = 0) -> DataFrame:
@@ -146,7 +146,7 @@ def _cut(
     lots = scramble(docs["lot"].to_numpy()[rows] + starts).view(np.int64)
     return pa.record_batch(
         {
-            "group": bucket_of(lots, groups),
+            "group": bucket_of(lots, groups).astype(np.int32),
             "lot": lots,
             "doc_id": docs["doc_id"].take(rows),
             "start": starts,

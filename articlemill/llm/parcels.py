@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, GroupedData
 
 from articlemill.llm.arrays import LOW_BYTES, octets, offsets_of, runs, scramble
 from articlemill.llm.texts import Texts
+from articlemill.runtime.session import shuffle_partitions
 
-PARCEL = "bucket long, size long, layout binary, records binary"
+PARCEL = "bucket int, size long, layout binary, records binary"
 
 #: The most parcels that a sender makes of its records.
 FAN_OUT = 4096
@@ -55,8 +56,16 @@ class Exchange:
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """The parcels from ``pack``, in one group for each bucket."""
         for stride in self.strides[1:]:
-            parcels = parcels.groupBy("bucket").applyInArrow(_relay(stride), PARCEL)
-        return parcels.groupBy("bucket")
+            parcels = in_turn(parcels, "bucket").applyInArrow(_relay(stride), PARCEL)
+        return in_turn(parcels, "bucket")
+
+
+def in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive integers, and deal the groups to the tasks in turn.
+
+    Hashing the numbers would give some tasks twice as many of these large groups as others.
+    """
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
 
 
 def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
@@ -101,7 +110,7 @@ def _pack(stride: int, buckets: np.ndarray, fields: tuple[np.ndarray, ...]) -> p
     records = np.hstack(parts)
     return pa.record_batch(
         {
-            "bucket": stops[order[first]].astype(np.int64),
+            "bucket": stops[order[first]].astype(np.int32),
             "size": sizes,
             "layout": pa.repeat(layout.tobytes(), len(sizes)),
             "records": Texts(records.ravel(), offsets_of(sizes * records.shape[1])).to_arrow(),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from articlemill.llm.arrays import offsets_of, owners, rabin_karp, ranges, runs, scramble
 from articlemill.llm.frames import Corpus
-from articlemill.llm.parcels import PARCEL, Exchange, unpack
+from articlemill.llm.parcels import PARCEL, Exchange, in_turn, unpack
 from articlemill.llm.texts import Texts, Words, lists
 
 _SIGNATURE = (
@@ -31,10 +31,11 @@ def signatures(corpus: Corpus, width: int, threshold: Fraction) -> DataFrame:
     so even a shingle that all documents have makes only one record per shard.
     """
     exchange = corpus.exchange()
-    shingler, shards = _Shingler(width, threshold, exchange), corpus.shards(exchange.buckets)
-    counts = shards.groupBy("shard").applyInArrow(lambda shard: shingler.count(shard), PARCEL)
+    shingler = _Shingler(width, threshold, exchange)
+    shards = in_turn(corpus.shards(exchange.buckets), "shard")
+    counts = shards.applyInArrow(lambda shard: shingler.count(shard), PARCEL)
     totals = exchange.deliver(counts).applyInArrow(lambda bucket: shingler.total(bucket), PARCEL)
-    together = shards.groupBy("shard").cogroup(exchange.deliver(totals))
+    together = shards.cogroup(exchange.deliver(totals))
     return together.applyInArrow(lambda shard, found: shingler.sign(shard, found), _SIGNATURE)
 
 
