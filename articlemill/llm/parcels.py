@@ -5,6 +5,8 @@ each field as its distance from the smallest value, in just as many bytes as tha
 shuffles the parcels and groups them by ``bucket``.
 """
 
+import itertools
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,8 +20,8 @@ from articlemill.runtime.session import shuffle_partitions
 
 PARCEL = "bucket int, size long, layout binary, records binary"
 
-#: The most parcels that a sender makes of its records.
-FAN_OUT = 4096
+#: The most parcels that a sender makes. With fewer records each, a second shuffle is cheaper.
+FAN_OUT = 1 << 15
 
 _FIELD = np.dtype([("least", "<i8"), ("width", "u1")])
 
@@ -40,10 +42,9 @@ class Exchange:
     @classmethod
     def over(cls, buckets: int) -> "Exchange":
         """The exchange with the fewest shuffles for this many buckets."""
-        strides = [1]
-        while strides[0] * FAN_OUT < buckets:
-            strides.insert(0, min(strides[0] * FAN_OUT, -(-buckets // FAN_OUT)))
-        return cls(buckets, tuple(strides))
+        shuffles = next(count for count in itertools.count(1) if FAN_OUT**count >= buckets)
+        fan_out = math.ceil(buckets ** (1 / shuffles))
+        return cls(buckets, tuple(fan_out**left for left in reversed(range(shuffles))))
 
     def bucket_of(self, values: np.ndarray) -> np.ndarray:
         """The bucket of each 64-bit value."""

@@ -20,5 +20,5 @@ def test_records_survive_packing(records):
 
 def test_a_sender_makes_few_parcels_however_many_buckets_there_are():
     exchange, values = Exchange.over(50_000_000), np.arange(300_000)
-    assert len(exchange.strides) == 3
+    assert len(exchange.strides) == 2
     assert len(exchange.pack(exchange.bucket_of(values), values)) <= FAN_OUT
