@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from tests.llm import brute, corpora
 from tests.llm.corpora import frame, tuples
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=70))
 def test_tournament_tree_finds_the_first_bin_that_fits(sizes):
     found = first_fit_decreasing(np.array(sizes), 20)

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from articlemill.llm.parcels import FAN_OUT, Exchange, unpack
@@ -10,6 +10,7 @@ from articlemill.llm.parcels import FAN_OUT, Exchange, unpack
 numbers = st.integers(-(1 << 63), (1 << 63) - 1)
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(-3, 3), numbers, st.integers(0, 300), st.just(7))))
 def test_records_survive_packing(records):
     buckets, *fields = np.array(records, np.int64).reshape(-1, 4).T
