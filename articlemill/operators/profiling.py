@@ -13,6 +13,7 @@ from articlemill.operators.counting import (
     with_token_counts,
 )
 from articlemill.operators.statistics import describe, per_tokenizer, rows_of
+from articlemill.runtime.scratch import checkpoint
 
 #: The wording of a report, by the profile column or kind of text that each part stands for.
 ENTRY_LABELS = {"entries": "Total entries", "distinct_ids": "Distinct article_ids"}
@@ -48,11 +49,7 @@ def entry_statistics(rows: DataFrame) -> DataFrame:
 
 
 def token_statistics(
-    rows: DataFrame,
-    by: Sequence[str],
-    text_column: str,
-    summary_column: str,
-    vocabularies: Sequence[Vocabulary],
+    counted: DataFrame, by: Sequence[str], vocabularies: Sequence[Vocabulary]
 ) -> DataFrame:
     """``describe`` of the token counts per group, ``tokenizer`` and ``text_kind``."""
     counts = (
@@ -60,7 +57,6 @@ def token_statistics(
         for v in vocabularies
         for kind in TEXT_KINDS
     )
-    counted = with_text_and_summary_counts(rows, text_column, summary_column, vocabularies)
     lengths = counted.select(*by, rows_of(*counts))
     return describe(lengths, [*by, "tokenizer", "text_kind"], "tokens")
 
@@ -76,8 +72,13 @@ def profile_corpus(
     Either column may hold strings or lists of sentences. Sections per article are described only
     for a corpus of sections, which is one with a ``section_id`` column.
     """
-    tokens = token_statistics(rows, ["split"], text_column, summary_column, vocabularies)
     sections = SECTION_LABELS if "section_id" in rows.columns else ()
+    counted = with_text_and_summary_counts(rows, text_column, summary_column, vocabularies)
+    if not all(file.endswith(".parquet") for file in rows.inputFiles()):
+        # Only Parquet yields the ids without the texts being read a second time.
+        counts = (count_column(v, kind) for v in vocabularies for kind in TEXT_KINDS)
+        rows = counted = checkpoint(counted.select("split", "article_id", *counts))
+    tokens = token_statistics(counted, ["split"], vocabularies)
     return tokens.join(entry_statistics(rows), "split").select(
         "split", "tokenizer", "text_kind", *ENTRY_LABELS, *sections, *TOKEN_LABELS
     )
@@ -132,7 +133,9 @@ def report_lines(
 def profile_section_kinds(sections: DataFrame, vocabulary: Vocabulary = LED) -> DataFrame:
     """Per split and section kind: lengths of texts and summaries, and the ratio of their sums."""
     key = ["split", "section_id"]
-    tokens = token_statistics(sections, key, "section_text", "section_summary", [vocabulary])
+    texts = "section_text", "section_summary"
+    counted = with_text_and_summary_counts(sections, *texts, [vocabulary])
+    tokens = token_statistics(counted, key, [vocabulary])
 
     def of(kind: str, statistic: str) -> Column:
         return F.max(F.when(F.col("text_kind") == kind, F.col(f"{statistic}_tokens")))

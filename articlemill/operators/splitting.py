@@ -5,13 +5,16 @@ order (see ``cuts``), so the articles are labelled where they lie instead of bei
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articlemill.functions.hashing import DEFAULT_SEED, in_lowest_share, random_key
-from articlemill.operators.cuts import Cut, mark_first, random_order
+from articlemill.operators.cuts import Cut, random_order
 from articlemill.operators.joins import exclude_ids, look_up
+from articlemill.operators.numbering import number_copies
 from articlemill.operators.sampling import share_of
 from articlemill.runtime.scratch import checkpoint
 from articlemill.schemas import TEST, TRAIN, VAL, VALIDATION, WORKING_SPLITS
@@ -71,11 +74,16 @@ def _label(articles: DataFrame, id_split: Column, train: Cut, val: Cut) -> DataF
     """Give each row the split of its id, unless it has none or lies beyond that split's cut."""
     split = F.col("split")
     labelled = articles.withColumn("split", F.when(_has_id(), id_split).otherwise(DROPPED))
-    marked = mark_first(labelled, train.among(split == TRAIN), "_in_train")
-    marked = mark_first(marked, val.among(split == VAL), "_in_val")
-    is_kept = F.col("_in_train") | F.col("_in_val") | (split == TEST)
-    relabelled = marked.withColumn("split", F.when(is_kept, split).otherwise(DROPPED))
-    return relabelled.drop("_in_train", "_in_val")
+    train, val = train.among(split == TRAIN), val.among(split == VAL)
+    marked = labelled.withColumn("_kept", train.reached | val.reached | (split == TEST))
+    if among_copies := [cut.tied for cut in (train, val) if cut.surplus]:
+        is_divided = reduce(or_, among_copies)
+        places = F.when(split == TRAIN, train.tied_taken).otherwise(val.tied_taken)
+        copies = number_copies(labelled.where(is_divided), "_kept", by=["split"])
+        copies = copies.withColumn("_kept", F.col("_kept") <= places)
+        marked = marked.where(~is_divided).unionByName(copies)
+    label = F.when(F.col("_kept"), split).otherwise(DROPPED)
+    return marked.withColumn("split", label).drop("_kept")
 
 
 def split_articles_by_row(

@@ -8,9 +8,10 @@ from articlemill.catalog import JOBS
 from articlemill.operators.funnel import select_articles
 from articlemill.operators.parsing import is_good, parse_lines
 from articlemill.operators.revisions import newer_versions
+from articlemill.operators.splitting import Shares, split_articles
 from articlemill.runtime.session import settings
 from articlemill.sources.tables import read_table
-from tests.helpers import plan_of
+from tests.helpers import plan_of, write_tables
 
 TEXT_COLUMNS = {"article_text", "abstract_text", "sections", "section_text", "section_summary"}
 
@@ -115,3 +116,12 @@ def test_the_sample_is_a_filter_below_the_tokenizer(spark, sample_root):
 def test_a_line_is_parsed_once(spark, awkward_root):
     parsed = parse_lines(read_table(spark, awkward_root, "article_lines"))
     assert plan_of(parsed).count("from_json") == 1
+
+
+def test_two_cuts_among_copies_take_only_one_further_scan(spark, tmp_path):
+    copies = [{"article_id": str(n % 23)} for n in range(23 * 7)]
+    articles = read_table(spark, write_tables(tmp_path, {"articles": copies}), "articles")
+    labelled = split_articles(articles, shares=Shares(train=0.5))
+    assert plan_of(labelled).count("FileScan") == 2
+    sizes = dict(labelled.groupBy("split").count().collect())
+    assert sizes == {"train": 80, "val": 38, "test": 35, "dropped": 8}
