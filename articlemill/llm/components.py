@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from articlemill.llm.frames import Workspace
+from articlemill.llm.frames import Workspace, summarised
 
 
 def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return summarised(edges, "node", F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

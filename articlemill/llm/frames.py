@@ -97,6 +97,15 @@ def text_column() -> Column:
     return F.col("text").cast("string")
 
 
+def summarised(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``rows`` aggregated by ``key``, for a join to rows in which one key may be very frequent.
+
+    Spark divides a skewed join among tasks only if both sides are shuffled for it. Grouping by the
+    wrapped key keeps this side from counting as partitioned already.
+    """
+    return rows.groupBy(F.array(key).alias(key)).agg(*aggregates).withColumn(key, F.col(key)[0])
+
+
 def field_names(fields: str) -> list[str]:
     """The names in a DDL list of fields."""
     return StructType.fromDDL(fields).names

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from articlemill.llm.arrays import owners
 from articlemill.llm.components import connected_components, local_components
-from articlemill.llm.frames import LAST_ID, Corpus, Workspace, store
+from articlemill.llm.frames import LAST_ID, Corpus, Workspace, store, summarised
 from articlemill.llm.shingles import signatures
 from articlemill.llm.texts import flatten
 
@@ -125,13 +125,13 @@ def _assign_blocks(sets: DataFrame) -> DataFrame:
         F.count("*").alias("members"), F.sum(F.col("n_shared") + _MEMBER_LOAD).alias("load")
     )
     postings = groups.withColumn("shingle", F.explode("prefix"))
-    crowds = postings.groupBy("shingle").agg(F.sum("members").alias("crowd"))
+    crowds = summarised(postings, "shingle", F.sum("members").alias("crowd"))
     placed = (
         postings.join(crowds.where(F.col("crowd") > 1), "shingle")
         .groupBy("group_digest", "load")
         .agg(F.max(F.struct("crowd", "shingle"))["shingle"].alias("family"))
     )
-    families = placed.groupBy("family").agg(F.ceil(F.sum("load") / _BLOCK_LOAD).alias("blocks"))
+    families = summarised(placed, "family", F.ceil(F.sum("load") / _BLOCK_LOAD).alias("blocks"))
     part = F.pmod(F.xxhash64("set_digest"), F.ceil(F.col("load") / (_BLOCK_LOAD // 8)))
     block = F.xxhash64("family", F.pmod(F.xxhash64("group_digest", part), F.col("blocks")))
     members = sets.join(placed.join(families, "family"), "group_digest")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from articlemill.llm.arrays import offsets_of, ranges, runs, scramble
 from articlemill.llm.components import local_components
+from articlemill.llm.frames import summarised
 from articlemill.llm.texts import flatten
 
 #: A larger pool is cut into slices of about this many vectors, and a task compares two slices.
@@ -60,7 +61,7 @@ def propose(pools: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     Each comparison of two slices offers a node its ``width`` nearest members that reach its
     ``floor``, and as many more links as it takes to keep all that is linked there connected.
     """
-    sizes = pools.groupBy("pool").agg(F.count("*").alias("size"), F.bool_or("is_new").alias("due"))
+    sizes = summarised(pools, "pool", F.count("*").alias("size"), F.bool_or("is_new").alias("due"))
     sizes = sizes.where(F.col("due") & (F.col("size") > 1))
     slices = F.ceil(F.col("size") / SLICE_SIZE)
     seats = pools.join(sizes, "pool").select(
