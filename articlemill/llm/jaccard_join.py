@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from articlemill.llm import prefix_blocks as blocks
 from articlemill.llm.arrays import owners
 from articlemill.llm.components import connected_components, local_components
-from articlemill.llm.frames import LAST_ID, Corpus, Workspace, store, summarised
+from articlemill.llm.frames import LAST_ID, Corpus, Workspace, store
 from articlemill.llm.shingles import signatures
 from articlemill.llm.texts import flatten
 
@@ -26,15 +27,16 @@ _KEY = ["id", "variant"]
 _NODE = "struct<id: long, variant: long>"
 _VERIFIED = f"node {_NODE}, root {_NODE}, n_links long"
 
-#: A block is sized for this many shingles, and every member counts as some more.
-_BLOCK_LOAD = 1 << 18
-_MEMBER_LOAD = 1 << 10
+#: Up to this many blocks in a family, joining all pairs of them is the quickest way.
+_FEW_BLOCKS = 8
 
 #: Shingles that are compared in one matrix product.
 _SLAB = 4096
 
 
-def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     A shingle is ``width`` consecutive words, with A to Z in lower case, compared by a 64-bit hash.
@@ -44,7 +46,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
     Adds these columns, in the place of any of the same name; other columns pass through:
 
     * ``n_shingles``: the size of the document's set
-    * ``n_links``: the other rows that it is linked with directly
+    * ``n_links``: the other rows that it is linked with directly. Counting them takes comparing
+      all pairs in a crowd of near copies; without ``count_links`` a crowd takes linear time.
     * ``component_id``: the smallest id that it reaches by links, its own included
 
     Every row is returned. A null text or one without words has no shingles and no links, and a
@@ -52,10 +55,10 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
     nothing. A null id counts as larger than all others. No rows give no rows.
     """
     corpus = Corpus.of(docs)
-    added = ["n_shingles", "n_links", "component_id"]
+    added = ["n_shingles", *["n_links"] * count_links, "component_id"]
     root = F.col("root.id")
     component = F.when(root == LAST_ID, F.col("row.doc_id").cast("long")).otherwise(root)
-    rows = corpus.beside(_classes(corpus, width, threshold), added)
+    rows = corpus.beside(_classes(corpus, width, threshold, count_links), added)
     return rows.withColumn("component_id", component).select("row.*", *added)
 
 
@@ -65,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Rows without words are in no class and all stay.
     """
     corpus = Corpus.of(docs)
-    rows = corpus.beside(_classes(corpus, width, threshold), [])
+    rows = corpus.beside(_classes(corpus, width, threshold, count_links=False), [])
     roots = rows.where(F.col("root") == F.struct(*_KEY))
     if corpus.has_unique_ids:
         return roots.select("row.*")
@@ -74,8 +77,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return single.select("row").union(roots.where(~has_words).select("row")).select("row.*")
 
 
-def _classes(corpus: Corpus, width: int, similarity: float) -> DataFrame:
-    """Per document key: ``n_shingles``, ``n_links`` and the key of its component's ``root``."""
+def _classes(corpus: Corpus, width: int, similarity: float, count_links: bool) -> DataFrame:
+    """Per document key: ``n_shingles``, the key of its component's ``root``, maybe ``n_links``."""
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("the width must be at least 1, and the threshold above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -88,13 +91,7 @@ def _classes(corpus: Corpus, width: int, similarity: float) -> DataFrame:
                 F.min("node").alias("node"), F.sum("rows").alias("copies")
             )
         )
-        members = workspace.store(_assign_blocks(sets))
-        seats = members.select("block", "node", "copies").join(_tiles(members, threshold), "block")
-        contents = suspects.select("node", "group_digest", "size", "n_shared", "prefix", "shared")
-        tiles = seats.join(contents, "node").groupBy("low", "high")
-        verified = workspace.store(
-            tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), _VERIFIED)
-        )
+        verified = _link_sets(sets, suspects, threshold, count_links, workspace)
 
         roots = connected_components(verified.select("node", "root"), workspace)
         links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -104,67 +101,39 @@ def _classes(corpus: Corpus, width: int, similarity: float) -> DataFrame:
             F.coalesce("root", "node").alias("root"),
         )
         own_repeats = F.when(F.col("size") > 0, F.col("rows") - 1).otherwise(0)
-        return store(
-            documents.join(by_set, "set_digest", "left").select(
-                *_KEY,
-                F.col("size").alias("n_shingles"),
-                F.coalesce("n_links", own_repeats).alias("n_links"),
-                F.coalesce("root", "node").alias("root"),
-            )
+        classes = documents.join(by_set, "set_digest", "left").select(
+            *_KEY,
+            F.col("size").alias("n_shingles"),
+            F.coalesce("n_links", own_repeats).alias("n_links"),
+            F.coalesce("root", "node").alias("root"),
         )
+        return store(classes if count_links else classes.drop("n_links"))
 
 
-def _assign_blocks(sets: DataFrame) -> DataFrame:
-    """The sets that may have a partner, each with a ``block``.
+def _link_sets(
+    sets: DataFrame, suspects: DataFrame, threshold: Fraction, all_links: bool, workspace: Workspace
+) -> DataFrame:
+    """The rows of ``_join_tile`` for all pairs of blocks that matter.
 
-    A group joins the family of the prefix shingle that most sets have, which keeps near copies
-    together. A large family is cut into blocks between its groups, and only a group that is large
-    itself is divided.
+    Unless ``all_links`` are wanted, large families are first connected through a few pairs, and
+    what is connected by then is not compared any further.
     """
-    groups = sets.groupBy("group_digest", "prefix").agg(
-        F.count("*").alias("members"), F.sum(F.col("n_shared") + _MEMBER_LOAD).alias("load")
-    )
-    postings = groups.withColumn("shingle", F.explode("prefix"))
-    crowds = summarised(postings, "shingle", F.sum("members").alias("crowd"))
-    placed = (
-        postings.join(crowds.where(F.col("crowd") > 1), "shingle")
-        .groupBy("group_digest", "load")
-        .agg(F.max(F.struct("crowd", "shingle"))["shingle"].alias("family"))
-    )
-    families = summarised(placed, "family", F.ceil(F.sum("load") / _BLOCK_LOAD).alias("blocks"))
-    part = F.pmod(F.xxhash64("set_digest"), F.ceil(F.col("load") / (_BLOCK_LOAD // 8)))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("group_digest", part), F.col("blocks")))
-    members = sets.join(placed.join(families, "family"), "group_digest")
-    return members.select(block.alias("block"), "node", "copies", "size", "n_shared", "prefix")
+    contents = suspects.select("node", "group_digest", "size", "n_shared", "prefix", "shared")
 
+    def join(members: DataFrame, pairs: DataFrame) -> DataFrame:
+        sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+        seats = members.select("block", "node", "copies").join(sides, "block")
+        tiles = seats.join(contents, "node").groupBy("low", "high")
+        return workspace.store(tiles.applyInArrow(lambda t: _join_tile(t, threshold), _VERIFIED))
 
-def _tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of blocks (``low``, ``high``) to join, with a row for each ``block`` of a pair.
-
-    Each block meets itself, and others through a prefix shingle that could be the first common one
-    of a linked pair: both sets must have enough shingles left after it.
-    """
-    part, whole = threshold.numerator, threshold.denominator
-    left_over = F.col("n_shared") - F.col("pos")
-    postings = (
-        members.select("block", "size", "n_shared", F.posexplode("prefix").alias("pos", "shingle"))
-        .groupBy("shingle", "block")
-        .agg(
-            F.min("size").alias("least"),
-            F.max(left_over).alias("left_over"),
-            F.bool_or((whole + part) * left_over >= 2 * part * F.col("size")).alias("early"),
-        )
-    )
-    smaller, larger = postings.where("early").alias("a"), postings.alias("b")
-    overlap = F.least("a.left_over", "b.left_over")
-    meetings = smaller.join(larger, "shingle").where(
-        (F.col("a.block") != F.col("b.block"))
-        & ((whole + part) * overlap >= part * (F.col("a.least") + F.col("b.least")))
-    )
-    blocks = "a.block", "b.block"
-    pairs = meetings.select(F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high"))
-    pairs = pairs.union(members.select("block", "block")).distinct()
-    return pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    members = workspace.store(blocks.with_blocks(blocks.with_families(sets)))
+    crowds = members.where(F.col("blocks") > _FEW_BLOCKS)
+    if all_links or crowds.isEmpty():
+        return join(members, blocks.candidate_pairs(members, threshold))
+    known = join(crowds, blocks.tree_pairs(crowds))
+    roots = connected_components(known.select("node", "root"), workspace)
+    members = workspace.store(blocks.with_blocks(blocks.with_connected_families(members, roots)))
+    return known.union(join(members, blocks.candidate_pairs(members, threshold)))
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -186,7 +155,7 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     group_pairs &= suffices(np.minimum.outer(n_shared, n_shared), leaders, leaders)
 
     candidates = group_pairs[np.ix_(group[left], group[right])]
-    if block[left[0]] == block[right[0]]:
+    if tile["low"][0] == tile["high"][0]:
         candidates = np.triu(candidates, 1)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
     left, right, candidates = left[rows], right[columns], candidates[np.ix_(rows, columns)]

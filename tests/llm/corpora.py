@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "two words",
-    "no break here\x1cor\x85there",
+    "no\xa0break\u2003here\x1cor\x85there",
     "nul \x00 and nul\x00 differ from nul",
     "😀 " * 90,
     "a" * 700,

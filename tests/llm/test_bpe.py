@@ -16,7 +16,8 @@ from articlemill.llm.token_ids import DEFAULT_TOKENIZER, ByteVocabulary, WordEnc
 from tests.llm import corpora
 from tests.llm.corpora import frame, in_order, tuples
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0  　᠎as'é文1²-=.<࢏Ᲊ", "<|endoftext|>", "'re"]
+SPACES = " \n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u180e"
+TRICKY = [*SPACES, *"as'é文1²-=.<\u088f\u1c89", "<|endoftext|>", "'re"]
 texts = st.text() | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)
 
 

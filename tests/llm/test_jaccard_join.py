@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from articlemill.llm import jaccard_join
+from articlemill.llm import prefix_blocks
 from articlemill.llm.components import connected_components
 from articlemill.llm.frames import Workspace
 from articlemill.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
@@ -26,10 +26,32 @@ def test_equals_brute_force(spark, width, percent):
 
 
 def test_crowds_that_span_many_blocks_keep_every_link(spark, relayed, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_BLOCK_LOAD", 8000)
+    monkeypatch.setattr(prefix_blocks, "BLOCK_LOAD", 8000)
     assert_as_brute_force(spark, corpora.repetitive(seed=2), 2, 45)
 
 
+def test_classes_alone_need_only_few_of_a_crowds_pairs(spark, monkeypatch):
+    candidate_pairs, compared = prefix_blocks.candidate_pairs, []
+
+    def note_pairs(members, threshold):
+        pairs = candidate_pairs(members, threshold)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(prefix_blocks, "candidate_pairs", note_pairs)
+    monkeypatch.setattr(prefix_blocks, "BLOCK_LOAD", 20_000)
+    rng = random.Random(0)
+    original = corpora.prose(rng, 200)
+    crowd = [corpora.edited(rng, original, 1) for _ in range(900)]
+    fringe = [corpora.edited(rng, text, rng.randint(3, 6)) for text in crowd[:20]]
+    rows = list(enumerate(fringe + crowd))
+    result = near_duplicate_classes(frame(spark, rows), count_links=False)
+    expected = [(doc_id, root) for doc_id, *_, root in brute.jaccard_classes(rows, 5, 80)]
+    assert tuples(result, "doc_id", "component_id") == in_order(expected)
+    # The crowd fills over fifty blocks, which make more than 1250 pairs.
+    assert 1 < len({root for _, root in expected}) < 20 and compared[0] < 250
+
+
 def test_ties_case_short_texts_and_very_long_ones(spark):
     rng = random.Random(0)
     nine, long_text = "a b c d e f g h i j k", corpora.prose(rng, 300_000)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from articlemill.llm import stages
 from tests.helpers import rows_in
 from tests.llm import brute, corpora
@@ -17,7 +18,6 @@ FILTERS = [
     stages.cut_repeated_passages,
     stages.blank_secrets,
 ]
-ALL_STAGES = [(stage.__name__, stage) for stage in (*FILTERS, stages.pack)]
 
 
 def write_root(spark, folder, rows, labels) -> str:
@@ -43,7 +43,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, libr
     rows = [*enumerate(clean + junk), *planted.items()]
     labels = [(n, int(n < 45)) for n in range(5, 65)]
     root = write_root(spark, tmp_path, rows, labels)
-    pieces = rows_in(stages.run_stages(spark, root, ALL_STAGES))
+    pieces = rows_in(corpus_pipeline.run(spark, root))
     texts = {
         doc_id: library_tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist())
         for doc_id, ids in brute.laid_end_to_end(pieces, "doc_id", "start").items()
@@ -52,7 +52,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, libr
 
 
 def test_empty_tables(spark, tmp_path):
-    assert stages.run_stages(spark, write_root(spark, tmp_path, [], []), ALL_STAGES).collect() == []
+    assert corpus_pipeline.run(spark, write_root(spark, tmp_path, [], [])).collect() == []
 
 
 @pytest.mark.parametrize("stage", FILTERS)
