@@ -74,7 +74,7 @@ class Corpus:
     def beside(self, findings: DataFrame, replaced: list[str]) -> DataFrame:
         """Every document as the struct ``row``, less the ``replaced`` columns, and its findings."""
         rows = self.docs.drop(*replaced).select(*self.key(), F.struct("*").alias("row"))
-        return rows.join(findings, ["id", "variant"], "left")
+        return join_findings(rows, findings, "left")
 
     def portions(self, text_bytes_each: int) -> int:
         """Into how many portions of at most this size the corpus divides; a row counts a little."""
@@ -97,6 +97,15 @@ def text_column() -> Column:
     return F.col("text").cast("string")
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join by document key, with the same plan at every size.
+
+    Findings grow with the corpus, and their compressed size says little about their size in
+    memory, so they are never broadcast.
+    """
+    return rows.join(findings.hint("merge"), ["id", "variant"], how)
+
+
 def summarised(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """``rows`` aggregated by ``key``, for a join to rows in which one key may be very frequent.
 

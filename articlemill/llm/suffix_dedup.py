@@ -33,7 +33,14 @@ from articlemill.llm.arrays import (
     ranges,
     runs,
 )
-from articlemill.llm.frames import Corpus, Workspace, computed_columns, field_names, store
+from articlemill.llm.frames import (
+    Corpus,
+    Workspace,
+    computed_columns,
+    field_names,
+    join_findings,
+    store,
+)
 from articlemill.llm.parcels import PARCEL
 from articlemill.llm.repeats import Places, RepeatCounter
 from articlemill.llm.suffix_array import suffix_arrays
@@ -80,7 +87,7 @@ def remove_repeated_strings(
         count_anchors = partial(_count_anchors, counter, length, anchor)
         anchors = corpus.ordered_texts().mapInArrow(count_anchors, PARCEL)
         shared = workspace.store(counter.intervals(anchors))
-        suspects = corpus.texts().join(shared, ["id", "variant"])
+        suspects = join_findings(corpus.texts(), shared, "inner")
         order = ["anchor", "content", "id", "variant", "start", "task"]
         segments = (
             suspects.mapInArrow(partial(_cut_segments, length, anchor), _SEGMENT)
