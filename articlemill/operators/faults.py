@@ -32,7 +32,7 @@ def article_faults(
 
     checked = keywords.with_match(with_body_counts(articles, vocabularies), RAW_HEADINGS, "known")
     markup = F.exists("abstract_text", holds_markup).alias("markup")
-    narrow = checked.select("split", "article_id", *BODY_COUNTS.names, "known", markup)
+    narrow = checkpoint(checked.select("split", "article_id", *BODY_COUNTS.names, "known", markup))
     applies = (
         F.isnull("article_id"),
         F.col("home") < place,

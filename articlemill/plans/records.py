@@ -71,8 +71,11 @@ def carry_fields_job(
 
 
 def _write_records(rows: DataFrame, path: str, *more_columns: str) -> None:
-    """Write each article, ``more_columns`` and the members of ``extra_json`` as one JSON object."""
-    declared = F.to_json(F.struct(*ARTICLE.names, *more_columns))
-    objects = declared, F.col("extra_json")
+    """Write each article and the members of its ``extra_json`` as one JSON object.
+
+    ``more_columns`` come last, so that readers prefer them to extra fields of the same names.
+    """
+    declared, more = (F.to_json(F.struct(*names)) for names in (ARTICLE.names, more_columns))
+    objects = declared, F.col("extra_json"), more
     members = (F.nullif(F.substring(text, 2, F.length(text) - 2), F.lit("")) for text in objects)
     write_text_file(rows.select(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))), path)

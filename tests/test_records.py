@@ -56,3 +56,9 @@ def test_values_keep_their_spelling(spark, tmp_path):
     assert values in (tmp_path / "train.txt").read_text()
     quarantine = spark.read.parquet(str(tmp_path / "records" / "counted" / "output=quarantine"))
     assert quarantine.select("status", "line").collect() == [("malformed", "no record")]
+
+
+def test_a_stale_count_among_the_fields_does_not_hide_the_fresh_one(spark, tmp_path):
+    (tmp_path / "orig_train.txt").write_text('{"LEDtextT": 99}\n')
+    carry_fields_job(spark, tmp_path, tmp_path)
+    assert read_records(tmp_path / "countedTokens.txt") == [{"LEDtextT": 2, "PXtextT": 1}]
