@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from articlemill.functions.vocabulary import BYTE_LEVEL_PATTERN
 from articlemill.llm.arrays import offsets_of, ranges
 from articlemill.llm.backtracking import Backtracker
 from articlemill.llm.frames import add_columns, text_column
@@ -22,7 +23,6 @@ from articlemill.llm.texts import Texts, structs
 from articlemill.llm.token_ids import (
     DEFAULT_TOKENIZER,
     ID_TYPE,
-    SPLIT_PATTERN,
     ByteVocabulary,
     WordEncoder,
     pack_ids,
@@ -40,7 +40,7 @@ class BacktrackingEncoder(WordEncoder):
         self._backtracker = backtracker
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._pattern = regex.compile(BYTE_LEVEL_PATTERN)
         self._exact_splitter = ByteLevel(add_prefix_space=False)
 
     def encode_word(self, word: str) -> bytes:

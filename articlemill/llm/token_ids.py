@@ -13,11 +13,9 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
+from articlemill.functions.vocabulary import BYTE_LEVEL_PATTERN
 from articlemill.llm.texts import Texts, is_space
 
-#: How byte-level BPE divides a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 #: Token ids travel as binary values of little-endian unsigned 32-bit integers.
@@ -71,7 +69,10 @@ class ByteVocabulary:
         special = set(self.specials.values())
         ranks = {token: n for n, token in enumerate(self.tokens) if token and n not in special}
         return tiktoken.Encoding(
-            self.version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.specials
+            self.version,
+            pat_str=BYTE_LEVEL_PATTERN,
+            mergeable_ranks=ranks,
+            special_tokens=self.specials,
         )
 
 

@@ -53,6 +53,11 @@ def test_long_words_that_need_backtracking(encoder, library_tokenizer, vocabular
     assert_as_library(encoder, library_tokenizer, [*words, "".join(words), *runs])
 
 
+def test_very_long_runs_of_white_space(encoder, library_tokenizer):
+    texts = ["a" + " " * length + "b" for length in (255, 256, 257, 258, 513, 1_100_000)]
+    assert_as_library(encoder, library_tokenizer, texts)
+
+
 @settings(deadline=None, max_examples=50)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(50_200, 50_300)), max_size=4))
 def test_any_ids_are_decoded_as_by_the_library(vocabulary, library_tokenizer, rows):
