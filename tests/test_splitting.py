@@ -1,6 +1,7 @@
 """Splits are exact in size, share no id, and depend on nothing but the rows and the seed."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,13 +75,15 @@ def test_cuts_inside_ids_and_among_copies(spark, awkward_root, train):
 
 
 @pytest.mark.parametrize("by_row", [False, True])
-def test_both_cuts_among_copies(spark, awkward_root, by_row):
+def test_both_cuts_among_copies(spark, awkward_root, monkeypatch, by_row):
+    monkeypatch.setattr(operators, "_label", label := Mock(wraps=operators._label))
     different = read_table(spark, awkward_root, "articles").where("article_id < '002'").distinct()
     articles = spark.createDataFrame(rows_in(different) * 37, ARTICLE)
     by_content = articles.orderBy(random_key(42, *articles.columns), *articles.columns)
     ordered = rows_in(by_content) if by_row else in_id_order(articles, 42)
     result = (split_articles_by_row if by_row else split_articles)(articles, 42, Shares(0.61, 0.37))
-    assert plan_of(result).count("Window [") > 1
+    *_, train, val = label.call_args.args
+    assert train.surplus and val.surplus and plan_of(result).count("Window [") == 1
     assert_same_rows(result, split_in_order(ordered, Shares(0.61, 0.37)))
 
 
