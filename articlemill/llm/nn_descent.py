@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from articlemill.llm.components import connected_components
 from articlemill.llm.frames import LAST_ID, Workspace, id_or_last, store
-from articlemill.llm.vector_pools import SLICE_SIZE, cosines, matrices, propose, random_pools
+from articlemill.llm.vector_crowds import Crowds
+from articlemill.llm.vector_pools import (
+    SLICE_SIZE,
+    cosines,
+    matrices,
+    propose,
+    random_pools,
+    slices_of_large,
+)
 from articlemill.runtime.session import ship_package
 
 _log = logging.getLogger(__name__)
@@ -31,6 +39,8 @@ class Search:
     #: The starting length of a neighbour list, and its factor of growth once links fill it.
     neighbours: int = 8
     growth: int = 16
+    #: Neighbours that each have this many links become a crowd, whose links are only counted.
+    crowd_links: int = 32
     #: How many random divisions of the space give the lists their first entries.
     tables: int = 20
     #: Descent ends when no list is full of links and at most this share of them gained one.
@@ -58,7 +68,8 @@ def near_duplicate_vectors(
     Every different vector keeps a list of its nearest known neighbours. In each step the neighbours
     of a vector, in both directions, are compared with each other, and the lists take what is
     nearer. A list that holds nothing but links is enlarged, so the number of links has no limit.
-    Links can be missed, and an audit against exhaustive search measures how many.
+    A crowd of near copies leaves the lists, and the links within it are counted exactly. Other
+    links can be missed, and an audit against exhaustive search measures how many.
 
     Adds these columns, in the place of any of the same name; other columns pass through:
 
@@ -83,13 +94,13 @@ def near_duplicate_vectors(
         graph = _Graph(nodes, threshold, search, workspace)
         for start in range(search.max_starts):
             graph.descend(start)
-            links = workspace.store(graph.links())
-            recall = _audit(nodes, links, threshold, search.probes, search.seed + start)
+            counts = workspace.store(graph.link_counts())
+            recall = _audit(nodes, counts, threshold, search.probes, search.seed + start)
             if recall >= search.target_recall:
                 break
         else:
             _log.warning("The audited recall is only %.3f; use more tables.", recall)
-        classes = store(_classes(nodes, links, workspace))
+        classes = store(_classes(nodes, graph.connections(), counts, workspace))
 
     own_id = F.col("row.vec_id").cast("long")
     component = F.coalesce(F.nullif(F.col("root"), F.lit(LAST_ID)), own_id)
@@ -120,36 +131,76 @@ class _Graph:
         self._search = search
         self._workspace = workspace
         self._bits = (nodes.count() // (SLICE_SIZE * 3 // 4)).bit_length()
+        self._crowds = Crowds(nodes, threshold, workspace)
         self._edges: DataFrame | None = None
-        self._lists = nodes.withColumns(
-            {"width": F.lit(search.neighbours).cast("long"), "floor": F.lit(_NO_FLOOR)}
-        )
+        self._lists = self._empty_lists(_NO_FLOOR)
 
     def descend(self, start: int) -> None:
         """Add neighbours from random pools, then join neighbours of neighbours until links stop."""
-        search = self._search
-        self._absorb(random_pools(self._nodes, search.tables, self._bits, (search.seed, start)))
-        while True:
-            self._absorb(self._neighbourhoods())
-            saturated, gained, linked = self._lists.agg(
-                F.count_if("is_saturated"), F.count_if("gained"), F.count_if(F.col("n_links") > 0)
-            ).first()
-            if not saturated and gained <= search.tolerance * linked:
-                return
-
-    def links(self) -> DataFrame:
+        search, seed = self._search, (self._search.seed, start)
+        pools = self._workspace.store(random_pools(self._nodes, search.tables, self._bits, seed))
+        self._scout(pools)
+        self._step(pools)
+        self._workspace.drop(pools)
+        while self._step(self._neighbourhoods()):
+            pass
+
+    def link_counts(self) -> DataFrame:
+        """Per ``node``, its ``linked_nodes`` and the ``linked_rows`` that they stand for."""
+        others = self._nodes.select(F.col("node").alias("neighbour"), "copies")
+        listed = self._links().join(others, "neighbour").select("node", F.lit(1), "copies")
+        sums = (F.sum(name).alias(name) for name in ("linked_nodes", "linked_rows"))
+        return self._crowds.link_counts().union(listed).groupBy("node").agg(*sums)
+
+    def connections(self) -> DataFrame:
+        """Pairs of ``node`` and ``neighbour`` that connect all that links connect."""
+        return self._links().union(self._crowds.members["node", "crowd"])
+
+    def _links(self) -> DataFrame:
         """The edges that reach the threshold, in both directions."""
         links = self._edges.where(F.col("cosine") >= self._threshold)
         return links.select("node", "neighbour").union(links.select("neighbour", "node")).distinct()
 
+    def _empty_lists(self, floor: float) -> DataFrame:
+        width = F.lit(self._search.neighbours).cast("long")
+        return self._nodes.withColumns({"width": width, "floor": F.lit(floor)})
+
+    def _offers(self, pools: DataFrame, lists: DataFrame) -> DataFrame:
+        return propose(self._crowds.named(pools, "node", "party"), lists, self._threshold)
+
+    def _scout(self, pools: DataFrame) -> None:
+        """Find the crowds in large pools from single slices, before all of these have to meet."""
+        if not (slices := slices_of_large(pools)).isEmpty():
+            offers = self._offers(slices, self._empty_lists(self._threshold))
+            links = self._workspace.store(offers["node", "neighbour"].distinct())
+            self._crowds.gather(links, self._search.crowd_links)
+            self._workspace.drop(links)
+
+    def _step(self, pools: DataFrame) -> bool:
+        """Absorb the pools and gather crowds; returns whether another step is due."""
+        self._absorb(pools)
+        search, gains = self._search, F.col("gained")
+        saturated, gained, linked, crowding = self._lists.agg(
+            F.count_if("is_saturated"),
+            F.count_if(gains),
+            F.count_if(F.col("n_links") > 0),
+            F.count_if(gains & (F.col("n_links") >= search.crowd_links)),
+        ).first()
+        links = self._edges.where(F.col("cosine") >= self._threshold)
+        # The next step takes the links within the crowds out of the lists.
+        if crowding and self._crowds.gather(links, search.crowd_links):
+            return True
+        return saturated > 0 or gained > search.tolerance * linked
+
     def _neighbourhoods(self) -> DataFrame:
-        """A pool of each node's neighbours, shared among nodes whose least link is the same.
+        """A pool of each node's neighbours, shared among nodes of one crowd or least link.
 
-        The members of a crowd have the same neighbours, which would else be compared once for each.
+        Near copies have the same neighbours, which would else be compared once for each.
         """
         forward = self._edges.select("node", "neighbour", "is_new")
         edges = forward.union(forward.select("neighbour", "node", "is_new"))
-        lists = self._lists.select("node", F.col("hub").alias("pool"), "is_saturated")
+        lists = self._crowds.named(self._lists, "node", "crowd")
+        lists = lists.select("node", F.coalesce("crowd", "hub").alias("pool"), "is_saturated")
         members = edges.join(lists, "node").select("neighbour", "pool", "is_new").union(lists)
         pools = members.groupBy("pool", F.col("neighbour").alias("node"))
         return pools.agg(F.bool_or("is_new").alias("is_new"))
@@ -157,9 +208,10 @@ class _Graph:
     def _absorb(self, pools: DataFrame) -> None:
         """Compare within the pools and keep for each node its links and its nearest others."""
         outdated = [] if self._edges is None else [self._edges, self._lists]
-        offers = propose(pools, self._lists, self._threshold).withColumn("is_new", F.lit(True))
+        offers = self._offers(pools, self._lists).withColumn("is_new", F.lit(True))
         if outdated:
-            offers = offers.union(self._edges.withColumn("is_new", F.lit(False)))
+            known = self._crowds.edges_outside(self._edges)
+            offers = offers.union(known.withColumn("is_new", F.lit(False)))
         merged = offers.repartition("node").groupBy("node", "neighbour")
         merged = merged.agg(F.max("cosine").alias("cosine"), F.bool_and("is_new").alias("is_new"))
         nearness = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
@@ -181,26 +233,27 @@ class _Graph:
         lists = self._lists.select("node", "vector", "width").join(found, "node", "left")
         is_saturated = F.coalesce(F.col("n_links") >= F.col("width"), F.lit(False))
         enlarged = F.when(is_saturated, self._search.growth * F.col("n_links"))
+        in_use = F.when(F.col("n_links") >= self._search.neighbours, F.col("width"))
         return lists.select(
             "node",
             "vector",
             "n_links",
             "gained",
             is_saturated.alias("is_saturated"),
-            F.coalesce(enlarged, "width").alias("width"),
+            F.coalesce(enlarged, in_use, F.lit(self._search.neighbours)).alias("width"),
             F.least(F.coalesce("worst", F.lit(_NO_FLOOR)), F.lit(self._threshold)).alias("floor"),
             F.least("node", "least_link").alias("hub"),
         )
 
 
-def _audit(nodes: DataFrame, links: DataFrame, threshold: float, size: int, seed: int) -> float:
+def _audit(nodes: DataFrame, found: DataFrame, threshold: float, size: int, seed: int) -> float:
     """The mean share of their true links that a sample of nodes has; 1 if they have none."""
     probes = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(size).select("node", "vector")
     shared = nodes.sparkSession.sparkContext.broadcast(probes.toArrow())
 
     def count_true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probe_ids = shared.value["node"].to_numpy()
-        by_length = {found[1].shape[1]: found for found in matrices(shared.value["vector"])}
+        by_length = {group[1].shape[1]: group for group in matrices(shared.value["vector"])}
         counts = np.zeros(len(probe_ids), np.int64)
         for batch in batches:
             for rows, matrix in matrices(batch["vector"]):
@@ -215,20 +268,21 @@ def _audit(nodes: DataFrame, links: DataFrame, threshold: float, size: int, seed
 
     truth = nodes.select("node", "vector").mapInArrow(count_true_links, "node long, due long")
     truth = truth.groupBy("node").agg(F.sum("due").alias("due"))
-    compared = truth.join(links.groupBy("node").count(), "node", "left")
-    recall = compared.agg(F.avg(F.coalesce("count", F.lit(0)) / F.col("due"))).first()[0]
+    compared = truth.join(found, "node", "left")
+    recall = compared.agg(F.avg(F.coalesce("linked_nodes", F.lit(0)) / F.col("due"))).first()[0]
     return 1.0 if recall is None else min(recall, 1.0)
 
 
-def _classes(nodes: DataFrame, links: DataFrame, workspace: Workspace) -> DataFrame:
+def _classes(
+    nodes: DataFrame, connections: DataFrame, counts: DataFrame, workspace: Workspace
+) -> DataFrame:
     """Each vector that has links, with their number and the id at its component's ``root``."""
     named = nodes.select("node", "vector", "copies", F.struct("id", "node").alias("name"))
-    others = named.select(F.col("node").alias("neighbour"), "copies", F.col("name").alias("other"))
-    links = workspace.store(links.join(others, "neighbour").join(named["node", "name"], "node"))
-    weights = links.groupBy("name").agg(F.sum("copies").alias("linked_rows"))
-    roots = connected_components(links.select("name", "other"), workspace)
+    names = named["node", "name"]
+    pairs = connections.join(names.toDF("neighbour", "other"), "neighbour").join(names, "node")
+    roots = connected_components(pairs.select("name", "other"), workspace)
     roots = roots.withColumnRenamed("node", "name")
-    classes = named.join(weights, "name", "left").join(roots, "name", "left").select(
+    classes = named.join(counts, "node", "left").join(roots, "name", "left").select(
         "vector",
         (F.col("copies") - 1 + F.coalesce("linked_rows", F.lit(0))).alias("n_links"),
         F.coalesce("root", "name")["id"].alias("root"),

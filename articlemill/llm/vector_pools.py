@@ -1,10 +1,11 @@
 """Compare the vectors within pools: random buckets at first, later neighbourhoods."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,13 @@ from articlemill.llm.texts import flatten
 #: A larger pool is cut into slices of about this many vectors, and a task compares two slices.
 SLICE_SIZE = 384
 
+#: Up to this many slices in a pool, it is not worth looking for a crowd before they all meet.
+_FEW_SLICES = 4
+
 _OFFER = "node long, neighbour long, cosine double"
+_LINK_COUNT = "node long, linked_nodes long, linked_rows long"
+
+_Columns = dict[str, np.ndarray]
 
 
 def matrices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,29 +62,67 @@ def random_pools(nodes: DataFrame, tables: int, bits: int, seed: tuple[int, int]
     return pools.withColumn("is_new", F.lit(True))
 
 
+def slices_of_large(pools: DataFrame) -> DataFrame:
+    """Each slice of each pool that is large enough to hide a crowd, as a pool of its own."""
+    sizes = summarised(pools, "pool", F.ceil(F.count("*") / SLICE_SIZE).alias("slices"))
+    large = pools.join(sizes.where(F.col("slices") > _FEW_SLICES), "pool")
+    own = F.pmod(F.xxhash64("pool", "node"), "slices")
+    return large.withColumn("pool", F.xxhash64("pool", own)).drop("slices")
+
+
 def propose(pools: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Compare the members of each pool that has a new one; returns node, neighbour and cosine.
 
     Each comparison of two slices offers a node its ``width`` nearest members that reach its
     ``floor``, and as many more links as it takes to keep all that is linked there connected.
+    Members of one ``party`` are not offered to each other.
+    """
+    tiles = _tiles(pools, nodes.select("node", "vector", "width", "floor"))
+    return tiles.mapInArrow(partial(_map_tiles, partial(_offers, threshold)), _OFFER)
+
+
+def count_links(pools: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Rows that add up to each node's links in its pool, except those within its ``party``."""
+    tiles = _tiles(pools.withColumn("is_new", F.lit(True)), nodes["node", "vector", "copies"])
+    return tiles.mapInArrow(partial(_map_tiles, partial(_link_counts, threshold)), _LINK_COUNT)
+
+
+def _tiles(pools: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Seat the members of the pools at one ``tile`` for each two slices that have to meet.
+
+    A pool's largest party gets the last slices to itself if it fills one, and these do not meet
+    each other. So a party of any size costs only its meetings with the rest of the pool.
     """
-    sizes = summarised(pools, "pool", F.count("*").alias("size"), F.bool_or("is_new").alias("due"))
-    sizes = sizes.where(F.col("due") & (F.col("size") > 1))
-    slices = F.ceil(F.col("size") / SLICE_SIZE)
-    seats = pools.join(sizes, "pool").select(
+    size, party = F.col("size"), F.col("party")
+    parties = pools.groupBy("pool", "party").agg(
+        F.count("*").alias("size"), F.bool_or("is_new").alias("due")
+    )
+    largest = F.max(F.when(party.isNotNull() & (size >= SLICE_SIZE), F.struct(size, party)))
+    apart = F.coalesce(largest["size"], F.lit(0))
+    layouts = summarised(
+        parties,
         "pool",
-        "node",
-        F.pmod(F.xxhash64("pool", "node"), slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
+        (F.bool_or("due") & (F.sum(size) > F.greatest(apart, F.lit(1)))).alias("due"),
+        largest["party"].alias("largest"),
+        F.ceil((F.sum(size) - apart) / SLICE_SIZE).alias("mixed"),
+        F.ceil(apart / SLICE_SIZE).alias("reserved"),
+    )
+    lot, mixed, reserved = F.xxhash64("pool", "node"), F.col("mixed"), F.col("reserved")
+    is_apart = party == F.col("largest")
+    own = F.when(is_apart, mixed + F.pmod(lot, reserved)).otherwise(F.pmod(lot, mixed))
+    met = F.when(is_apart, mixed).otherwise(mixed + reserved)
+    other = F.explode(F.sequence(F.lit(0), met - 1))
+    seats = pools.join(layouts.where("due"), "pool").select(
+        "pool", "node", "party", own.alias("own"), other.alias("other")
     )
     seats = seats.select(
         F.xxhash64("pool", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
         F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
         "node",
+        "party",
     )
-    tiles = seats.join(nodes.select("node", "vector", "width", "floor"), "node")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "side", "node")
-    return tiles.mapInArrow(partial(_compare, threshold), _OFFER)
+    tiles = seats.join(nodes, "node")
+    return tiles.repartition("tile").sortWithinPartitions("tile", "side", "node")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,22 +136,40 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from pending
 
 
-def _compare(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_tiles(
+    function: Callable[[np.ndarray, _Columns], _Columns], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Apply ``function`` to each tile's cosines and columns; -inf marks pairs that do not meet."""
     for batch in _whole_tiles(batches):
+        # Parties are renumbered from 0, and a node without one is a party of its own below that.
+        parties = batch["party"].dictionary_encode().indices
+        columns = {"party": pc.coalesce(parties, ~np.arange(len(batch))).to_numpy()}
+        for name in set(batch.schema.names) - {"party", "vector"}:
+            columns[name] = batch[name].to_numpy()
         for rows, matrix in matrices(batch["vector"]):
-            names = "tile", "side", "node", "width", "floor"
-            tiles, sides, nodes, widths, floors = (batch[name].to_numpy()[rows] for name in names)
             found = []
-            for first, size in zip(*runs(tiles)):
-                tile = slice(first, first + size)
-                similarity = cosines(matrix[tile], matrix[tile])
-                np.fill_diagonal(similarity, -np.inf)
-                if sides[first]:
-                    similarity[np.equal.outer(sides[tile], sides[tile])] = -np.inf
-                a, b = _choose(similarity, widths[tile], floors[tile], threshold).nonzero()
-                found.append((nodes[first + a], nodes[first + b], similarity[a, b]))
-            columns = [np.concatenate(column) for column in zip(*found)]
-            yield pa.record_batch(columns, ["node", "neighbour", "cosine"])
+            for first, size in zip(*runs(columns["tile"][rows])):
+                span = slice(first, first + size)
+                tile = {name: column[rows[span]] for name, column in columns.items()}
+                similarity = cosines(matrix[span], matrix[span])
+                similarity[np.equal.outer(tile["party"], tile["party"])] = -np.inf
+                if tile["side"][0]:
+                    similarity[np.equal.outer(tile["side"], tile["side"])] = -np.inf
+                found.append(function(similarity, tile))
+            yield pa.record_batch(
+                {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+            )
+
+
+def _offers(threshold: float, similarity: np.ndarray, tile: _Columns) -> _Columns:
+    a, b = _choose(similarity, tile["width"], tile["floor"], threshold).nonzero()
+    return {"node": tile["node"][a], "neighbour": tile["node"][b], "cosine": similarity[a, b]}
+
+
+def _link_counts(threshold: float, similarity: np.ndarray, tile: _Columns) -> _Columns:
+    links = similarity >= threshold
+    counts = {"linked_nodes": links.sum(axis=1), "linked_rows": links @ tile["copies"]}
+    return {"node": tile["node"], **counts}
 
 
 def _choose(

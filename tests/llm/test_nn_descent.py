@@ -3,9 +3,13 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from articlemill.llm.frames import Workspace
 from articlemill.llm.nn_descent import Search, near_duplicate_vectors
+from articlemill.llm.vector_pools import count_links
+from articlemill.runtime.session import ship_package
 from tests.llm import brute
 from tests.llm.corpora import in_order, tuples
 
@@ -49,6 +53,45 @@ def test_pairs_chains_copies_and_crowds_larger_than_any_list(spark):
     assert found.recall == 1
 
 
+def test_the_links_of_a_large_crowd_are_counted_but_never_stored(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = list(rng.standard_normal((200, 32)))
+    vectors += [turned(rng, vectors[0], 0.999) for _ in range(2000)]
+    vectors += [turned(rng, vectors[0], cosine) for cosine in rng.uniform(0.89, 0.98, 150)]
+    vectors += [vectors[300]] * 5 + [vectors[-1]] * 3
+    ids = rng.permutation(len(vectors)).tolist()
+    sizes, store = [], Workspace.store
+
+    def store_and_measure(workspace, rows):
+        table = store(workspace, rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "store", store_and_measure)
+    found = near_duplicate_vectors(frame(spark, list(zip(ids, np.array(vectors).tolist()))))
+    assert tuples(found.rows, *COLUMNS) == all_pairs(ids, np.array(vectors))
+    assert max(sizes) < 200 * len(vectors)
+
+
+def test_a_dense_ring_has_no_centre_and_stays_in_the_graph(spark):
+    angles = np.linspace(0, 2 * math.pi, 300, endpoint=False)
+    ring = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = near_duplicate_vectors(frame(spark, list(enumerate(ring.tolist()))))
+    assert tuples(found.rows, *COLUMNS) == all_pairs(list(range(len(ring))), ring)
+
+
+@pytest.mark.parametrize("strangers", [0, 3])
+def test_a_large_party_meets_the_rest_of_its_pool_but_not_itself(spark, strangers):
+    ship_package(spark)
+    size = 5000
+    nodes = spark.range(size).selectExpr("id AS node", "array(1D) AS vector", "2L AS copies")
+    pools = nodes.selectExpr("0L AS pool", "node", f"IF(node < {strangers}, NULL, 7L) AS party")
+    counts = count_links(pools, nodes, 0.9)
+    seats, linked_rows = counts.agg(F.count("*"), F.sum("linked_rows")).first()
+    pairs = math.perm(size, 2) - math.perm(size - strangers, 2)
+    assert seats < 1.1 * size and (linked_rows or 0) == 2 * pairs
+
+
 def test_audit_reports_what_a_feeble_search_misses_and_no_link_is_false(spark):
     rng = np.random.default_rng(1)
     halves = rng.standard_normal((700, 96))
