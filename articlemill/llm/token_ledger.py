@@ -61,6 +61,9 @@ class TokenLedger:
     rename. So a batch that was stopped has no effect, and one whose name is already on record
     does nothing. Of two writers that race, one fails and can try again.
 
+    A batch's entries are summed per document and stored in the order of their ids. So a frequent
+    id makes few entries, and a batch reads only the range of ids that it deletes or revises.
+
     Null is a source, language and id like any other, a null count is 0, and other columns are
     ignored. A batch without rows is recorded and changes nothing.
     """
@@ -119,18 +122,18 @@ class TokenLedger:
         return True
 
     def _reversals(self, state: _State, changes: DataFrame) -> DataFrame:
-        journal = self._read(state.journal, _ENTRY)
-        same = [journal[name].eqNullSafe(changes[name]) for name in ("doc_id", "tokenizer")]
-        held = _net(journal.join(changes, same, "left_semi"), ["doc_id", *_GROUP])
+        journal = self._read(state.journal, _ENTRY).where(_in_id_range(changes))
+        keys = changes.select("doc_id", "tokenizer").distinct()
+        same = [journal[name].eqNullSafe(keys[name]) for name in keys.columns]
+        held = _per_document(journal.join(keys, same, "left_semi"))
         return held.withColumns({name: -F.col(name) for name in _AMOUNTS})
 
     def _commit(self, state: _State, batch: str, entries: DataFrame) -> None:
-        journal = [*state.journal, self._write("entries", entries)]
+        journal = [*state.journal, self._write_entries(entries)]
         deltas = self._read(journal[-1:], _ENTRY).drop("doc_id")
         totals = _net(self._read(state.totals, _TOTAL).unionByName(deltas), list(_GROUP))
         if len(journal) > self._max_journal_folders:
-            whole = _net(self._read(journal, _ENTRY), ["doc_id", *_GROUP])
-            journal = [self._write("entries", whole)]
+            journal = [self._write_entries(self._read(journal, _ENTRY))]
         new = _State([*state.batches, batch], journal, [self._write("totals", totals)])
         record = join(self._path, "commits", f"{len(new.batches):010d}.json")
         self._storage.write(record, json.dumps(new._asdict()), replace=False)
@@ -147,6 +150,9 @@ class TokenLedger:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*(join(self._path, f) for f in folders))
 
+    def _write_entries(self, entries: DataFrame) -> str:
+        return self._write("entries", _per_document(entries).sortWithinPartitions("doc_id"))
+
     def _write(self, label: str, rows: DataFrame) -> str:
         folder = self._storage.new_folder(self._path, label)
         rows.write.parquet(folder)
@@ -158,6 +164,18 @@ def _typed(rows: DataFrame, *more: Column) -> DataFrame:
     return typed.fillna(0, list(_AMOUNTS))
 
 
+def _in_id_range(changes: DataFrame) -> Column:
+    """A filter for the scan that every id of ``changes`` passes; without changes, no id does."""
+    doc_id = F.col("doc_id")
+    extent = changes.agg(F.min(doc_id), F.max(doc_id), F.count_if(doc_id.isNull()))
+    low, high, nulls = extent.first()
+    return doc_id.between(F.lit(low), F.lit(high)) | (doc_id.isNull() & F.lit(nulls > 0))
+
+
+def _per_document(entries: DataFrame) -> DataFrame:
+    return _net(entries, ["doc_id", *_GROUP])
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _AMOUNTS]
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from articlemill.llm.token_ledger import DELETE, INSERT, REVISE, TokenLedger, count_tokens
+from articlemill.runtime.session import settings
 from articlemill.runtime.storage import Storage
 from tests.llm import corpora
 from tests.llm.corpora import frame, in_order, tuples
@@ -66,6 +67,26 @@ def test_a_writer_that_lost_a_race_overwrites_nothing(spark, tmp_path, changes,
     assert fast.batches() == ["fast"]
 
 
+def test_a_frequent_id_makes_one_entry_and_an_unchanged_count_none(spark, tmp_path, changes):
+    ledger, row = TokenLedger(spark, str(tmp_path)), (1, "v", "web", "en", 5)
+    ledger.apply("crowd", changes((INSERT, *row), *[(INSERT, None, "v", "web", "en", 2)] * 3000))
+    ledger.apply("same again", changes((REVISE, *row)))
+    assert spark.read.parquet(*map(str, tmp_path.glob("entries-*"))).count() == 2
+    ledger.apply("withdrawn", changes((DELETE, None, "v", None, None, None)))
+    assert tuples(ledger.totals(), *TOTAL) == [("v", "web", "en", 1, 5)]
+
+
+def test_a_batch_of_inserts_does_not_read_the_journal(spark, tmp_path, changes):
+    ledger = TokenLedger(spark, str(tmp_path))
+    ledger.apply("first", changes((INSERT, 1, "v", "web", "en", 5)))
+    for file in tmp_path.glob("entries-*/*.parquet"):
+        # Damaged on purpose for this test: opening the file now fails.
+        file.write_text("no Parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ledger.apply("second", changes((INSERT, 2, "v", "web", "en", 6)))
+    assert tuples(ledger.totals(), *TOTAL) == [("v", "web", "en", 2, 11)]
+
+
 def test_signed_entries_and_sums_at_every_level(spark, tmp_path):
     schema = "doc_id long, tokenizer string, source string, lang string, n_docs int, n_tokens int"
     entries = [(1, "v", "a", "en", 1, 9), (1, "v", "a", "en", 0, -2), (2, "v", "a", None, 1, 3)]
