@@ -5,7 +5,11 @@ A stage takes a session, the documents that the stage before it kept, and the da
 ``n_chars`` follows it. Null and repeated ids are carried along, and no rows give no rows.
 """
 
+import hashlib
+import json
+import posixpath
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +21,25 @@ from articlemill.llm.jobs import quality_model, with_checksums
 from articlemill.llm.packing import pack_documents
 from articlemill.llm.quality import judge_quality
 from articlemill.llm.suffix_dedup import remove_repeated_strings
-from articlemill.sources.tables import VARIED_TEXT_TASK_BYTES, read_table_as_stored, spread
+from articlemill.runtime.storage import Storage, join
+from articlemill.sources.tables import (
+    VARIED_TEXT_TASK_BYTES,
+    read_table_as_stored,
+    spread,
+    table_path,
+)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+class StageOutput(NamedTuple):
+    """The Parquet ``folder`` that a finished stage wrote, and the number of its ``rows``."""
+
+    name: str
+    folder: str
+    rows: int
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included.
 
@@ -64,8 +82,7 @@ def run_stages(
     spark: SparkSession, data_root: str, stages: Sequence[tuple[str, Stage]]
 ) -> DataFrame:
     """Apply the stages to the table ``documents``, with Parquet in the shared folder between."""
-    scan = read_table_as_stored(spark, data_root, "documents")
-    docs, stored = spread(scan, task_bytes=VARIED_TEXT_TASK_BYTES), []
+    docs, stored = _raw_documents(spark, data_root), []
     with Workspace(spark) as workspace:
         for _, stage in stages[:-1]:
             docs = workspace.store(stage(spark, docs, data_root))
@@ -74,6 +91,40 @@ def run_stages(
         return store(stages[-1][1](spark, docs, data_root))
 
 
+def resume_stages(
+    spark: SparkSession, data_root: str, stages: Sequence[tuple[str, Stage]], output_root: str
+) -> list[StageOutput]:
+    """Like ``run_stages``, but keep every stage's output and skip the stages that are finished.
+
+    Each attempt writes a new folder in ``output_root`` and then a receipt. A receipt holds for one
+    stage name and one input: the files of ``documents`` and ``labels`` as they are now, or the
+    very output of the stage before. Nothing is ever replaced or removed, so give a stage a new
+    name when its rules change.
+    """
+    storage = Storage(spark)
+    tables = (table_path(data_root, name) for name in ("documents", "labels"))
+    source = " ".join(map(storage.fingerprint, filter(storage.exists, tables)))
+    docs, outputs = _raw_documents(spark, data_root), []
+    for name, stage in stages:
+        made_from = hashlib.sha256(source.encode()).hexdigest()[:16]
+        path = join(output_root, "receipts", f"{name}-{made_from}.json")
+        if not storage.exists(path):
+            folder = storage.new_folder(output_root, name)
+            rows = store(stage(spark, docs, data_root), folder).count()
+            receipt = {"folder": posixpath.basename(folder), "rows": rows}
+            storage.write(path, json.dumps(receipt), replace=False)
+        receipt = json.loads(storage.read_text(path))
+        source = receipt["folder"]
+        outputs.append(StageOutput(name, join(output_root, source), receipt["rows"]))
+        docs = spark.read.parquet(outputs[-1].folder)
+    return outputs
+
+
+def _raw_documents(spark: SparkSession, data_root: str) -> DataFrame:
+    scan = read_table_as_stored(spark, data_root, "documents")
+    return spread(scan, task_bytes=VARIED_TEXT_TASK_BYTES)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Number the columns besides id and text, so that no operator's result can replace them."""
     kept = "doc_id", "text"
