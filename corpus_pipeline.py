@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences, in five stages."""
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from articlemill.llm import stages
+from articlemill.runtime.session import build_session
 
 STAGES = [
     ("quality_rules", stages.keep_good_documents),
@@ -16,3 +20,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the table ``documents`` in ``sf_dir`` and return the packed pieces."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that are not finished yet, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_root", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_root", help="folder that keeps the stages; name it again to resume")
+    parser.add_argument(
+        "--skip", action="append", default=[], choices=dict(STAGES), help="leave this stage out"
+    )
+    options = parser.parse_args(arguments)
+    chosen = [(name, stage) for name, stage in STAGES if name not in options.skip]
+    outputs = stages.resume_stages(build_session(), options.data_root, chosen, options.output_root)
+    for name, folder, rows in outputs:
+        print(f"{name}\t{rows}\t{folder}")
+
+
+if __name__ == "__main__":
+    main()
