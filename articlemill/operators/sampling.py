@@ -42,7 +42,8 @@ def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED, name: str = "shuffle_no")
     """Give every row its place, from 1 to n, in a random order.
 
     Each copy of a repeated row takes a place of its own. Copies travel as a count and are written
-    out again by many tasks; all other rows are shuffled once.
+    out again by many tasks. All other rows are shuffled once, or twice where the keys of the
+    repeated rows are too many to broadcast.
     """
     keyed = rows.withColumn("_key", row_key(seed, rows.columns))
     sizes = checkpoint(keyed.groupBy("_key").count())
@@ -87,7 +88,8 @@ def sample_rows(rows: DataFrame, by: str, one_in: int, seed: int = DEFAULT_SEED)
         row_count = F.when(is_member, size).otherwise(row_count)
     drawn = F.floor(copies / one_in) + reduce(or_, winners).cast("int")
 
-    repeated = different.where(F.col("_copies") > 1).drop(by)
+    # Copies only lower a key, so a row that loses with them also loses when taken for single.
+    repeated = different.where((F.col("_copies") > 1) & (drawn > 0)).drop(by)
     found = joins.look_up(keyed, repeated, "_row", joins.BROADCAST_BYTES)
     sample = found.withColumn("drawn", drawn).where(F.col("drawn") > 0).dropDuplicates([by, "_row"])
     return sample.select(*rows.columns, "drawn", row_count.cast("long").alias("row_count"))

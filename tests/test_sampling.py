@@ -127,6 +127,14 @@ def test_sample_gives_copies_their_fair_share_on_either_route(spark, awkward_roo
         assert_same_rows(sample_rows(sections.repartition(5), "split", 10), sample)
 
 
+def test_sample_looks_up_only_the_repeated_rows_that_it_draws(spark, monkeypatch):
+    rows = spark.range(4000).select(F.lit("all").alias("group"), F.expr("id div 2 AS value"))
+    sizes = []
+    monkeypatch.setattr(joins, "fits_broadcast", lambda table, _: not sizes.append(table.count()))
+    assert sample_rows(rows, "group", 10).count() == 400
+    assert sizes == [400]
+
+
 def test_sample_tells_rows_apart_that_differ_in_the_place_of_a_null(spark):
     rows = [("all", None, "intro"), ("all", "intro", None)]
     frames = (spark.createDataFrame(order, ["group", "a", "b"]) for order in (rows, rows[::-1]))
