@@ -56,7 +56,7 @@ def embedding_near_dedup(spark: SparkSession, data_root: str, threshold: float =
     """Group the vectors that nearly point the same way, and keep the first of each group."""
     vectors = read_table_as_stored(spark, data_root, "embeddings").select("vec_id", "embedding")
     rows, recall = near_duplicate_vectors(vectors, threshold)
-    return rows.drop("embedding").withColumn("audited_recall", F.lit(recall))
+    return rows.drop("embedding").withColumn("audited_recall", F.lit(recall).cast("double"))
 
 
 def substring_dedup(spark: SparkSession, data_root: str, window: int = 13) -> DataFrame:

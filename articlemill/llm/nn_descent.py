@@ -1,5 +1,6 @@
 """Find near-duplicate vectors by refining a neighbour graph (Dong et al., WWW 2011)."""
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from articlemill.llm.vector_pools import (
     propose,
     random_pools,
     slices_of_large,
+    tables_needed,
 )
 from articlemill.runtime.session import ship_package
 
@@ -31,6 +33,17 @@ _ADDED = ["n_links", "component_id", "kept"]
 #: Below every cosine.
 _NO_FLOOR = -2.0
 
+#: Few vectors need fewer tables, but there the further ones cost little.
+_LEAST_TABLES = 20
+
+#: Further tables wait for the next step, so that the disk in use does not grow with their number.
+_TABLES_PER_STEP = 24
+
+#: Further lots of probes wait for the next scan, since every executor is sent those of one scan.
+_LOTS_PER_SCAN = 8
+
+_PROBES_PER_BLOCK = 512
+
 
 @dataclass(frozen=True)
 class Search:
@@ -41,12 +54,16 @@ class Search:
     growth: int = 16
     #: Neighbours that each have this many links become a crowd, whose links are only counted.
     crowd_links: int = 32
-    #: How many random divisions of the space give the lists their first entries.
-    tables: int = 20
+    #: How many random divisions of the space give the lists their first entries. By default, as
+    #: many as bring two vectors at the threshold together with ``meeting_chance``, at any size.
+    tables: int | None = None
+    meeting_chance: float = 0.999
     #: Descent ends when no list is full of links and at most this share of them gained one.
     tolerance: float = 0.001
-    #: How many vectors the audit compares with all others; these are sent to every executor.
+    #: The audit compares lots of about this many vectors with all others, until ``linked_probes``
+    #: of them have a true link or no vector is left.
     probes: int = 2048
+    linked_probes: int = 256
     #: Below this audited recall, the search starts over from new divisions, keeping its graph.
     target_recall: float = 0.98
     max_starts: int = 8
@@ -54,10 +71,14 @@ class Search:
 
 
 class NearDuplicates(NamedTuple):
-    """The annotated ``rows``, and the share of true links that the audit found in the graph."""
+    """The annotated ``rows``, and the share of true links that the audit found in the graph.
+
+    ``recall`` is the lower of the shares inside and outside crowds. It is ``None`` if no two
+    different vectors reach the threshold, so that there was nothing to measure.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def near_duplicate_vectors(
@@ -69,7 +90,8 @@ def near_duplicate_vectors(
     of a vector, in both directions, are compared with each other, and the lists take what is
     nearer. A list that holds nothing but links is enlarged, so the number of links has no limit.
     A crowd of near copies leaves the lists, and the links within it are counted exactly. Other
-    links can be missed, and an audit against exhaustive search measures how many.
+    links can be missed, and an audit against exhaustive search measures how many. The rarer links
+    are, the more vectors the audit needs; with hardly any, it compares all pairs.
 
     Adds these columns, in the place of any of the same name; other columns pass through:
 
@@ -95,8 +117,9 @@ def near_duplicate_vectors(
         for start in range(search.max_starts):
             graph.descend(start)
             counts = workspace.store(graph.link_counts())
-            recall = _audit(nodes, counts, threshold, search.probes, search.seed + start)
-            if recall >= search.target_recall:
+            shares = [_audit(g, nodes, counts, threshold, search, start) for g in graph.groups()]
+            recall = min((share for share in shares if share is not None), default=None)
+            if recall is None or recall >= search.target_recall:
                 break
         else:
             _log.warning("The audited recall is only %.3f; use more tables.", recall)
@@ -130,21 +153,31 @@ class _Graph:
         self._threshold = threshold
         self._search = search
         self._workspace = workspace
-        self._bits = (nodes.count() // (SLICE_SIZE * 3 // 4)).bit_length()
+        # Every plane parts opposite vectors, so there is none if even these are linked.
+        self._bits = (nodes.count() // (SLICE_SIZE * 3 // 4)).bit_length() if threshold > -1 else 0
+        needed = tables_needed(self._bits, threshold, search.meeting_chance)
+        self._tables = search.tables or max(needed, _LEAST_TABLES)
         self._crowds = Crowds(nodes, threshold, workspace)
         self._edges: DataFrame | None = None
         self._lists = self._empty_lists(_NO_FLOOR)
 
     def descend(self, start: int) -> None:
         """Add neighbours from random pools, then join neighbours of neighbours until links stop."""
-        search, seed = self._search, (self._search.seed, start)
-        pools = self._workspace.store(random_pools(self._nodes, search.tables, self._bits, seed))
-        self._scout(pools)
-        self._step(pools)
-        self._workspace.drop(pools)
+        for done in range(0, self._tables, _TABLES_PER_STEP):
+            tables = min(self._tables - done, _TABLES_PER_STEP)
+            seed = self._search.seed, start, done
+            pools = self._workspace.store(random_pools(self._nodes, tables, self._bits, seed))
+            self._scout(pools)
+            self._step(pools)
+            self._workspace.drop(pools)
         while self._step(self._neighbourhoods()):
             pass
 
+    def groups(self) -> list[DataFrame]:
+        """The nodes outside crowds and those inside, whose exact counts would hide any losses."""
+        members = self._crowds.members
+        return [self._nodes.join(members, "node", how) for how in ("left_anti", "left_semi")]
+
     def link_counts(self) -> DataFrame:
         """Per ``node``, its ``linked_nodes`` and the ``linked_rows`` that they stand for."""
         others = self._nodes.select(F.col("node").alias("neighbour"), "copies")
@@ -246,10 +279,30 @@ class _Graph:
         )
 
 
-def _audit(nodes: DataFrame, found: DataFrame, threshold: float, size: int, seed: int) -> float:
-    """The mean share of their true links that a sample of nodes has; 1 if they have none."""
-    probes = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(size).select("node", "vector")
-    shared = nodes.sparkSession.sparkContext.broadcast(probes.toArrow())
+def _audit(
+    group: DataFrame,
+    nodes: DataFrame,
+    found: DataFrame,
+    threshold: float,
+    search: Search,
+    start: int,
+) -> float | None:
+    """The mean share of their true links that probes from ``group`` have; None if it has none."""
+    lots = math.ceil(group.count() / search.probes)
+    lot = F.pmod(F.xxhash64("node", F.lit(search.seed + start)), F.lit(lots))
+    share = F.least(F.coalesce("linked_nodes", F.lit(0)) / F.col("due"), F.lit(1.0))
+    done, linked, total = 0, 0, 0.0
+    while done < lots and linked < search.linked_probes:
+        end = done + min(done + 1, _LOTS_PER_SCAN)
+        truth = _true_links(group.where(lot.between(done, end - 1)), nodes, threshold)
+        count, shares = truth.join(found, "node", "left").agg(F.count("*"), F.sum(share)).first()
+        done, linked, total = end, linked + count, total + (shares or 0)
+    return total / linked if linked else None
+
+
+def _true_links(probes: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` among the probes that has links, and how many are ``due`` among all nodes."""
+    shared = nodes.sparkSession.sparkContext.broadcast(probes["node", "vector"].toArrow())
 
     def count_true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probe_ids = shared.value["node"].to_numpy()
@@ -259,18 +312,19 @@ def _audit(nodes: DataFrame, found: DataFrame, threshold: float, size: int, seed
             for rows, matrix in matrices(batch["vector"]):
                 chosen, queries = by_length.get(matrix.shape[1], (rows[:0], matrix[:0]))
                 ids = batch["node"].to_numpy()[rows]
-                for at in range(0, len(rows), SLICE_SIZE):
-                    block = slice(at, at + SLICE_SIZE)
-                    is_other = np.not_equal.outer(probe_ids[chosen], ids[block])
-                    is_near = cosines(queries, matrix[block]) >= threshold
-                    counts[chosen] += (is_other & is_near).sum(axis=1)
+                blocks = _blocks(len(chosen), _PROBES_PER_BLOCK), _blocks(len(rows), SLICE_SIZE)
+                for some, block in itertools.product(*blocks):
+                    is_other = np.not_equal.outer(probe_ids[chosen[some]], ids[block])
+                    is_near = cosines(queries[some], matrix[block]) >= threshold
+                    counts[chosen[some]] += (is_other & is_near).sum(axis=1)
         yield pa.record_batch({"node": probe_ids[counts > 0], "due": counts[counts > 0]})
 
     truth = nodes.select("node", "vector").mapInArrow(count_true_links, "node long, due long")
-    truth = truth.groupBy("node").agg(F.sum("due").alias("due"))
-    compared = truth.join(found, "node", "left")
-    recall = compared.agg(F.avg(F.coalesce("linked_nodes", F.lit(0)) / F.col("due"))).first()[0]
-    return 1.0 if recall is None else min(recall, 1.0)
+    return truth.groupBy("node").agg(F.sum("due").alias("due"))
+
+
+def _blocks(length: int, size: int) -> list[slice]:
+    return [slice(at, at + size) for at in range(0, length, size)]
 
 
 def _classes(

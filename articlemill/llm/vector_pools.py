@@ -1,5 +1,6 @@
 """Compare the vectors within pools: random buckets at first, later neighbourhoods."""
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -45,7 +46,16 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T / np.sqrt(squares, out=squares)
 
 
-def random_pools(nodes: DataFrame, tables: int, bits: int, seed: tuple[int, int]) -> DataFrame:
+def tables_needed(bits: int, cosine: float, chance: float) -> int:
+    """With how many tables two vectors at this cosine share a pool with at least this chance.
+
+    A random plane parts two vectors with the chance of their angle over pi (Charikar, STOC 2002).
+    """
+    in_one = (1 - math.acos(np.clip(cosine, -1, 1)) / math.pi) ** bits
+    return 1 if in_one >= chance else math.ceil(math.log1p(-chance) / math.log1p(-in_one))
+
+
+def random_pools(nodes: DataFrame, tables: int, bits: int, seed: tuple[int, ...]) -> DataFrame:
     """Put each ``node`` in one ``pool`` per table, by the sides of random planes that it is on."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from articlemill.llm import nn_descent, vector_pools
 from articlemill.llm.frames import Workspace
+from articlemill.llm.jobs import embedding_near_dedup
 from articlemill.llm.nn_descent import Search, near_duplicate_vectors
 from articlemill.llm.vector_pools import count_links
 from articlemill.runtime.session import ship_package
@@ -103,6 +105,49 @@ def test_audit_reports_what_a_feeble_search_misses_and_no_link_is_false(spark):
     assert 0.3 < found.recall < 0.9 and math.isclose(found.recall, len(linked) / len(rows))
 
 
+@pytest.mark.parametrize("cosine", [0.7, 0.9, 0.99])
+def test_a_pair_at_the_threshold_meets_with_the_same_chance_at_every_size(cosine):
+    for bits in range(1, 32):
+        parted = 1 - (1 - math.acos(cosine) / math.pi) ** bits
+        tables = vector_pools.tables_needed(bits, cosine, 0.999)
+        assert parted**tables <= 0.001 < parted ** (tables - 1)
+
+
+def test_lone_pairs_are_found_however_finely_the_space_is_divided(spark, monkeypatch):
+    # Pools of one vector take as many planes as a table of a million vectors does.
+    monkeypatch.setattr(nn_descent, "SLICE_SIZE", 2)
+    rng = np.random.default_rng(3)
+    halves = rng.standard_normal((2100, 64))
+    rows = list(enumerate(np.vstack([halves, [turned(rng, v, 0.9001) for v in halves]]).tolist()))
+    search = Search(neighbours=1, tolerance=1, max_starts=1)
+    found = near_duplicate_vectors(frame(spark, rows), search=search)
+    pairs = found.rows.where("NOT kept").count()
+    assert pairs >= 0.995 * len(halves)
+
+
+@pytest.mark.parametrize("crowd, probes", [(1500, 2048), (0, 64)])
+def test_audit_sees_the_loss_of_rare_pairs_among_noise_and_beside_a_crowd(spark, crowd, probes):
+    rng = np.random.default_rng(4)
+    vectors = list(rng.standard_normal((20, 96)))
+    vectors += [turned(rng, vector, 0.901) for vector in vectors]
+    vectors += list(rng.standard_normal((1400, 96)))
+    vectors += [turned(rng, vectors[100], 0.99999) for _ in range(crowd)]
+    rows = list(enumerate(np.array(vectors).tolist()))
+    search = Search(neighbours=1, tables=1, tolerance=1, probes=probes, max_starts=1)
+    found = near_duplicate_vectors(frame(spark, rows), search=search)
+    share = found.rows.where("vec_id < 40 AND n_links > 0").count() / 40
+    assert share < search.target_recall
+    assert found.recall == pytest.approx(share)
+
+
+def test_recall_is_null_where_there_is_no_link_to_measure(spark, tmp_path):
+    vectors = frame(spark, list(enumerate(np.eye(5).tolist())))
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    result = embedding_near_dedup(spark, str(tmp_path))
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert tuples(result, "kept", "audited_recall") == [(True, None)] * 5
+
+
 def test_odd_vectors_odd_ids_ties_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector) for n, vector in enumerate(unusable * 2)]
@@ -120,4 +165,4 @@ def test_odd_vectors_odd_ids_ties_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     found = near_duplicate_vectors(frame(spark, []))
-    assert (found.rows.collect(), found.recall) == ([], 1)
+    assert (found.rows.collect(), found.recall) == ([], None)
