@@ -68,8 +68,7 @@ class Corpus:
         texts = self.texts().withColumn("rows", F.lit(1).cast("long"))
         if not self.has_unique_ids:
             texts = texts.groupBy("id", "variant", "text").agg(F.count("*").alias("rows"))
-        shard = F.pmod(F.xxhash64("id", "variant"), F.lit(count)).cast("int")
-        return texts.withColumn("shard", shard)
+        return texts.withColumn("shard", shard_of(count))
 
     def beside(self, findings: DataFrame, replaced: list[str]) -> DataFrame:
         """Every document as the struct ``row``, less the ``replaced`` columns, and its findings."""
@@ -92,6 +91,11 @@ def id_or_last(name: str) -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(LAST_ID))
 
 
+def shard_of(count: int) -> Column:
+    """The one of ``count`` shards to which a document's key is dealt."""
+    return F.pmod(F.xxhash64("id", "variant"), F.lit(count)).cast("int")
+
+
 def text_column() -> Column:
     """The column ``text`` as a string, even if it holds only untyped nulls."""
     return F.col("text").cast("string")

@@ -1,9 +1,9 @@
 """Score documents by how well each of their words is predicted from the words on both sides.
 
-The probability of a hidden word has two factors. A network gives the probability of the word's
-class from its neighbours: the commonest words are classes of their own, and the others are classed
-by their shape. The word's share of that class comes from the exact counts of the whole corpus, so
-the vocabulary has no limit and no rare word is replaced by a placeholder.
+Each word is hidden in turn, and a network gives the probability of that very word from its
+neighbours. The softmax over the vocabulary is hierarchical: the network chooses a class of words,
+and then every turn in the tree of that class. Each word of the corpus has a leaf of its own, so the
+vocabulary has no limit and the probabilities of all words add up to one at every position.
 """
 
 from dataclasses import dataclass
@@ -14,17 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from articlemill.llm.arrays import owners
-from articlemill.llm.frames import Corpus, store
+from articlemill.llm.arrays import offsets_of, owners
+from articlemill.llm.frames import Corpus, computed_columns, shard_of, store
 from articlemill.llm.parcels import in_turn
-from articlemill.llm.texts import CHUNK_BYTES, Texts, Words
+from articlemill.llm.texts import CHUNK_BYTES, Texts, Words, structs
 from articlemill.llm.window_network import OUTSIDE, Sequences, WindowNetwork
-from articlemill.llm.word_counts import WordCounts, counts_from, index_in
-
-#: A word's shape tells whether it starts with a capital, ends in punctuation and is long.
-_SHAPES = 8
-_IS_CAPITAL = np.array([bytes([byte]).isupper() for byte in range(256)], np.uint8)
-_IS_MARK = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)], np.uint8)
+from articlemill.llm.word_counts import SHAPES, WordCounts, numbers_from, shapes_of, word_keys
+from articlemill.llm.word_trees import WordTrees
 
 #: How many weight vectors one task adds up.
 _FAN_IN = 32
@@ -50,35 +46,82 @@ class Training:
     #: The text that one copy of the network learns from before it is averaged with the others.
     shard_bytes: int = 4 << 20
     seed: int = 42
+    #: The upper levels of each class's tree, whose forks do not share their weights.
+    tree_levels: int = 10
 
 
 class Lexicon(NamedTuple):
-    """The hashes of the ``frequent`` words, of which the first ``class_words`` are classes."""
+    """The ``trees`` of all words. The first ``embedded`` words have embeddings of their own.
+
+    The rarest class ends with a leaf per shape for the words that the corpus does not have.
+    """
+
+    trees: WordTrees
+    embedded: int
+
+    @classmethod
+    def of(cls, word_counts: WordCounts, levels: int) -> "Lexicon":
+        """The lexicon of the counted words."""
+        sizes = word_counts.class_sizes
+        sizes = np.append(sizes[:-1], sizes[-1:].sum() + SHAPES)
+        return cls(WordTrees(sizes, levels), word_counts.frequent)
+
+    def write(self, texts: pa.ChunkedArray, answers: pa.Table) -> pa.Array:
+        """Each text's tokens as bytes. A token is a word's number and its shape."""
+        words = Words.of(Texts.of(texts))
+        keys = word_keys(words)
+        numbers, shapes = numbers_from(answers, keys), shapes_of(keys)
+        numbers = np.where(numbers < 0, self.trees.n_words - SHAPES + shapes, numbers)
+        tokens = (numbers * SHAPES + shapes).astype(self._token_type)
+        return Texts(tokens.view(np.uint8), offsets_of(words.counts * tokens.itemsize)).to_arrow()
+
+    def read(self, column: pa.Array | pa.ChunkedArray) -> Sequences:
+        """Tokens from ``write`` as the network sees them."""
+        packed = Texts.of(column)
+        tokens = packed.data.view(self._token_type)
+        numbers, shapes = (tokens // SHAPES).astype(np.int64), tokens.astype(np.uint8) % SHAPES
+        inputs = OUTSIDE + 1 + np.where(numbers < self.embedded, SHAPES + numbers, shapes)
+        classes, leaves = self.trees.place(numbers)
+        return Sequences(inputs, classes, packed.lengths // tokens.itemsize, leaves, self.trees)
 
-    frequent: np.ndarray
-    class_words: int
+    @property
+    def _token_type(self) -> np.dtype:
+        return np.min_scalar_type(self.trees.n_words * SHAPES)
 
-    def read(self, column: pa.ChunkedArray) -> tuple[Sequences, np.ndarray]:
-        """The texts as the network sees them, and the hash of each word."""
-        words = Words.of(Texts.of(column))
-        hashes, data = words.hashes().view(np.int64), words.texts.data
-        shapes = _IS_CAPITAL[data[words.starts]] + 2 * _IS_MARK[data[words.ends - 1]]
-        shapes = shapes + 4 * (words.ends - words.starts > 6)
-        ranks = index_in(hashes, self.frequent)
-        is_rare = ranks < 0
-        inputs = OUTSIDE + 1 + np.where(is_rare, shapes, _SHAPES + ranks)
-        is_class = ~is_rare & (ranks < self.class_words)
-        classes = np.where(is_class, 2 * _SHAPES + ranks, shapes + _SHAPES * is_rare)
-        return Sequences(inputs, classes, words.counts), hashes
+
+class Encoded(NamedTuple):
+    """A ``table`` with the key and the ``tokens`` of each different row of a ``corpus``."""
+
+    corpus: Corpus
+    table: DataFrame
+
+    @classmethod
+    def of(cls, corpus: Corpus, lexicon: Lexicon, word_counts: WordCounts) -> "Encoded":
+        """Look up every word of every document."""
+
+        def encode(shard: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens = lexicon.write(shard["text"], answers)
+            return shard.select(["id", "variant"]).append_column("tokens", tokens)
+
+        to_shards = corpus.exchange(2 * CHUNK_BYTES)
+        shards = in_turn(corpus.shards(to_shards.buckets), "shard")
+        together = shards.cogroup(word_counts.for_shards(shards, to_shards))
+        schema = "id long, variant long, tokens binary"
+        return cls(corpus, store(together.applyInArrow(encode, schema)))
 
 
 class MaskedModel(NamedTuple):
-    """What ``fit_masked_model`` learns. ``class_counts`` are the tokens of each class."""
+    """What ``fit_masked_model`` learns, and the documents that it was ``trained_on``."""
 
     lexicon: Lexicon
     network: WindowNetwork
-    class_counts: np.ndarray
     word_counts: WordCounts
+    trained_on: Encoded
+
+    @property
+    def class_counts(self) -> np.ndarray:
+        """The tokens of each class."""
+        return self.word_counts.class_counts
 
 
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
@@ -90,21 +133,20 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     counted each time but trained on once, and no rows give an untrained model.
     """
     corpus = Corpus.of(docs)
-    word_counts = WordCounts.of(corpus)
-    lexicon = Lexicon(word_counts.most_frequent(training.embedded_words), training.class_words)
-    n_inputs, n_classes = 1 + _SHAPES + len(lexicon.frequent), 2 * _SHAPES + training.class_words
+    word_counts = WordCounts.of(corpus, training.embedded_words, training.class_words)
+    lexicon = Lexicon.of(word_counts, training.tree_levels)
+    encoded, trees = Encoded.of(corpus, lexicon, word_counts), lexicon.trees
+    n_inputs, n_classes = 1 + SHAPES + lexicon.embedded, len(trees.sizes)
     layers = training.radius, training.dimensions, training.hidden_units
-    network = WindowNetwork.untrained(n_inputs, n_classes, *layers, training.seed)
-    class_counts = np.zeros(n_classes)
+    network = WindowNetwork.untrained(n_inputs, n_classes, *layers, training.seed, trees.n_vectors)
     per_part = corpus.portions(training.shard_bytes * training.parts)
-    shards = corpus.shards(per_part * training.parts)
+    shards = encoded.table.withColumn("shard", shard_of(per_part * training.parts))
     for first in range(0, per_part * training.parts, per_part):
         part = shards.where(F.col("shard").between(first, first + per_part - 1))
         sums = _sum_vectors(_train_copies(part, lexicon, network, training), per_part)
         if sums is not None and sums[0]:
-            class_counts += sums[1 : 1 + n_classes]
-            network = network.with_weights(sums[1 + n_classes :] / sums[0])
-    return MaskedModel(lexicon, network, class_counts, word_counts)
+            network = network.with_weights(sums[1:] / sums[0])
+    return MaskedModel(lexicon, network, word_counts, encoded)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -113,30 +155,27 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Adds these columns, in the place of any of the same name; other columns pass through:
 
     * ``n_tokens``: the runs of characters between ASCII white space
-    * ``log_likelihood``: the sum, in nats. A word that the model never saw counts as seen once.
+    * ``log_likelihood``: the sum, in nats. Words that the model never saw count as one of its
+      rarest words for each shape.
     * ``pseudo_perplexity``: ``exp(-log_likelihood / n_tokens)``; lower is more predictable
 
     Every row is returned and scored on its text alone, whatever its id and however often it is
     repeated. A null text or one without words has a sum of 0 and a null perplexity, and a text of
     any length is read whole. No rows give no rows.
     """
-    corpus = Corpus.of(docs)
-    lexicon, network, class_counts, word_counts = model
-    log_class_counts = np.log1p(class_counts)
-
-    def score(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        sequences, hashes = lexicon.read(shard["text"])
-        scores = network.log_probabilities(sequences) - log_class_counts[sequences.classes]
-        scores += np.log(np.maximum(counts_from(answers, hashes), 1))
-        sums = np.bincount(owners(sequences.lengths), scores, len(shard)).astype(np.float64)
-        columns = [shard["id"], shard["variant"], sequences.lengths, sums]
-        return pa.table(columns, ["id", "variant", "n_tokens", "log_likelihood"])
-
-    to_shards = corpus.exchange(2 * CHUNK_BYTES)
-    shards = in_turn(corpus.shards(to_shards.buckets), "shard")
-    together = shards.cogroup(word_counts.for_shards(shards, to_shards))
-    schema = "id long, variant long, n_tokens long, log_likelihood double"
-    scores = store(together.applyInArrow(score, schema))
+    lexicon, network, word_counts, encoded = model
+    if docs is not encoded.corpus.docs:
+        encoded = Encoded.of(Corpus.of(docs), lexicon, word_counts)
+    corpus, table = encoded
+
+    def score(tokens: pa.Array) -> pa.StructArray:
+        sequences = lexicon.read(tokens)
+        scores = network.log_probabilities(sequences)
+        sums = np.bincount(owners(sequences.lengths), scores, len(tokens)).astype(np.float64)
+        return structs(n_tokens=sequences.lengths, log_likelihood=sums)
+
+    sums = computed_columns(lambda: score, "n_tokens long, log_likelihood double", F.col("tokens"))
+    scores = store(table.select("id", "variant", sums))
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
     rows = corpus.beside(scores.withColumn("pseudo_perplexity", perplexity), _ADDED)
     return rows.select("row.*", *_ADDED)
@@ -145,16 +184,13 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 def _train_copies(
     shards: DataFrame, lexicon: Lexicon, network: WindowNetwork, training: Training
 ) -> DataFrame:
-    """For each shard a ``vector``: its tokens, its class counts, its weights times its tokens."""
+    """For each shard a ``vector``: its number of tokens, and its weights times that number."""
 
     def train(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("id", "ascending"), ("variant", "ascending")])
-        number, (sequences, _) = shard["shard"][0].as_py(), lexicon.read(shard["text"])
+        number, sequences = shard["shard"][0].as_py(), lexicon.read(shard["tokens"])
         copy = network.trained(sequences, training.learning_rate, training.seed + number)
-        repeats = shard["rows"].to_numpy().repeat(sequences.lengths)
-        class_counts = np.bincount(sequences.classes, repeats, len(network.output))
-        weights = len(repeats) * copy.flattened().astype(np.float64)
-        vector = np.concatenate([[len(repeats)], class_counts, weights])
+        vector = len(sequences.inputs) * np.append(1, copy.flattened().astype(np.float64))
         return pa.table({"slot": [number], "vector": [vector.tobytes()]})
 
     return in_turn(shards, "shard").applyInArrow(train, "slot long, vector binary")

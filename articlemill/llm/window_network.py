@@ -1,38 +1,64 @@
-"""A small network that predicts the class of a hidden token from the tokens on both sides."""
+"""A small network that predicts a hidden token from the tokens on both sides."""
 
 from typing import NamedTuple
 
 import numpy as np
 
 from articlemill.llm.arrays import owners
+from articlemill.llm.word_trees import Paths, WordTrees
 
 #: The input that stands for positions before and after a document.
 OUTSIDE = 0
 
 _TRAINING_BATCH = 512
 _SCORING_BATCH = 2048
+_QUERY_SIZE = 4
+
+#: A fork that few tokens pass learns this many times slower, so that no single one sways it.
+_FORK_DAMPING = 8
 
 
 class Sequences(NamedTuple):
-    """The tokens of several documents: what the network reads, what it predicts, and how many."""
+    """The tokens of several documents: what the network reads, what it predicts, and how many.
+
+    A token is a class and a leaf in its tree. Without ``trees``, each class is a single token.
+    """
 
     inputs: np.ndarray
     classes: np.ndarray
     lengths: np.ndarray
+    leaves: np.ndarray | None = None
+    trees: WordTrees | None = None
+
+    def paths(self, batch: np.ndarray | slice) -> Paths | None:
+        """The ways from the classes of these tokens to the tokens themselves."""
+        return self.trees.paths(self.classes[batch], self.leaves[batch]) if self.trees else None
 
 
 class WindowNetwork(NamedTuple):
-    """The embeddings of a token's neighbours, side by side, feed a tanh layer and a softmax."""
+    """The embeddings of a token's neighbours feed a tanh layer and a hierarchical softmax.
+
+    The output layer gives a logit for each class, and a query. The product of the query and a
+    vector of ``forks`` is the log-odds of turning right at that fork of a class's tree.
+    """
 
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    forks: np.ndarray
 
     @classmethod
     def untrained(
-        cls, inputs: int, classes: int, radius: int, dimensions: int, units: int, seed: int
+        cls,
+        inputs: int,
+        classes: int,
+        radius: int,
+        dimensions: int,
+        units: int,
+        seed: int,
+        forks: int = 0,
     ) -> "WindowNetwork":
         """A network with random weights that sees ``radius`` tokens on each side."""
         rng, width = np.random.default_rng(seed), 2 * radius * dimensions
@@ -40,8 +66,9 @@ class WindowNetwork(NamedTuple):
             0.3 * rng.standard_normal((inputs, dimensions), np.float32),
             rng.standard_normal((units, width), np.float32) / width**0.5,
             np.zeros((units, 1), np.float32),
-            rng.standard_normal((classes, units), np.float32) / units**0.5,
-            np.zeros((classes, 1), np.float32),
+            rng.standard_normal((classes + _QUERY_SIZE, units), np.float32) / units**0.5,
+            np.zeros((classes + _QUERY_SIZE, 1), np.float32),
+            np.zeros((forks, _QUERY_SIZE), np.float32),
         )
 
     def flattened(self) -> np.ndarray:
@@ -54,14 +81,18 @@ class WindowNetwork(NamedTuple):
         return WindowNetwork(*(part.reshape(layer.shape) for part, layer in zip(parts, self)))
 
     def log_probabilities(self, sequences: Sequences) -> np.ndarray:
-        """For each token, the log-probability of its class given its neighbours alone."""
+        """The log-probability of each token given its neighbours alone."""
         padded, centres, around = self._windows(sequences)
         result = np.empty(len(centres))
         for at in range(0, len(centres), _SCORING_BATCH):
             batch = slice(at, at + _SCORING_BATCH)
-            _, _, logits = self._forward(padded.take(centres[batch, None] + around))
+            _, _, logits, queries = self._forward(padded.take(centres[batch, None] + around))
             own = logits[sequences.classes[batch], np.arange(logits.shape[1])]
             result[batch] = own - np.log(np.exp(logits, out=logits).sum(axis=0))
+            if paths := sequences.paths(batch):
+                _, _, odds = self._along(paths, queries)
+                odds *= 2 * paths.turns - 1
+                result[batch] += paths.sums(np.minimum(odds, 0) - np.log(1 + np.exp(-abs(odds))))
         return result
 
     def trained(self, sequences: Sequences, rate: float, seed: int) -> "WindowNetwork":
@@ -71,11 +102,14 @@ class WindowNetwork(NamedTuple):
         # An input that a batch holds many times takes the mean of its steps, not their sum.
         shares = np.bincount(padded, minlength=len(self.embeddings)) / len(padded)
         input_rates = (rate / (1 + shares * len(around) * _TRAINING_BATCH)).astype(np.float32)
+        passing = sequences.trees.shares(sequences.classes) if sequences.trees else np.empty(0)
+        fork_rates = (rate / (_FORK_DAMPING + passing * _TRAINING_BATCH)).astype(np.float32)
         order = np.random.default_rng(seed).permutation(len(centres))
         for at in range(0, len(order), _TRAINING_BATCH):
             batch = order[at : at + _TRAINING_BATCH]
             contexts = padded.take(centres.take(batch)[:, None] + around)
-            network._descend(contexts, sequences.classes.take(batch), rate, input_rates)
+            classes, paths = sequences.classes.take(batch), sequences.paths(batch)
+            network._descend(contexts, classes, paths, rate, input_rates, fork_rates)
         return network
 
     def _windows(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,30 +121,61 @@ class WindowNetwork(NamedTuple):
         padded[centres] = sequences.inputs
         return padded, centres, np.delete(np.arange(-radius, radius + 1), radius)
 
-    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The input with a row per token, and the hidden layer and logits with a column each."""
+    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The input with a row per token; the hidden layer, logits and query with a column each."""
         embedded = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(self.hidden @ embedded.T + self.hidden_bias)
-        logits = self.output @ hidden
-        logits += self.output_bias
+        hidden = self.hidden @ embedded.T
+        hidden += self.hidden_bias
+        outputs = self.output @ np.tanh(hidden, out=hidden)
+        outputs += self.output_bias
+        logits, queries = outputs[:-_QUERY_SIZE], outputs[-_QUERY_SIZE:]
         logits -= logits.max(axis=0)
-        return embedded, hidden, logits
+        return embedded, hidden, logits, queries
+
+    def _along(self, paths: Paths, queries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each fork of the paths: its vector, its token's query, the log-odds of turn 1."""
+        vectors, asked = self.forks.take(paths.rows, axis=0), queries.T.repeat(paths.depths, axis=0)
+        return vectors, asked, (vectors * asked) @ np.ones(len(queries), np.float32)
 
     def _descend(
-        self, contexts: np.ndarray, classes: np.ndarray, rate: float, input_rates: np.ndarray
+        self,
+        contexts: np.ndarray,
+        classes: np.ndarray,
+        paths: Paths | None,
+        rate: float,
+        input_rates: np.ndarray,
+        fork_rates: np.ndarray,
     ) -> None:
-        embedded, hidden, logits = self._forward(contexts)
-        errors = np.exp(logits, out=logits)
-        errors *= -1 / errors.sum(axis=0)
-        errors[classes, np.arange(len(classes))] += 1
+        embedded, hidden, logits, queries = self._forward(contexts)
+        errors = np.zeros((len(self.output), len(classes)), np.float32)
+        class_errors = np.exp(logits, out=errors[: len(logits)])
+        class_errors *= -1 / class_errors.sum(axis=0)
+        class_errors[classes, np.arange(len(classes))] += 1
+        if paths:
+            vectors, asked, odds = self._along(paths, queries)
+            misses = paths.turns - 0.5 - 0.5 * np.tanh(0.5 * odds)
+            errors[len(logits) :] = paths.sums(_scaled(vectors, misses)).T
+            _add_rows(self.forks, paths.rows, _scaled(asked, misses * fork_rates.take(paths.rows)))
         hidden_errors = (self.output.T @ errors) * (1 - hidden * hidden)
         inputs = contexts.ravel().astype(np.intp)
         steps = (hidden_errors.T @ self.hidden).reshape(len(inputs), -1)
-        steps *= input_rates.take(inputs)[:, None]
-        for column, step in zip(self.embeddings.T, steps.T):
-            np.add.at(column, inputs, step)
+        _add_rows(self.embeddings, inputs, _scaled(steps, input_rates.take(inputs)))
         rate /= _TRAINING_BATCH
         self.output[:] += rate * (errors @ hidden.T)
         self.output_bias[:] += rate * errors.sum(axis=1, keepdims=True)
         self.hidden[:] += rate * (hidden_errors @ embedded)
         self.hidden_bias[:] += rate * hidden_errors.sum(axis=1, keepdims=True)
+
+
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor, in place. Broadcasting is slow over such short rows."""
+    rows *= factors.repeat(rows.shape[1]).reshape(rows.shape)
+    return rows
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add steps to rows that may repeat. Read as complex numbers, two columns take one pass."""
+    if table.shape[1] % 2 == 0:
+        table, steps = table.view(np.complex64), steps.view(np.complex64)
+    for column, step in zip(table.T, steps.T):
+        np.add.at(column, rows, step)

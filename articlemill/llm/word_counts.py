@@ -6,24 +6,39 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from articlemill.llm.arrays import runs
-from articlemill.llm.frames import Corpus, store
+from articlemill.llm.arrays import offsets_of, runs
+from articlemill.llm.frames import Corpus, Workspace, store
 from articlemill.llm.parcels import PARCEL, Exchange, in_turn, unpack
-from articlemill.llm.texts import CHUNK_BYTES, Texts, Words, chunks, flatten, lists
+from articlemill.llm.texts import CHUNK_BYTES, Texts, Words, chunks, lists
+
+#: A word's shape tells whether it starts with a capital, ends in punctuation and is long.
+_SHAPE_BITS = 3
+SHAPES = 1 << _SHAPE_BITS
+_HASH_BITS = 64 - _SHAPE_BITS
+_IS_CAPITAL = np.array([bytes([byte]).isupper() for byte in range(256)], np.uint8)
+_IS_MARK = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
 class WordCounts:
-    """A ``table`` with a row per bucket, which lists its ``words`` by hash and their ``counts``."""
+    """A ``table`` with each ``word`` by its key, and its ``bucket``, ``count`` and ``number``.
+
+    The commonest words are classes of their own. The other ``frequent`` words, and then the rest,
+    are classed by the binary digits of their counts. Words are numbered class by class, from
+    frequent to rare, and by key. A class has ``class_sizes`` words and ``class_counts`` tokens.
+    """
 
     table: DataFrame
     exchange: Exchange
+    frequent: int
+    class_sizes: np.ndarray
+    class_counts: np.ndarray
 
     @classmethod
-    def of(cls, corpus: Corpus) -> "WordCounts":
+    def of(cls, corpus: Corpus, frequent_words: int, class_words: int) -> "WordCounts":
         """Count in each chunk first, so that a frequent word makes one record per chunk."""
         exchange = corpus.exchange(4 * CHUNK_BYTES)
 
@@ -34,16 +49,15 @@ class WordCounts:
 
         parcels = exchange.deliver(corpus.ordered_texts().mapInArrow(count, PARCEL))
         schema = "bucket int, words array<long>, counts array<long>"
-        return cls(store(parcels.applyInArrow(_add_up, schema)), exchange)
-
-    def most_frequent(self, size: int) -> np.ndarray:
-        """The hashes of the ``size`` most frequent words, in that order, ties by hash."""
-        leading = (F.slice(name, 1, size).alias(name) for name in ("words", "counts"))
-        words = self.table.select(F.inline(F.arrays_zip(*leading)))
-        return words.orderBy(F.desc("counts"), "words").limit(size).toArrow()["words"].to_numpy()
+        with Workspace(corpus.docs.sparkSession) as workspace:
+            buckets = workspace.store(parcels.applyInArrow(_add_up, schema))
+            frequent = _most_frequent(buckets, frequent_words)
+            words = _classed(buckets, frequent, class_words)
+            table, sizes, counts = _numbered(words, exchange.buckets, workspace)
+        return cls(table, exchange, len(frequent), sizes, counts)
 
     def for_shards(self, shards: GroupedData, to_shards: Exchange) -> GroupedData:
-        """For each shard, a group of parcels from which ``counts_from`` reads its words' counts."""
+        """For each shard, the parcels from which ``numbers_from`` reads its words' numbers."""
         exchange = self.exchange
 
         def ask(shard: pa.Table) -> pa.Table:
@@ -53,19 +67,33 @@ class WordCounts:
 
         def answer(questions: pa.Table, bucket: pa.Table) -> pa.Table:
             words, senders = unpack(questions, 2)
-            found = index_in(words, flatten(bucket["words"])[0])
-            known, counts = found >= 0, flatten(bucket["counts"])[0]
-            return pa.table(to_shards.pack(senders[known], words[known], counts[found[known]]))
+            found = index_in(words, bucket["word"].to_numpy())
+            known, numbers = found >= 0, bucket["number"].to_numpy()
+            return pa.table(to_shards.pack(senders[known], words[known], numbers[found[known]]))
 
         questions = exchange.deliver(shards.applyInArrow(ask, PARCEL))
-        answers = questions.cogroup(in_turn(self.table, "bucket")).applyInArrow(answer, PARCEL)
-        return to_shards.deliver(answers)
+        buckets = in_turn(self.table.drop("count"), "bucket")
+        return to_shards.deliver(questions.cogroup(buckets).applyInArrow(answer, PARCEL))
+
+
+def word_keys(words: Words) -> np.ndarray:
+    """Each word's hash with its shape in the highest bits, so that like words sort together."""
+    data = words.texts.data
+    shapes = 4 * _IS_CAPITAL.take(data.take(words.starts)) + (words.ends - words.starts > 6)
+    shapes += 2 * _IS_MARK.take(data.take(words.ends - 1))
+    hashes = words.hashes().view(np.int64) & (2**_HASH_BITS - 1)
+    return shapes.astype(np.int64) << _HASH_BITS | hashes
 
 
-def counts_from(answers: pa.Table, words: np.ndarray) -> np.ndarray:
-    """The count of each of a shard's words; 0 for one that the corpus does not have."""
-    known, counts = unpack(answers, 2)
-    return np.append(counts, 0)[index_in(words, known)]
+def shapes_of(keys: np.ndarray) -> np.ndarray:
+    """The shape of each word, a number below ``SHAPES``."""
+    return keys >> _HASH_BITS & (SHAPES - 1)
+
+
+def numbers_from(answers: pa.Table, words: np.ndarray) -> np.ndarray:
+    """The number of each of a shard's words; -1 for one that the corpus does not have."""
+    known, numbers = unpack(answers, 2)
+    return np.append(numbers, -1)[index_in(words, known)]
 
 
 def index_in(words: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -74,9 +102,9 @@ def index_in(words: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _different_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes = np.sort(Words.of(Texts.of(column)).hashes().view(np.int64))
-    first, counts = runs(hashes)
-    return hashes[first], counts
+    keys = np.sort(word_keys(Words.of(Texts.of(column))))
+    first, counts = runs(keys)
+    return keys[first], counts
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
@@ -87,3 +115,44 @@ def _add_up(bucket: pa.Table) -> pa.Table:
     order, size = np.argsort(-counts, kind="stable"), [len(words)]
     columns = [bucket["bucket"][:1], lists(words[order], size), lists(counts[order], size)]
     return pa.table(columns, ["bucket", "words", "counts"])
+
+
+def _most_frequent(buckets: DataFrame, size: int) -> np.ndarray:
+    """The keys of the ``size`` most frequent words, in that order, ties by key."""
+    leading = (F.slice(name, 1, size).alias(name) for name in ("words", "counts"))
+    words = buckets.select(F.inline(F.arrays_zip(*leading)))
+    return words.orderBy(F.desc("counts"), "words").limit(size).toArrow()["words"].to_numpy()
+
+
+def _classed(buckets: DataFrame, frequent: np.ndarray, class_words: int) -> DataFrame:
+    """A row per word with a ``class``. The classes sort from frequent to rare, with gaps."""
+    entries = F.inline(F.arrays_zip("words", "counts"))
+    words = buckets.select("bucket", entries).toDF("bucket", "word", "count")
+    ranks = pa.table({"word": frequent, "rank": np.arange(len(frequent))})
+    ranks = F.broadcast(buckets.sparkSession.createDataFrame(ranks))
+    rank = F.col("rank")
+    band = F.when(rank.isNull(), 128).otherwise(64) - F.length(F.bin("count"))
+    own = F.when(rank < class_words, rank).otherwise(class_words + band)
+    return words.join(ranks, "word", "left").withColumn("class", own)
+
+
+def _numbered(
+    words: DataFrame, n_ranges: int, workspace: Workspace
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The stored words with their ``number``, and the words and tokens of each class.
+
+    A class can hold most of the vocabulary, so its words are sorted in ranges of their keys.
+    """
+    words = words.withColumn("range", F.shiftright("word", _HASH_BITS - n_ranges.bit_length()))
+    totals = F.count("*").alias("size"), F.sum("count").alias("tokens")
+    ranges = workspace.store(words.groupBy("class", "range").agg(*totals))
+    found = sorted(ranges.groupBy("class").sum("size", "tokens").collect())
+    classes, sizes, counts = np.array(found, np.int64).reshape(-1, 3).T.copy()
+    firsts = pa.table({"class": classes, "first": offsets_of(sizes)[:-1]})
+    ranges = ranges.join(F.broadcast(words.sparkSession.createDataFrame(firsts)), "class")
+    before = F.sum("size").over(Window.partitionBy("class").orderBy("range")) - F.col("size")
+    starts = ranges.select("class", "range", (F.col("first") + before).alias("start"))
+    place = F.row_number().over(Window.partitionBy("class", "range").orderBy("word")) - 1
+    placed = words.withColumn("place", place).join(starts.hint("merge"), ["class", "range"])
+    number = (F.col("start") + F.col("place")).alias("number")
+    return store(placed.select("bucket", "word", "count", number)), sizes, counts

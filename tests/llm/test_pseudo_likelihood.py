@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from articlemill.llm.pseudo_likelihood import Training, fit_masked_model, score_documents
+from articlemill.llm.texts import Texts, Words
 from articlemill.llm.window_network import Sequences, WindowNetwork
+from articlemill.llm.word_counts import word_keys
+from articlemill.llm.word_trees import WordTrees
 from tests.helpers import assert_same_rows, rows_in
 from tests.llm import brute, corpora
 from tests.llm.corpora import frame
@@ -35,16 +38,42 @@ def model(spark, corpus):
     return fit_masked_model(frame(spark, corpus), TRAINING)
 
 
+def plain_classes(counts: Counter) -> list[list]:
+    """The words of each class in the order of their leaves; shapes stand for unseen words."""
+    keys = dict(zip(counts, word_keys(Words.of(Texts.of(pa.array(list(counts)))))))
+    classes = {}
+    for rank, word in enumerate(sorted(counts, key=lambda word: (-counts[word], keys[word]))):
+        band = rank < TRAINING.embedded_words, counts[word].bit_length()
+        classes.setdefault(rank if rank < TRAINING.class_words else band, []).append(word)
+    *others, rarest = (sorted(words, key=keys.get) for words in classes.values())
+    return [*others, [*rarest, *range(8)]]
+
+
 def plain_score(model, counts: Counter, text: str | None) -> float:
-    """The sum for one text, one word at a time."""
-    network, (sequences, _) = model.network, model.lexicon.read(pa.array([text], pa.string()))
-    inputs, total = [0, 0, *sequences.inputs, 0, 0], 0.0
-    for at, (word, own) in enumerate(zip(brute.words(text), sequences.classes)):
+    """The sum for one text, one word and one fork at a time."""
+    network, classes, shared = model.network, plain_classes(counts), 2**TRAINING.tree_levels
+    places, inputs, targets, total = {}, [0, 0], [], 0.0
+    for own, words in enumerate(classes):
+        for leaf, word in enumerate(words, len(words)):
+            places[word] = len(places), own, leaf
+    for word in brute.words(text):
+        is_marked = word[-1].isascii() and not word[-1].isalnum()
+        shape = 4 * ("A" <= word[0] <= "Z") + 2 * is_marked + (len(word.encode()) > 6)
+        number, *target = places.get(word, places[shape])
+        inputs.append(9 + number if number < TRAINING.embedded_words else 1 + shape)
+        targets.append(target)
+    inputs += [0, 0]
+    for at, (own, node) in enumerate(targets):
         context = network.embeddings[inputs[at : at + 2] + inputs[at + 3 : at + 5]].reshape(-1, 1)
         hidden = np.tanh(network.hidden @ context + network.hidden_bias)
-        odds = np.exp(network.output @ hidden + network.output_bias).ravel()
-        share_of_class = (counts[word] or 1) / (model.class_counts[own] + 1)
-        total += math.log(odds[own] / odds.sum() * share_of_class)
+        outputs = (network.output @ hidden + network.output_bias).ravel()
+        odds, query = np.exp(outputs[: len(classes)]), outputs[len(classes) :]
+        total += math.log(odds[own] / odds.sum())
+        forks = network.forks[sum(min(len(words), 2 * shared) - 1 for words in classes[:own]) :]
+        while node > 1:
+            node, turn = divmod(node, 2)
+            right = math.exp(forks[(node if node < shared else shared + node % shared) - 1] @ query)
+            total += math.log(right**turn / (1 + right))
     return total
 
 
@@ -73,6 +102,32 @@ def test_unseen_documents_of_any_length_score_better_than_their_words_shuffled(s
     assert 3 * max(scores[: len(texts)]) < min(scores[len(texts) :])
 
 
+@pytest.mark.parametrize("embedded_words", [4, 30])
+def test_neighbours_decide_between_words_of_one_shape_and_frequency(spark, embedded_words):
+    # Made-up sentences. The last words are alike in all but the words that they follow.
+    right = ["we drink tea", "we drink rum", "they drive car", "they drive bus"]
+    wrong = ["we drink car", "we drink bus", "they drive tea", "they drive rum"]
+    training = Training(embedded_words=embedded_words, class_words=2)
+    model = fit_masked_model(frame(spark, list(enumerate(right * 5000))), training)
+    scored = score_documents(frame(spark, list(enumerate(right + wrong))), model)
+    scores = [row.log_likelihood for row in scored.orderBy("doc_id").collect()]
+    assert min(scores[:4]) > max(scores[4:]) + 2
+
+
+def test_probabilities_of_all_words_add_up_to_one():
+    trees, rng = WordTrees(np.array([1, 2, 5, 1, 300]), levels=3), np.random.default_rng(0)
+    network = WindowNetwork.untrained(2, 5, 2, 4, 8, seed=0, forks=trees.n_vectors)
+    network = network.with_weights(0.4 * rng.standard_normal(len(network.flattened())))
+    (classes, leaves), ones = trees.place(np.arange(trees.n_words)), np.ones(trees.n_words, int)
+    each = np.exp(network.log_probabilities(Sequences(ones, classes, ones, leaves, trees)))
+    assert each.sum() == pytest.approx(1, rel=1e-5) and len(set(zip(classes, leaves))) == 309
+
+
+def test_training_documents_score_like_any_others(spark, corpus, model):
+    expected = rows_in(score_documents(frame(spark, corpus), model))
+    assert_same_rows(score_documents(model.trained_on.corpus.docs, model), expected)
+
+
 @pytest.mark.parametrize("side", [-2, 1])
 def test_network_learns_from_either_side_but_never_sees_the_hidden_token(side):
     inputs = np.random.default_rng(0).integers(1, 5, (2, 150_000))
