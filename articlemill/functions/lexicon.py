@@ -6,8 +6,6 @@ different words than words. Only the words that a Python worker has not met yet
 tokenizer; the counts are exactly those of the whole texts.
 """
 
-import itertools
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -17,9 +15,8 @@ import pyarrow.compute as pc
 
 from articlemill.functions.vocabulary import Vocabulary, any_of
 
-#: A lexicon that outgrows this size starts afresh. A word costs it this much beside its text.
-_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_WORD = 140
+#: A lexicon that outgrows this size, which holds about a million words, starts afresh.
+_REMEMBERED_BYTES = 32 << 20
 
 # A space may merge with white space or SentencePiece's space sign before it. A space therefore
 # starts a word only after a byte that cannot be the last of such a character.
@@ -57,32 +54,37 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class _Lexicon:
-    """The words that a worker has met, numbered, and the counts worked out for them so far."""
+    """The words that a worker has met, numbered, and the counts worked out for them so far.
+
+    The words lie in one Arrow array: as keys of a dictionary they take several times the memory.
+    """
 
     def __init__(self):
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = defaultdict(itertools.count().__next__)
+        self._words = pa.array([], pa.large_string())
         self._counts: dict[_WordCounter, np.ndarray] = {}
-        self._bytes = 0
 
-    def number(self, words: np.ndarray) -> np.ndarray:
+    def number(self, words: pa.Array) -> np.ndarray:
         """The numbers of these different words. They are valid until the next call."""
-        if self._bytes > _REMEMBERED_BYTES:
+        if sum(part.nbytes for part in (self._words, *self._counts.values())) > _REMEMBERED_BYTES:
             self._forget()
-        first_new = len(self._numbers)
-        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.intp, len(words))
-        new_words = words[numbers >= first_new]
-        self._bytes += sum(map(len, new_words)) + _BYTES_PER_WORD * len(new_words)
+        places = pc.index_in(self._words, words)
+        numbers = np.full(len(words), _UNKNOWN, np.intp)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(numbers == _UNKNOWN)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         return numbers
 
-    def count(self, words: np.ndarray, numbers: np.ndarray, counter: _WordCounter) -> np.ndarray:
+    def count(self, words: pa.Array, numbers: np.ndarray, counter: _WordCounter) -> np.ndarray:
         """What ``counter`` gives for these words. It is asked only about those new to it."""
         known = self._counts.get(counter, np.empty(0, np.int32))
-        known = np.pad(known, (0, len(self._numbers) - len(known)), constant_values=_UNKNOWN)
+        known = np.pad(known, (0, len(self._words) - len(known)), constant_values=_UNKNOWN)
         is_new = known[numbers] == _UNKNOWN
-        known[numbers[is_new]] = counter(words[is_new].tolist())
+        new_words = words.filter(is_new).to_numpy(zero_copy_only=False)
+        known[numbers[is_new]] = counter(new_words.tolist())
         self._counts[counter] = known
         return known[numbers]
 
@@ -96,7 +98,7 @@ class BatchWords:
     def __init__(self, texts: pa.Array):
         all_words, self._text_starts = _split_words(texts)
         encoded = all_words.dictionary_encode()
-        self._words = encoded.dictionary.to_numpy(zero_copy_only=False)
+        self._words = encoded.dictionary
         self._codes = encoded.indices.to_numpy().astype(np.intp)
         self._numbers = _lexicon.number(self._words)
 
@@ -105,7 +107,7 @@ class BatchWords:
         counts = _lexicon.count(self._words, self._numbers, counter).take(self._codes)
         if first_counter:
             first = self._codes[self._text_starts]
-            opening = _lexicon.count(self._words[first], self._numbers[first], first_counter)
+            opening = _lexicon.count(self._words.take(first), self._numbers[first], first_counter)
             counts[self._text_starts] = opening
         return np.add.reduceat(counts, self._text_starts, dtype=np.int32)
 

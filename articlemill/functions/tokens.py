@@ -1,11 +1,13 @@
 """Token counts as columns: under vocabulary files, or under simple rules without any."""
 
+import itertools
 import re
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -17,7 +19,8 @@ from articlemill.runtime.session import ship_package
 from articlemill.schemas import schema_of
 
 #: Counting needs several times the memory of the texts, so a large batch is counted in slices.
-_SLICE_BYTES = 8 << 20
+#: A slice holds less than this beside its first text.
+_SLICE_BYTES = 2 << 20
 
 
 class TokenRule(NamedTuple):
@@ -86,8 +89,10 @@ def _counting_udf(count: Callable[[pa.Array], pa.Array], names: Sequence[str]) -
     """An Arrow UDF that returns a struct of counts, with this package at hand wherever it runs."""
 
     def count_in_slices(texts: pa.Array) -> pa.Array:
-        rows = max(len(texts) * _SLICE_BYTES // max(texts.nbytes, _SLICE_BYTES), 1)
-        return pa.concat_arrays([count(texts[at : at + rows]) for at in range(0, len(texts), rows)])
+        ends = pc.binary_length(texts).fill_null(0).to_numpy().cumsum(dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
+        slices = itertools.pairwise([0, *cuts, len(texts)])
+        return pa.concat_arrays([count(texts[start:end]) for start, end in slices])
 
     ship_package(SparkSession.active())
     return F.arrow_udf(count_in_slices, schema_of(**dict.fromkeys(names, IntegerType())))

@@ -1,6 +1,7 @@
 """Counting different words gives exactly the counts of whole texts."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, trainers
 
-from articlemill.functions import lexicon
+from articlemill.functions import lexicon, tokens
 from articlemill.functions.lexicon import count_batch
 from articlemill.functions.vocabulary import REPORT_VOCABULARIES, Vocabulary
 from articlemill.operators.counting import with_token_counts
@@ -73,6 +74,34 @@ def test_a_batch_larger_than_a_slice(spark):
     assert counted["id", "led_text_tokens"].collect() == [(n, n * 4000 + 2) for n in range(50)]
 
 
+def test_slices_stay_small_where_long_texts_lie_together(spark):
+    def slice_bytes(texts):
+        return pa.StructArray.from_arrays([pa.array([texts.nbytes] * len(texts), "int32")], ["n"])
+
+    text = F.expr("repeat('a', if(id < 100, 200000, 1))")
+    sizes = tokens._counting_udf(slice_bytes, ["n"])(text)["n"]
+    found = [size for (size,) in spark.range(0, 5000, numPartitions=1).select(sizes).collect()]
+    assert len(found) == 5000 and max(found) < tokens._SLICE_BYTES + 300_000
+
+
+def test_remembered_words_take_little_memory_and_are_counted_once(monkeypatch):
+    monkeypatch.setattr(lexicon, "_lexicon", lexicon._Lexicon())
+    texts, asked = pa.array([f"w{n}" for n in range(100_000)]), []
+
+    def lengths(words):
+        asked.append(len(words))
+        return list(map(len, words))
+
+    lexicon.BatchWords(texts[500:510]).sums(lengths)
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    total = lexicon.BatchWords(texts).sums(lengths).sum()
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert total == sum(map(len, texts.to_pylist())) and asked == [10, 99_990]
+    assert held < 30 * len(texts)
+
+
 def test_counting_whole_texts_gives_the_same():
     texts = ["".join(awkward.FRAGMENTS[start:]) for start in range(len(awkward.FRAGMENTS))]
     whole = [replace(entry, by_word=False) for entry in REPORT_VOCABULARIES]
